@@ -1,0 +1,27 @@
+"""A table that is rewritten as a whole, safely, on plain Parquet."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from rooftree.sources import storage
+from rooftree.sources.tables import no_rows
+
+
+@dataclass(frozen=True)
+class Snapshots:
+    """Numbered versions below `root`. A new one may be computed from the current one, which stays as it is."""
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+
+    def read(self) -> DataFrame:
+        versions = storage.complete_versions(self.spark, self.root)
+        if not versions:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(versions[-1])
+
+    def commit(self, rows: DataFrame) -> None:
+        storage.write_version(self.spark, self.root, rows.to(self.schema).write.parquet)

@@ -63,7 +63,7 @@ class DayFolders:
     def read(self, days: Collection[date] | None = None) -> DataFrame:
         """The rows of the given days, or of all. Other days' files are not even listed; a missing day has no rows."""
         if days is None:
-            paths = [self.root] if storage.exists(self.spark, self.root) else []
+            paths = [self.root] if storage.has_match(self.spark, self.root, f"{self.day_column}=*") else []
         else:
             paths = [self.folder(day) for day in sorted(set(days)) if storage.exists(self.spark, self.folder(day))]
         if not paths:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.schemas import DATE, TEXT, schema_of
+from rooftree.sources import storage
+from rooftree.sources.tables import no_rows
 
 RESPONSE_LINES = schema_of(body=TEXT, ds=DATE, endpoint=TEXT)
 
@@ -17,5 +19,7 @@ def append_response_lines(responses: DataFrame, root: str) -> None:
 
 def read_response_lines(spark: SparkSession, root: str) -> DataFrame:
     """All folders as one input of `body`, `ds` and `endpoint`. Lines stay text here, so a broken one fails nothing."""
+    if not storage.has_match(spark, root, "ds=*"):
+        return no_rows(spark, RESPONSE_LINES)
     # Spark reads the folder of an empty endpoint name back as null.
     return spark.read.schema(RESPONSE_LINES).text(root).fillna({"endpoint": ""})

@@ -47,6 +47,11 @@ def make_folder(spark: SparkSession, path: str) -> None:
         raise OSError(f"could not create {path}")
 
 
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    return bool(file_system.globStatus(location))
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, relative to it and sorted."""
     file_system, location = _locate(spark, f"{folder}/{pattern}")

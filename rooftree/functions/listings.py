@@ -1,5 +1,8 @@
 """What the jobs mean by an offer, a usable amount and a listing's tags."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +19,11 @@ OFFER = ["property_id", "status"]
 LISTING_IDENTITY = [*OFFER, "list_date"]
 
 
+def is_known(*columns: str) -> Column:
+    """True where none of the columns is null."""
+    return reduce(and_, (F.col(column).isNotNull() for column in columns))
+
+
 def is_sale() -> Column:
     return F.col("status") == FOR_SALE
 

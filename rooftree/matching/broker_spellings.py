@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.components import groups_by_shared_token
+from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
+from rooftree.operators.sizes import spread_if_small
 from rooftree.plans.star import BROKER, Star
 
 # In shorter names a single edit is as likely another firm as a slip.
@@ -34,7 +36,7 @@ def firms_behind_spellings(star: Star) -> DataFrame:
         F.count("*").alias("spellings"),
         F.sum("count").alias("firm_listings"),
     )
-    return members.join(materialize(firms, "firms"), "group").drop("group", "count")
+    return look_up(members, materialize(firms, "firms"), ["group"]).drop("group", "count")
 
 
 def plain_form(name: Column) -> Column:
@@ -59,7 +61,7 @@ def _spelling_tokens(brokers: DataFrame) -> DataFrame:
     # Digests keep the shuffled bytes of a very long name linear in its length.
     token = F.when(F.length("pattern") > _DIGEST_LENGTH, F.sha2("pattern", 256)).otherwise(F.col("pattern"))
     long = (
-        brokers.where(F.length(plain) >= SHORTEST_WITH_TYPO)
+        spread_if_small(brokers.where(F.length(plain) >= SHORTEST_WITH_TYPO), "sk_broker")
         .withColumn("index", F.explode(F.sequence(F.lit(0), F.length(plain))))
         .withColumn("pattern", F.explode(F.array(*patterns)))
         .select("sk_broker", token.alias("token"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import has_price_and_area, is_sale
+from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
 from rooftree.operators.numbering import number_rows
 from rooftree.operators.top_rows import top_rows
@@ -39,7 +40,7 @@ def nearest_by_floor_area(facts: DataFrame, limit: int = 5, block_size: int = 4_
     )
     others = F.filter("short_list", lambda other: other["comparable_id"] != F.col("property_id"))
     return (
-        homes.join(short_lists, SIZE_CLASS)
+        look_up(homes, materialize(short_lists, "short-lists"), SIZE_CLASS)
         .select("property_id", "list_price", F.posexplode(F.slice(others, 1, limit)).alias("index", "other"))
         .select(
             "property_id",
@@ -63,7 +64,7 @@ def _with_nearby_homes(classes: DataFrame, reach: int, block_size: int) -> DataF
 
     The sorted classes are cut into blocks that overlap by `reach`, so a huge peer group never meets in one window.
     """
-    ranked, _ = number_rows(classes, SIZE_CLASS, "rank")
+    ranked = number_rows(classes, SIZE_CLASS, "rank")
     blocks = [F.call_function("div", F.col("rank") + shift, F.lit(block_size)) for shift in (0, -reach, reach)]
     around = Window.partitionBy(*PEERS, "block").orderBy("rank").rowsBetween(-reach, reach)
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.components import groups_by_shared_token
+from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
 
 
@@ -17,10 +18,10 @@ def homes_behind_ids(facts: DataFrame) -> DataFrame:
     address_token = F.when(F.trim("line") != "", F.concat(F.col("sk_location").cast("string"), F.lit(":"), address))
     tokens = identified.select("property_id", F.explode(F.array(tax_token, address_token)).alias("token")).dropna()
 
-    linked = materialize(groups_by_shared_token(tokens, "property_id"), "linked-ids")
+    linked = groups_by_shared_token(tokens, "property_id")
     homes = linked.groupBy("group").agg(F.min("property_id").alias("home_id"), F.count("*").alias("group_size"))
     ids = identified.select("property_id").distinct()
-    return ids.join(linked.join(materialize(homes, "homes"), "group"), "property_id", "left").select(
+    return ids.join(look_up(linked, materialize(homes, "homes"), ["group"]), "property_id", "left").select(
         "property_id",
         F.coalesce("home_id", "property_id").alias("home_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

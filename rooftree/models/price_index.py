@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.dates import month_of
-from rooftree.functions.listings import is_positive, is_sale
+from rooftree.functions.listings import is_known, is_positive, is_sale
 from rooftree.operators.medians import group_medians
 from rooftree.plans.star import LOCATION, Star
 
@@ -23,7 +23,7 @@ def monthly_index(star: Star) -> DataFrame:
     Least squares needs only the count and the summed log ratio of the pairs between any two months. Spark reduces
     the listings to these, and what is solved per state has as many unknowns as there are months.
     """
-    sales = star.facts(LOCATION).dropna(subset="property_id").where(is_sale() & is_positive("list_price"))
+    sales = star.facts(LOCATION, where=is_known("property_id") & is_sale() & is_positive("list_price"))
     monthly = group_medians(
         sales.withColumn("month", month_of("insert_date")),
         ["state", "property_id", "month"],

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.listings import has_price_and_area, is_sale
+from rooftree.functions.listings import has_price_and_area, is_known, is_sale
 from rooftree.operators.lineage import materialize
 from rooftree.operators.medians import group_medians
 from rooftree.plans.star import YEAR_BUILT, Star
@@ -22,7 +22,7 @@ def segment_areas(star: Star, segments: int = 5) -> DataFrame:
 
     Prices and areas are compared on a log scale, and all three are standardised so that none outweighs the others.
     """
-    sales = star.facts(YEAR_BUILT).dropna(subset="sk_location").where(is_sale() & has_price_and_area())
+    sales = star.facts(YEAR_BUILT, where=is_known("sk_location") & is_sale() & has_price_and_area())
     medians = {"median_price": "list_price", "median_sqft": "building_sqft", "median_year": "year_built"}
     areas = group_medians(
         sales, ["sk_location"], {name: F.col(of) for name, of in medians.items()}, F.count("*").alias("listings")

@@ -1,5 +1,6 @@
 """The days that a table covers. There are only as many as the calendar has, however large the table is."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,11 @@ def day_span(rows: DataFrame, day_column: str) -> tuple[Column, Column]:
     return F.lit(first).cast("date"), F.lit(last).cast("date")
 
 
-def on_days(day_column: str, days: list[date]) -> Column:
+def day_literal(day: date) -> Column:
+    """Built from text, since a Python date reaches Spark through the machine's time zone and calendar."""
+    return F.lit(day.isoformat()).cast("date")
+
+
+def on_days(day_column: str, days: Iterable[date]) -> Column:
     """A filter that Spark can use to prune partitions and row groups."""
-    return F.col(day_column).isin([F.lit(day.isoformat()).cast("date") for day in days])
+    return F.col(day_column).isin([day_literal(day) for day in days])

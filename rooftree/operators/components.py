@@ -10,7 +10,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.lineage import materialize
+from rooftree.operators.joins import look_up
+from rooftree.operators.lineage import materialize, materialize_counted
 
 
 def groups_by_shared_token(tokens: DataFrame, id_column: str) -> DataFrame:
@@ -20,28 +21,29 @@ def groups_by_shared_token(tokens: DataFrame, id_column: str) -> DataFrame:
     """
     hubs = tokens.groupBy("token").agg(F.min(id_column).alias("a"), F.max(id_column).alias("last"))
     hubs = materialize(hubs.where(F.col("a") < F.col("last")).drop("last"), "shared-tokens")
-    edges = tokens.join(hubs, "token").select("a", F.col(id_column).alias("b"))
+    edges = look_up(tokens, hubs, ["token"]).select("a", F.col(id_column).alias("b"))
     return connected_components(edges).toDF(id_column, "group")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """The `node` and `label` of every node of the undirected edges (`a`, `b`), loops aside."""
+    """The `node` and `label` of every node of the undirected edges (`a`, `b`), loops aside, as a stored table."""
     passes = []
     for number in count():
         edges = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b")
-        edges = materialize(edges.distinct(), "edges")
-        if edges.isEmpty():
+        edges, remaining = materialize_counted(edges.distinct(), "edges")
+        if not remaining:
             break
         labels = _merge_neighbours(edges, number)
         passes.append(labels)
-        for end in ("a", "b"):
-            edges = edges.join(labels.toDF(end, "label"), end).drop(end).withColumnRenamed("label", end)
+        half_merged = look_up(edges, labels.toDF("a", "merged_a"), ["a"])
+        merged = look_up(half_merged, labels.toDF("b", "merged_b"), ["b"], counted_in=edges)
+        edges = merged.select("merged_a", "merged_b").toDF("a", "b")
 
     # Folding from the last, smallest pass joins each pass's labels only once.
     resolved = passes.pop() if passes else edges.toDF("node", "label")
     for labels in reversed(passes):
-        followed = labels.join(resolved.toDF("label", "final"), "label", "left")
-        resolved = followed.select("node", F.coalesce("final", "label").alias("label"))
+        followed = look_up(labels, resolved.toDF("label", "final"), ["label"], "left")
+        resolved = materialize(followed.select("node", F.coalesce("final", "label").alias("label")), "labels")
     return resolved
 
 
@@ -57,4 +59,4 @@ def _merge_neighbours(edges: DataFrame, number: int) -> DataFrame:
     first = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first.alias("pick"))
     picks = materialize(offers.groupBy("node").agg(F.min_by("pick", rank("pick")).alias("pick")), "picks")
-    return picks.join(picks.toDF("pick", "label"), "pick").select("node", "label")
+    return materialize(look_up(picks, picks.toDF("pick", "label"), ["pick"]).select("node", "label"), "labels")

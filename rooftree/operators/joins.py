@@ -1,13 +1,65 @@
-"""Joins in which null is a value like any other."""
+"""Joins that stay balanced under hot keys, and joins in which null is a value like any other."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.operators.lineage import materialize_counted
+from rooftree.operators.sizes import fits_in_memory
+
+# A key with more rows than this is hot, and gets one lane for every so many rows.
+ROWS_PER_LANE = 200_000
+
+# Bounds the broadcast list of hot keys. A key that misses the list holds less than one part in this many of the rows.
+MOST_HOT_KEYS = 10_000
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    nulls_match: bool = False,
+    counted_in: DataFrame | None = None,
+) -> DataFrame:
+    """Join many `rows` to a stored `table` that has few rows per key: an inner, left, semi or anti join.
+
+    The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the rows of each hot
+    key salted over lanes and the table's entry copied into each of them. Finding the hot keys takes a pass over the
+    key columns of `rows`, or of `counted_in` where that has the same keys and is cheaper to compute.
+
+    The strategy is never left open: Spark takes exploded rows for as small as their source, and would broadcast them.
+    """
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+        return null_safe_join(left, right, on, how) if nulls_match else left.join(right, list(on), how)
+
+    if fits_in_memory(table):
+        return join(rows, F.broadcast(table), keys)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    strategy = "shuffle_hash" if fits_in_memory(table, partitions) else "merge"
+    hot_keys, count = materialize_counted(_hot_keys(rows if counted_in is None else counted_in, keys), "hot-keys")
+    if not count:
+        return join(rows, table.hint(strategy), keys)
+
+    rows, table = (null_safe_join(side, F.broadcast(hot_keys), keys, "left") for side in (rows, table))
+    lanes = F.coalesce("_lanes", F.lit(1))
+    # The salt is the input partition: unlike a hash of the row it also parts exact copies, and a retry repeats it.
+    salted = rows.withColumn("_lane", F.spark_partition_id() % lanes).drop("_lanes")
+    copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
+    return join(salted, copied.hint(strategy), [*keys, "_lane"]).drop("_lane")
+
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, where null matches null. Keys appear once."""
     aliases = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
+    return lanes.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS)

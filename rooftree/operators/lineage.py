@@ -1,6 +1,7 @@
 """Keep an intermediate result where the loss of an executor cannot reach it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from rooftree.sources.storage import scratch_folder
 
@@ -8,10 +9,16 @@ from rooftree.sources.storage import scratch_folder
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into the shared checkpoint folder and continue from the written table.
 
-    Besides cutting the lineage, this tells Spark the result's true size. A later join broadcasts it only if it is
-    under the broadcast threshold; beyond that both sides are plain shuffles, whose hot keys Spark can split.
+    Besides cutting the lineage, this gives the result a measured size, on which a later join can base its strategy.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
+    """Like `materialize`, with the number of rows, counted while they are written."""
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
+    return stored, written.get["rows"]

@@ -1,7 +1,8 @@
 """Exact medians of groups of any size.
 
 Spark's `median` gathers a whole group in the memory of one task. Here only groups whose size was checked are
-gathered; the values of larger ones are sorted across the cluster, and only their middle is looked at.
+gathered. For a larger one a histogram narrows down where the middle lies, and the values there are sorted across the
+cluster.
 """
 
 from collections.abc import Mapping, Sequence
@@ -9,36 +10,36 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.operators.joins import null_safe_join
-from rooftree.operators.lineage import materialize
+from rooftree.operators.joins import look_up, null_safe_join
+from rooftree.operators.lineage import materialize, materialize_counted
 
 # The most rows of one group that a task may hold.
 GROUP_LIMIT = 65_536
 
+# The histogram's bins are this many to a factor of e, so all doubles together fill fewer than 200,000.
+BINS_PER_LOG_UNIT = 128
 
-def group_medians(
-    rows: DataFrame,
-    keys: Sequence[str],
-    medians: Mapping[str, Column],
-    *aggregates: Column,
-    group_limit: int = GROUP_LIMIT,
-) -> DataFrame:
+
+def group_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], *aggregates: Column) -> DataFrame:
     """One row per group: its `keys`, any further `aggregates`, and the median of each value in `medians`.
 
     Null values are ignored, an even count averages the middle two, and null keys form groups of their own.
+    Values must not be NaN.
     """
     values = rows.withColumns({name: value.cast("double") for name, value in medians.items()})
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    crowded = materialize(sizes.where(F.col("_size") > group_limit), "crowded-groups")
-    if crowded.isEmpty():
+    crowded, count = materialize_counted(sizes.where(F.col("_size") > GROUP_LIMIT), "crowded-groups")
+    if not count:
         return _gathered_medians(values, keys, {name: F.col(name) for name in medians}, aggregates)
 
-    values = null_safe_join(values, crowded, keys, "left")
+    values = look_up(values, crowded, keys, "left", nulls_match=True)
     fits = F.col("_size").isNull()
     gathered = _gathered_medians(values, keys, {name: F.when(fits, F.col(name)) for name in medians}, aggregates)
+
+    series = [*keys, "_measure"]
     stacked = values.where(~fits).unpivot(list(keys), list(medians), "_measure", "_value").dropna(subset="_value")
     spread = (
-        _spread_medians(stacked, [*keys, "_measure"])
+        _sorted_medians(_clamped_to_middle(stacked, series), series)
         .groupBy(*keys)
         .agg(F.map_from_entries(F.collect_list(F.struct("_measure", "_median"))).alias("_spread"))
     )
@@ -64,31 +65,47 @@ def _gathered_medians(
     return rows.groupBy(*keys).agg(*aggregates, *lists).withColumns({name: middle_of(F.col(name)) for name in medians})
 
 
-def _spread_medians(rows: DataFrame, keys: list[str]) -> DataFrame:
+def _clamped_to_middle(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Pull each `_value` into the span of its group's middle bins. The median stays, and few distinct values do."""
+    value = F.col("_value")
+    log_bin = F.rint(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT)
+    histogram = rows.groupBy(*keys, log_bin.alias("_bin")).agg(
+        F.count("*").alias("_weight"), F.min(value).alias("_low"), F.max(value).alias("_high")
+    )
+    middle_bins = _middle_parts(histogram, keys, "_bin")
+    spans = middle_bins.groupBy(*keys).agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
+    spanned = look_up(rows, materialize(spans, "middle-spans"), keys, nulls_match=True)
+    return spanned.select(*keys, F.least(F.greatest(value, "_low"), "_high").alias("_value"))
+
+
+def _sorted_medians(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The `_median` of `_value` per group, with no task holding more than one range of the sorted values.
 
     Equal values are counted before any shuffle, so the ranges are even however often one value repeats.
     """
+    weight = F.col("_weight")
     tally = rows.groupBy(*keys, "_value").agg(F.count("*").alias("_weight"))
     ranged = tally.repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id())
     ranged = materialize(ranged, "sorted-values")
 
-    weight, total, before = F.col("_weight"), F.col("_total"), F.col("_before")
-    holds_middle = (2 * before <= total) & (2 * (before + weight) >= total)
-    group = Window.partitionBy(*keys)
-    middle_ranges = (
-        ranged.groupBy(*keys, "_range")
-        .agg(F.sum(weight).alias("_weight"))
-        .withColumn("_total", F.sum(weight).over(group))
-        .withColumn("_before", F.sum(weight).over(group.orderBy("_range")) - weight)
-        .where(holds_middle)
-        .drop("_weight")
-    )
+    ranges = ranged.groupBy(*keys, "_range").agg(F.sum(weight).alias("_weight"))
     in_range = Window.partitionBy(*keys, "_range").orderBy("_value")
     return (
-        null_safe_join(ranged, middle_ranges, [*keys, "_range"])
-        .withColumn("_before", before + F.sum(weight).over(in_range) - weight)
-        .where(holds_middle)
+        null_safe_join(ranged, _middle_parts(ranges, keys, "_range").drop("_weight"), [*keys, "_range"])
+        .withColumn("_before", F.col("_before") + F.sum(weight).over(in_range) - weight)
+        .where(_holds_middle())
         .groupBy(*keys)
         .agg(_midpoint(F.min("_value"), F.max("_value")).alias("_median"))
     )
+
+
+def _middle_parts(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """The one or two parts of a group that hold its middle, with its `_total` weight and the weight `_before` them."""
+    weight, group = F.col("_weight"), Window.partitionBy(*keys)
+    sums = {"_total": F.sum(weight).over(group), "_before": F.sum(weight).over(group.orderBy(order)) - weight}
+    return parts.withColumns(sums).where(_holds_middle())
+
+
+def _holds_middle() -> Column:
+    before, total = F.col("_before"), F.col("_total")
+    return (2 * before <= total) & (2 * (before + F.col("_weight")) >= total)

@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from rooftree.operators.lineage import materialize
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> tuple[DataFrame, int]:
+def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add the BIGINT column `name`, counting from `after + 1` in ascending `order`, nulls first.
 
-    Returns the numbered rows and how many there are. The rows are cut into sorted ranges, each numbered on its own
-    and then shifted by the size of the ranges before it. Range bounds come from a sample, so the ranges are stored
-    before they are measured. Only one row per range is collected.
+    The rows are cut into sorted ranges, each numbered on its own and then shifted by the size of the ranges before
+    it. Range bounds come from a sample, so the ranges are stored before they are measured. Only one row per range is
+    collected.
     """
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     ranges = ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
@@ -25,4 +25,4 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0
         shifts[index] = after + count + 1 - first_serial
         count += size
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
-    return ranges.select(*rows.columns, (F.col("_serial") + shift).alias(name)), count
+    return ranges.select(*rows.columns, (F.col("_serial") + shift).alias(name))

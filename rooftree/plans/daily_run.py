@@ -1,4 +1,4 @@
-"""The daily run: raw responses to day file, staging table, dimensions, facts and search documents."""
+"""The daily run: requests to raw responses, day file, staging table, dimensions, facts and search documents."""
 
 import logging
 import time
@@ -7,66 +7,21 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from rooftree.functions.dates import business_date
 from rooftree.operators.calendar import on_days
-from rooftree.plans.documents import DocumentStore
 from rooftree.plans.landing import flatten_listings
-from rooftree.plans.warehouse import Warehouse
-from rooftree.schemas import STAGED_LISTINGS
-from rooftree.sources.catalog import Database, Table
-from rooftree.sources.day_folders import DayFolders
+from rooftree.plans.requests import expand_plans
+from rooftree.plans.site import Site
+from rooftree.sources.listing_service import ListingService
 from rooftree.sources.search_index import SearchIndex
-from rooftree.sources.storage import scratch_folder
 
 log = logging.getLogger(__name__)
 
 Result = TypeVar("Result")
 
 
-def day_files(spark: SparkSession, root: str) -> DayFolders:
-    return DayFolders(spark, root, STAGED_LISTINGS)
-
-
-def staging_table(database: Database) -> Table:
-    return Table(database, "staged_listings", STAGED_LISTINGS, day_column="ds")
-
-
-@dataclass(frozen=True)
-class Site:
-    """Everything that one installation stores."""
-
-    day_files: DayFolders
-    staging: Table
-    warehouse: Warehouse
-    documents: DocumentStore
-
-    @classmethod
-    def under(cls, spark: SparkSession, root: str, staging: str = "staging", warehouse: str = "warehouse") -> "Site":
-        """A site below one folder. `staging` and `warehouse` name its two databases."""
-        return cls(
-            day_files(spark, f"{root}/day_files"),
-            staging_table(Database(spark, staging, f"{root}/staging")),
-            Warehouse(Database(spark, warehouse, f"{root}/warehouse")),
-            DocumentStore(spark, f"{root}/documents"),
-        )
-
-    @classmethod
-    def scratch(cls, spark: SparkSession) -> "Site":
-        return cls(
-            day_files(spark, scratch_folder(spark, "day-files")),
-            staging_table(Database.scratch(spark, "staging")),
-            Warehouse.scratch(spark),
-            DocumentStore(spark, scratch_folder(spark, "documents")),
-        )
-
-    def create(self) -> None:
-        self.staging.database.create()
-        self.staging.create()
-        self.warehouse.create()
-
-
 @dataclass(frozen=True)
 class RunReport:
     days: list[date]
@@ -77,40 +32,57 @@ class RunReport:
 
 def run_daily(
     site: Site,
-    responses: DataFrame,
+    source: ListingService | DataFrame,
     *business_dates: date,
     strict: bool = False,
     index: SearchIndex | None = None,
     retry_delay: timedelta = timedelta(0),
 ) -> RunReport:
-    """Take the responses of a business date, by default UTC yesterday, all the way to search documents.
+    """Take a business date, by default UTC yesterday, all the way to search documents, and on to `index` if given.
 
-    Several dates catch up in one pass, with the result of running them one by one in ascending order. Each stage
-    reads what the one before it stored, and replaces only these days or appends only what is missing. That makes it
-    safe to give a failed stage a second try after `retry_delay`, and to run a whole day again.
+    `source` is the service to ask for the site's planned pages, or responses that were fetched already. Several dates
+    catch up in one pass, with the result of running them one by one in ascending order.
+
+    Each stage reads what the one before it stored, and replaces only these days or appends only what is missing.
+    That makes it safe to give a failed stage a second try after `retry_delay`, and to run a whole day again.
     """
     days = sorted(set(business_dates)) or [business_date()]
-    warehouse = site.warehouse
 
-    def stage(name: str, work: Callable[[], Result]) -> Result:
-        log.info("%s to %s: %s", days[0], days[-1], name)
+    def stage(work: Callable[[], Result]) -> Result:
+        log.info("%s to %s: %s", days[0], days[-1], work.__name__)
         try:
             return work()
         except Exception:
-            log.exception("stage '%s' failed and is tried once more in %s", name, retry_delay)
+            log.exception("stage %s failed and is tried once more in %s", work.__name__, retry_delay)
             time.sleep(retry_delay.total_seconds())
             return work()
 
-    def staged() -> DataFrame:
-        return site.staging.read().where(on_days("ds", days))
+    def fetch() -> DataFrame:
+        site.responses.replace(source.fetch(expand_plans(site.fetch_plans()), days), days)
+        return site.responses.read(days)
+
+    def land() -> int:
+        landed = flatten_listings(responses.where(on_days("ds", days)), strict)
+        return site.day_files.replace(landed, days, clustered=len(days) == 1)
+
+    def load_staging() -> None:
+        site.staging.replace_days(site.day_files.read(days), days, clustered=True)
+
+    def load_warehouse() -> dict[str, int]:
+        return site.warehouse.reload(site.staging.read().where(on_days("ds", days)), days)
+
+    def export() -> dict[str, int]:
+        return site.documents.export(site.warehouse.star, days, clustered_facts=True)
+
+    def publish() -> None:
+        site.documents.publish(index, days)
 
-    landing = flatten_listings(responses.where(on_days("ds", days)), strict)
-    stage("create tables", site.create)
-    listings = stage("land listings", lambda: site.day_files.replace(landing, days))
-    stage("load staging", lambda: site.staging.replace_days(site.day_files.read(days), days))
-    members = stage("extend dimensions", lambda: warehouse.extend_dimensions(staged()))
-    stage("write facts", lambda: warehouse.fact_table.replace_days(warehouse.facts_of(staged()), days))
-    documents = stage("export documents", lambda: site.documents.export(warehouse.star, days))
+    stage(site.create)
+    responses = stage(fetch) if isinstance(source, ListingService) else source
+    listings = stage(land)
+    stage(load_staging)
+    members = stage(load_warehouse)
+    documents = stage(export)
     if index:
-        stage("publish documents", lambda: site.documents.publish(index, days))
+        stage(publish)
     return RunReport(days, listings, members, documents)

@@ -1,13 +1,15 @@
 """Find new dimension members, give them keys, and turn conformed listings into facts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rooftree import schemas
 from rooftree.functions.dates import month_of
-from rooftree.operators.joins import null_safe_join
+from rooftree.operators.joins import look_up, null_safe_join
+from rooftree.operators.lineage import materialize
 from rooftree.operators.numbering import number_rows
 from rooftree.plans.star import DATE, DIMENSIONS, Dimension, Star
+from rooftree.sources.tables import no_rows
 
 
 class RepeatedMemberError(ValueError):
@@ -19,31 +21,44 @@ def new_members(dimension: Dimension, listings: DataFrame, known: DataFrame) ->
 
     Keys continue after the greatest known one, ordered by the first day that has the member and then by its value.
     Any number of days is thus loaded in one pass, with the keys that loading them day by day would give.
+
+    One grouping of both sides finds the unknown members, the greatest key and any member that is stored twice, which
+    fails the load. Only members with a null may repeat: no fact can match them.
     """
-    members = listings.where(dimension.is_member()).groupBy(*dimension.natural_key)
-    first_seen = members.agg(F.min("ds").alias("insert_date"))
-    unknown = null_safe_join(first_seen, known.select(*dimension.natural_key), dimension.natural_key, "left_anti")
+    natural_key, stored = dimension.natural_key, F.col("stored")
+    seen = listings.where(dimension.is_member()).select(*natural_key, "ds")
+    census = Observation()
+    members = (
+        seen.unionByName(known.select(*natural_key, F.col(dimension.key).alias("key")), allowMissingColumns=True)
+        .groupBy(*natural_key)
+        .agg(F.min("ds").alias("insert_date"), F.max("key").alias("key"), F.count("key").alias("stored"))
+        .observe(
+            census,
+            F.count_if(stored == 0).alias("unknown"),
+            F.count_if((stored > 1) & dimension.is_complete()).alias("repeated"),
+            F.max("key").alias("greatest_key"),
+        )
+    )
+    unknown = materialize(members.where(stored == 0).select(*natural_key, "insert_date"), "new-members")
+    found, schema = census.get, schemas.TABLES[dimension.table]
+    if found["repeated"]:
+        raise RepeatedMemberError(f"{dimension.table} holds {found['repeated']} of its members more than once")
+    if not found["unknown"]:
+        return no_rows(listings.sparkSession, schema), 0
 
-    greatest_key = known.agg(F.max(dimension.key)).first()[0] or 0
-    rows, count = number_rows(unknown, ["insert_date", *dimension.key_order], dimension.key, after=greatest_key)
+    rows = number_rows(unknown, ["insert_date", *dimension.key_order], dimension.key, after=found["greatest_key"] or 0)
     if dimension is DATE:
         rows = rows.withColumns({"month": month_of("date"), "year": F.year("date")})
-    return rows.select(schemas.TABLES[dimension.table].names), count
-
-
-def require_unique_members(dimension: Dimension, members: DataFrame) -> None:
-    """Members with a null are not looked at: no fact can match them, however many there are."""
-    counted = members.where(dimension.is_complete()).groupBy(*dimension.natural_key).count()
-    if repeated := counted.where(F.col("count") > 1).first():
-        raise RepeatedMemberError(f"{dimension.table} holds a member more than once: {repeated.asDict()}")
+    return rows.select(schema.names), found["unknown"]
 
 
 def resolve_keys(listings: DataFrame, star: Star) -> DataFrame:
     """One fact per conformed listing. A natural key that contains a null, or is unknown, gives a null key."""
+    keyed = listings
     for dimension in DIMENSIONS:
         keys = star.members(dimension).select(*dimension.natural_key, dimension.key)
-        listings = listings.join(keys, list(dimension.natural_key), "left")
-    return listings.withColumnRenamed("ds", "insert_date").select(schemas.FACT.names)
+        keyed = look_up(keyed, keys, dimension.natural_key, "left", counted_in=listings)
+    return keyed.withColumnRenamed("ds", "insert_date").select(schemas.FACT.names)
 
 
 def member_register(star: Star) -> DataFrame:

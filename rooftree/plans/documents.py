@@ -32,17 +32,20 @@ class DocumentStore:
     spark: SparkSession
     root: str
 
-    def export(self, star: Star, days: Collection[date] | None = None) -> dict[str, int]:
-        """Replace the documents of `days`, or of every day with rows. Returns how many each table gave."""
+    def export(self, star: Star, days: Collection[date] | None = None, clustered_facts: bool = False) -> dict[str, int]:
+        """Replace the documents of `days`, or of every day with rows. Returns how many each table gave.
+
+        `clustered_facts` says that the fact table is stored by day, which spares its rows a shuffle.
+        """
 
         def export_table(table: str) -> tuple[str, int]:
             schema = StructType([*schemas.TABLES[table], StructField("ds", schemas.DATE)])
             folders = DayFolders(self.spark, f"{self.root}/{table}", schema, file_format="json", options=JSON_OPTIONS)
             # The folder is named by a copy of the day column, so that the column itself stays in the documents.
             rows = star.read(table).withColumn("ds", F.col(_DAY_COLUMNS[table]))
-            if days is None:
-                return table, folders.replace(rows.where(F.col("ds").isNotNull()))
-            return table, folders.replace(rows.where(on_days("ds", list(days))), folders.stored_days() & set(days))
+            rows = rows.where(F.col("ds").isNotNull() if days is None else on_days("ds", days))
+            outdated = folders.stored_days() & set(days) if days else ()
+            return table, folders.replace(rows, outdated, clustered=clustered_facts and table == schemas.FACT_TABLE)
 
         return dict(side_by_side(self.spark, export_table, STAR_TABLES))
 

@@ -13,15 +13,18 @@ from rooftree import schemas
 from rooftree.functions.dates import business_date, days_from
 from rooftree.operators.calendar import day_span, distinct_days
 from rooftree.plans.conform import conform
-from rooftree.plans.daily_run import Site, day_files, run_daily, staging_table
+from rooftree.plans.daily_run import run_daily
 from rooftree.plans.dimensions import member_register
 from rooftree.plans.documents import DocumentStore, parse_fact_documents
 from rooftree.plans.landing import flatten_listings
+from rooftree.plans.recovery import load_with_stops
 from rooftree.plans.requests import expand_plans, newest_listings
 from rooftree.plans.responses import count_documents
+from rooftree.plans.site import Site
 from rooftree.plans.star import BROKER, DATE, LOCATION, TYPE, YEAR_BUILT, Dimension, Star
-from rooftree.plans.warehouse import Warehouse
+from rooftree.plans.warehouse import FINISH, Warehouse
 from rooftree.sources.catalog import Database
+from rooftree.sources.day_folders import DayFolders
 from rooftree.sources.response_lines import append_response_lines, read_response_lines
 from rooftree.sources.storage import scratch_folder
 from rooftree.sources.tables import no_rows, read_responses, read_staged, read_table
@@ -63,7 +66,7 @@ def land_daily_listings(
 ) -> DataFrame:
     """Flatten the responses into one Parquet folder per business day; a day without listings gets an empty one."""
     days = distinct_days(read_table(spark, data_dir, "listing_responses"), "ds")
-    folders = day_files(spark, target or scratch_folder(spark, "day-files"))
+    folders = DayFolders(spark, target or scratch_folder(spark, "day-files"), schemas.STAGED_LISTINGS)
     folders.replace(flatten_listings(read_responses(spark, data_dir), strict), days)
     return folders.read(days)
 
@@ -71,18 +74,17 @@ def land_daily_listings(
 def load_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all day files to a new staging table, then repeat the last day's load: appending removes no repeats."""
     staged = read_staged(spark, data_dir)
-    table = staging_table(Database.scratch(spark, "staging"))
+    site = Site.scratch(spark)
     _, last_day = day_span(staged, "ds")
     for delivery in (staged, staged.where(F.col("ds") == last_day)):
-        table.database.create()
-        table.create()
-        table.append(delivery)
-    return table.read()
+        site.create_staging()
+        site.staging.append(delivery)
+    return site.staging.read()
 
 
 def read_business_day(spark: SparkSession, data_dir: str, moment: datetime = EVENING_RUN) -> DataFrame:
     """Store the staged rows by day, and read only the folder of the day that a run at `moment` is about."""
-    folders = day_files(spark, scratch_folder(spark, "day-files"))
+    folders = Site.scratch(spark).day_files
     folders.replace(read_staged(spark, data_dir))
     return folders.read([business_date(moment)])
 
@@ -142,12 +144,9 @@ def rebuild_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse recovery: restart a load after only two dimensions are stored, and again after its facts are."""
-    staged = read_staged(spark, data_dir)
-    warehouse = Warehouse.scratch(spark).create()
-    warehouse.extend_dimensions(staged, [DATE, BROKER])
-    for _restart in range(2):
-        Warehouse(warehouse.database).create().resume(staged)
+    """Rehearse recovery: stop a load when only dates and brokers are stored, then when its facts are; restart it."""
+    stops = [TYPE.table, YEAR_BUILT.table, LOCATION.table], [FINISH]
+    warehouse = load_with_stops(Database.scratch(spark, "warehouse"), read_staged(spark, data_dir), *stops)
     facts = warehouse.fact_table.read()
     return facts.select("insert_date", "list_time", "property_id", "status", "list_price", *schemas.FACT_KEYS)
 

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rooftree.functions.listings import is_known
+from rooftree.operators.joins import look_up
 from rooftree.schemas import FACT_TABLE
 from rooftree.sources.tables import read_table
 
@@ -33,7 +34,7 @@ class Dimension:
 
     def is_complete(self) -> Column:
         """True where no part of the natural key is null."""
-        return reduce(and_, (F.col(column).isNotNull() for column in self.natural_key))
+        return is_known(*self.natural_key)
 
     def is_member(self) -> Column:
         return F.lit(True) if self.keeps_null else self.is_complete()
@@ -62,16 +63,18 @@ class Star:
     def members(self, dimension: Dimension) -> DataFrame:
         return self.read(dimension.table)
 
-    def facts(self, *required: Dimension, optional: tuple[Dimension, ...] = ()) -> DataFrame:
-        """The facts with their members' values. A fact needs a match in `required` dimensions, not in `optional` ones.
+    def facts(
+        self, *required: Dimension, optional: tuple[Dimension, ...] = (), where: Column | None = None
+    ) -> DataFrame:
+        """The facts that pass `where`, a test of their own columns, with their members' values.
 
-        Brokers and locations grow with the data, so no join is forced to broadcast. Spark does that while a
-        dimension's files are under its threshold; beyond it, it shuffles and splits the partitions of hot keys.
+        A fact needs a match in the `required` dimensions, not in the `optional` ones.
         """
-        facts = self.read(FACT_TABLE)
+        chosen = self.read(FACT_TABLE) if where is None else self.read(FACT_TABLE).where(where)
+        facts = chosen
         for dimension in (*required, *optional):
             how = "inner" if dimension in required else "left"
-            facts = facts.join(self.members(dimension).drop("insert_date"), dimension.key, how)
+            facts = look_up(facts, self.members(dimension).drop("insert_date"), [dimension.key], how, counted_in=chosen)
         return facts
 
     def all_members(self, **columns: Callable[[Dimension], Column]) -> DataFrame:

@@ -4,24 +4,37 @@ A warehouse has one writer at a time: two would hand out the same keys. Members
 that refer to them, and only unknown members are ever appended, so a load can stop anywhere and be run again.
 """
 
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rooftree import schemas
 from rooftree.concurrency import side_by_side
 from rooftree.operators.calendar import on_days
 from rooftree.plans.conform import conform
-from rooftree.plans.dimensions import new_members, require_unique_members, resolve_keys
+from rooftree.plans.dimensions import new_members, resolve_keys
 from rooftree.plans.star import DIMENSIONS, STAR_TABLES, Dimension, Star
 from rooftree.sources.catalog import Database, Table
 
+log = logging.getLogger(__name__)
+
+# The step that follows a load's last write. Every other step is named after the table it writes.
+FINISH = "finish"
+
+
+def log_step(step: str) -> None:
+    log.info("load step: %s", step)
+
 
 @dataclass(frozen=True)
 class Warehouse:
     database: Database
+    # Called as each step of a load begins. It may report progress, or raise to stop the load there.
+    before_step: Callable[[str], None] = log_step
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -62,11 +75,13 @@ class Warehouse:
     def extend_dimensions(self, staged: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[str, int]:
         """Append the members that the staged rows bring. Returns how many each dimension gained.
 
-        Each dimension reads only its own columns of the staged files, so together they scan less than the files once.
+        Fails if a dimension holds a member twice, and thereby before any fact is written. Each dimension reads only
+        its own columns of the staged files, so together they scan less than the files once.
         """
         listings = conform(staged)
 
         def extend(dimension: Dimension) -> tuple[str, int]:
+            self.before_step(dimension.table)
             table = self.table(dimension.table)
             members, count = new_members(dimension, listings, table.read())
             if count:
@@ -75,21 +90,17 @@ class Warehouse:
 
         return dict(side_by_side(self.spark, extend, dimensions))
 
-    def facts_of(self, staged: DataFrame) -> DataFrame:
-        """One fact per staged row, keyed by the stored dimensions. Fails if one of these holds a member twice."""
-        star = self.star
-        side_by_side(self.spark, lambda each: require_unique_members(each, star.members(each)), DIMENSIONS)
-        return resolve_keys(conform(staged), star)
-
-    def load(self, staged: DataFrame) -> None:
+    def load(self, staged: DataFrame) -> dict[str, int]:
         """Append every staged row as a fact, even if its day was loaded before."""
-        self.extend_dimensions(staged)
-        self.fact_table.append(self.facts_of(staged))
+        return self._load(staged, self.fact_table.append)
+
+    def load_once(self, day_files: DataFrame, holding_folder: str) -> dict[str, int]:
+        """Append the rows of a few day files, such that loading again with the same `holding_folder` adds nothing."""
+        return self._load(day_files, lambda facts: self.fact_table.append_once(facts, holding_folder, clustered=True))
 
-    def reload(self, staged: DataFrame, days: Collection[date] = ()) -> None:
+    def reload(self, staged: DataFrame, days: Collection[date] = ()) -> dict[str, int]:
         """Make the staged rows the only facts of their days, and of `days`. Other days' files are not touched."""
-        self.extend_dimensions(staged)
-        self.fact_table.replace_days(self.facts_of(staged), days)
+        return self._load(staged, lambda facts: self.fact_table.replace_days(facts, days, clustered=len(days) == 1))
 
     def resume(self, staged: DataFrame) -> list[date]:
         """Finish a first load of the staged days from wherever it stopped. Returns the days that were unfinished.
@@ -97,10 +108,22 @@ class Warehouse:
         The stored tables are the only record: a day is finished when it has as many facts as staged rows. A day that
         was fetched again may hold other rows in equal number, and goes through `reload`.
         """
-        expected = dict(staged.groupBy("ds").count().collect())
-        stored_facts = self.fact_table.read().where(on_days("insert_date", list(expected)))
-        stored = dict(stored_facts.groupBy("insert_date").count().collect())
-        unfinished = sorted(day for day, rows in expected.items() if stored.get(day) != rows)
+        stored = self.fact_table.read().select(F.col("insert_date").alias("ds"), F.lit(False).alias("is_staged"))
+        tally = (
+            staged.select("ds", F.lit(True).alias("is_staged"))
+            .unionByName(stored)
+            .groupBy("ds")
+            .agg(F.count_if("is_staged"), F.count_if(~F.col("is_staged")))
+        )
+        unfinished = sorted(day for day, rows, facts in tally.collect() if rows and rows != facts)
         if unfinished:
-            self.reload(staged.where(on_days("ds", unfinished)))
+            self.reload(staged.where(on_days("ds", unfinished)), unfinished)
         return unfinished
+
+    def _load(self, staged: DataFrame, store_facts: Callable[[DataFrame], None]) -> dict[str, int]:
+        """Members first, then one fact per staged row. Returns how many members each dimension gained."""
+        gained = self.extend_dimensions(staged)
+        self.before_step(schemas.FACT_TABLE)
+        store_facts(resolve_keys(conform(staged), self.star))
+        self.before_step(FINISH)
+        return gained

@@ -1,20 +1,17 @@
 """Amenities that are commonly offered together."""
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import distinct_tags
+from rooftree.operators.itemsets import frequent_itemsets
 
 
 def frequent_tag_sets(facts: DataFrame, one_in: int = 50) -> DataFrame:
     """Every set of tags, of any size, that at least one in `one_in` of the tagged listings has."""
-    baskets = facts.select(distinct_tags().alias("items")).where(F.array_size("items") > 0)
-    total = baskets.count()
-    found = FPGrowth(minSupport=0.999999 / one_in).fit(baskets).freqItemsets
-    return found.where(F.col("freq") * one_in >= total).select(
-        F.sort_array("items").alias("tags"),
+    return frequent_itemsets(facts.select(distinct_tags().alias("items")), one_in).select(
+        F.col("items").alias("tags"),
         F.array_size("items").alias("set_size"),
-        F.col("freq").alias("listings"),
-        (F.col("freq") / total).alias("support"),
+        F.col("count").alias("listings"),
+        "support",
     )

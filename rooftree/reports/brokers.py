@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.dates import month_of, months_apart
-from rooftree.functions.listings import CITY, OFFER
+from rooftree.functions.listings import CITY, OFFER, is_known
 from rooftree.operators.calendar import day_span
 from rooftree.operators.top_rows import top_rows
 from rooftree.plans.star import BROKER, LOCATION, Star
@@ -53,7 +53,8 @@ def cohort_activity(star: Star) -> DataFrame:
 def switches(star: Star) -> DataFrame:
     """How often an offer passed from one broker to another between two days on which it was listed."""
     last_broker = F.max(F.struct("list_time", "broker"))["broker"]
-    daily = star.facts(BROKER).dropna(subset=OFFER).groupBy(*OFFER, "insert_date").agg(last_broker.alias("to_broker"))
+    offers = star.facts(BROKER, where=is_known(*OFFER))
+    daily = offers.groupBy(*OFFER, "insert_date").agg(last_broker.alias("to_broker"))
     return (
         daily.withColumn("from_broker", F.lag("to_broker").over(Window.partitionBy(OFFER).orderBy("insert_date")))
         .where(F.col("from_broker") != F.col("to_broker"))

@@ -11,6 +11,7 @@ from rooftree.functions.listings import (
     has_price_and_area,
     if_positive,
     is_finite,
+    is_known,
     is_positive,
     is_rent,
     is_sale,
@@ -18,7 +19,7 @@ from rooftree.functions.listings import (
     price_per_sqft,
 )
 from rooftree.operators.calendar import day_span
-from rooftree.operators.joins import null_safe_join
+from rooftree.operators.joins import look_up, null_safe_join
 from rooftree.operators.lineage import materialize
 from rooftree.operators.medians import group_medians
 from rooftree.plans.star import DATE, LOCATION, TYPE, YEAR_BUILT, Star
@@ -42,7 +43,7 @@ def price_summary(star: Star) -> DataFrame:
 
 def monthly_trend(star: Star) -> DataFrame:
     """Each market's monthly median price per square foot, relative to the month before and to its first month."""
-    facts = star.facts(LOCATION, DATE).where(is_sale_or_rent() & has_price_and_area() & F.col("month").isNotNull())
+    facts = star.facts(LOCATION, DATE, where=is_sale_or_rent() & has_price_and_area()).where(is_known("month"))
     monthly = group_medians(
         facts, [*MARKET, "month"], {"median_price_per_sqft": price_per_sqft()}, F.count("*").alias("listings")
     )
@@ -59,7 +60,7 @@ def monthly_trend(star: Star) -> DataFrame:
 
 def type_and_decade_cube(star: Star) -> DataFrame:
     """Sale prices by type and decade of building, with the subtotals of both and the grand total."""
-    sales = star.facts(optional=(TYPE, YEAR_BUILT)).where(is_sale() & is_positive("list_price"))
+    sales = star.facts(optional=(TYPE, YEAR_BUILT), where=is_sale() & is_positive("list_price"))
     cells = (
         sales.withColumn("all_types", F.explode(F.lit([False, True])))
         .withColumn("all_decades", F.explode(F.lit([False, True])))
@@ -77,7 +78,7 @@ def type_and_decade_cube(star: Star) -> DataFrame:
 
 def rent_yields(star: Star) -> DataFrame:
     """A year's median rent as a share of the median asking price, per postal area and number of bedrooms."""
-    offers = star.facts().dropna(subset=["sk_location", "beds"]).where(is_sale_or_rent() & is_positive("list_price"))
+    offers = star.facts(where=is_known("sk_location", "beds") & is_sale_or_rent() & is_positive("list_price"))
     medians = group_medians(
         offers,
         ["sk_location", "beds"],
@@ -101,9 +102,9 @@ def rent_yields(star: Star) -> DataFrame:
 
 def tag_premiums(star: Star) -> DataFrame:
     """The median price per square foot of the listings with a tag, each taken relative to its own market."""
-    offers = star.facts(LOCATION).where(is_sale_or_rent() & has_price_and_area())
+    offers = star.facts(LOCATION, where=is_sale_or_rent() & has_price_and_area())
     levels = materialize(group_medians(offers, MARKET, {"level": price_per_sqft()}), "market-levels")
-    tagged = offers.join(levels, MARKET).select(
+    tagged = look_up(offers, levels, MARKET).select(
         "status", F.try_divide(price_per_sqft(), "level").alias("relative"), F.explode(distinct_tags()).alias("tag")
     )
     return group_medians(
@@ -115,12 +116,12 @@ def implausible_prices(star: Star, factor: int = 5, least_peers: int = 10) -> Da
     """Listings priced over `factor` times above or below the median of their market and type."""
     keys = [*MARKET, "sk_type"]
     price, median = F.col("list_price"), F.col("median_price")
-    offers = star.facts(LOCATION).where(is_sale_or_rent() & is_finite("list_price"))
+    offers = star.facts(LOCATION, where=is_sale_or_rent() & is_finite("list_price"))
     levels = group_medians(offers, keys, {"median_price": price}, F.count("*").alias("peers"))
     levels = materialize(levels.where((F.col("peers") >= least_peers) & (median > 0)), "peer-levels")
     side = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (
-        null_safe_join(offers, levels, keys)
+        look_up(offers, levels, keys, nulls_match=True)
         .select("insert_date", "property_id", *keys, price, "peers", median, side.alias("side"))
         .where(F.col("side").isNotNull())
     )
@@ -132,22 +133,27 @@ def score_against_recent_prices(staged: DataFrame, star: Star, days_back: int =
     Listings are never paired with their peers. A median is computed once per area, status and staged day, and a
     fact takes part in at most `days_back` of them.
     """
-    place = list(LOCATION.natural_key)
-    area = ["area", "status"]
-    areas = star.members(LOCATION).withColumn("area", F.min("sk_location").over(Window.partitionBy(place)))
-    areas = materialize(areas.drop("insert_date"), "areas")
+    area = [*LOCATION.natural_key, "status"]
     is_taken = is_sale_or_rent() & has_price_and_area()
-    incoming = staged.where(is_taken).join(areas.where(F.col("sk_location") == F.col("area")), place, "left")
-    asked = materialize(incoming.groupBy(area).agg(F.collect_set("ds").alias("days")), "asked-days")
+    incoming = staged.where(is_taken)
+    asked = incoming.groupBy(area).agg(F.collect_set("ds").alias("days"))
+    asked = asked.join(star.members(LOCATION).drop("insert_date"), list(LOCATION.natural_key))
+    # A short number stands in for the place's four texts while facts are multiplied by days.
+    asked = materialize(asked.withColumn("place", F.min("sk_location").over(Window.partitionBy(area))), "asked-days")
 
     first_day, last_day = day_span(staged, "ds")
-    recent = star.facts().where(is_taken & F.col("insert_date").between(F.date_sub(first_day, days_back), last_day))
-    days_served = F.filter("days", lambda day: F.datediff(day, "insert_date").between(1, days_back))
-    peers = recent.join(areas, "sk_location").join(asked, area).withColumn("ds", F.explode(days_served))
+    recent = star.facts(where=is_taken & F.col("insert_date").between(F.date_sub(first_day, days_back), last_day))
+    peers = (
+        look_up(recent, asked.select("sk_location", "status", "place", "days"), ["sk_location", "status"])
+        .withColumn("ds", F.explode("days"))
+        .where(F.datediff("ds", "insert_date").between(1, days_back))
+    )
     levels = group_medians(
-        peers, [*area, "ds"], {"market_price_per_sqft": price_per_sqft()}, F.count("*").alias("peers")
+        peers, ["place", "status", "ds"], {"market_price_per_sqft": price_per_sqft()}, F.count("*").alias("peers")
     )
-    return incoming.join(materialize(levels, "recent-levels"), [*area, "ds"], "left").select(
+    places = asked.where(F.col("place") == F.col("sk_location")).select("place", *area)
+    levels = materialize(levels.join(places, ["place", "status"]).drop("place"), "recent-levels")
+    return look_up(incoming, levels, [*area, "ds"], "left").select(
         "ds",
         "property_id",
         "status",

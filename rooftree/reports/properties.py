@@ -13,18 +13,20 @@ from rooftree.functions.listings import (
     OFFER,
     gross_yield,
     if_positive,
+    is_known,
     is_positive,
     is_rent,
     is_sale,
     is_sale_or_rent,
 )
+from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
 from rooftree.plans.star import LOCATION, Star
 
 
 def cut_rates(star: Star) -> DataFrame:
     """Per market and month: how many relisted offers came back cheaper or dearer, and how deep the cuts were."""
-    offers = star.facts(LOCATION).dropna(subset="property_id").where(is_sale_or_rent() & is_positive("list_price"))
+    offers = star.facts(LOCATION, where=is_known("property_id") & is_sale_or_rent() & is_positive("list_price"))
     daily = (
         offers.groupBy(*OFFER, "insert_date")
         .agg(F.max(F.struct("list_time", "list_price", "sk_location", *CITY)).alias("last"))
@@ -102,7 +104,7 @@ def shared_photos(facts: DataFrame) -> DataFrame:
     shared = pictured.groupBy("photo").agg((F.min("property_id") < F.max("property_id")).alias("is_shared"))
     first_use = F.min(F.struct("insert_date", "property_id"))
     return (
-        pictured.join(materialize(shared.where("is_shared"), "shared-photos"), "photo", "left_semi")
+        look_up(pictured, materialize(shared.where("is_shared"), "shared-photos"), ["photo"], "left_semi")
         .groupBy("photo")
         .agg(
             F.count("*").alias("listings"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.dates import month_of
-from rooftree.functions.listings import CITY, is_positive
+from rooftree.functions.listings import CITY, is_known, is_positive
 from rooftree.plans.star import LOCATION, Star
 
 # 2^15 HyperLogLog registers: at most 32 kB per sketch, with a standard error of 0.6%.
@@ -19,8 +19,7 @@ RANK_ACCURACY = 1_000
 def property_sketches(star: Star) -> DataFrame:
     """Per city and month: the exact `listings` and a mergeable `sketch` of the distinct properties."""
     return (
-        star.facts(LOCATION)
-        .dropna(subset="property_id")
+        star.facts(LOCATION, where=is_known("property_id"))
         .groupBy(*CITY, month_of("insert_date").alias("month"))
         .agg(F.count("*").alias("listings"), F.hll_sketch_agg("property_id", SKETCH_BITS).alias("sketch"))
     )

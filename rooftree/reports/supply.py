@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import CITY, distinct_tags, if_positive, is_sale_or_rent
 from rooftree.operators.calendar import day_span
-from rooftree.operators.lineage import materialize
 from rooftree.plans.star import LOCATION, TYPE, Star
 
 WEEK = 7
@@ -15,7 +14,7 @@ FOUR_WEEKS = 28
 def place_totals(star: Star) -> DataFrame:
     """Totals per status at five depths: everywhere, state, county, city and postal code."""
     place = list(LOCATION.natural_key)
-    offers = star.facts(LOCATION).where(is_sale_or_rent())
+    offers = star.facts(LOCATION, where=is_sale_or_rent())
     depths = [["status", *place[:depth]] for depth in range(len(place) + 1)]
     totals = offers.groupingSets(depths, "status", *place).agg(
         (len(place) - F.bit_count(F.grouping_id())).alias("depth"),
@@ -32,47 +31,55 @@ def rolling_supply(star: Star) -> DataFrame:
     No set of properties is ever built. A property enters the count on a day it is listed and leaves it four weeks
     later or at its next listing, so the distinct count is the running sum of these entries and exits.
     """
-    listed = star.facts(LOCATION).groupBy(*CITY, "property_id", "insert_date").count()
+    facts = star.facts(LOCATION)
+    first_day, last_day = day_span(facts, "insert_date")
     next_listing = F.lead("insert_date").over(Window.partitionBy(*CITY, "property_id").orderBy("insert_date"))
     identified = F.col("property_id").isNotNull().cast("bigint")
 
     def change(day: str, listings: Column, properties: Column) -> Column:
-        return F.struct(F.col(day).alias("ds"), listings.alias("listings"), properties.alias("properties"))
+        return F.struct(F.col(day).alias("day"), listings.alias("listings"), properties.alias("properties"))
 
     entry_and_exit = F.array(change("insert_date", F.col("count"), identified), change("exit", F.lit(0), -identified))
-    daily = materialize(
-        listed.withColumn("exit", F.least(next_listing, F.date_add("insert_date", FOUR_WEEKS)))
+    changes = (
+        facts.groupBy(*CITY, "property_id", "insert_date")
+        .count()
+        .withColumn("exit", F.least(next_listing, F.date_add("insert_date", FOUR_WEEKS)))
         .select(*CITY, F.inline(entry_and_exit))
-        .groupBy(*CITY, "ds")
-        .agg(F.sum("listings").alias("listings"), F.sum("properties").alias("properties")),
-        "daily-supply",
+        .where(F.col("day") <= last_day)
+        .groupBy(*CITY, "day")
+        .agg(F.sum("listings").alias("listings"), F.sum("properties").alias("properties"))
     )
-    calendar = F.sequence(*day_span(daily.where(F.col("listings") > 0), "ds"))
-    in_time = Window.partitionBy(CITY).orderBy("ds")
+
+    # A day with changes also stands for the quiet days after it, and a city's first one for those before it too.
+    by_day, in_time = (Window.partitionBy(CITY).orderBy(column) for column in ("day", "ds"))
+    since = F.when(F.lag("day").over(by_day).isNull(), first_day).otherwise(F.col("day"))
+    until = F.coalesce(F.date_sub(F.lead("day").over(by_day), 1), last_day)
+
+    def on_its_day(column: str) -> Column:
+        return F.when(F.col("ds") == F.col("day"), F.col(column)).otherwise(0)
+
     return (
-        daily.select(CITY)
-        .distinct()
-        .withColumn("ds", F.explode(calendar))
-        .join(daily, [*CITY, "ds"], "left")
-        .fillna(0)
-        .withColumn("listings_7d", F.sum("listings").over(in_time.rowsBetween(1 - WEEK, 0)))
-        .withColumn("properties_28d", F.sum("properties").over(in_time))
-        .drop("properties")
+        changes.withColumns({"since": since, "until": until})
+        .withColumn("ds", F.explode(F.sequence("since", "until")))
+        .select(
+            *CITY,
+            "ds",
+            on_its_day("listings").alias("listings"),
+            F.sum(on_its_day("listings")).over(in_time.rowsBetween(1 - WEEK, 0)).alias("listings_7d"),
+            F.sum(on_its_day("properties")).over(in_time).alias("properties_28d"),
+        )
     )
 
 
 def facet_counts(star: Star) -> DataFrame:
     """Per city, how many listings have each status, type, number of beds or baths, and tag."""
-
-    def facet(name: str, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("facet"), value.cast("string").alias("facet_value"))
-
-    single = F.array(*(facet(column, F.col(column)) for column in ("status", "type", "beds", "baths")))
-    tags = F.transform(F.coalesce(distinct_tags(), F.array()), lambda tag: facet("feature", tag))
+    single = ["status", "type", "beds", "baths"]
+    values = F.concat(F.array(*(F.col(facet).cast("string") for facet in single)), F.nvl(distinct_tags(), F.array()))
     return (
         star.facts(LOCATION, optional=(TYPE,))
-        .select(*CITY, F.inline(F.concat(single, tags)))
+        .select(*CITY, F.posexplode(values).alias("slot", "facet_value"))
         .where(F.col("facet_value").isNotNull())
-        .groupBy(*CITY, "facet", "facet_value")
+        .groupBy(*CITY, F.least("slot", F.lit(len(single))).alias("facet"), "facet_value")
         .agg(F.count("*").alias("listings"))
+        .withColumn("facet", F.lit([*single, "feature"])[F.col("facet")])
     )

@@ -1,22 +1,24 @@
 """External Parquet tables in the session's catalog, with or without a metastore behind it."""
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from rooftree.sources import storage
-from rooftree.sources.day_folders import write_by_day
+from rooftree.sources.day_folders import Written, write_by_day
 
 
 @dataclass(frozen=True)
 class Database:
+    """A database whose tables lie in `folder`. Its own location is a separate one, so dropping it takes no data."""
+
     spark: SparkSession
     name: str
-    location: str
+    folder: str
 
     def __post_init__(self) -> None:
         if not (self.name.isascii() and self.name.isidentifier()):
@@ -25,15 +27,20 @@ class Database:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Database":
         """A database of its own in the shared checkpoint folder, for work on a copy."""
-        return cls(spark, f"{label}_{uuid4().hex[:12]}", storage.scratch_folder(spark, label))
+        return cls(spark, unique_name(label), storage.scratch_folder(spark, label))
 
     def create(self) -> None:
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :folder", {"folder": self.location})
+        location = f"{self.folder}/_{self.name}.db"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :location", {"location": location})
+
+
+def unique_name(label: str) -> str:
+    return f"{label}_{uuid4().hex[:12]}"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table over its own folder in the database's, partitioned by `day_column` if it has one.
+    """A table over its own folder, partitioned by `day_column` if it has one.
 
     Rows are matched to the declared columns by name, never by position.
     """
@@ -53,7 +60,7 @@ class Table:
 
     @property
     def location(self) -> str:
-        return f"{self.database.location}/{self.name}"
+        return f"{self.database.folder}/{self.name}"
 
     def create(self) -> None:
         """Declare the table unless the catalog knows it, adopting any days that its folder already holds."""
@@ -64,8 +71,8 @@ class Table:
         by_day = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.day_column})"
         self.spark.sql(
             f"CREATE EXTERNAL TABLE IF NOT EXISTS {self.full_name} ({self.schema.toDDL()}) USING parquet "
-            f"{by_day if self.day_column else ''} LOCATION :folder",
-            {"folder": self.location},
+            f"{by_day if self.day_column else ''} LOCATION :location",
+            {"location": self.location},
         )
         if has_history and self.day_column:
             self.spark.catalog.recoverPartitions(self.full_name)
@@ -73,44 +80,45 @@ class Table:
     def read(self) -> DataFrame:
         return self.spark.table(self.full_name).select(self.schema.names)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, *, clustered: bool = False) -> None:
         if self.day_column:
-            write_by_day(self._in_stored_order(rows), self.day_column, lambda out: out.insertInto(self.full_name))
+            self._write_days(rows, lambda out: out.insertInto(self.full_name), clustered)
         else:
             self._in_stored_order(rows).write.insertInto(self.full_name)
 
-    def replace_days(self, rows: DataFrame, days: Collection[date] = ()) -> None:
+    def replace_days(self, rows: DataFrame, days: Collection[date] = (), *, clustered: bool = False) -> None:
         """Replace every day that occurs in `rows`, and empty those of `days` that do not."""
         self._require_daywise_overwrite()
-        written = write_by_day(
-            self._in_stored_order(rows), self.day_column, lambda out: out.insertInto(self.full_name, overwrite=True)
-        )
+        written = self._write_days(rows, lambda out: out.insertInto(self.full_name, overwrite=True), clustered)
         nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
         for day in sorted(set(days) - written.days):
-            partition = f"{self.day_column} = DATE '{day.isoformat()}'"
-            self.spark.sql(f"INSERT OVERWRITE {self.full_name} PARTITION ({partition}) SELECT {nulls} WHERE false")
+            self.spark.sql(f"INSERT OVERWRITE {self.full_name} {self._partition(day)} SELECT {nulls} WHERE false")
 
-    def append_once(self, rows: DataFrame, holding_folder: str) -> None:
+    def append_once(self, rows: DataFrame, holding_folder: str, *, clustered: bool = False) -> None:
         """Append rows to a table of days, such that calling again with the same `holding_folder` adds nothing.
 
         The rows are written to the holding folder and its files then move into the table one by one. After a stop
         at any point, a second call finds either an unfinished write, which it repeats, or the files still to move.
         """
-        day_column = self.day_column
 
         def write(folder: str) -> None:
-            write_by_day(self._in_stored_order(rows), day_column, lambda out: out.parquet(folder, partitionBy=day_column))
+            self._write_days(rows, lambda out: out.parquet(folder, partitionBy=self.day_column), clustered)
 
         finished = storage.complete_versions(self.spark, holding_folder)
         held = finished[0] if finished else storage.write_version(self.spark, holding_folder, write)
-        for file in storage.find(self.spark, held, f"{day_column}=*/*.parquet"):
+        for file in storage.find(self.spark, held, f"{self.day_column}=*/*.parquet"):
             storage.move(self.spark, f"{held}/{file}", f"{self.location}/{file}")
-        days = [name.split("=")[1] for name in storage.find(self.spark, held, f"{day_column}=*")]
-        if days:
-            partitions = " ".join(f"PARTITION ({day_column} = DATE '{day}')" for day in days)
+        if folders := storage.find(self.spark, held, f"{self.day_column}=*"):
+            partitions = " ".join(self._partition(date.fromisoformat(name.split("=")[1])) for name in folders)
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {partitions}")
             self.spark.catalog.refreshTable(self.full_name)
 
+    def _write_days(self, rows: DataFrame, save: Callable[[DataFrameWriter], None], clustered: bool) -> Written:
+        return write_by_day(self._in_stored_order(rows), self.day_column, save, clustered)
+
+    def _partition(self, day: date) -> str:
+        return f"PARTITION ({self.day_column} = DATE '{day.isoformat()}')"
+
     def _in_stored_order(self, rows: DataFrame) -> DataFrame:
         """Spark keeps the partition column last, wherever it was declared."""
         return rows.to(StructType(sorted(self.schema, key=lambda column: column.name == self.day_column)))

@@ -18,13 +18,16 @@ class Written(NamedTuple):
     days: set[date]
 
 
-def write_by_day(rows: DataFrame, day_column: str, save: Callable[[DataFrameWriter], None]) -> Written:
+def write_by_day(
+    rows: DataFrame, day_column: str, save: Callable[[DataFrameWriter], None], clustered: bool = False
+) -> Written:
     """Save rows in few, evenly sized files per day, and tell what was written without a second pass.
 
-    Rebalancing gives a small day one task and splits a large one over as many as it needs.
+    Rebalancing gives a small day one task and splits a large one over as many as it needs. Rows that are `clustered`
+    by day already, because they are of one day or were read from day folders, are written without that shuffle.
     """
     seen = Observation()
-    balanced = rows.hint("rebalance", day_column)
+    balanced = rows if clustered else rows.hint("rebalance", day_column)
     save(balanced.observe(seen, F.count("*").alias("rows"), F.collect_set(day_column).alias("days")).write)
     figures = seen.get
     return Written(figures["rows"], set(figures["days"]))
@@ -48,14 +51,14 @@ class DayFolders:
         names = storage.find(self.spark, self.root, f"{self.day_column}=????-??-??")
         return {date.fromisoformat(name.split("=")[1]) for name in names}
 
-    def replace(self, rows: DataFrame, days: Collection[date] = ()) -> int:
+    def replace(self, rows: DataFrame, days: Collection[date] = (), *, clustered: bool = False) -> int:
         """Replace every day that occurs in `rows`, and empty those of `days` that do not. Returns the row count."""
 
         def save(writer: DataFrameWriter) -> None:
             overwriting = self._overwriting(writer).option("partitionOverwriteMode", "dynamic")
             overwriting.partitionBy(self.day_column).save(self.root)
 
-        written = write_by_day(rows.to(self.schema), self.day_column, save)
+        written = write_by_day(rows.to(self.schema), self.day_column, save, clustered)
         for day in sorted(set(days) - written.days):
             self._overwriting(no_rows(self.spark, self.schema).drop(self.day_column).write).save(self.folder(day))
         return written.rows

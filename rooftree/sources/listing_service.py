@@ -1,6 +1,7 @@
 """Ask the listing service for pages, from the executors."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 import pyarrow as pa
@@ -8,40 +9,51 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree import schemas
+from rooftree.operators.calendar import day_literal
+from rooftree.operators.joins import look_up
+from rooftree.operators.lineage import materialize
 from rooftree.sources.http import HttpClient
 
-PAGE = ["endpoint", "state_code", "city", "page_offset", "page_limit", "sort_order"]
-
-
-def fetch_pages(requests: DataFrame, day: date, service: HttpClient, connections: int = 8) -> DataFrame:
-    """One raw response for each row of a request matrix, in the schema of `listing_responses`.
-
-    A page that several plans want is fetched once. At most `connections` tasks call the service, one request at a
-    time each. An error page is kept as it came and a service out of reach gives a null body, so one bad market
-    costs no other its day. Every action on the result fetches again: write it, then read what was written.
-    """
-    pages = requests.select(PAGE).distinct().repartition(connections, *PAGE)
-
-    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+# The service's name for each parameter of a page, by column of the request matrix.
+PARAMETERS = {
+    "state_code": "state_code",
+    "city": "city",
+    "page_offset": "offset",
+    "page_limit": "limit",
+    "sort_order": "sort",
+}
+
+PAGE = ["endpoint", *PARAMETERS]
+
+
+@dataclass(frozen=True)
+class ListingService:
+    server: HttpClient
+    # How many tasks call the service, one request at a time each. By default, as many as the cluster has cores.
+    connections: int | None = None
+
+    def fetch(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
+        """One raw response for each row of a request matrix and each of `days`, as rows of `listing_responses`.
+
+        A page shows the newest listings of whatever day, so it is fetched once, however many plans and days want it.
+        The answers are stored before anything else is done with them: a lost executor costs no second request.
+        An error page is kept as it came and a service out of reach gives a null body, so one bad market costs no
+        other its day.
+        """
+        connections = self.connections or requests.sparkSession.sparkContext.defaultParallelism
+        pages = requests.select(PAGE).distinct().repartition(connections, *PAGE)
+        answers = pages.mapInArrow(self._ask, f"{pages.schema.toDDL()}, fetched_at TIMESTAMP_NTZ, body STRING")
+        return (
+            look_up(requests, materialize(answers, "answers"), PAGE)
+            .withColumn("ds", F.explode(F.array(*map(day_literal, days))))
+            .withColumn("response_id", F.xxhash64("ds", *requests.columns))
+            .select(schemas.LISTING_RESPONSES.names)
+        )
+
+    def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for index, page in enumerate(batch.to_pylist()):
-                reply = service.call(page["endpoint"], _query_of(page))
+                reply = self.server.call(page["endpoint"], {name: page[column] for column, name in PARAMETERS.items()})
                 received = datetime.now(timezone.utc).replace(tzinfo=None)
                 row = batch.slice(index, 1).append_column("fetched_at", pa.array([received], pa.timestamp("us")))
                 yield row.append_column("body", pa.array([reply.text if reply.status else None], pa.string()))
-
-    answers = pages.mapInArrow(fetch, f"{pages.schema.toDDL()}, fetched_at TIMESTAMP_NTZ, body STRING")
-    response_id = F.xxhash64("ds", "plan_id", "endpoint_position", "market_position")
-    responses = requests.join(answers, PAGE).withColumn("ds", F.lit(day.isoformat()).cast("date"))
-    return responses.withColumn("response_id", response_id).select(schemas.LISTING_RESPONSES.names)
-
-
-def _query_of(page: dict) -> dict:
-    """The service's names for the parameters of a page."""
-    return {
-        "state_code": page["state_code"],
-        "city": page["city"],
-        "offset": page["page_offset"],
-        "limit": page["page_limit"],
-        "sort": page["sort_order"],
-    }

@@ -16,7 +16,8 @@ from rooftree.sources.http import HttpClient
 class SearchIndex:
     server: HttpClient
     config_set: str = "_default"
-    connections: int = 8
+    # The most tasks that send at once, for a server that cannot keep up with the cluster. By default, no limit.
+    connections: int | None = None
     documents_per_request: int = 2_000
 
     def ensure_collection(self, collection: str) -> None:
@@ -44,7 +45,8 @@ class SearchIndex:
                     self._update(collection, f"[{','.join(chunk)}]")
                 yield pa.record_batch({"sent": [batch.num_rows]})
 
-        receipts = documents.coalesce(self.connections).select(with_id).mapInArrow(send, "sent BIGINT")
+        senders = documents.coalesce(self.connections) if self.connections else documents
+        receipts = senders.select(with_id).mapInArrow(send, "sent BIGINT")
         sent = receipts.agg(F.sum("sent")).first()[0] or 0
         self._update(collection, json.dumps({"commit": {}}))
         return sent

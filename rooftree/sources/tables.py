@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rooftree import schemas
+from rooftree.operators.sizes import spread_if_small
 from rooftree.sources import storage
 
 
@@ -22,15 +23,8 @@ def read_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw responses, spread over the cores when they come as one file.
-
-    Parsing costs far more than reading, and a single file has too few row groups to keep the cores busy.
-    A folder of files is parsed where it is read, without a shuffle.
-    """
-    responses = read_table(spark, data_dir, "listing_responses")
-    if storage.is_file(spark, _table_path(spark, data_dir, "listing_responses")):
-        return responses.repartition(spark.sparkContext.defaultParallelism, "response_id")
-    return responses
+    """The raw responses, ready for parsing, which costs far more than reading them."""
+    return spread_if_small(read_table(spark, data_dir, "listing_responses"), "response_id")
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,5 +1,7 @@
 """The daily run's stages as streams: landing, loading and export."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -10,7 +12,6 @@ from rooftree.plans.landing import flatten_listings
 from rooftree.plans.responses import OK, parse_responses
 from rooftree.plans.warehouse import Warehouse
 from rooftree.schemas import FACT, LISTING_RESPONSES, STAGED_LISTINGS, TEXT
-from rooftree.sources.catalog import Database
 from rooftree.streaming.sinks import AppendSink
 
 UNUSABLE_RESPONSES = StructType([*LISTING_RESPONSES, StructField("outcome", TEXT)])
@@ -43,10 +44,13 @@ class Loading:
     def load_batch(self, staged: DataFrame, batch_id: int) -> None:
         """Run again after a stop, a batch finds its members known and its facts written, and adds neither twice."""
         # A batch comes in a session of its own, with its own cache of the tables' files.
-        database = self.warehouse.database
-        warehouse = Warehouse(Database(staged.sparkSession, database.name, database.location))
-        warehouse.extend_dimensions(staged)
-        warehouse.fact_table.append_once(warehouse.facts_of(staged), f"{self.checkpoint}/facts/{batch_id}")
+        warehouse = replace(self.warehouse, database=replace(self.warehouse.database, spark=staged.sparkSession))
+        # Spark cannot prune the columns of a batch's source, so every dimension would read all of them again.
+        staged.persist()
+        try:
+            warehouse.load_once(staged, f"{self.checkpoint}/facts/{batch_id}")
+        finally:
+            staged.unpersist()
         self.warehouse.refresh()
 
 

@@ -7,13 +7,18 @@ JSON_OBJECT = "map<string, variant>"
 
 
 def parse_as(text: Column, shape: str) -> Column:
-    """The JSON value that the whole text spells, as the type `shape`; null when the text is not JSON.
+    """Read a text's JSON as the type `shape`, for `sole_value` to unwrap. Parts that do not fit become null.
 
-    Parts that do not fit `shape` become null on their own. Spark's parser stops after the first value and would
-    accept anything behind it, so the text is parsed inside an envelope that has to close properly.
+    Spark's parser stops after the first value and would accept anything behind it. So the text is parsed inside an
+    envelope, which shows how many values it held and whether the parser got through to the end.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('[{"text":'), text, F.lit("}]")))
-    return F.try_variant_get(envelope, "$[0].text", shape)
+    envelope = F.try_parse_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')))
+    return F.try_variant_get(envelope, "$", f"struct<values: array<{shape}>, closed: boolean>")
+
+
+def sole_value(parsed: Column) -> Column:
+    """The value of a text that `parse_as` has read; null unless the text is exactly one JSON value."""
+    return F.when(parsed["closed"] & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
 
 
 def read_as(value: Column, shape: str) -> Column:
@@ -22,11 +27,16 @@ def read_as(value: Column, shape: str) -> Column:
 
 
 def json_kind(value: Column) -> Column:
-    """One of the words null, boolean, number, string, array and object; SQL null for an absent value."""
-    kinds = {"VOID": "null", "BOOL": "boolean", "STRI": "string", "ARRA": "array", "OBJE": "object"}
-    by_type_name = F.map_from_arrays(F.lit(list(kinds)), F.lit(list(kinds.values())))
-    kind = F.try_element_at(by_type_name, F.substring(F.schema_of_variant(value), 1, 4))
-    return F.when(value.isNotNull(), F.coalesce(kind, F.lit("number")))
+    """One of the words null, object, array, string, boolean and number; SQL null for an absent value."""
+    scalar_type = F.schema_of_variant(value)
+    return (
+        F.when(F.is_variant_null(value), "null")
+        .when(read_as(value, "struct<>").isNotNull(), "object")
+        .when(read_as(value, "array<struct<>>").isNotNull(), "array")
+        .when(scalar_type == "STRING", "string")
+        .when(scalar_type == "BOOLEAN", "boolean")
+        .when(value.isNotNull(), "number")
+    )
 
 
 def json_string(value: Column) -> Column:
@@ -36,4 +46,4 @@ def json_string(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """The double of a JSON number; null for every other kind, numeric text included."""
-    return F.when(json_kind(value) == "number", read_as(value, "double"))
+    return F.when(~F.schema_of_variant(value).isin("STRING", "BOOLEAN"), read_as(value, "double"))

@@ -52,3 +52,18 @@ SELECT reach.sk_broker, reach.broker, first(other ORDER BY facts DESC, other) AS
        sum(facts)::BIGINT AS firm_listings
 FROM reach JOIN brokers ON brokers.sk_broker = other GROUP BY ALL
 """
+
+COMPLETED_PLACES = """
+WITH partial AS (
+    SELECT state, county, city, postal_code, count(*) AS listings FROM staged_listings
+    WHERE list_count([state, county, city, postal_code]) IN (2, 3) GROUP BY ALL),
+judged AS (
+    SELECT p.*, count(sk_location) AS candidates, if(count(sk_location) = 1, min(sk_location), NULL) AS matched_key
+    FROM partial p LEFT JOIN dim_location d
+         ON (p.state = d.state AND p.county = d.county AND p.city = d.city AND p.postal_code = d.postal_code)
+            IS NOT FALSE
+    GROUP BY ALL)
+SELECT judged.*, d.state AS matched_state, d.county AS matched_county, d.city AS matched_city,
+       d.postal_code AS matched_postal_code
+FROM judged LEFT JOIN dim_location d ON sk_location = matched_key
+"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.models.forecast import backtest_forecast
-from rooftree.models.list_price import PriceModel
+from rooftree.models.list_price import estimate_prices
 from rooftree.models.price_index import monthly_index
 from rooftree.models.property_type import TypeModel
 from rooftree.models.segments import segment_areas
@@ -13,7 +13,7 @@ from rooftree.sources.tables import read_staged
 
 def predict_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn asking prices from the warehouse and estimate one for every staged sale listing."""
-    return PriceModel.fit(Star.in_folder(spark, data_dir)).predict(read_staged(spark, data_dir))
+    return estimate_prices(read_staged(spark, data_dir), Star.in_folder(spark, data_dir))
 
 
 def predict_property_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,11 +10,12 @@ from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import CITY, if_positive, is_positive, is_sale
+from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
 from rooftree.plans.conform import conform
 from rooftree.plans.star import LOCATION, TYPE, YEAR_BUILT, Star
@@ -40,15 +41,16 @@ class PriceModel:
     area_corrections: DataFrame
 
     @classmethod
-    def fit(cls, star: Star) -> "PriceModel":
-        sales = star.facts(optional=(LOCATION, TYPE, YEAR_BUILT)).where(is_sale() & is_positive("list_price"))
+    def fit(cls, star: Star) -> "PriceModel | None":
+        """The model of the warehouse's priced sale listings; None when it has none."""
+        sales = star.facts(optional=(LOCATION, TYPE, YEAR_BUILT), where=is_sale() & is_positive("list_price"))
         sales = sales.withColumns({"ln_price": F.ln("list_price"), "ds": F.col("insert_date")})
         levels = sales.groupingSets([CITY, []], *CITY).agg(
             F.percentile_approx("ln_price", 0.5, LEVEL_ACCURACY).alias("level"), F.grouping("city").alias("overall")
         )
         levels = materialize(levels, "price-levels")
         if not (overall := levels.where(F.col("overall") == 1).first()):
-            raise ValueError("the warehouse has no priced sale listings to learn from")
+            return None
         cities = levels.drop("overall").dropna()
 
         examples = _with_inputs(sales, cities, overall.level).withColumn("label", F.col("ln_price") - F.col("level"))
@@ -56,7 +58,7 @@ class PriceModel:
         stages = [
             HashingTF(inputCol="traits", outputCol="trait_slots", numFeatures=TRAIT_SLOTS, binary=True),
             VectorAssembler(inputCols=["ln_floor_area", "ln_lot_area", "years", "trait_slots"], outputCol="features"),
-            LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
+            GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY),
         ]
         regression = Pipeline(stages=stages).fit(examples)
 
@@ -64,19 +66,21 @@ class PriceModel:
         areas = regression.transform(examples).groupBy(PLACE).agg(shrunk_mean.alias("correction"))
         return cls(overall.level, cities, regression, materialize(areas, "area-corrections"))
 
-    def predict(self, staged: DataFrame) -> DataFrame:
-        """A `predicted_price` for every staged sale listing. Its own price and identifiers play no part."""
-        sales = conform(staged.where(is_sale()).withColumn("landed_id", F.col("property_id")))
+    def predict(self, sales: DataFrame) -> DataFrame:
+        """Add a `predicted_price` to conformed listings. Their own prices and identifiers play no part."""
         scored = self.regression.transform(_with_inputs(sales, self.city_levels, self.overall_level))
         deviation = F.col("prediction") + F.zeroifnull("correction")
         bounded = F.greatest(F.least(deviation, F.lit(WIDEST_DEVIATION)), F.lit(-WIDEST_DEVIATION))
-        return scored.join(self.area_corrections, PLACE, "left").select(
-            "ds",
-            F.col("landed_id").alias("property_id"),
-            *CITY,
-            "list_price",
-            F.exp(F.col("level") + bounded).alias("predicted_price"),
-        )
+        corrected = look_up(scored, self.area_corrections, PLACE, "left", counted_in=sales)
+        return corrected.select(*sales.columns, F.exp(F.col("level") + bounded).alias("predicted_price"))
+
+
+def estimate_prices(staged: DataFrame, star: Star) -> DataFrame:
+    """Every staged sale listing with a `predicted_price`, which is null only if there is nothing to learn from."""
+    sales = conform(staged.where(is_sale()).withColumn("landed_id", F.col("property_id")))
+    model = PriceModel.fit(star)
+    priced = model.predict(sales) if model else sales.withColumn("predicted_price", F.lit(None).cast("double"))
+    return priced.select("ds", F.col("landed_id").alias("property_id"), *CITY, "list_price", "predicted_price")
 
 
 def _with_inputs(listings: DataFrame, city_levels: DataFrame, overall_level: float) -> DataFrame:
@@ -100,4 +104,4 @@ def _with_inputs(listings: DataFrame, city_levels: DataFrame, overall_level: flo
         "years": F.unix_date("ds") / 365,
         "traits": F.concat(traits, F.coalesce(F.array_compact("feature"), F.array())),
     }
-    return listings.join(city_levels, CITY, "left").withColumns(inputs)
+    return look_up(listings, city_levels, CITY, "left").withColumns(inputs)

@@ -2,13 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import DecisionTreeClassifier
-from pyspark.ml.feature import HashingTF, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.listings import is_finite, is_rent
+from rooftree.functions.listings import distinct_tags, is_finite, is_rent
 from rooftree.plans.conform import conform
 from rooftree.plans.star import TYPE, Star
 
@@ -17,50 +16,50 @@ MEASURES = ("total_sqft", "building_sqft", "baths", "stories", "beds", "garage",
 # Below every real measure, so that the tree can split on absence: a flat has no lot.
 UNKNOWN = -1000.0
 
-# The model chooses among this many types, the most common ones. Types are free text, so there can be any number.
-MOST_TYPES = 100
+# Types and tags are free text, so there can be any number of them. The model's vocabulary is the most common ones.
+KNOWN_TYPES = 100
+KNOWN_TAGS = 32
 
-TAG_SLOTS = 32
 TREE_DEPTH = 7
 
 
 @dataclass(frozen=True)
 class TypeModel:
     types: list[str]
+    tags: list[str]
     # None when there are fewer than two types to choose from.
-    tree: PipelineModel | None
+    tree: DecisionTreeClassificationModel | None
 
     @classmethod
     def fit(cls, star: Star) -> "TypeModel":
         typed = star.facts(TYPE)
-        types = [row.type for row in typed.groupBy("type").count().orderBy(F.desc("count"), "type").take(MOST_TYPES)]
+        types = _most_common(typed, F.col("type"), KNOWN_TYPES)
         if len(types) < 2:
-            return cls(types, None)
+            return cls(types, [], None)
+        tags = _most_common(typed, F.explode(distinct_tags()), KNOWN_TAGS)
         label = (F.array_position(F.lit(types), F.col("type")) - 1).cast("double")
         classes = {"ml_attr": {"type": "nominal", "num_vals": len(types)}}
-        examples = _with_inputs(typed).select("*", label.alias("label", metadata=classes)).where(F.col("label") >= 0)
-        stages = [
-            HashingTF(inputCol="feature", outputCol="tag_slots", numFeatures=TAG_SLOTS, binary=True),
-            VectorAssembler(inputCols=[*MEASURES, "is_rent", "tag_slots"], outputCol="features"),
-            DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=0, rawPredictionCol="", probabilityCol=""),
-        ]
-        return cls(types, Pipeline(stages=stages).fit(examples))
+        examples = typed.where(label >= 0).select(label.alias("label", metadata=classes), _features(tags))
+        learner = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=0, rawPredictionCol="", probabilityCol="")
+        return cls(types, tags, learner.fit(examples))
 
     def predict(self, staged: DataFrame) -> DataFrame:
         """A `predicted_type` for every staged listing, beside the type it came with, which plays no part."""
         listings = conform(staged.withColumn("landed_id", F.col("property_id")))
         if self.tree:
-            listings = self.tree.transform(_with_inputs(listings))
+            listings = self.tree.transform(listings.select("*", _features(self.tags)))
         choice = F.col("prediction").cast("int") if self.tree else F.lit(0)
         predicted = F.get(F.lit(self.types).cast("array<string>"), choice)
         return listings.select("ds", F.col("landed_id").alias("property_id"), "type", predicted.alias("predicted_type"))
 
 
-def _with_inputs(listings: DataFrame) -> DataFrame:
-    return listings.withColumns(
-        {
-            **{measure: F.when(is_finite(measure), F.col(measure)).otherwise(UNKNOWN) for measure in MEASURES},
-            "is_rent": is_rent().eqNullSafe(True),
-            "feature": F.coalesce(F.array_compact("feature"), F.array()),
-        }
-    )
+def _most_common(listings: DataFrame, value: Column, how_many: int) -> list[str]:
+    counts = listings.select(value.alias("value")).groupBy("value").count()
+    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(how_many)]
+
+
+def _features(tags: list[str]) -> Column:
+    measures = [F.when(is_finite(measure), F.col(measure)).otherwise(UNKNOWN) for measure in MEASURES]
+    flags = [is_rent(), *(F.array_contains("feature", tag) for tag in tags)]
+    numbers = F.array(*measures, *(flag.eqNullSafe(True).cast("double") for flag in flags))
+    return array_to_vector(numbers).alias("features")

@@ -14,13 +14,15 @@ def conform(staged: DataFrame) -> DataFrame:
 
     A value that cannot be converted becomes null; its row stays.
     """
-    converted = {
-        "property_id": to_identifier(F.col("property_id")),
-        "list_date": plain_moment(F.col("list_date")),
-        **{column: to_count(F.col(column)) for column in WHOLE_NUMBER_COLUMNS},
-    }
+    counts = {column: to_count(F.col(column)) for column in WHOLE_NUMBER_COLUMNS}
+    return with_date_and_time(staged.withColumns({"property_id": to_identifier(F.col("property_id")), **counts}))
+
+
+def with_date_and_time(listings: DataFrame) -> DataFrame:
+    """Take the ISO markers out of `list_date` and add its `date` and `list_time`."""
+    moment = F.col("list_date")
     return (
-        staged.withColumns(converted)
-        .withColumn("date", moment_date(F.col("list_date")))
-        .withColumn("list_time", moment_time(F.col("list_date"), F.col("date")))
+        listings.withColumn("list_date", plain_moment(moment))
+        .withColumn("date", moment_date(moment))
+        .withColumn("list_time", moment_time(moment, F.col("date")))
     )

@@ -21,8 +21,8 @@ JSON_OPTIONS = {"ignoreNullFields": "true", "dateFormat": "yyyy-MM-dd"}
 
 DOCUMENT_LINES = schemas.schema_of(document=schemas.TEXT, ds=schemas.DATE)
 
-_DAY_COLUMNS = {**{each.table: each.day_column for each in DIMENSIONS}, schemas.FACT_TABLE: "insert_date"}
-_ID_COLUMNS = {**{each.table: each.key for each in DIMENSIONS}, schemas.FACT_TABLE: "property_id"}
+DAY_COLUMNS = {**{each.table: each.day_column for each in DIMENSIONS}, schemas.FACT_TABLE: "insert_date"}
+ID_COLUMNS = {**{each.table: each.key for each in DIMENSIONS}, schemas.FACT_TABLE: "property_id"}
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,7 @@ class DocumentStore:
             schema = StructType([*schemas.TABLES[table], StructField("ds", schemas.DATE)])
             folders = DayFolders(self.spark, f"{self.root}/{table}", schema, file_format="json", options=JSON_OPTIONS)
             # The folder is named by a copy of the day column, so that the column itself stays in the documents.
-            rows = star.read(table).withColumn("ds", F.col(_DAY_COLUMNS[table]))
+            rows = star.read(table).withColumn("ds", F.col(DAY_COLUMNS[table]))
             rows = rows.where(F.col("ds").isNotNull() if days is None else on_days("ds", days))
             outdated = folders.stored_days() & set(days) if days else ()
             return table, folders.replace(rows, outdated, clustered=clustered_facts and table == schemas.FACT_TABLE)
@@ -60,7 +60,7 @@ class DocumentStore:
             return self.read(table, days).select(
                 F.lit(table).alias("table_name"),
                 "ds",
-                F.get_json_object("document", f"$.{_ID_COLUMNS[table]}").cast("bigint").alias("row_id"),
+                F.get_json_object("document", f"$.{ID_COLUMNS[table]}").cast("bigint").alias("row_id"),
                 field_names().alias("field_names"),
                 "document",
             )

@@ -33,8 +33,8 @@ SELECT * EXCLUDE (results), unnest(results) AS record, (generate_subscripts(resu
 FROM ({JUDGED_RESPONSES})
 """
 
-LANDED_LISTINGS = f"""
-SELECT record ->> '$.property_id' AS property_id,
+STAGED_COLUMNS = """
+       record ->> '$.property_id' AS property_id,
        record ->> '$.list_date' AS list_date,
        try_cast(record ->> '$.list_price' AS DOUBLE) AS list_price,
        CASE WHEN json_type(record, '$.tags') = 'ARRAY' THEN record ->> '$.tags[*]' END AS feature,
@@ -55,9 +55,11 @@ SELECT record ->> '$.property_id' AS property_id,
        try_cast(record ->> '$.description.beds' AS DOUBLE) AS beds,
        try_cast(record ->> '$.description.garage' AS DOUBLE) AS garage,
        record ->> '$.description.type' AS type,
-       record ->> '$.description.name' AS name,
-       ds
-FROM ({RECORDS})
+       record ->> '$.description.name' AS name
+"""
+
+LANDED_LISTINGS = f"""
+SELECT {STAGED_COLUMNS}, ds FROM ({RECORDS})
 WHERE json_exists(record, '$.property_id') AND json_exists(record, '$.status')
   AND json_exists(record, '$.location.address.line') AND contains(record ->> '$.list_date', ds::VARCHAR)
 """

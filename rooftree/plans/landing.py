@@ -36,13 +36,17 @@ def flatten_listings(responses: DataFrame, strict: bool = False) -> DataFrame:
     """
     record = F.col("record")
     kept = listing_records(responses, LISTING_SHAPE, strict).where(_drop_reason(record).isNull())
-    values = {**_landed_values(record), "ds": F.col("ds")}
-    return kept.select(
-        [
-            (to_number(values[column.name]) if column.dataType == DOUBLE else values[column.name]).alias(column.name)
-            for column in STAGED_LISTINGS
-        ]
-    )
+    return kept.select(*staged_columns(record), "ds")
+
+
+def staged_columns(record: Column) -> list[Column]:
+    """The 22 columns of a day file, from a record that was read as `LISTING_SHAPE`."""
+    values = _landed_values(record)
+    return [
+        (to_number(values[column.name]) if column.dataType == DOUBLE else values[column.name]).alias(column.name)
+        for column in STAGED_LISTINGS
+        if column.name in values
+    ]
 
 
 def dropped_records(responses: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.json_values import json_number, parse_as
+from rooftree.functions.json_values import json_number, parse_as, sole_value
+from rooftree.session import JSON_SETTINGS, set_defaults
 
 OK = "ok"
 SUCCESS_STATUS = 200
@@ -21,12 +22,14 @@ def parse_responses(responses: DataFrame, record_shape: str = NO_FIELDS) -> Data
     A response is usable (`ok`) when its body is a JSON object with the number 200 as status and an array at
     data.home_search.results. Elements are read as `record_shape`, so a job converts only the fields it needs.
     """
+    set_defaults(responses.sparkSession, JSON_SETTINGS)
     shape = f"struct<status: variant, data: struct<home_search: struct<results: array<{record_shape}>>>>"
     # Spark copies a projected expression into every filter on it, but not a generated one: each body is parsed once.
-    parsed = responses.withColumn("_document", F.explode(F.array(parse_as(F.col("body"), shape))))
-    status, results = F.col("_document.status"), F.col("_document.data.home_search.results")
+    parsed = responses.withColumn("_parsed", F.explode(F.array(parse_as(F.col("body"), shape))))
+    document = sole_value(F.col("_parsed"))
+    status, results = document["status"], document["data"]["home_search"]["results"]
     outcome = (
-        F.when(F.col("_document").isNull(), "unreadable")
+        F.when(document.isNull(), "unreadable")
         .when(status.isNull(), "no_status")
         .when(~F.col("body_status").eqNullSafe(SUCCESS_STATUS), "bad_status")
         .when(results.isNull(), "no_results")
@@ -36,7 +39,7 @@ def parse_responses(responses: DataFrame, record_shape: str = NO_FIELDS) -> Data
         parsed.withColumn("body_status", json_number(status))
         .withColumn("outcome", outcome)
         .withColumn("results", F.when(F.col("outcome") == OK, results))
-        .drop("_document")
+        .drop("_parsed")
     )
 
 

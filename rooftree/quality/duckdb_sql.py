@@ -7,6 +7,7 @@ from rooftree.plans.duckdb_sql import (
     NATURAL_KEYS,
     RECORDS,
     REQUESTS,
+    STAGED_COLUMNS,
     conformed,
     iso_date,
     json_number,
@@ -36,6 +37,16 @@ FROM (SELECT *, {iso_date("left(record ->> '$.list_date', 10)")} AS day FROM ({R
 GROUP BY ALL HAVING count(*) >= 200
 """
 
+FOLLOW_UPS = f"""
+SELECT * EXCLUDE (attempts), 0 AS page_offset, 200 AS page_limit, 'newest' AS sort_order, 'unanswered' AS reason
+FROM ({COVERAGE_GAPS})
+UNION ALL
+SELECT plan_id, endpoint, state_code, city, ds, max(len(results))::INT, 200, 'newest', 'truncated'
+FROM ({JUDGED_RESPONSES}) SEMI JOIN ({REQUESTS}) USING (plan_id, endpoint, state_code, city)
+WHERE outcome = 'ok' GROUP BY plan_id, endpoint, state_code, city, ds
+HAVING bool_and(response_id IN (SELECT response_id FROM ({FULL_PAGES}) WHERE may_miss))
+"""
+
 LATE_LISTINGS = f"""
 WITH sightings AS (
     SELECT {json_string("property_id")} AS property_id, {json_string("status")} AS status,
@@ -49,6 +60,14 @@ WHERE property_id IS NOT NULL AND status IS NOT NULL AND ds > list_day
 QUALIFY row_number() OVER (PARTITION BY property_id, status, list_date ORDER BY ds, response_id, position) = 1
 """
 
+LATE_STAGED_ROWS = f"""
+SELECT {STAGED_COLUMNS}, list_day AS ds
+FROM ({LATE_LISTINGS}) late JOIN ({RECORDS}) USING (response_id)
+WHERE {json_string("property_id")} = late.property_id AND {json_string("status")} = late.status
+  AND {json_string("list_date")} = late.list_date AND json_exists(record, '$.location.address.line')
+QUALIFY row_number() OVER (PARTITION BY late.property_id, late.status, late.list_date ORDER BY position) = 1
+"""
+
 FIELD_KINDS_BY_DAY = f"""
 WITH RECURSIVE fields AS (
     SELECT ds, NULL::VARCHAR AS path, record AS value, json_type(record) AS type, 0 AS depth FROM ({RECORDS})
@@ -136,3 +155,11 @@ SELECT *, median(facts) OVER (ORDER BY insert_date ROWS BETWEEN 14 PRECEDING AND
             WHEN facts > usual * 1.5 THEN 'high' ELSE 'normal' END AS verdict
 FROM counts
 """
+
+FRESH_EXPORT_VERDICTS = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, {"date" if table == "dim_date" else "insert_date"} AS ds, count(*) AS table_rows,
+           count(*) AS documents, 'current' AS verdict
+    FROM {table} WHERE ds IS NOT NULL GROUP BY ds"""
+    for table in (*(f"dim_{name}" for name in NATURAL_KEYS), "fact_property_listing")
+)

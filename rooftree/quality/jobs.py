@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.operators.calendar import distinct_days
+from rooftree.plans.documents import DocumentStore
 from rooftree.plans.landing import DROPPED_RECORDS, dropped_records
 from rooftree.plans.star import Star
-from rooftree.quality import responses, staging, warehouse
+from rooftree.quality import documents, responses, staging, warehouse
+from rooftree.schemas import STAGED_LISTINGS
 from rooftree.sources.day_folders import DayFolders
 from rooftree.sources.storage import scratch_folder
 from rooftree.sources.tables import read_facts, read_responses, read_staged, read_table
@@ -34,11 +36,23 @@ def truncated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return responses.full_pages(read_responses(spark, data_dir))
 
 
+def follow_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests that would complete each day: unanswered pages again, and the page after a truncated one."""
+    return responses.follow_ups(read_table(spark, data_dir, "fetch_plans"), read_responses(spark, data_dir))
+
+
 def recover_late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that the daily filter misses because the service showed them only after their day."""
     return responses.late_listings(read_responses(spark, data_dir))
 
 
+def land_late_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write the listings that were shown only after their day as day files of that day, ready to be loaded."""
+    folders = DayFolders(spark, target or scratch_folder(spark, "late-day-files"), STAGED_LISTINGS)
+    folders.replace(responses.late_staged_rows(read_responses(spark, data_dir)))
+    return folders.read()
+
+
 def response_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON kinds that the service sent each day, with first appearances marked."""
     return responses.field_drift(read_responses(spark, data_dir))
@@ -72,3 +86,12 @@ def audit_warehouse_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark the days that look missed, thinly loaded or loaded twice."""
     return warehouse.volume_verdicts(read_facts(spark, data_dir))
+
+
+def verify_search_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Tell which days of the documents in `target`, by default of a fresh export, differ from the warehouse."""
+    star = Star.in_folder(spark, data_dir)
+    store = DocumentStore(spark, target or scratch_folder(spark, "documents"))
+    if not target:
+        store.export(star)
+    return documents.export_verdicts(star, store)

@@ -1,14 +1,18 @@
 """What the raw responses reveal about the fetch and about the service."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.conversions import leading_date, to_count
 from rooftree.functions.json_values import JSON_OBJECT, json_kind, json_number, json_string, read_as
 from rooftree.functions.listings import LISTING_IDENTITY
 from rooftree.operators.calendar import day_span
+from rooftree.operators.joins import look_up
+from rooftree.operators.lineage import materialize
+from rooftree.plans.landing import LISTING_SHAPE, staged_columns
 from rooftree.plans.requests import PAGE_LIMIT, expand_plans
 from rooftree.plans.responses import OK, listing_records, parse_responses
+from rooftree.schemas import STAGED_LISTINGS
 
 REQUEST = ["plan_id", "endpoint", "state_code", "city"]
 
@@ -28,35 +32,109 @@ def response_outcomes(responses: DataFrame) -> DataFrame:
 
 def coverage_gaps(plans: DataFrame, responses: DataFrame) -> DataFrame:
     """Planned requests without a usable response, for every day from the first to the last that has responses."""
-    planned = expand_plans(plans).select(REQUEST).distinct()
-    due = planned.withColumn("ds", F.explode(F.sequence(*day_span(responses, "ds"))))
     tried = (
         parse_responses(responses)
         .groupBy(*REQUEST, "ds")
         .agg(F.count("*").alias("attempts"), F.bool_or(F.col("outcome") == OK).alias("answered"))
     )
-    gaps = due.join(tried, [*REQUEST, "ds"], "left").where(~F.col("answered").eqNullSafe(True))
+    gaps = _due(plans, responses).join(tried, [*REQUEST, "ds"], "left").where(~F.col("answered").eqNullSafe(True))
     return gaps.select(*REQUEST, "ds", F.zeroifnull("attempts").alias("attempts"))
 
 
-def full_pages(responses: DataFrame, page_limit: int = PAGE_LIMIT) -> DataFrame:
+def full_pages(responses: DataFrame) -> DataFrame:
     """Responses that reached the page limit. Pages run newest first, so only one showing an earlier day is whole."""
-    full = parse_responses(responses, "struct<list_date: string>").where(F.array_size("results") >= page_limit)
-    dated = full.withColumn("days", F.transform("results", lambda record: leading_date(record["list_date"])))
-    return dated.select(
-        "response_id",
-        "ds",
-        "endpoint",
-        "state_code",
-        "city",
-        F.array_size("days").alias("records"),
-        F.array_size(F.filter("days", lambda day: day == F.col("ds"))).alias("day_records"),
-        F.array_min("days").alias("oldest_day"),
-    ).withColumn("may_miss", F.col("oldest_day").isNull() | (F.col("oldest_day") >= F.col("ds")))
+    return (
+        _dated_pages(responses)
+        .where(F.col("records") >= PAGE_LIMIT)
+        .select(
+            "response_id",
+            "ds",
+            "endpoint",
+            "state_code",
+            "city",
+            "records",
+            F.array_size(F.filter("days", lambda day: day == F.col("ds"))).alias("day_records"),
+            "oldest_day",
+            "may_miss",
+        )
+    )
+
+
+def follow_ups(plans: DataFrame, responses: DataFrame) -> DataFrame:
+    """What to ask for so that each planned request has all listings of each day, in the columns that a fetch takes.
+
+    The `reason` is `unanswered` where no response was usable, which calls for the first page again, and `truncated`
+    where every usable response may have cut listings off, which calls for the page after the longest.
+    """
+    answered = (
+        _dated_pages(responses)
+        .groupBy(*REQUEST, "ds")
+        .agg(F.bool_and("may_miss").alias("truncated"), F.max("records").alias("received"))
+    )
+    reason = F.when(F.col("truncated").isNull(), "unanswered").when(F.col("truncated"), "truncated")
+    return (
+        _due(plans, responses)
+        .join(answered, [*REQUEST, "ds"], "left")
+        .withColumns({"page_offset": F.col("page_offset") + F.zeroifnull("received"), "reason": reason})
+        .where(F.col("reason").isNotNull())
+        .select(*REQUEST, "ds", "page_offset", "page_limit", "sort_order", "reason")
+    )
 
 
 def late_listings(responses: DataFrame) -> DataFrame:
     """Complete listings that only pages of later days show, so that no day's landing keeps them."""
+    return _first_late_sightings(responses).drop("position").withColumn("days_late", F.datediff("seen_ds", "list_day"))
+
+
+def late_staged_rows(responses: DataFrame) -> DataFrame:
+    """The `late_listings` as staged rows of their own day, taken from the page that first showed them."""
+    first_sightings = materialize(_first_late_sightings(responses), "late-sightings")
+    wanted = first_sightings.select("response_id", "position", F.col("list_day").alias("ds"))
+    records = listing_records(responses, LISTING_SHAPE)
+    rows = records.select("response_id", "position", *staged_columns(F.col("record")))
+    return look_up(rows, wanted, ["response_id", "position"]).select(STAGED_LISTINGS.names)
+
+
+def field_drift(responses: DataFrame, depth: int = 3) -> DataFrame:
+    """How often each key path of a record, down to `depth` levels, has each JSON kind on each day."""
+    value, children, slot = F.col("value"), F.col("children"), F.col("slot")
+    fields = listing_records(responses, JSON_OBJECT).select("ds", F.explode("record").alias("path", "value"))
+    fields = fields.withColumn("is_open", F.lit(True))
+    for _ in range(depth - 1):
+        # Slot -1 is the field itself, which is kept but not opened again. The other slots are its children.
+        fields = (
+            fields.withColumn("children", F.when(F.col("is_open"), read_as(value, JSON_OBJECT)))
+            .withColumn("slot", F.explode(F.sequence(F.lit(-1), F.greatest(F.size(children), F.lit(0)) - 1)))
+            .select(
+                "ds",
+                F.concat_ws(".", "path", F.get(F.map_keys(children), slot)).alias("path"),
+                F.coalesce(F.get(F.map_values(children), slot), value).alias("value"),
+                (slot >= 0).alias("is_open"),
+            )
+        )
+    counts = fields.groupBy("ds", "path", json_kind(value).alias("kind")).agg(F.count("*").alias("occurrences"))
+    return counts.withColumn("is_new", F.col("ds") == F.min("ds").over(Window.partitionBy("path", "kind")))
+
+
+def _due(plans: DataFrame, responses: DataFrame) -> DataFrame:
+    """Each distinct planned request on each day `ds` from the first to the last that has responses."""
+    planned = expand_plans(plans).drop("endpoint_position", "market_position").distinct()
+    return planned.withColumn("ds", F.explode(F.sequence(*day_span(responses, "ds"))))
+
+
+def _dated_pages(responses: DataFrame) -> DataFrame:
+    """Usable responses with their number of `records`, these records' `days`, and whether the page `may_miss` some."""
+    reaches_back = (F.col("oldest_day") < F.col("ds")).eqNullSafe(True)
+    return (
+        parse_responses(responses, "struct<list_date: string>")
+        .where(F.col("outcome") == OK)
+        .withColumn("days", F.transform("results", lambda record: leading_date(record["list_date"])))
+        .withColumns({"records": F.array_size("results"), "oldest_day": F.array_min("days")})
+        .withColumn("may_miss", (F.col("records") >= PAGE_LIMIT) & ~reaches_back)
+    )
+
+
+def _first_late_sightings(responses: DataFrame) -> DataFrame:
     shape = """struct<property_id: variant, status: variant, list_date: variant, list_price: variant,
                       location: struct<address: struct<line: variant>>>"""
     sightings = (
@@ -72,27 +150,6 @@ def late_listings(responses: DataFrame) -> DataFrame:
     return (
         sightings.groupBy(*LISTING_IDENTITY, "list_day")
         .agg(F.min(sighting).alias("first"))
-        .select(*LISTING_IDENTITY, "list_day", "first.seen_ds", "first.response_id", "first.list_price")
-        .withColumn("days_late", F.datediff("seen_ds", "list_day"))
-        .where(F.col("days_late") > 0)
+        .select(*LISTING_IDENTITY, "list_day", "first.*")
+        .where(F.col("seen_ds") > F.col("list_day"))
     )
-
-
-def field_drift(responses: DataFrame, depth: int = 3) -> DataFrame:
-    """How often each key path of a record, down to `depth` levels, has each JSON kind on each day."""
-
-    def field(path: Column, kind: Column, value: Column) -> Column:
-        return F.struct(path.alias("path"), kind.alias("kind"), value.alias("unopened"))
-
-    fields = listing_records(responses, JSON_OBJECT).select("ds", F.explode("record").alias("path", "unopened"))
-    fields = fields.withColumn("kind", json_kind(F.col("unopened")))
-    for _ in range(depth - 1):
-        children = F.transform(
-            F.map_entries(read_as(F.col("unopened"), JSON_OBJECT)),
-            lambda child: field(F.concat_ws(".", "path", child["key"]), json_kind(child["value"]), child["value"]),
-        )
-        itself = field(F.col("path"), F.col("kind"), F.lit(None).cast("variant"))
-        fields = fields.select("ds", F.inline(F.coalesce(F.array_append(children, itself), F.array(itself))))
-
-    counts = fields.groupBy("ds", "path", "kind").agg(F.count("*").alias("occurrences"))
-    return counts.withColumn("is_new", F.col("ds") == F.min("ds").over(Window.partitionBy("path", "kind")))

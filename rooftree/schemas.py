@@ -16,6 +16,10 @@ def schema_of(**columns: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
 
 
+def columns_of(schema: T.StructType, *names: str) -> T.StructType:
+    return T.StructType([schema[name] for name in names])
+
+
 FETCH_PLANS = schema_of(plan_id=BIGINT, endpoints=TEXT_LIST, state_codes=TEXT_LIST, cities=TEXT_LIST)
 
 LISTING_RESPONSES = schema_of(

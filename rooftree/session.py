@@ -1,25 +1,34 @@
 """The Spark session of the command line. Library functions work with any session."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
+# A key that comes twice in one JSON object keeps its last value instead of making the whole response unreadable.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # A key that comes twice in one JSON object keeps its last value instead of making the response unreadable.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     # Streams never drop late rows, so their state outgrows the heap and belongs on disk.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
 def open_session(app_name: str) -> SparkSession:
-    """The session that `spark-submit` describes, with the recommended settings wherever it says nothing."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    for setting, value in RECOMMENDED_SETTINGS.items():
+    """The running session, or the one that `spark-submit` describes, with the recommended settings. It serves no UI."""
+    if spark := SparkSession.getActiveSession():
+        return spark
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    set_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Apply each setting that the session's owner has not chosen."""
+    for setting, value in settings.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
-    return spark

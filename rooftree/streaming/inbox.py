@@ -1,6 +1,8 @@
-"""Read a folder of arriving files as a stream, and feed a stored table through one."""
+"""Streaming jobs over a folder of arriving files, and backfilling one from a stored table."""
 
-from collections.abc import Callable, Sequence
+from abc import ABC, abstractmethod
+from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,41 +15,50 @@ from rooftree.sources import storage
 BATCH_BYTES = 64 * 1024**3
 
 
-def read_inbox(spark: SparkSession, folder: str, schema: StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere below `folder`."""
-    # By default Spark passes over files that are a week older than the newest it has seen.
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
-
-
-def run_until_idle(*writers: DataStreamWriter) -> None:
-    """Start the queries from their checkpoints, let them work off what has arrived, and stop them."""
-    queries = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
-
-
-def replay(
-    table: DataFrame,
-    *consumers: Callable[[DataFrame], DataStreamWriter],
-    arrive_together: Sequence[str],
-    deliveries: int = 3,
-) -> None:
-    """Backfill streaming jobs from a stored table: all its rows reach an inbox, in several deliveries.
-
-    Rows that agree in `arrive_together` come in the same delivery, in no order of time. The consumers are stopped
-    after each delivery and resume from their checkpoints for the next, as a scheduled stream does.
-    """
-    spark = table.sparkSession
-    folder = storage.scratch_folder(spark, "replay")
-    delivery = F.pmod(F.xxhash64(*arrive_together), F.lit(deliveries))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    for name in storage.find(spark, f"{folder}/waiting", "delivery=*"):
-        storage.move(spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name.replace('=', '-')}")
-        run_until_idle(*(consume(read_inbox(spark, f"{folder}/inbox", table.schema)) for consume in consumers))
+@dataclass(frozen=True)
+class StreamJob(ABC):
+    """A job that keeps its results and checkpoints below `root`, and carries on from there whenever it is run."""
+
+    spark: SparkSession
+    root: str
+
+    # The columns that the job reads from arriving files.
+    SOURCE: ClassVar[StructType]
+
+    @abstractmethod
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
+        """The job's queries over a stream of `SOURCE` rows, ready to be started."""
+
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The result as of the last finished batch."""
+
+    def run(self, inbox: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
+        """Work off the Parquet files below `inbox` and stop, or keep looking for more at the interval `every`."""
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+        arrivals = self.spark.readStream.schema(self.SOURCE).options(**options).parquet(inbox)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
+        running = []
+        try:
+            for writer in self.writers(arrivals):
+                running.append(writer.trigger(**trigger).start())
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
+        finally:
+            for query in running:
+                query.stop()
+
+    def backfill(self, table: DataFrame, arrive_together: str, deliveries: int = 3) -> DataFrame:
+        """Feed all rows of a stored table to the job, in several deliveries, and return its result.
+
+        Rows that agree in `arrive_together` come in the same delivery, in no order of time. The job stops after each
+        delivery and resumes from its checkpoints for the next, as a scheduled stream does.
+        """
+        folder = storage.scratch_folder(self.spark, "backfill")
+        delivery = F.pmod(F.xxhash64(arrive_together), F.lit(deliveries)).alias("delivery")
+        table.select(*self.SOURCE.names, delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+        for name in storage.find(self.spark, f"{folder}/waiting", "delivery=*"):
+            storage.move(self.spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name.replace('=', '-')}")
+            self.run(f"{folder}/inbox")
+        return self.read()

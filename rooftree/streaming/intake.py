@@ -1,6 +1,6 @@
 """The daily run's stages as streams: landing, loading and export."""
 
-from dataclasses import replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,56 +10,81 @@ from pyspark.sql.types import StructField, StructType
 from rooftree.plans.documents import DOCUMENT_LINES, JSON_OPTIONS
 from rooftree.plans.landing import flatten_listings
 from rooftree.plans.responses import OK, parse_responses
+from rooftree.plans.star import DIMENSIONS
 from rooftree.plans.warehouse import Warehouse
 from rooftree.schemas import FACT, LISTING_RESPONSES, STAGED_LISTINGS, TEXT
+from rooftree.sources.catalog import Database
+from rooftree.streaming.inbox import StreamJob
 from rooftree.streaming.sinks import AppendSink
 
 UNUSABLE_RESPONSES = StructType([*LISTING_RESPONSES, StructField("outcome", TEXT)])
 
 
-class Landing:
+class Landing(StreamJob):
     """Arriving responses become day folders of listings. Those that cannot be used are set aside whole."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.listings = AppendSink(spark, f"{root}/listings", STAGED_LISTINGS, "ds")
-        self.unusable = AppendSink(spark, f"{root}/unusable", UNUSABLE_RESPONSES, "ds")
+    SOURCE = LISTING_RESPONSES
 
-    def land(self, responses: DataFrame) -> DataStreamWriter:
-        return self.listings.writer(flatten_listings(responses))
+    @property
+    def listings(self) -> AppendSink:
+        return AppendSink(self.spark, f"{self.root}/listings", STAGED_LISTINGS, "ds")
 
-    def set_aside(self, responses: DataFrame) -> DataStreamWriter:
-        return self.unusable.writer(parse_responses(responses).where(F.col("outcome") != OK))
+    @property
+    def unusable(self) -> AppendSink:
+        return AppendSink(self.spark, f"{self.root}/unusable", UNUSABLE_RESPONSES, "ds")
 
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
+        set_aside = parse_responses(arrivals).where(F.col("outcome") != OK)
+        return [self.listings.writer(flatten_listings(arrivals)), self.unusable.writer(set_aside)]
 
-class Loading:
-    """Arriving staged rows extend the dimensions and then the facts. It must be the warehouse's only writer."""
+    def read(self) -> DataFrame:
+        return self.listings.read()
 
-    def __init__(self, warehouse: Warehouse, checkpoint: str) -> None:
-        self.warehouse = warehouse.create()
-        self.checkpoint = checkpoint
 
-    def writer(self, staged: DataFrame) -> DataStreamWriter:
-        return staged.writeStream.option("checkpointLocation", self.checkpoint).foreachBatch(self.load_batch)
+@dataclass(frozen=True)
+class Loading(StreamJob):
+    """Arriving staged rows extend the dimensions and then the facts of the warehouse in `root`, as its only writer."""
+
+    database: str = "warehouse"
+
+    SOURCE = STAGED_LISTINGS
+
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
+        self._warehouse(self.spark).create()
+        checkpointed = arrivals.writeStream.option("checkpointLocation", f"{self.root}/loading/checkpoint")
+        return [checkpointed.foreachBatch(self.load_batch)]
 
     def load_batch(self, staged: DataFrame, batch_id: int) -> None:
         """Run again after a stop, a batch finds its members known and its facts written, and adds neither twice."""
-        # A batch comes in a session of its own, with its own cache of the tables' files.
-        warehouse = replace(self.warehouse, database=replace(self.warehouse.database, spark=staged.sparkSession))
         # Spark cannot prune the columns of a batch's source, so every dimension would read all of them again.
         staged.persist()
         try:
-            warehouse.load_once(staged, f"{self.checkpoint}/facts/{batch_id}")
+            self._warehouse(staged.sparkSession).load_once(staged, f"{self.root}/loading/checkpoint/facts/{batch_id}")
         finally:
             staged.unpersist()
-        self.warehouse.refresh()
+        # A batch comes in a session of its own, with its own cache of the tables' files.
+        self._warehouse(self.spark).refresh()
 
+    def read(self) -> DataFrame:
+        """The stored facts, each with its keys and with the members that they stand for."""
+        return self._warehouse(self.spark).create().star.facts(optional=DIMENSIONS)
 
-class Export:
+    def _warehouse(self, spark: SparkSession) -> Warehouse:
+        return Warehouse(Database(spark, self.database, self.root))
+
+
+class Export(StreamJob):
     """Arriving facts become JSON lines in folders by day."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.documents = AppendSink(spark, root, DOCUMENT_LINES, "ds", file_format="text")
+    SOURCE = FACT
 
-    def writer(self, facts: DataFrame) -> DataStreamWriter:
+    @property
+    def sink(self) -> AppendSink:
+        return AppendSink(self.spark, self.root, DOCUMENT_LINES, "ds", file_format="text")
+
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
         document = F.to_json(F.struct(*FACT.names), JSON_OPTIONS)
-        return self.documents.writer(facts.select(document.alias("document"), F.col("insert_date").alias("ds")))
+        return [self.sink.writer(arrivals.select(document.alias("document"), F.col("insert_date").alias("ds")))]
+
+    def read(self) -> DataFrame:
+        return self.sink.read()

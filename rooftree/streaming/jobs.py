@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.plans.documents import field_names, parse_fact_documents
-from rooftree.plans.star import DIMENSIONS, LOCATION
-from rooftree.plans.warehouse import Warehouse
+from rooftree.plans.star import LOCATION
 from rooftree.schemas import FACT_KEYS
+from rooftree.sources.catalog import unique_name
 from rooftree.sources.storage import scratch_folder
 from rooftree.sources.tables import read_facts, read_responses, read_staged
-from rooftree.streaming.inbox import replay
 from rooftree.streaming.intake import Export, Landing, Loading
 from rooftree.streaming.monitors import FailureRates, HourlyCounts, NewListingAlerts, PriceDropWatch, SaleRentMatches
 
@@ -16,56 +15,49 @@ from rooftree.streaming.monitors import FailureRates, HourlyCounts, NewListingAl
 def stream_land_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land responses as they arrive, setting the unusable ones aside."""
     landing = Landing(spark, scratch_folder(spark, "landing"))
-    replay(read_responses(spark, data_dir), landing.land, landing.set_aside, arrive_together=["response_id"])
-    return landing.listings.read()
+    return landing.backfill(read_responses(spark, data_dir), arrive_together="response_id")
 
 
 def stream_load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving day files into an empty warehouse; return its facts joined back to its dimensions."""
-    loading = Loading(Warehouse.scratch(spark), scratch_folder(spark, "loading"))
-    replay(read_staged(spark, data_dir), loading.writer, arrive_together=["ds"])
+    loading = Loading(spark, scratch_folder(spark, "warehouse"), unique_name("warehouse"))
+    facts = loading.backfill(read_staged(spark, data_dir), arrive_together="ds")
     own = ["insert_date", "list_time", "property_id", "status", "list_price"]
-    through_keys = ["date", "broker", "type", "year_built", *LOCATION.natural_key]
-    return loading.warehouse.star.facts(optional=DIMENSIONS).select(*own, *through_keys, *FACT_KEYS)
+    return facts.select(*own, "date", "broker", "type", "year_built", *LOCATION.natural_key, *FACT_KEYS)
 
 
 def stream_export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export arriving facts as search documents; return these parsed back, with their field names."""
     export = Export(spark, scratch_folder(spark, "documents"))
-    replay(read_facts(spark, data_dir), export.writer, arrive_together=["insert_date"])
-    return parse_fact_documents(export.documents.read(), field_names().alias("field_names"))
+    documents = export.backfill(read_facts(spark, data_dir), arrive_together="insert_date")
+    return parse_fact_documents(documents, field_names().alias("field_names"))
 
 
 def stream_new_listing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each listing of the arriving responses exactly once."""
     alerts = NewListingAlerts(spark, scratch_folder(spark, "alerts"))
-    replay(read_responses(spark, data_dir), alerts.writer, arrive_together=["response_id"])
-    return alerts.read()
+    return alerts.backfill(read_responses(spark, data_dir), arrive_together="response_id")
 
 
 def stream_fetch_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of failed fetches per endpoint over sliding one-hour windows."""
     rates = FailureRates(spark, scratch_folder(spark, "failure-rates"))
-    replay(read_responses(spark, data_dir), rates.writer, arrive_together=["response_id"])
-    return rates.read()
+    return rates.backfill(read_responses(spark, data_dir), arrive_together="response_id")
 
 
 def stream_hourly_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's hourly listing counts and mean prices current."""
     counts = HourlyCounts(spark, scratch_folder(spark, "hourly-counts"))
-    replay(read_staged(spark, data_dir), counts.writer, arrive_together=["list_date"])
-    return counts.read()
+    return counts.backfill(read_staged(spark, data_dir), arrive_together="list_date")
 
 
 def stream_price_drop_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of offers that stand at least five percent below their highest price current."""
     watch = PriceDropWatch(spark, scratch_folder(spark, "price-drops"))
-    replay(read_staged(spark, data_dir), watch.writer, arrive_together=["list_date"])
-    return watch.read()
+    return watch.backfill(read_staged(spark, data_dir), arrive_together="list_date")
 
 
 def stream_sale_rent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the sale feed against the rent feed, to find properties offered both ways within a week."""
     matches = SaleRentMatches(spark, scratch_folder(spark, "sale-rent-matches"))
-    replay(read_staged(spark, data_dir), matches.writer, arrive_together=["list_date"])
-    return matches.read()
+    return matches.backfill(read_staged(spark, data_dir), arrive_together="ds")

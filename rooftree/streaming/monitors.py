@@ -4,91 +4,118 @@ Listings are stored days late and must still count, so none of these sets a wate
 number of keys, and never with the number of rows that one key has.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from rooftree.functions.conversions import to_identifier
 from rooftree.functions.json_values import json_string
 from rooftree.functions.listings import CITY, LISTING_IDENTITY, OFFER, if_positive, is_positive, is_rent, is_sale
 from rooftree.operators.top_rows import LANES
-from rooftree.plans.conform import conform
+from rooftree.plans.conform import with_date_and_time
 from rooftree.plans.responses import OK, listing_records, parse_responses
-from rooftree.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, UTC_MOMENT, schema_of
+from rooftree.schemas import (
+    BIGINT,
+    DATE,
+    DOUBLE,
+    INT,
+    LISTING_RESPONSES,
+    STAGED_LISTINGS,
+    TEXT,
+    UTC_MOMENT,
+    columns_of,
+    schema_of,
+)
+from rooftree.streaming.inbox import StreamJob
 from rooftree.streaming.sinks import AppendSink, UpdateSink
 
 
-class NewListingAlerts:
+class NewListingAlerts(StreamJob):
     """Each listing once, in the batch that first shows it, however many pages, days and retries follow."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = schema_of(property_id=TEXT, status=TEXT, list_date=TEXT, response_id=BIGINT)
-        self._sink = AppendSink(spark, root, schema)
+    SOURCE = columns_of(LISTING_RESPONSES, "response_id", "body")
+    RESULT = schema_of(property_id=TEXT, status=TEXT, list_date=TEXT, response_id=BIGINT)
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        records = listing_records(responses, "struct<property_id: variant, status: variant, list_date: variant>")
+    @property
+    def sink(self) -> AppendSink:
+        return AppendSink(self.spark, self.root, self.RESULT)
+
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
+        records = listing_records(arrivals, "struct<property_id: variant, status: variant, list_date: variant>")
         identity = (json_string(F.col("record")[key]).alias(key) for key in LISTING_IDENTITY)
-        return self._sink.writer(_first_of_each(records.select(*identity, "response_id").dropna(), LISTING_IDENTITY))
+        return [self.sink.writer(_first_of_each(records.select(*identity, "response_id").dropna(), LISTING_IDENTITY))]
 
     def read(self) -> DataFrame:
-        return self._sink.read()
+        return self.sink.read()
 
 
-class HourlyCounts:
+class HourlyCounts(StreamJob):
     """Listings and their mean price per city, status and UTC hour of listing."""
 
+    SOURCE = columns_of(STAGED_LISTINGS, *CITY, "status", "list_date", "list_price")
+    RESULT = schema_of(state=TEXT, city=TEXT, status=TEXT, date=DATE, hour=INT, listings=BIGINT, mean_price=DOUBLE)
     KEYS = [*CITY, "status", "date", "hour"]
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = schema_of(state=TEXT, city=TEXT, status=TEXT, date=DATE, hour=INT, listings=BIGINT, mean_price=DOUBLE)
-        self._sink = UpdateSink(spark, root, schema, self.KEYS)
+    @property
+    def sink(self) -> UpdateSink:
+        return UpdateSink(self.spark, self.root, self.RESULT, self.KEYS)
 
-    def writer(self, staged: DataFrame) -> DataStreamWriter:
-        return self._sink.writer(
-            conform(staged)
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
+        counts = (
+            with_date_and_time(arrivals)
             .withColumn("hour", F.substring("list_time", 1, 2).cast("int"))
             .dropna(subset=self.KEYS)
             .groupBy(self.KEYS)
             .agg(F.count("*").alias("listings"), F.avg(if_positive("list_price")).alias("mean_price"))
         )
+        return [self.sink.writer(counts)]
 
     def read(self) -> DataFrame:
-        return self._sink.read()
+        return self.sink.read()
 
 
-class FailureRates:
+class FailureRates(StreamJob):
     """The share of unusable responses per endpoint, in windows of an hour that start every quarter hour."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = schema_of(endpoint=TEXT, window_start=UTC_MOMENT, responses=BIGINT, failures=BIGINT)
-        self._sink = UpdateSink(spark, root, schema, ["endpoint", "window_start"])
+    SOURCE = columns_of(LISTING_RESPONSES, "endpoint", "fetched_at", "body")
+    RESULT = schema_of(endpoint=TEXT, window_start=UTC_MOMENT, responses=BIGINT, failures=BIGINT)
+
+    @property
+    def sink(self) -> UpdateSink:
+        return UpdateSink(self.spark, self.root, self.RESULT, ["endpoint", "window_start"])
 
-    def writer(self, responses: DataFrame) -> DataStreamWriter:
-        return self._sink.writer(
-            parse_responses(responses)
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
+        counts = (
+            parse_responses(arrivals)
             .select("endpoint", "fetched_at", (F.col("outcome") != OK).alias("failed"))
             .groupBy("endpoint", F.window("fetched_at", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("responses"), F.count_if("failed").alias("failures"))
             .withColumn("window_start", F.col("window.start"))
         )
+        return [self.sink.writer(counts)]
 
     def read(self) -> DataFrame:
-        return self._sink.read().withColumn("failure_rate", F.col("failures") / F.col("responses"))
+        return self.sink.read().withColumn("failure_rate", F.col("failures") / F.col("responses"))
 
 
-class PriceDropWatch:
+class PriceDropWatch(StreamJob):
     """The offers whose latest price is at least five percent below their highest.
 
     Every offer's two prices are stored and the list is cut from them, so an offer that recovers leaves it.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        schema = schema_of(property_id=BIGINT, status=TEXT, peak_price=DOUBLE, latest_date=DATE, latest_price=DOUBLE)
-        self._sink = UpdateSink(spark, root, schema, OFFER)
+    SOURCE = columns_of(STAGED_LISTINGS, *OFFER, "list_date", "list_price")
+    RESULT = schema_of(property_id=BIGINT, status=TEXT, peak_price=DOUBLE, latest_date=DATE, latest_price=DOUBLE)
 
-    def writer(self, staged: DataFrame) -> DataStreamWriter:
+    @property
+    def sink(self) -> UpdateSink:
+        return UpdateSink(self.spark, self.root, self.RESULT, OFFER)
+
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
         latest = F.max(F.struct("date", "list_time", "list_price"))
-        return self._sink.writer(
-            conform(staged.where(is_positive("list_price")))
+        prices = (
+            with_date_and_time(arrivals.where(is_positive("list_price")))
+            .withColumn("property_id", to_identifier(F.col("property_id")))
             .dropna(subset=[*OFFER, "date"])
             .groupBy(OFFER)
             .agg(
@@ -97,30 +124,48 @@ class PriceDropWatch:
                 latest["list_price"].alias("latest_price"),
             )
         )
+        return [self.sink.writer(prices)]
 
     def read(self) -> DataFrame:
         latest, peak = F.col("latest_price"), F.col("peak_price")
-        return self._sink.read().where(20 * latest <= 19 * peak).withColumn("price_ratio", latest / peak)
+        return self.sink.read().where(20 * latest <= 19 * peak).withColumn("price_ratio", latest / peak)
+
+
+class SaleRentMatches(StreamJob):
+    """Properties that are offered for sale and for rent within a week of each other, each pair of days once."""
+
+    SOURCE = columns_of(STAGED_LISTINGS, *OFFER, "ds")
+    RESULT = schema_of(property_id=BIGINT, sale_day=DATE, rent_day=DATE, days_apart=INT)
+    MOST_DAYS_APART = 7
+
+    @property
+    def sink(self) -> AppendSink:
+        return AppendSink(self.spark, self.root, self.RESULT)
+
+    def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
+        """Both feeds are reduced to one row per property and day, and meet only within a stretch of the calendar.
 
+        A rent offer is filed under the one or two stretches within its reach, so a sale offer meets a bounded number
+        of them however long the property has been listed.
+        """
+        reach = self.MOST_DAYS_APART
 
-class SaleRentMatches:
-    """Properties that are offered for sale and for rent within `days` of each other, each pair of days once."""
+        def feed(is_taken: Column, day: str) -> DataFrame:
+            offers = arrivals.where(is_taken).select(to_identifier(F.col("property_id")), "ds").toDF("property_id", day)
+            return _first_of_each(offers.dropna(), offers.columns)
 
-    def __init__(self, spark: SparkSession, root: str, days: int = 7) -> None:
-        self._days = days
-        self._sink = AppendSink(spark, root, schema_of(property_id=BIGINT, sale_day=DATE, rent_day=DATE, days_apart=INT))
+        def stretch(day: str, shift: int = 0) -> Column:
+            return F.floor((F.unix_date(day) + shift) / (8 * reach))
 
-    def writer(self, staged: DataFrame) -> DataStreamWriter:
-        """Both feeds are reduced to one row per property and day first, so the join meets no pair of days twice."""
-        offers = conform(staged).where(is_sale() | is_rent()).select(*OFFER, "ds").dropna()
-        offers = _first_of_each(offers, offers.columns)
-        sales = offers.where(is_sale()).select("property_id", F.col("ds").alias("sale_day"))
-        rents = offers.where(is_rent()).select("property_id", F.col("ds").alias("rent_day"))
-        pairs = sales.join(rents, "property_id").withColumn("days_apart", F.datediff("rent_day", "sale_day"))
-        return self._sink.writer(pairs.where(F.abs("days_apart") <= self._days))
+        within_reach = F.sequence(stretch("rent_day", -reach), stretch("rent_day", reach))
+        sales = feed(is_sale(), "sale_day").withColumn("stretch", stretch("sale_day"))
+        rents = feed(is_rent(), "rent_day").withColumn("stretch", F.explode(within_reach))
+        pairs = sales.join(rents, ["property_id", "stretch"])
+        matches = pairs.withColumn("days_apart", F.datediff("rent_day", "sale_day")).where(F.abs("days_apart") <= reach)
+        return [self.sink.writer(matches)]
 
     def read(self) -> DataFrame:
-        return self._sink.read()
+        return self.sink.read()
 
 
 def _first_of_each(rows: DataFrame, keys: list[str]) -> DataFrame:

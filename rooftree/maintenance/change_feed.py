@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.json_values import json_number, json_string
+from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
 from rooftree.plans.responses import OK, parse_responses
 
@@ -25,8 +26,7 @@ def changes_between_pages(responses: DataFrame) -> DataFrame:
     as_old = F.struct(F.col("ds").alias("previous_ds"), F.col("later").alias("ds"), F.lit(False).alias("is_new"))
     is_new = F.col("is_new")
     states = (
-        holdings.where(F.col("property_id").isNotNull())
-        .join(snapshots, [*FEED, "ds"])
+        look_up(holdings.dropna(subset="property_id"), materialize(snapshots, "page-days"), [*FEED, "ds"])
         .select(*FEED, "property_id", "price", F.inline(F.array(as_new, as_old)))
         .dropna(subset=["previous_ds", "ds"])
         .groupBy(*FEED, "ds", "property_id", "previous_ds")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.listings import OFFER, is_finite
 from rooftree.plans.conform import conform
 from rooftree.schemas import BIGINT, DATE, DOUBLE, TEXT, schema_of
-from rooftree.sources.snapshots import Snapshots
+from rooftree.sources.keyed_table import KeyedTable
 
 CURRENT_LISTINGS = schema_of(
     property_id=BIGINT, status=TEXT, last_day=DATE, list_time=TEXT, list_price=DOUBLE, first_day=DATE
@@ -17,7 +17,7 @@ class CurrentListings:
     """A merge only takes a greatest and a least value per key, so days may come in any order, and more than once."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = Snapshots(spark, root, CURRENT_LISTINGS)
+        self._table = KeyedTable(spark, root, CURRENT_LISTINGS, OFFER)
 
     def read(self) -> DataFrame:
         return self._table.read()
@@ -36,6 +36,10 @@ class CurrentListings:
             F.when(is_finite("list_price"), F.col("list_price")).alias("list_price"),
             F.col(day_column).alias("first_day"),
         )
-        latest = F.max(F.struct("last_day", "list_time", "list_price")).alias("latest")
-        merged = self.read().unionByName(offers).groupBy(OFFER).agg(latest, F.min("first_day").alias("first_day"))
-        self._table.commit(merged.select(*OFFER, "latest.*", "first_day"))
+        self._table.merge(_latest_of(offers), combine=_latest_of)
+
+
+def _latest_of(offers: DataFrame) -> DataFrame:
+    latest = F.max(F.struct("last_day", "list_time", "list_price")).alias("latest")
+    merged = offers.groupBy(OFFER).agg(latest, F.min("first_day").alias("first_day"))
+    return merged.select(*OFFER, "latest.*", "first_day")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.operators.sizes import lies_by_day
 from rooftree.plans.star import BROKER, DATE, LOCATION, TYPE, YEAR_BUILT, Star
 from rooftree.schemas import FACT
 from rooftree.sources.day_folders import DayFolders
@@ -25,5 +26,5 @@ def write_wide_listings(star: Star, target: str) -> DataFrame:
     """Store `wide_listings` below `target` and read them back."""
     listings = wide_listings(star)
     table = DayFolders(listings.sparkSession, target, listings.schema, day_column="insert_date")
-    table.replace(listings)
+    table.replace(listings, clustered=lies_by_day(star.facts(), "insert_date") and star.joins_in_place())
     return table.read()

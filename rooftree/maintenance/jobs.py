@@ -10,7 +10,7 @@ from rooftree.maintenance.market_totals import MarketTotals
 from rooftree.maintenance.price_history import PriceHistory
 from rooftree.operators.calendar import day_span
 from rooftree.plans.star import Star
-from rooftree.sources.storage import scratch_folder
+from rooftree.sources.scratch import scratch_folder
 from rooftree.sources.tables import read_facts, read_responses, read_staged
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import OFFER, is_positive
 from rooftree.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, schema_of
-from rooftree.sources.snapshots import Snapshots
+from rooftree.sources.keyed_table import KeyedTable
 
 PRICE_VERSIONS = schema_of(
     property_id=BIGINT,
@@ -23,7 +23,7 @@ class PriceHistory:
     """A version lasts from `valid_from` until the day before `valid_to`; an offer's last version is open."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = Snapshots(spark, root, PRICE_VERSIONS)
+        self._table = KeyedTable(spark, root, PRICE_VERSIONS, OFFER)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("merged_through")
@@ -32,29 +32,24 @@ class PriceHistory:
         """Continue the history with whole, later days of facts. A changed price closes the open version.
 
         Days up to the last one merged for an offer are passed over, so a merge can be repeated; correcting the past
-        takes a new history. Closed versions are copied without a shuffle, and the windows see one row per day.
+        takes a new history.
         """
-        stored = self._table.read()
-        is_open = F.col("valid_to").isNull()
-        offer = Window.partitionBy(OFFER)
-        in_time = offer.orderBy("valid_from")
-
-        is_stored, known_through = F.col("version").isNotNull(), F.col("known_through")
-        timeline = (
-            stored.where(is_open)
-            .unionByName(_day_prices(facts), allowMissingColumns=True)
-            .withColumn("known_through", F.max("merged_through").over(offer))
-            .where(is_stored | known_through.isNull() | (F.col("valid_from") > known_through))
-            .withColumn("merged_through", F.greatest(known_through, F.max("valid_from").over(offer)))
-            .withColumn("previous_price", F.coalesce("previous_price", F.lag("list_price").over(in_time)))
-        )
-        versions = timeline.where(~F.col("previous_price").eqNullSafe(F.col("list_price"))).withColumns(
-            {
-                "version": F.coalesce(F.first("version").over(in_time), F.lit(1)) + F.row_number().over(in_time) - 1,
-                "valid_to": F.lead("valid_from").over(in_time),
-            }
-        )
-        self._table.commit(stored.where(~is_open).unionByName(versions.drop("known_through")))
+        self._table.merge(_day_prices(facts), combine=_versions)
+
+
+def _versions(prices: DataFrame) -> DataFrame:
+    """The versions that stored versions and new day prices make together. A window sees at most one row per day."""
+    offer = Window.partitionBy(OFFER)
+    in_time = offer.orderBy("valid_from")
+    is_stored, known_through = F.col("version").isNotNull(), F.col("known_through")
+    return (
+        prices.withColumn("known_through", F.max("merged_through").over(offer))
+        .withColumn("merged_through", F.greatest(known_through, F.max("valid_from").over(offer)))
+        .where(is_stored | known_through.isNull() | (F.col("valid_from") > known_through))
+        .withColumn("previous_price", F.lag("list_price").over(in_time))
+        .where(~F.col("previous_price").eqNullSafe(F.col("list_price")))
+        .withColumns({"version": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)})
+    )
 
 
 def _day_prices(facts: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.operators.lineage import materialize_counted
-from rooftree.operators.sizes import fits_in_memory
+from rooftree.operators.sizes import fits_in_memory, shuffle_partitions
 
 # A key with more rows than this is hot, and gets one lane for every so many rows.
 ROWS_PER_LANE = 200_000
 
+# Keys are weighed by one in so many of their rows. The estimate sets only the balance of a join, never its result.
+WEIGHED_ONE_IN = 1_000
+
 # Bounds the broadcast list of hot keys. A key that misses the list holds less than one part in this many of the rows.
 MOST_HOT_KEYS = 10_000
 
@@ -39,8 +42,7 @@ def look_up(
     if fits_in_memory(table):
         return join(rows, F.broadcast(table), keys)
 
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    strategy = "shuffle_hash" if fits_in_memory(table, partitions) else "merge"
+    strategy = "shuffle_hash" if fits_in_memory(table, shuffle_partitions(rows.sparkSession)) else "merge"
     hot_keys, count = materialize_counted(_hot_keys(rows if counted_in is None else counted_in, keys), "hot-keys")
     if not count:
         return join(rows, table.hint(strategy), keys)
@@ -61,5 +63,6 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    lanes = rows.groupBy(*keys).agg(F.ceil(F.count("*") / ROWS_PER_LANE).alias("_lanes"))
+    weighed = rows.select(*keys).sample(1 / WEIGHED_ONE_IN, seed=0)
+    lanes = weighed.groupBy(*keys).agg(F.ceil(F.count("*") * WEIGHED_ONE_IN / ROWS_PER_LANE).alias("_lanes"))
     return lanes.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rooftree.sources.storage import scratch_folder
+from rooftree.sources.scratch import scratch_folder
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

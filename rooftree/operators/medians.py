@@ -20,31 +20,28 @@ GROUP_LIMIT = 65_536
 BINS_PER_LOG_UNIT = 128
 
 
-def group_medians(rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], *aggregates: Column) -> DataFrame:
+def group_medians(
+    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], *aggregates: Column
+) -> DataFrame:
     """One row per group: its `keys`, any further `aggregates`, and the median of each value in `medians`.
 
     Null values are ignored, an even count averages the middle two, and null keys form groups of their own.
     Values must not be NaN.
     """
+    keys, measures = list(keys), list(medians)
     values = rows.withColumns({name: value.cast("double") for name, value in medians.items()})
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_size"))
-    crowded, count = materialize_counted(sizes.where(F.col("_size") > GROUP_LIMIT), "crowded-groups")
+    groups = rows.groupBy(keys).agg((F.count("*") > GROUP_LIMIT).alias("_crowded"), *aggregates)
+    crowded, count = materialize_counted(groups.where("_crowded").drop("_crowded"), "crowded-groups")
     if not count:
-        return _gathered_medians(values, keys, {name: F.col(name) for name in medians}, aggregates)
-
-    values = look_up(values, crowded, keys, "left", nulls_match=True)
-    fits = F.col("_size").isNull()
-    gathered = _gathered_medians(values, keys, {name: F.when(fits, F.col(name)) for name in medians}, aggregates)
+        return _gathered_medians(values, keys, measures, aggregates)
 
+    small, large = (look_up(values, crowded.select(keys), keys, how, nulls_match=True) for how in ("anti", "semi"))
     series = [*keys, "_measure"]
-    stacked = values.where(~fits).unpivot(list(keys), list(medians), "_measure", "_value").dropna(subset="_value")
-    spread = (
-        _sorted_medians(_clamped_to_middle(stacked, series), series)
-        .groupBy(*keys)
-        .agg(F.map_from_entries(F.collect_list(F.struct("_measure", "_median"))).alias("_spread"))
-    )
-    either = {name: F.coalesce(name, F.try_element_at("_spread", F.lit(name))) for name in medians}
-    return null_safe_join(gathered, spread, keys, "left").withColumns(either).drop("_spread")
+    stacked = large.unpivot(keys, measures, "_measure", "_value").dropna(subset="_value")
+    by_measure = (F.max(F.when(F.col("_measure") == name, F.col("_median"))).alias(name) for name in measures)
+    found = _sorted_medians(_clamped_to_middle(stacked, series), series).groupBy(keys).agg(*by_measure)
+    of_crowded = null_safe_join(crowded, found, keys, "left")
+    return _gathered_medians(small, keys, measures, aggregates).unionByName(of_crowded)
 
 
 def middle_of(ascending: Column) -> Column:
@@ -58,11 +55,9 @@ def _midpoint(low: Column, high: Column) -> Column:
     return F.when(low == high, low).otherwise(low / 2 + high / 2)
 
 
-def _gathered_medians(
-    rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], aggregates: Sequence[Column]
-) -> DataFrame:
-    lists = [F.sort_array(F.collect_list(value)).alias(name) for name, value in medians.items()]
-    return rows.groupBy(*keys).agg(*aggregates, *lists).withColumns({name: middle_of(F.col(name)) for name in medians})
+def _gathered_medians(rows: DataFrame, keys: list[str], measures: list[str], aggregates: Sequence[Column]) -> DataFrame:
+    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
+    return rows.groupBy(keys).agg(*aggregates, *lists).withColumns({name: middle_of(F.col(name)) for name in measures})
 
 
 def _clamped_to_middle(rows: DataFrame, keys: list[str]) -> DataFrame:

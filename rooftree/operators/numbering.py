@@ -1,4 +1,4 @@
-"""Consecutive numbers in a global order, without sending the rows through one task."""
+"""Consecutive numbers in a global order, with no task sorting more than one range of the rows."""
 
 from collections.abc import Sequence
 
@@ -7,22 +7,30 @@ from pyspark.sql import functions as F
 
 from rooftree.operators.lineage import materialize
 
+# Rows that were counted and are at most this many form a single range.
+ROWS_PER_RANGE = 50_000
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
+
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, after: int = 0, count: int | None = None
+) -> DataFrame:
     """Add the BIGINT column `name`, counting from `after + 1` in ascending `order`, nulls first.
 
     The rows are cut into sorted ranges, each numbered on its own and then shifted by the size of the ranges before
     it. Range bounds come from a sample, so the ranges are stored before they are measured. Only one row per range is
-    collected.
+    collected. A caller that knows the `count` of the rows spares a few of them these steps.
     """
+    serial = F.monotonically_increasing_id()
+    if count is not None and count <= ROWS_PER_RANGE:
+        return rows.coalesce(1).sortWithinPartitions(*order).withColumn(name, serial + after + 1)
+
     ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    ranges = ranges.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})
-    ranges = materialize(ranges, "numbered")
+    ranges = materialize(ranges.withColumns({"_range": F.spark_partition_id(), "_serial": serial}), "numbered")
     sizes = sorted(ranges.groupBy("_range").agg(F.min("_serial"), F.count("*")).collect())
 
-    shifts, count = [0] * (sizes[-1][0] + 1 if sizes else 1), 0
+    shifts, last_number = [0] * (sizes[-1][0] + 1 if sizes else 1), after
     for index, first_serial, size in sizes:
-        shifts[index] = after + count + 1 - first_serial
-        count += size
+        shifts[index] = last_number + 1 - first_serial
+        last_number += size
     shift = F.from_json(F.lit(str(shifts)), "array<bigint>")[F.col("_range")]
     return ranges.select(*rows.columns, (F.col("_serial") + shift).alias(name))

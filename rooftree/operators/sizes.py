@@ -1,6 +1,17 @@
-"""How large a stored table is, judged from its files without reading them."""
+"""How large a stored table is and how its rows lie, for choosing between two ways of working on it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Shuffling a table up to this size costs less than finding out whether it has to be shuffled.
+NOT_WORTH_MEASURING = 16 * 1024**2
+
+# Saving a shuffle may cost this many times the files that perfectly sorted rows would give.
+FILE_SURPLUS = 4
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def stored_bytes(table: DataFrame) -> int:
@@ -22,3 +33,15 @@ def spread_if_small(table: DataFrame, *keys: str) -> DataFrame:
     if stored_bytes(table) > spark._jconf.filesMaxPartitionBytes():
         return table
     return table.repartition(spark.sparkContext.defaultParallelism, *keys)
+
+
+def lies_by_day(table: DataFrame, day_column: str) -> bool:
+    """Whether a stored table is best written to day folders by the tasks that read it, without a shuffle.
+
+    That is so when there are several such tasks and each meets few days. Only the day column is read to find out.
+    """
+    if stored_bytes(table) <= NOT_WORTH_MEASURING:
+        return False
+    pieces = table.select(F.spark_partition_id().alias("task"), day_column).distinct()
+    files, tasks, days = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(day_column)).first()
+    return tasks > 1 and files <= FILE_SURPLUS * (tasks + days)

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from rooftree.functions.dates import business_date
 from rooftree.operators.calendar import on_days
+from rooftree.plans.fetching import fetch_missing_pages
 from rooftree.plans.landing import flatten_listings
-from rooftree.plans.requests import expand_plans
 from rooftree.plans.site import Site
 from rooftree.sources.listing_service import ListingService
 from rooftree.sources.search_index import SearchIndex
@@ -58,8 +58,7 @@ def run_daily(
             return work()
 
     def fetch() -> DataFrame:
-        site.responses.replace(source.fetch(expand_plans(site.fetch_plans()), days), days)
-        return site.responses.read(days)
+        return fetch_missing_pages(source, site.fetch_plans(), site.responses, days)
 
     def land() -> int:
         landed = flatten_listings(responses.where(on_days("ds", days)), strict)
@@ -72,7 +71,7 @@ def run_daily(
         return site.warehouse.reload(site.staging.read().where(on_days("ds", days)), days)
 
     def export() -> dict[str, int]:
-        return site.documents.export(site.warehouse.star, days, clustered_facts=True)
+        return site.documents.export(site.warehouse.star, days)
 
     def publish() -> None:
         site.documents.publish(index, days)

@@ -46,7 +46,8 @@ def new_members(dimension: Dimension, listings: DataFrame, known: DataFrame) ->
     if not found["unknown"]:
         return no_rows(listings.sparkSession, schema), 0
 
-    rows = number_rows(unknown, ["insert_date", *dimension.key_order], dimension.key, after=found["greatest_key"] or 0)
+    order = ["insert_date", *dimension.key_order]
+    rows = number_rows(unknown, order, dimension.key, after=found["greatest_key"] or 0, count=found["unknown"])
     if dimension is DATE:
         rows = rows.withColumns({"month": month_of("date"), "year": F.year("date")})
     return rows.select(schema.names), found["unknown"]

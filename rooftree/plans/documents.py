@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from rooftree import schemas
 from rooftree.concurrency import side_by_side
 from rooftree.operators.calendar import on_days
+from rooftree.operators.sizes import fits_in_memory, lies_by_day, spread_if_small
 from rooftree.plans.star import DIMENSIONS, STAR_TABLES, Star
 from rooftree.sources.day_folders import DayFolders
 from rooftree.sources.search_index import SearchIndex
@@ -32,11 +33,8 @@ class DocumentStore:
     spark: SparkSession
     root: str
 
-    def export(self, star: Star, days: Collection[date] | None = None, clustered_facts: bool = False) -> dict[str, int]:
-        """Replace the documents of `days`, or of every day with rows. Returns how many each table gave.
-
-        `clustered_facts` says that the fact table is stored by day, which spares its rows a shuffle.
-        """
+    def export(self, star: Star, days: Collection[date] | None = None) -> dict[str, int]:
+        """Replace the documents of `days`, or of every day with rows. Returns how many each table gave."""
 
         def export_table(table: str) -> tuple[str, int]:
             schema = StructType([*schemas.TABLES[table], StructField("ds", schemas.DATE)])
@@ -45,7 +43,10 @@ class DocumentStore:
             rows = star.read(table).withColumn("ds", F.col(DAY_COLUMNS[table]))
             rows = rows.where(F.col("ds").isNotNull() if days is None else on_days("ds", days))
             outdated = folders.stored_days() & set(days) if days else ()
-            return table, folders.replace(rows, outdated, clustered=clustered_facts and table == schemas.FACT_TABLE)
+            if table != schemas.FACT_TABLE and fits_in_memory(rows):
+                # Few rows over many days: the cost lies in opening files, which one task would do one by one.
+                return table, folders.replace(spread_if_small(rows, "ds"), outdated, clustered=True)
+            return table, folders.replace(rows, outdated, clustered=lies_by_day(rows, "ds"))
 
         return dict(side_by_side(self.spark, export_table, STAR_TABLES))
 

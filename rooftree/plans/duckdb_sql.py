@@ -169,7 +169,7 @@ SELECT insert_date, list_time, property_id, status, list_price, sk_date, sk_loca
 FROM new_facts
 """
 
-_MEMBER_TEXTS = {**{name: name for name in NATURAL_KEYS}, "location": "concat_ws('|', state, county, city, postal_code)"}
+_MEMBER_TEXTS = {name: name for name in NATURAL_KEYS} | {"location": "concat_ws('|', state, county, city, postal_code)"}
 
 REBUILT_MEMBERS = _STAGED_LOADED_INTO_EMPTY + " UNION ALL ".join(
     f"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from rooftree import schemas
 from rooftree.functions.dates import business_date, days_from
 from rooftree.operators.calendar import day_span, distinct_days
+from rooftree.operators.sizes import lies_by_day
 from rooftree.plans.conform import conform
 from rooftree.plans.daily_run import run_daily
 from rooftree.plans.dimensions import member_register
@@ -26,7 +27,7 @@ from rooftree.plans.warehouse import FINISH, Warehouse
 from rooftree.sources.catalog import Database
 from rooftree.sources.day_folders import DayFolders
 from rooftree.sources.response_lines import append_response_lines, read_response_lines
-from rooftree.sources.storage import scratch_folder
+from rooftree.sources.scratch import scratch_folder
 from rooftree.sources.tables import no_rows, read_responses, read_staged, read_table
 
 # An evening in the eastern United States when it is already the next day in UTC.
@@ -78,14 +79,14 @@ def load_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     _, last_day = day_span(staged, "ds")
     for delivery in (staged, staged.where(F.col("ds") == last_day)):
         site.create_staging()
-        site.staging.append(delivery)
+        site.staging.append(delivery, clustered=lies_by_day(delivery, "ds"))
     return site.staging.read()
 
 
 def read_business_day(spark: SparkSession, data_dir: str, moment: datetime = EVENING_RUN) -> DataFrame:
     """Store the staged rows by day, and read only the folder of the day that a run at `moment` is about."""
-    folders = Site.scratch(spark).day_files
-    folders.replace(read_staged(spark, data_dir))
+    staged, folders = read_staged(spark, data_dir), Site.scratch(spark).day_files
+    folders.replace(staged, clustered=lies_by_day(staged, "ds"))
     return folders.read([business_date(moment)])
 
 
@@ -169,5 +170,5 @@ def export_search_documents(
 
 def _load_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse.scratch(spark).copy_from(Star.in_folder(spark, data_dir), [dimension.table])
-    warehouse.extend_dimensions(read_staged(spark, data_dir), [dimension])
+    warehouse.extend_dimensions(conform(read_staged(spark, data_dir)), [dimension])
     return warehouse.star.members(dimension)

@@ -20,13 +20,15 @@ def load_with_stops(database: Database, staged: DataFrame, *stops: Collection[st
     """
     for steps in stops:
         with suppress(LoadStopped):
-            _stopping_before(steps, database).create().resume(staged)
+            stopping_before(steps, database).create().resume(staged)
     warehouse = Warehouse(database).create()
     warehouse.resume(staged)
     return warehouse
 
 
-def _stopping_before(steps: Collection[str], database: Database) -> Warehouse:
+def stopping_before(steps: Collection[str], database: Database) -> Warehouse:
+    """A warehouse whose loads break off as they reach any of `steps`."""
+
     def stop_if_named(step: str) -> None:
         if step in steps:
             raise LoadStopped(step)

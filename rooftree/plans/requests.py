@@ -5,13 +5,16 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import CITY, is_sale_or_rent
 from rooftree.operators.top_rows import top_rows
-from rooftree.plans.conform import conform
+from rooftree.plans.conform import with_date_and_time
 
 # Every request asks for one page: the market's newest 200 listings.
 PAGE_OFFSET = 0
 PAGE_LIMIT = 200
 SORT_ORDER = "newest"
 
+# What ties a response to the request that it answers.
+REQUEST = ["plan_id", "endpoint", "state_code", "city"]
+
 
 def expand_plans(plans: DataFrame) -> DataFrame:
     """One request for each endpoint and market of a plan. A market is a state code and the city at its position."""
@@ -36,9 +39,7 @@ def newest_listings(staged: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """The page that a request stands for, taken from staged rows: the newest listings of each market and offer."""
     market = ["status", *CITY]
     offers = staged.where(is_sale_or_rent()).dropna(subset=CITY)
-    dated = conform(offers.withColumn("landed_id", F.col("property_id"))).select(
-        *market, F.col("landed_id").alias("property_id"), "date", "list_time", "list_price"
-    )
+    dated = with_date_and_time(offers).select(*market, "property_id", "date", "list_time", "list_price")
     newest_first = [
         F.desc_nulls_last("date"),
         F.desc_nulls_last("list_time"),

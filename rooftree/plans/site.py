@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftree.plans.documents import DocumentStore
 from rooftree.plans.warehouse import Warehouse
 from rooftree.schemas import LISTING_RESPONSES, STAGED_LISTINGS
-from rooftree.sources.catalog import Database, Table, unique_name
+from rooftree.sources.catalog import Database, Table
 from rooftree.sources.day_folders import DayFolders
-from rooftree.sources.storage import scratch_folder
+from rooftree.sources.scratch import scratch_database, scratch_folder
 from rooftree.sources.tables import read_table
 
 
@@ -25,7 +25,7 @@ class Site:
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Site":
         """An empty site in the shared checkpoint folder."""
-        return cls(spark, scratch_folder(spark, "site"), unique_name("staging"), unique_name("warehouse"))
+        return cls(spark, scratch_folder(spark, "site"), scratch_database("staging"), scratch_database("warehouse"))
 
     @property
     def responses(self) -> DayFolders:

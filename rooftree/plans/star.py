@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import is_known
 from rooftree.operators.joins import look_up
+from rooftree.operators.sizes import fits_in_memory
 from rooftree.schemas import FACT_TABLE
 from rooftree.sources.tables import read_table
 
@@ -63,6 +64,10 @@ class Star:
     def members(self, dimension: Dimension) -> DataFrame:
         return self.read(dimension.table)
 
+    def joins_in_place(self) -> bool:
+        """Whether every dimension is small enough to be broadcast, so that rows joined to them stay where they lie."""
+        return all(fits_in_memory(self.members(dimension)) for dimension in DIMENSIONS)
+
     def facts(
         self, *required: Dimension, optional: tuple[Dimension, ...] = (), where: Column | None = None
     ) -> DataFrame:

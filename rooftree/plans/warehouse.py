@@ -8,6 +8,7 @@ import logging
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from rooftree import schemas
 from rooftree.concurrency import side_by_side
 from rooftree.operators.calendar import on_days
+from rooftree.operators.sizes import lies_by_day
 from rooftree.plans.conform import conform
 from rooftree.plans.dimensions import new_members, resolve_keys
 from rooftree.plans.star import DIMENSIONS, STAR_TABLES, Dimension, Star
@@ -68,17 +70,21 @@ class Warehouse:
 
     def copy_from(self, source: Star, tables: Sequence[str] = STAR_TABLES) -> "Warehouse":
         """Fill a new warehouse with another one's rows."""
+
+        def copy(name: str) -> None:
+            rows = source.read(name)
+            self.table(name).append(rows, clustered=name == schemas.FACT_TABLE and lies_by_day(rows, "insert_date"))
+
         self.create(tables)
-        side_by_side(self.spark, lambda name: self.table(name).append(source.read(name)), tables)
+        side_by_side(self.spark, copy, tables)
         return self
 
-    def extend_dimensions(self, staged: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[str, int]:
-        """Append the members that the staged rows bring. Returns how many each dimension gained.
+    def extend_dimensions(self, listings: DataFrame, dimensions: Sequence[Dimension] = DIMENSIONS) -> dict[str, int]:
+        """Append the members that conformed listings bring. Returns how many each dimension gained.
 
         Fails if a dimension holds a member twice, and thereby before any fact is written. Each dimension reads only
         its own columns of the staged files, so together they scan less than the files once.
         """
-        listings = conform(staged)
 
         def extend(dimension: Dimension) -> tuple[str, int]:
             self.before_step(dimension.table)
@@ -91,16 +97,28 @@ class Warehouse:
         return dict(side_by_side(self.spark, extend, dimensions))
 
     def load(self, staged: DataFrame) -> dict[str, int]:
-        """Append every staged row as a fact, even if its day was loaded before."""
-        return self._load(staged, self.fact_table.append)
+        """Append every staged row as a fact, even if its day was loaded before. Returns each dimension's gain."""
+        gained = self.extend_dimensions(conform(staged))
+        self._store_facts(staged, partial(self.fact_table.append, clustered=self._stays_by_day(staged)))
+        return gained
 
-    def load_once(self, day_files: DataFrame, holding_folder: str) -> dict[str, int]:
-        """Append the rows of a few day files, such that loading again with the same `holding_folder` adds nothing."""
-        return self._load(day_files, lambda facts: self.fact_table.append_once(facts, holding_folder, clustered=True))
+    def load_batch(self, batch: DataFrame, holding_folder: str) -> dict[str, int]:
+        """Append a stream's batch of a few day files. Loading it again with the same `holding_folder` adds nothing."""
+        # Spark cannot prune the columns of a batch's source, so the few that the dimensions read are cached.
+        natural_keys = conform(batch).select("ds", *(part for each in DIMENSIONS for part in each.natural_key))
+        try:
+            gained = self.extend_dimensions(natural_keys.persist())
+        finally:
+            natural_keys.unpersist()
+        self._store_facts(batch, partial(self.fact_table.append_once, holding_folder=holding_folder, clustered=True))
+        return gained
 
     def reload(self, staged: DataFrame, days: Collection[date] = ()) -> dict[str, int]:
         """Make the staged rows the only facts of their days, and of `days`. Other days' files are not touched."""
-        return self._load(staged, lambda facts: self.fact_table.replace_days(facts, days, clustered=len(days) == 1))
+        gained = self.extend_dimensions(conform(staged))
+        clustered = len(days) == 1 or self._stays_by_day(staged)
+        self._store_facts(staged, partial(self.fact_table.replace_days, days=days, clustered=clustered))
+        return gained
 
     def resume(self, staged: DataFrame) -> list[date]:
         """Finish a first load of the staged days from wherever it stopped. Returns the days that were unfinished.
@@ -120,10 +138,10 @@ class Warehouse:
             self.reload(staged.where(on_days("ds", unfinished)), unfinished)
         return unfinished
 
-    def _load(self, staged: DataFrame, store_facts: Callable[[DataFrame], None]) -> dict[str, int]:
-        """Members first, then one fact per staged row. Returns how many members each dimension gained."""
-        gained = self.extend_dimensions(staged)
+    def _store_facts(self, staged: DataFrame, store: Callable[[DataFrame], None]) -> None:
         self.before_step(schemas.FACT_TABLE)
-        store_facts(resolve_keys(conform(staged), self.star))
+        store(resolve_keys(conform(staged), self.star))
         self.before_step(FINISH)
-        return gained
+
+    def _stays_by_day(self, staged: DataFrame) -> bool:
+        return lies_by_day(staged, "ds") and self.star.joins_in_place()

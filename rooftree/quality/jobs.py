@@ -9,7 +9,7 @@ from rooftree.plans.star import Star
 from rooftree.quality import documents, responses, staging, warehouse
 from rooftree.schemas import STAGED_LISTINGS
 from rooftree.sources.day_folders import DayFolders
-from rooftree.sources.storage import scratch_folder
+from rooftree.sources.scratch import scratch_folder
 from rooftree.sources.tables import read_facts, read_responses, read_staged, read_table
 
 

@@ -10,12 +10,10 @@ from rooftree.operators.calendar import day_span
 from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
 from rooftree.plans.landing import LISTING_SHAPE, staged_columns
-from rooftree.plans.requests import PAGE_LIMIT, expand_plans
+from rooftree.plans.requests import PAGE_LIMIT, REQUEST, expand_plans
 from rooftree.plans.responses import OK, listing_records, parse_responses
 from rooftree.schemas import STAGED_LISTINGS
 
-REQUEST = ["plan_id", "endpoint", "state_code", "city"]
-
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
     """Each response's outcome, status and record count, and how many days after the usual one it was fetched."""

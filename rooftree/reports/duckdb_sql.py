@@ -101,7 +101,8 @@ WHERE facet_value IS NOT NULL GROUP BY ALL
 MARKET_SHARES = f"""
 SELECT state, city, row_number() OVER (PARTITION BY state, city ORDER BY listings DESC, broker)::INT AS position,
        broker, listings, share, sum(share * share) OVER (PARTITION BY state, city) AS concentration
-FROM (SELECT state, city, broker, count(*) AS listings, count(*) / sum(count(*)) OVER (PARTITION BY state, city) AS share
+FROM (SELECT state, city, broker, count(*) AS listings,
+             count(*) / sum(count(*)) OVER (PARTITION BY state, city) AS share
       FROM {LOCATED} JOIN dim_broker USING (sk_broker) GROUP BY state, city, broker)
 QUALIFY position <= 10
 """

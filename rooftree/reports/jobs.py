@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftree.plans.star import Star
 from rooftree.reports import amenities, brokers, prices, properties, sketches, supply
 from rooftree.sources.day_folders import DayFolders
-from rooftree.sources.storage import scratch_folder
+from rooftree.sources.scratch import scratch_folder
 from rooftree.sources.tables import read_facts, read_staged
 
 

@@ -3,13 +3,13 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from rooftree.sources import storage
 from rooftree.sources.day_folders import Written, write_by_day
+from rooftree.sources.scratch import scratch_database, scratch_folder
 
 
 @dataclass(frozen=True)
@@ -27,17 +27,13 @@ class Database:
     @classmethod
     def scratch(cls, spark: SparkSession, label: str) -> "Database":
         """A database of its own in the shared checkpoint folder, for work on a copy."""
-        return cls(spark, unique_name(label), storage.scratch_folder(spark, label))
+        return cls(spark, scratch_database(label), scratch_folder(spark, label))
 
     def create(self) -> None:
-        location = f"{self.folder}/_{self.name}.db"
+        location = storage.full_path(self.spark, f"{self.folder}/_{self.name}.db")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.name}` LOCATION :location", {"location": location})
 
 
-def unique_name(label: str) -> str:
-    return f"{label}_{uuid4().hex[:12]}"
-
-
 @dataclass(frozen=True)
 class Table:
     """A table over its own folder, partitioned by `day_column` if it has one.
@@ -60,11 +56,14 @@ class Table:
 
     @property
     def location(self) -> str:
-        return f"{self.database.folder}/{self.name}"
+        """In full, since the catalog would take a relative path as relative to its own folder."""
+        return storage.full_path(self.spark, f"{self.database.folder}/{self.name}")
 
     def create(self) -> None:
         """Declare the table unless the catalog knows it, adopting any days that its folder already holds."""
         if self.spark.catalog.tableExists(self.full_name):
+            if (elsewhere := self._detail("Location")) != self.location:
+                raise ValueError(f"{self.full_name} lies in {elsewhere}, not in {self.location}; use another database")
             return
         has_history = storage.exists(self.spark, self.location)
         storage.make_folder(self.spark, self.location)
@@ -125,6 +124,10 @@ class Table:
 
     def _require_daywise_overwrite(self) -> None:
         """In a table that was declared elsewhere without this option, an overwrite would wipe every other day."""
-        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}").collect()
-        if not any("partitionoverwritemode=dynamic" in row.data_type.lower() for row in description):
+        if "partitionoverwritemode=dynamic" not in self._detail("Storage Properties").lower():
             raise ValueError(f"{self.full_name} must be declared with OPTIONS (partitionOverwriteMode 'dynamic')")
+
+    def _detail(self, name: str) -> str:
+        """One line of the catalog's description of the table; empty if there is none."""
+        description = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.full_name}").collect()
+        return next((line.data_type for line in description if line.col_name == name), "")

@@ -51,16 +51,25 @@ class DayFolders:
         names = storage.find(self.spark, self.root, f"{self.day_column}=????-??-??")
         return {date.fromisoformat(name.split("=")[1]) for name in names}
 
+    def append(self, rows: DataFrame) -> int:
+        """Add rows to their days. Returns their number."""
+
+        def save(writer: DataFrameWriter) -> None:
+            self._in_format(writer).save(self.root, mode="append", partitionBy=self.day_column)
+
+        return write_by_day(rows.to(self.schema), self.day_column, save).rows
+
     def replace(self, rows: DataFrame, days: Collection[date] = (), *, clustered: bool = False) -> int:
         """Replace every day that occurs in `rows`, and empty those of `days` that do not. Returns the row count."""
 
         def save(writer: DataFrameWriter) -> None:
-            overwriting = self._overwriting(writer).option("partitionOverwriteMode", "dynamic")
-            overwriting.partitionBy(self.day_column).save(self.root)
+            daywise = self._in_format(writer).option("partitionOverwriteMode", "dynamic")
+            daywise.save(self.root, mode="overwrite", partitionBy=self.day_column)
 
         written = write_by_day(rows.to(self.schema), self.day_column, save, clustered)
         for day in sorted(set(days) - written.days):
-            self._overwriting(no_rows(self.spark, self.schema).drop(self.day_column).write).save(self.folder(day))
+            nothing = no_rows(self.spark, self.schema).drop(self.day_column)
+            self._in_format(nothing.write).save(self.folder(day), mode="overwrite")
         return written.rows
 
     def read(self, days: Collection[date] | None = None) -> DataFrame:
@@ -74,5 +83,5 @@ class DayFolders:
         reader = self.spark.read.format(self.file_format).schema(self.schema).options(**self.options)
         return reader.option("basePath", self.root).load(paths).select(self.schema.names)
 
-    def _overwriting(self, writer: DataFrameWriter) -> DataFrameWriter:
-        return writer.format(self.file_format).options(**self.options).mode("overwrite")
+    def _in_format(self, writer: DataFrameWriter) -> DataFrameWriter:
+        return writer.format(self.file_format).options(**self.options)

@@ -1,17 +1,17 @@
 """Ask the listing service for pages, from the executors."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
-from datetime import date, datetime, timezone
+from datetime import datetime, timezone
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree import schemas
-from rooftree.operators.calendar import day_literal
 from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
+from rooftree.operators.sizes import spread_if_small
 from rooftree.sources.http import HttpClient
 
 # The service's name for each parameter of a page, by column of the request matrix.
@@ -32,21 +32,20 @@ class ListingService:
     # How many tasks call the service, one request at a time each. By default, as many as the cluster has cores.
     connections: int | None = None
 
-    def fetch(self, requests: DataFrame, days: Sequence[date]) -> DataFrame:
-        """One raw response for each row of a request matrix and each of `days`, as rows of `listing_responses`.
+    def fetch(self, requests: DataFrame) -> DataFrame:
+        """One row of `listing_responses` for each distinct request: a `plan_id`, a day `ds` and the columns of a page.
 
         A page shows the newest listings of whatever day, so it is fetched once, however many plans and days want it.
         The answers are stored before anything else is done with them: a lost executor costs no second request.
-        An error page is kept as it came and a service out of reach gives a null body, so one bad market costs no
-        other its day.
+        An error page is kept as it came, and a service out of reach gives a null body.
         """
         connections = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         pages = requests.select(PAGE).distinct().repartition(connections, *PAGE)
         answers = pages.mapInArrow(self._ask, f"{pages.schema.toDDL()}, fetched_at TIMESTAMP_NTZ, body STRING")
+        # Requests are few bytes and answers many, so the requests are dealt out before they take their answers on.
         return (
-            look_up(requests, materialize(answers, "answers"), PAGE)
-            .withColumn("ds", F.explode(F.array(*map(day_literal, days))))
-            .withColumn("response_id", F.xxhash64("ds", *requests.columns))
+            look_up(spread_if_small(requests, *requests.columns), materialize(answers, "answers"), PAGE)
+            .withColumn("response_id", F.xxhash64("fetched_at", *requests.columns))
             .select(schemas.LISTING_RESPONSES.names)
         )
 

@@ -1,55 +1,45 @@
 """Folders on whatever file system the cluster uses. Nothing here deletes anything."""
 
-import tempfile
 from collections.abc import Callable
 from uuid import uuid4
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_complete"
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path that nobody has used, in this application's part of the shared checkpoint folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark).rstrip('/')}/rooftree-{application}/{label}-{uuid4().hex[:12]}"
-
-
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if named:
-        return named
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="rooftree-"))
-    return context.getCheckpointDir()
-
-
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path object of a path."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path from its file system's root, with the scheme."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.mkdirs(location):
         raise OSError(f"could not create {path}")
 
 
 def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     return bool(file_system.globStatus(location))
 
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, relative to it and sorted."""
-    file_system, location = _locate(spark, f"{folder}/{pattern}")
+    file_system, location = locate(spark, f"{folder}/{pattern}")
     depth = len(pattern.split("/"))
     matches = file_system.globStatus(location) or []
     return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
@@ -57,11 +47,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Publish a finished file or folder under a name that is not taken yet."""
-    file_system, destination = _locate(spark, target)
+    file_system, destination = locate(spark, target)
     if file_system.exists(destination):
         raise FileExistsError(target)
     file_system.mkdirs(destination.getParent())
-    if not file_system.rename(_locate(spark, source)[1], destination):
+    if not file_system.rename(locate(spark, source)[1], destination):
         raise OSError(f"could not move {source} to {target}")
 
 

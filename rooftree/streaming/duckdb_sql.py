@@ -3,10 +3,9 @@
 from rooftree.plans.duckdb_sql import CONFORMED_LISTINGS, JUDGED_RESPONSES
 from rooftree.schemas import FACT
 
-FACTS_WITH_FIELD_NAMES = f"""
-SELECT *, concat_ws(',', {", ".join(f"if({name} IS NULL, NULL, '{name}')" for name in sorted(FACT.names))}) AS field_names
-FROM fact_property_listing
-"""
+_NAMES_IF_PRESENT = ", ".join(f"if({name} IS NULL, NULL, '{name}')" for name in sorted(FACT.names))
+
+FACTS_WITH_FIELD_NAMES = f"SELECT *, concat_ws(',', {_NAMES_IF_PRESENT}) AS field_names FROM fact_property_listing"
 
 HOURLY_COUNTS = f"""
 SELECT state, city, status, date, hour(list_time::TIME)::INT AS hour, count(*) AS listings,

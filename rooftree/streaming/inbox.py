@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from rooftree.sources import storage
+from rooftree.sources.scratch import scratch_folder
 
 # A backlog is worked off in batches of about this size instead of all at once.
 BATCH_BYTES = 64 * 1024**3
@@ -55,7 +56,7 @@ class StreamJob(ABC):
         Rows that agree in `arrive_together` come in the same delivery, in no order of time. The job stops after each
         delivery and resumes from its checkpoints for the next, as a scheduled stream does.
         """
-        folder = storage.scratch_folder(self.spark, "backfill")
+        folder = scratch_folder(self.spark, "backfill")
         delivery = F.pmod(F.xxhash64(arrive_together), F.lit(deliveries)).alias("delivery")
         table.select(*self.SOURCE.names, delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
         for name in storage.find(self.spark, f"{folder}/waiting", "delivery=*"):

@@ -56,12 +56,7 @@ class Loading(StreamJob):
 
     def load_batch(self, staged: DataFrame, batch_id: int) -> None:
         """Run again after a stop, a batch finds its members known and its facts written, and adds neither twice."""
-        # Spark cannot prune the columns of a batch's source, so every dimension would read all of them again.
-        staged.persist()
-        try:
-            self._warehouse(staged.sparkSession).load_once(staged, f"{self.root}/loading/checkpoint/facts/{batch_id}")
-        finally:
-            staged.unpersist()
+        self._warehouse(staged.sparkSession).load_batch(staged, f"{self.root}/loading/checkpoint/facts/{batch_id}")
         # A batch comes in a session of its own, with its own cache of the tables' files.
         self._warehouse(self.spark).refresh()
 

@@ -5,8 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftree.plans.documents import field_names, parse_fact_documents
 from rooftree.plans.star import LOCATION
 from rooftree.schemas import FACT_KEYS
-from rooftree.sources.catalog import unique_name
-from rooftree.sources.storage import scratch_folder
+from rooftree.sources.scratch import scratch_database, scratch_folder
 from rooftree.sources.tables import read_facts, read_responses, read_staged
 from rooftree.streaming.intake import Export, Landing, Loading
 from rooftree.streaming.monitors import FailureRates, HourlyCounts, NewListingAlerts, PriceDropWatch, SaleRentMatches
@@ -20,7 +19,7 @@ def stream_land_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving day files into an empty warehouse; return its facts joined back to its dimensions."""
-    loading = Loading(spark, scratch_folder(spark, "warehouse"), unique_name("warehouse"))
+    loading = Loading(spark, scratch_folder(spark, "warehouse"), scratch_database("warehouse"))
     facts = loading.backfill(read_staged(spark, data_dir), arrive_together="ds")
     own = ["insert_date", "list_time", "property_id", "status", "list_price"]
     return facts.select(*own, "date", "broker", "type", "year_built", *LOCATION.natural_key, *FACT_KEYS)

@@ -18,6 +18,7 @@ from rooftree.schemas import FACT_TABLE, TABLES
 
 NAN, INF = float("nan"), float("inf")
 DAY = date(2024, 3, 10)
+NEXT_DAY = date(2024, 3, 11)
 
 PLACES = [
     ("North", "Hill", "Ash", "00010"),
@@ -96,6 +97,10 @@ def response(response_id: int, body: str | None, day: date = DAY, **more: object
     return {"response_id": response_id, "ds": day, "fetched_at": fetched_at, "body": body, **request, **more}
 
 
+def staged_row(day: date = DAY, **more: object) -> dict:
+    return {"ds": day, "list_date": f"{day}T02:30:00Z", "property_id": "1", "status": "for_sale", **more}
+
+
 def odd_tables(seed: int = 0) -> dict[str, list[dict]]:
     dice = random.Random(seed)
     return {**_dimensions(dice), **_responses(dice), FACT_TABLE: _facts(dice), "staged_listings": _staged(dice)}
@@ -126,11 +131,11 @@ def _dimensions(dice: random.Random) -> dict[str, list[dict]]:
         "dim_broker": members("broker", [{"broker": broker} for broker in BROKERS]),
         "dim_type": members("type", [{"type": kind} for kind in TYPES]),
         "dim_year_built": members("year_built", [{"year_built": year} for year in YEARS]),
-        "dim_location": members("location", [_place(place) for place in PLACES]),
+        "dim_location": members("location", [place_of(place) for place in PLACES]),
     }
 
 
-def _place(values: tuple) -> dict:
+def place_of(values: tuple) -> dict:
     return dict(zip(("state", "county", "city", "postal_code"), values))
 
 
@@ -175,7 +180,7 @@ def _staged(dice: random.Random) -> list[dict]:
     rows = [
         {
             **_common_columns(dice),
-            **_place(dice.choice(PLACES + NEW_PLACES)),
+            **place_of(dice.choice(PLACES + NEW_PLACES)),
             "ds": day,
             "list_date": dice.choice(MOMENTS).format(day),
             "property_id": dice.choice([*map(str, range(50, 80)), *ID_TEXTS]),

@@ -1,4 +1,4 @@
-"""What the jobs mean by an offer, a usable amount and a listing's tags."""
+"""What the jobs mean by a market, an offer and a usable amount."""
 
 from functools import reduce
 from operator import and_
@@ -61,8 +61,3 @@ def price_per_sqft() -> Column:
 def gross_yield(monthly_rent: str, price: str) -> Column:
     """A year's rent as a share of the price."""
     return 12 * F.col(monthly_rent) / F.col(price)
-
-
-def distinct_tags() -> Column:
-    """A listing's tags, each once and without nulls."""
-    return F.array_except("feature", F.array(F.lit(None).cast("string")))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.listings import CITY, if_positive, is_positive, is_sale
 from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
-from rooftree.plans.conform import conform
+from rooftree.plans.conform import with_whole_numbers
 from rooftree.plans.star import LOCATION, TYPE, YEAR_BUILT, Star
 
 PLACE = list(LOCATION.natural_key)
@@ -77,10 +77,10 @@ class PriceModel:
 
 def estimate_prices(staged: DataFrame, star: Star) -> DataFrame:
     """Every staged sale listing with a `predicted_price`, which is null only if there is nothing to learn from."""
-    sales = conform(staged.where(is_sale()).withColumn("landed_id", F.col("property_id")))
+    sales = with_whole_numbers(staged.where(is_sale()))
     model = PriceModel.fit(star)
     priced = model.predict(sales) if model else sales.withColumn("predicted_price", F.lit(None).cast("double"))
-    return priced.select("ds", F.col("landed_id").alias("property_id"), *CITY, "list_price", "predicted_price")
+    return priced.select("ds", "property_id", *CITY, "list_price", "predicted_price")
 
 
 def _with_inputs(listings: DataFrame, city_levels: DataFrame, overall_level: float) -> DataFrame:

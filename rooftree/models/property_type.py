@@ -1,4 +1,8 @@
-"""Tell a home's type from its size, rooms, price and amenities."""
+"""Tell a home's type from its size, rooms and price.
+
+The measures are put into classes, and one pass counts the facts of each type in each combination of classes. A
+decision tree then learns from these counts, so its many passes do not grow with the warehouse.
+"""
 
 from dataclasses import dataclass
 
@@ -7,18 +11,21 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.listings import distinct_tags, is_finite, is_rent
-from rooftree.plans.conform import conform
+from rooftree.functions.listings import is_finite, is_rent
+from rooftree.operators.lineage import materialize
+from rooftree.plans.conform import with_whole_numbers
 from rooftree.plans.star import TYPE, Star
 
 MEASURES = ("total_sqft", "building_sqft", "baths", "stories", "beds", "garage", "list_price")
 
-# Below every real measure, so that the tree can split on absence: a flat has no lot.
-UNKNOWN = -1000.0
+# Fine enough to give each number of rooms up to seven a class of its own.
+CLASSES_PER_DOUBLING = 4
+
+# Below every real class, so that the tree can split on absence: a flat has no lot.
+UNKNOWN = -1.0
 
-# Types and tags are free text, so there can be any number of them. The model's vocabulary is the most common ones.
+# Types are free text, so there can be any number of them. The model chooses among the most common ones.
 KNOWN_TYPES = 100
-KNOWN_TAGS = 32
 
 TREE_DEPTH = 7
 
@@ -26,40 +33,43 @@ TREE_DEPTH = 7
 @dataclass(frozen=True)
 class TypeModel:
     types: list[str]
-    tags: list[str]
     # None when there are fewer than two types to choose from.
     tree: DecisionTreeClassificationModel | None
 
     @classmethod
     def fit(cls, star: Star) -> "TypeModel":
-        typed = star.facts(TYPE)
-        types = _most_common(typed, F.col("type"), KNOWN_TYPES)
+        classes = _classes()
+        cells = materialize(star.facts(TYPE).withColumns(classes).groupBy("type", *classes).count(), "type-counts")
+        totals = cells.groupBy("type").agg(F.sum("count").alias("count"))
+        types = [row.type for row in totals.orderBy(F.desc("count"), "type").take(KNOWN_TYPES)]
         if len(types) < 2:
-            return cls(types, [], None)
-        tags = _most_common(typed, F.explode(distinct_tags()), KNOWN_TAGS)
+            return cls(types, None)
+
         label = (F.array_position(F.lit(types), F.col("type")) - 1).cast("double")
-        classes = {"ml_attr": {"type": "nominal", "num_vals": len(types)}}
-        examples = typed.where(label >= 0).select(label.alias("label", metadata=classes), _features(tags))
-        learner = DecisionTreeClassifier(maxDepth=TREE_DEPTH, seed=0, rawPredictionCol="", probabilityCol="")
-        return cls(types, tags, learner.fit(examples))
+        examples = cells.where(label >= 0).select(
+            label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(types)}}),
+            array_to_vector(F.array(*classes)).alias("features"),
+            "count",
+        )
+        learner = DecisionTreeClassifier(
+            maxDepth=TREE_DEPTH, weightCol="count", seed=0, rawPredictionCol="", probabilityCol=""
+        )
+        return cls(types, learner.fit(examples))
 
     def predict(self, staged: DataFrame) -> DataFrame:
         """A `predicted_type` for every staged listing, beside the type it came with, which plays no part."""
-        listings = conform(staged.withColumn("landed_id", F.col("property_id")))
-        if self.tree:
-            listings = self.tree.transform(listings.select("*", _features(self.tags)))
-        choice = F.col("prediction").cast("int") if self.tree else F.lit(0)
-        predicted = F.get(F.lit(self.types).cast("array<string>"), choice)
-        return listings.select("ds", F.col("landed_id").alias("property_id"), "type", predicted.alias("predicted_type"))
+        listings = with_whole_numbers(staged).withColumn("features", array_to_vector(F.array(*_classes().values())))
+        judged = self.tree.transform(listings) if self.tree else listings.withColumn("prediction", F.lit(0))
+        predicted = F.get(F.lit(self.types).cast("array<string>"), F.col("prediction").cast("int"))
+        return judged.select("ds", "property_id", "type", predicted.alias("predicted_type"))
 
 
-def _most_common(listings: DataFrame, value: Column, how_many: int) -> list[str]:
-    counts = listings.select(value.alias("value")).groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(how_many)]
+def _classes() -> dict[str, Column]:
+    """Whether a listing is for rent, and the class of each of its measures on a log scale."""
 
+    def class_of(measure: str) -> Column:
+        value = F.col(measure)
+        return F.when(is_finite(measure) & (value >= 0), F.rint(F.log2(value + 1.0) * CLASSES_PER_DOUBLING))
 
-def _features(tags: list[str]) -> Column:
-    measures = [F.when(is_finite(measure), F.col(measure)).otherwise(UNKNOWN) for measure in MEASURES]
-    flags = [is_rent(), *(F.array_contains("feature", tag) for tag in tags)]
-    numbers = F.array(*measures, *(flag.eqNullSafe(True).cast("double") for flag in flags))
-    return array_to_vector(numbers).alias("features")
+    classes = {measure: F.coalesce(class_of(measure), F.lit(UNKNOWN)) for measure in MEASURES}
+    return {**classes, "for_rent": is_rent().eqNullSafe(True).cast("double")}

@@ -2,21 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rooftree.operators.lineage import materialize_counted
+from rooftree.operators.lineage import materialize
 from rooftree.operators.sizes import fits_in_memory, shuffle_partitions
 
-# A key with more rows than this is hot, and gets one lane for every so many rows.
-ROWS_PER_LANE = 200_000
+# A lane carries this part of one task's fair share of the rows. A key with more rows than that is hot.
+LANES_PER_TASK = 4
+
+# Fewer rows than this are not worth splitting.
+LEAST_ROWS_PER_LANE = 10_000
 
 # Keys are weighed by one in so many of their rows. The estimate sets only the balance of a join, never its result.
 WEIGHED_ONE_IN = 1_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list holds less than one part in this many of the rows.
-MOST_HOT_KEYS = 10_000
-
 
 def look_up(
     rows: DataFrame,
@@ -43,8 +43,8 @@ def look_up(
         return join(rows, F.broadcast(table), keys)
 
     strategy = "shuffle_hash" if fits_in_memory(table, shuffle_partitions(rows.sparkSession)) else "merge"
-    hot_keys, count = materialize_counted(_hot_keys(rows if counted_in is None else counted_in, keys), "hot-keys")
-    if not count:
+    hot_keys = _hot_keys(rows if counted_in is None else counted_in, keys)
+    if hot_keys is None:
         return join(rows, table.hint(strategy), keys)
 
     rows, table = (null_safe_join(side, F.broadcast(hot_keys), keys, "left") for side in (rows, table))
@@ -62,7 +62,18 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    weighed = rows.select(*keys).sample(1 / WEIGHED_ONE_IN, seed=0)
-    lanes = weighed.groupBy(*keys).agg(F.ceil(F.count("*") * WEIGHED_ONE_IN / ROWS_PER_LANE).alias("_lanes"))
-    return lanes.where(F.col("_lanes") > 1).orderBy(F.desc("_lanes")).limit(MOST_HOT_KEYS)
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """The hot keys, if any, with their number of `_lanes`.
+
+    Each holds more than a lane's share of all rows, so there are fewer than `LANES_PER_TASK` per shuffle partition,
+    however large the input is. That bounds their broadcast.
+    """
+    weight, scale = F.col("count"), Observation()
+    weights = rows.select(*keys).sample(1 / WEIGHED_ONE_IN, seed=0).groupBy(*keys).count()
+    weights = weights.observe(scale, F.sum(weight).alias("total"), F.max(weight).alias("heaviest"))
+    lightest_lane = LEAST_ROWS_PER_LANE / WEIGHED_ONE_IN
+    heavy = materialize(weights.where(weight > lightest_lane), "heavy-keys")
+
+    total, heaviest = (scale.get[name] or 0 for name in ("total", "heaviest"))
+    lane = max(lightest_lane, total / (LANES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    return heavy.where(weight > lane).select(*keys, F.ceil(weight / lane).alias("_lanes")) if heaviest > lane else None

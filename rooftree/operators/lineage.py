@@ -1,6 +1,6 @@
-"""Keep an intermediate result where the loss of an executor cannot reach it."""
+"""Compute things once: tables where the loss of an executor cannot reach them, and costly values per row."""
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rooftree.sources.scratch import scratch_folder
@@ -22,3 +22,8 @@ def materialize_counted(rows: DataFrame, label: str) -> tuple[DataFrame, int]:
     written = Observation()
     stored = materialize(rows.observe(written, F.count("*").alias("rows")), label)
     return stored, written.get["rows"]
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a generated column. Spark copies a projected expression into every filter on it, but not this."""
+    return F.explode(F.array(value))

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.joins import look_up, null_safe_join
-from rooftree.operators.lineage import materialize, materialize_counted
+from rooftree.operators.lineage import computed_once, materialize, materialize_counted
 
 # The most rows of one group that a task may hold.
 GROUP_LIMIT = 65_536
@@ -30,8 +30,7 @@ def group_medians(
     """
     keys, measures = list(keys), list(medians)
     values = rows.withColumns({name: value.cast("double") for name, value in medians.items()})
-    groups = rows.groupBy(keys).agg((F.count("*") > GROUP_LIMIT).alias("_crowded"), *aggregates)
-    crowded, count = materialize_counted(groups.where("_crowded").drop("_crowded"), "crowded-groups")
+    crowded, count = _crowded_groups(rows, keys, aggregates)
     if not count:
         return _gathered_medians(values, keys, measures, aggregates)
 
@@ -44,6 +43,42 @@ def group_medians(
     return _gathered_medians(small, keys, measures, aggregates).unionByName(of_crowded)
 
 
+def trailing_medians(rows: DataFrame, asked: DataFrame, keys: Sequence[str], days_back: int) -> DataFrame:
+    """The `count` and `median` of a group's values in the `days_back` days before each `day` that is asked for.
+
+    `rows` have a `day` and a non-null `value`. `asked` is a stored table with a group's `days` as a list in one row.
+    Null keys match nothing, and a day without values gives no row.
+
+    A group of checked size is gathered once and cut for each day. Only the rows of a larger one are repeated per day,
+    and they are counted into histograms before any shuffle.
+    """
+    keys = list(keys)
+    crowded, count = _crowded_groups(rows, keys)
+
+    def is_recent(value_day: Column) -> Column:
+        return F.datediff("day", value_day).between(1, days_back)
+
+    small = look_up(rows, crowded, keys, "anti") if count else rows
+    histories = small.groupBy(keys).agg(F.sort_array(F.collect_list(F.struct("value", "day"))).alias("history"))
+    recent = F.filter("history", lambda entry: is_recent(entry["day"]))["value"]
+    medians = (
+        histories.join(asked.hint("merge"), keys)
+        .withColumn("day", F.explode("days"))
+        .withColumn("recent", computed_once(recent))
+        .select(*keys, "day", F.array_size("recent").cast("bigint"), middle_of(F.col("recent")))
+        .toDF(*keys, "day", "count", "median")
+        .where(F.col("count") > 0)
+    )
+    if not count:
+        return medians
+
+    crowded_days = materialize(look_up(asked, crowded, keys), "crowded-days")
+    large = look_up(rows.withColumnRenamed("day", "value_day"), crowded_days, keys)
+    repeated = large.withColumn("day", F.explode("days")).where(is_recent(F.col("value_day")))
+    of_crowded = group_medians(repeated, [*keys, "day"], {"median": F.col("value")}, F.count("*").alias("count"))
+    return medians.unionByName(of_crowded)
+
+
 def middle_of(ascending: Column) -> Column:
     """The median of a sorted array; null when it is empty."""
     size = F.array_size(ascending)
@@ -55,6 +90,12 @@ def _midpoint(low: Column, high: Column) -> Column:
     return F.when(low == high, low).otherwise(low / 2 + high / 2)
 
 
+def _crowded_groups(rows: DataFrame, keys: list[str], aggregates: Sequence[Column] = ()) -> tuple[DataFrame, int]:
+    """The groups that are too large to gather, as a stored table with their `aggregates`, and their number."""
+    groups = rows.groupBy(keys).agg((F.count("*") > GROUP_LIMIT).alias("_crowded"), *aggregates)
+    return materialize_counted(groups.where("_crowded").drop("_crowded"), "crowded-groups")
+
+
 def _gathered_medians(rows: DataFrame, keys: list[str], measures: list[str], aggregates: Sequence[Column]) -> DataFrame:
     lists = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
     return rows.groupBy(keys).agg(*aggregates, *lists).withColumns({name: middle_of(F.col(name)) for name in measures})

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Shuffling a table up to this size costs less than finding out whether it has to be shuffled.
-NOT_WORTH_MEASURING = 16 * 1024**2
+# Too little to be worth a task of its own, or a pass to find out whether it needs a shuffle.
+FEW_BYTES = 16 * 1024**2
 
 # Saving a shuffle may cost this many times the files that perfectly sorted rows would give.
 FILE_SURPLUS = 4
@@ -24,6 +24,13 @@ def fits_in_memory(table: DataFrame, parts: int = 1) -> bool:
     return stored_bytes(table) <= parts * table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def partitions_for(table: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer for a table that would leave most of them nearly empty."""
+    spark = table.sparkSession
+    useful = max(spark.sparkContext.defaultParallelism, stored_bytes(table) // FEW_BYTES)
+    return min(shuffle_partitions(spark), useful)
+
+
 def spread_if_small(table: DataFrame, *keys: str) -> DataFrame:
     """Deal a table over the cores by `keys` if its scan would leave most of them idle, ahead of costly work per row.
 
@@ -40,7 +47,7 @@ def lies_by_day(table: DataFrame, day_column: str) -> bool:
 
     That is so when there are several such tasks and each meets few days. Only the day column is read to find out.
     """
-    if stored_bytes(table) <= NOT_WORTH_MEASURING:
+    if stored_bytes(table) <= FEW_BYTES:
         return False
     pieces = table.select(F.spark_partition_id().alias("task"), day_column).distinct()
     files, tasks, days = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(day_column)).first()

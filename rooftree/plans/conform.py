@@ -14,8 +14,12 @@ def conform(staged: DataFrame) -> DataFrame:
 
     A value that cannot be converted becomes null; its row stays.
     """
-    counts = {column: to_count(F.col(column)) for column in WHOLE_NUMBER_COLUMNS}
-    return with_date_and_time(staged.withColumns({"property_id": to_identifier(F.col("property_id")), **counts}))
+    identified = staged.withColumn("property_id", to_identifier(F.col("property_id")))
+    return with_date_and_time(with_whole_numbers(identified))
+
+
+def with_whole_numbers(listings: DataFrame) -> DataFrame:
+    return listings.withColumns({column: to_count(F.col(column)) for column in WHOLE_NUMBER_COLUMNS})
 
 
 def with_date_and_time(listings: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.conversions import to_number
 from rooftree.functions.json_values import json_string, read_as
+from rooftree.operators.lineage import computed_once
 from rooftree.plans.responses import listing_records
 from rooftree.schemas import BIGINT, DATE, DOUBLE, INT, STAGED_LISTINGS, TEXT, schema_of
 
@@ -53,7 +54,7 @@ def dropped_records(responses: DataFrame) -> DataFrame:
     """Every record of a usable response that `flatten_listings` leaves out, whole and with the reason."""
     listing = F.col("listing")
     records = listing_records(responses, "variant")
-    records = records.withColumn("listing", F.explode(F.array(read_as(F.col("record"), LISTING_SHAPE))))
+    records = records.withColumn("listing", computed_once(read_as(F.col("record"), LISTING_SHAPE)))
     return records.select(
         "response_id",
         "position",

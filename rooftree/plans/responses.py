@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.json_values import json_number, parse_as, sole_value
+from rooftree.operators.lineage import computed_once
 from rooftree.session import JSON_SETTINGS, set_defaults
 
 OK = "ok"
@@ -24,8 +25,7 @@ def parse_responses(responses: DataFrame, record_shape: str = NO_FIELDS) -> Data
     """
     set_defaults(responses.sparkSession, JSON_SETTINGS)
     shape = f"struct<status: variant, data: struct<home_search: struct<results: array<{record_shape}>>>>"
-    # Spark copies a projected expression into every filter on it, but not a generated one: each body is parsed once.
-    parsed = responses.withColumn("_parsed", F.explode(F.array(parse_as(F.col("body"), shape))))
+    parsed = responses.withColumn("_parsed", computed_once(parse_as(F.col("body"), shape)))
     document = sole_value(F.col("_parsed"))
     status, results = document["status"], document["data"]["home_search"]["results"]
     outcome = (
@@ -48,11 +48,10 @@ def listing_records(responses: DataFrame, record_shape: str, strict: bool = Fals
 
     Other responses are skipped. With `strict`, a malformed one fails the job and is named in the error.
     """
-    results = F.col("results")
+    results, context = F.col("results"), [column for column in responses.columns if column != "body"]
     if strict:
-        complaint = F.format_string("response %s is malformed: %s", "response_id", "outcome")
+        complaint = F.format_string("malformed response (%s): %s", "outcome", F.to_json(F.struct(*context)))
         results = F.when(F.col("outcome").isin(*MALFORMED), F.raise_error(complaint)).otherwise(results)
-    context = [column for column in responses.columns if column != "body"]
     return parse_responses(responses, record_shape).select(*context, F.posexplode(results).alias("position", "record"))
 
 

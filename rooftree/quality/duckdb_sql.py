@@ -155,11 +155,3 @@ SELECT *, median(facts) OVER (ORDER BY insert_date ROWS BETWEEN 14 PRECEDING AND
             WHEN facts > usual * 1.5 THEN 'high' ELSE 'normal' END AS verdict
 FROM counts
 """
-
-FRESH_EXPORT_VERDICTS = " UNION ALL ".join(
-    f"""
-    SELECT '{table}' AS table_name, {"date" if table == "dim_date" else "insert_date"} AS ds, count(*) AS table_rows,
-           count(*) AS documents, 'current' AS verdict
-    FROM {table} WHERE ds IS NOT NULL GROUP BY ds"""
-    for table in (*(f"dim_{name}" for name in NATURAL_KEYS), "fact_property_listing")
-)

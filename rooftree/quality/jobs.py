@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from rooftree.operators.calendar import distinct_days
 from rooftree.plans.documents import DocumentStore
 from rooftree.plans.landing import DROPPED_RECORDS, dropped_records
+from rooftree.plans.site import Site
 from rooftree.plans.star import Star
 from rooftree.quality import documents, responses, staging, warehouse
 from rooftree.schemas import STAGED_LISTINGS
@@ -89,9 +90,6 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def verify_search_documents(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Tell which days of the documents in `target`, by default of a fresh export, differ from the warehouse."""
-    star = Star.in_folder(spark, data_dir)
-    store = DocumentStore(spark, target or scratch_folder(spark, "documents"))
-    if not target:
-        store.export(star)
-    return documents.export_verdicts(star, store)
+    """Tell which days of the exported documents in `target`, by default a site's own, differ from the warehouse."""
+    store = DocumentStore(spark, target) if target else Site(spark, data_dir).documents
+    return documents.export_verdicts(Star.in_folder(spark, data_dir), store)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.listings import distinct_tags
 from rooftree.operators.itemsets import frequent_itemsets
 
 
 def frequent_tag_sets(facts: DataFrame, one_in: int = 50) -> DataFrame:
     """Every set of tags, of any size, that at least one in `one_in` of the tagged listings has."""
-    return frequent_itemsets(facts.select(distinct_tags().alias("items")), one_in).select(
+    distinct_known_tags = F.array_except("feature", F.array(F.lit(None).cast("string")))
+    return frequent_itemsets(facts.select(distinct_known_tags.alias("items")), one_in).select(
         F.col("items").alias("tags"),
         F.array_size("items").alias("set_size"),
         F.col("count").alias("listings"),

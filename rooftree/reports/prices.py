@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from rooftree.functions.dates import months_apart
 from rooftree.functions.listings import (
     CITY,
-    distinct_tags,
     gross_yield,
     has_price_and_area,
     if_positive,
@@ -21,7 +20,7 @@ from rooftree.functions.listings import (
 from rooftree.operators.calendar import day_span
 from rooftree.operators.joins import look_up, null_safe_join
 from rooftree.operators.lineage import materialize
-from rooftree.operators.medians import group_medians
+from rooftree.operators.medians import group_medians, trailing_medians
 from rooftree.plans.star import DATE, LOCATION, TYPE, YEAR_BUILT, Star
 
 MARKET = [*CITY, "status"]
@@ -104,8 +103,11 @@ def tag_premiums(star: Star) -> DataFrame:
     """The median price per square foot of the listings with a tag, each taken relative to its own market."""
     offers = star.facts(LOCATION, where=is_sale_or_rent() & has_price_and_area())
     levels = materialize(group_medians(offers, MARKET, {"level": price_per_sqft()}), "market-levels")
-    tagged = look_up(offers, levels, MARKET).select(
-        "status", F.try_divide(price_per_sqft(), "level").alias("relative"), F.explode(distinct_tags()).alias("tag")
+    tagged = (
+        look_up(offers, levels, MARKET)
+        .withColumn("relative", F.try_divide(price_per_sqft(), "level"))
+        .withColumn("tag", F.explode(F.array_distinct("feature")))
+        .where(is_known("tag"))
     )
     return group_medians(
         tagged, ["status", "tag"], {"median_relative_price": F.col("relative")}, F.count("*").alias("listings")
@@ -130,35 +132,30 @@ def implausible_prices(star: Star, factor: int = 5, least_peers: int = 10) -> Da
 def score_against_recent_prices(staged: DataFrame, star: Star, days_back: int = 90) -> DataFrame:
     """Each staged offer's price per square foot against its postal area's median of the `days_back` days before.
 
-    Listings are never paired with their peers. A median is computed once per area, status and staged day, and a
-    fact takes part in at most `days_back` of them.
+    Listings are never paired with their peers: a median is computed once per area, status and staged day.
     """
-    area = [*LOCATION.natural_key, "status"]
+    place, series = list(LOCATION.natural_key), ["area", "status"]
     is_taken = is_sale_or_rent() & has_price_and_area()
-    incoming = staged.where(is_taken)
-    asked = incoming.groupBy(area).agg(F.collect_set("ds").alias("days"))
-    asked = asked.join(star.members(LOCATION).drop("insert_date"), list(LOCATION.natural_key))
-    # A short number stands in for the place's four texts while facts are multiplied by days.
-    asked = materialize(asked.withColumn("place", F.min("sk_location").over(Window.partitionBy(area))), "asked-days")
+    # An area's least key stands in for its four texts, and for any other key under which they are stored.
+    areas = star.members(LOCATION).withColumn("area", F.min("sk_location").over(Window.partitionBy(place)))
+    areas = materialize(areas, "areas")
+    named_areas = areas.where(F.col("area") == F.col("sk_location")).select(*place, "area")
+    incoming = look_up(staged.where(is_taken), named_areas, place, "left")
+    asked = incoming.select(*series, "ds").dropna().groupBy(series).agg(F.collect_set("ds").alias("days"))
 
     first_day, last_day = day_span(staged, "ds")
     recent = star.facts(where=is_taken & F.col("insert_date").between(F.date_sub(first_day, days_back), last_day))
-    peers = (
-        look_up(recent, asked.select("sk_location", "status", "place", "days"), ["sk_location", "status"])
-        .withColumn("ds", F.explode("days"))
-        .where(F.datediff("ds", "insert_date").between(1, days_back))
+    peers = look_up(recent, areas.select("sk_location", "area"), ["sk_location"]).select(
+        *series, F.col("insert_date").alias("day"), price_per_sqft().alias("value")
     )
-    levels = group_medians(
-        peers, ["place", "status", "ds"], {"market_price_per_sqft": price_per_sqft()}, F.count("*").alias("peers")
-    )
-    places = asked.where(F.col("place") == F.col("sk_location")).select("place", *area)
-    levels = materialize(levels.join(places, ["place", "status"]).drop("place"), "recent-levels")
-    return look_up(incoming, levels, [*area, "ds"], "left").select(
+    levels = trailing_medians(peers, materialize(asked, "asked-days"), series, days_back)
+    levels = materialize(levels.withColumnRenamed("day", "ds"), "recent-levels")
+    return look_up(incoming, levels, [*series, "ds"], "left").select(
         "ds",
         "property_id",
         "status",
         price_per_sqft().alias("price_per_sqft"),
-        F.zeroifnull("peers").alias("peers"),
-        "market_price_per_sqft",
-        F.try_divide(price_per_sqft(), "market_price_per_sqft").alias("price_ratio"),
+        F.zeroifnull("count").alias("peers"),
+        F.col("median").alias("market_price_per_sqft"),
+        F.try_divide(price_per_sqft(), "median").alias("price_ratio"),
     )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.dates import month_of
 from rooftree.functions.listings import CITY, is_known, is_positive
+from rooftree.operators.sizes import shuffle_partitions
 from rooftree.plans.star import LOCATION, Star
 
 # 2^15 HyperLogLog registers: at most 32 kB per sketch, with a standard error of 0.6%.
@@ -52,9 +53,9 @@ def dominant_brokers(staged: DataFrame, one_in: int = 200) -> DataFrame:
     """
     named = staged.select("broker").dropna()
     total = named.count()
-    candidates = named.freqItems(["broker"], support=1 / (2 * one_in)).select(
-        F.explode("broker_freqItems").alias("broker")
-    )
+    # The tasks' summaries are merged in one place, so their number follows the cluster and not the input.
+    summary = named.coalesce(shuffle_partitions(staged.sparkSession)).freqItems(["broker"], support=1 / (2 * one_in))
+    candidates = summary.select(F.explode("broker_freqItems").alias("broker"))
     # The summary holds at most 2 * one_in names.
     return (
         named.join(F.broadcast(candidates), "broker", "left_semi")

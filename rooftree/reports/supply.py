@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.listings import CITY, distinct_tags, if_positive, is_sale_or_rent
+from rooftree.functions.listings import CITY, if_positive, is_sale_or_rent
 from rooftree.operators.calendar import day_span
 from rooftree.plans.star import LOCATION, TYPE, Star
 
@@ -74,7 +74,8 @@ def rolling_supply(star: Star) -> DataFrame:
 def facet_counts(star: Star) -> DataFrame:
     """Per city, how many listings have each status, type, number of beds or baths, and tag."""
     single = ["status", "type", "beds", "baths"]
-    values = F.concat(F.array(*(F.col(facet).cast("string") for facet in single)), F.nvl(distinct_tags(), F.array()))
+    tags = F.coalesce(F.array_distinct("feature"), F.array())
+    values = F.concat(F.array(*(F.col(facet).cast("string") for facet in single)), tags)
     return (
         star.facts(LOCATION, optional=(TYPE,))
         .select(*CITY, F.posexplode(values).alias("slot", "facet_value"))

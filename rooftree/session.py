@@ -1,6 +1,8 @@
-"""The Spark session of the command line. Library functions work with any session."""
+"""Session settings, and the session of the command line. Library functions work with any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +19,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BRIEF_SETTING = Lock()
+
 
 def open_session(app_name: str) -> SparkSession:
     """The running session, or the one that `spark-submit` describes, with the recommended settings. It serves no UI."""
@@ -32,3 +36,15 @@ def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> None:
     for setting, value in settings.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
+
+
+@contextmanager
+def briefly_set(spark: SparkSession, setting: str, value: object) -> Iterator[None]:
+    """Change a setting while streams are started, which keep a copy of the session's settings."""
+    with _BRIEF_SETTING:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, value)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)

@@ -5,48 +5,58 @@ under any type at all. Spark can neither merge such files nor force a schema on
 their footers declare, and each group is read in its own types and converted.
 """
 
-import re
-from collections.abc import Iterator
-from functools import reduce
+from collections import defaultdict
+from functools import partial, reduce
+from itertools import chain
 
-import pyarrow as pa
-import pyarrow.fs
-import pyarrow.parquet
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from rooftree.concurrency import side_by_side
+from rooftree.functions.conversions import leading_date
+from rooftree.sources import storage
 from rooftree.sources.tables import no_rows
 
 
 def read_drifting_files(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
-    """Every row of every file below `root` in `schema`. Columns named by folders, such as `ds=...`, are included."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(root)
-    layouts = files.select("path", "_metadata.file_path").mapInArrow(_describe_files, "path STRING, layout STRING")
-    groups = layouts.dropna().groupBy("layout").agg(F.collect_list("path").alias("paths")).collect()
+    """Every row of the folders `<root>/ds=yyyy-MM-dd` and the files `<root>/yyyy-MM-dd.parquet`, in `schema`.
 
-    def read_group(paths: list[str]) -> DataFrame:
-        rows = spark.read.option("basePath", root).parquet(*paths)
+    The day `ds` comes from these names. There is one scan per layout, however many days and files there are.
+    """
+    days = [*storage.find(spark, root, "ds=????-??-??"), *storage.find(spark, root, "????-??-??.parquet")]
+    groups = defaultdict(list)
+    for layout, path in chain(*side_by_side(spark, partial(_layouts, spark), [f"{root}/{day}" for day in days])):
+        # On a day without listings there was nothing to infer columns from.
+        if layout.fields:
+            groups[layout].append(path)
+
+    def read_group(layout: StructType) -> DataFrame:
+        rows = spark.read.schema(layout).option("recursiveFileLookup", True).parquet(*groups[layout])
+        rows = rows.withColumn("ds", _day_in_path())
         return rows.select(*(_converted(rows.schema, field).alias(field.name) for field in schema))
 
-    parts = side_by_side(spark, read_group, [group.paths for group in groups])
-    return reduce(DataFrame.unionByName, parts, no_rows(spark, schema))
+    return reduce(DataFrame.unionByName, map(read_group, groups), no_rows(spark, schema))
 
 
-def _describe_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        layouts = [_layout_of(uri) for uri in batch.column("file_path").to_pylist()]
-        yield pa.record_batch({"path": batch.column("path"), "layout": pa.array(layouts, pa.string())})
+def _layouts(spark: SparkSession, day: str) -> list[tuple[StructType, str]]:
+    """The stored schema of a day with its path, or of each of its files where they disagree. Tasks read the footers."""
+    if not day.endswith(".parquet") and not storage.has_match(spark, day, "*.parquet"):
+        return []
+    try:
+        return [(spark.read.parquet(day, mergeSchema=True).schema, day)]
+    except Py4JJavaError as failure:
+        if "CANNOT_MERGE" not in str(failure):
+            raise
+    files = [f"{day}/{name}" for name in storage.find(spark, day, "*.parquet")]
+    return [(spark.read.parquet(file).schema, file) for file in files]
 
 
-def _layout_of(uri: str) -> str | None:
-    """The columns and types in a file's footer; None for a file without rows, which may lack columns too."""
-    file_system, path = pa.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    footer = pa.parquet.read_metadata(path, filesystem=file_system)
-    if not footer.num_rows:
-        return None
-    return ", ".join(f"{column.name} {column.type}" for column in footer.schema.to_arrow_schema())
+def _day_in_path() -> Column:
+    in_folder = F.substring_index("_metadata.file_path", "/", -2)
+    name = F.when(in_folder.startswith("ds="), F.substr(in_folder, F.lit(4))).otherwise(F.col("_metadata.file_name"))
+    return leading_date(name)
 
 
 def _converted(stored: StructType, wanted: StructField) -> Column:

@@ -1,4 +1,4 @@
-"""Streaming jobs over a folder of arriving files, and backfilling one from a stored table."""
+"""Streaming jobs over a folder of arriving files, and replaying a stored table through one."""
 
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from rooftree.operators.sizes import partitions_for, shuffle_partitions
+from rooftree.schemas import DATE
+from rooftree.session import briefly_set
 from rooftree.sources import storage
 from rooftree.sources.scratch import scratch_folder
 
@@ -23,8 +26,9 @@ class StreamJob(ABC):
     spark: SparkSession
     root: str
 
-    # The columns that the job reads from arriving files.
+    # The columns that the job reads from arriving files, and the one that may name their folders instead.
     SOURCE: ClassVar[StructType]
+    DAY_COLUMN: ClassVar[str] = "ds"
 
     @abstractmethod
     def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
@@ -34,32 +38,41 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def run(self, inbox: str, every: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
-        """Work off the Parquet files below `inbox` and stop, or keep looking for more at the interval `every`."""
-        # By default Spark passes over files that are a week older than the newest it has seen.
-        options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
-        arrivals = self.spark.readStream.schema(self.SOURCE).options(**options).parquet(inbox)
+    def run(self, inbox: str, every: str | None = None, partitions: int | None = None) -> None:
+        """Work off the Parquet files in `inbox`, or in its day folders, and stop; or look for more `every` so often.
+
+        The first run fixes the number of `partitions` that hold the state. By default it is the session's.
+        """
+        writers = self.writers(self._arrivals(inbox))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         running = []
         try:
-            for writer in self.writers(arrivals):
-                running.append(writer.trigger(**trigger).start())
+            with briefly_set(self.spark, "spark.sql.shuffle.partitions", partitions or shuffle_partitions(self.spark)):
+                for writer in writers:
+                    running.append(writer.trigger(**trigger).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             for query in running:
                 query.stop()
 
-    def backfill(self, table: DataFrame, arrive_together: str, deliveries: int = 3) -> DataFrame:
+    def replay(self, table: DataFrame, arrive_together: str, deliveries: int = 3) -> DataFrame:
         """Feed all rows of a stored table to the job, in several deliveries, and return its result.
 
         Rows that agree in `arrive_together` come in the same delivery, in no order of time. The job stops after each
         delivery and resumes from its checkpoints for the next, as a scheduled stream does.
         """
-        folder = scratch_folder(self.spark, "backfill")
+        folder = scratch_folder(self.spark, "replay")
         delivery = F.pmod(F.xxhash64(arrive_together), F.lit(deliveries)).alias("delivery")
         table.select(*self.SOURCE.names, delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
         for name in storage.find(self.spark, f"{folder}/waiting", "delivery=*"):
-            storage.move(self.spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name.replace('=', '-')}")
-            self.run(f"{folder}/inbox")
+            storage.move(self.spark, f"{folder}/waiting/{name}", f"{folder}/inbox/{name}")
+            self.run(f"{folder}/inbox", partitions=partitions_for(table))
         return self.read()
+
+    def _arrivals(self, inbox: str) -> DataFrame:
+        # The day comes last, where Spark puts it in a batch once the first day folder has appeared.
+        schema = StructType([each for each in self.SOURCE if each.name != self.DAY_COLUMN]).add(self.DAY_COLUMN, DATE)
+        # By default Spark passes over files that are a week older than the newest it has seen.
+        reader = self.spark.readStream.schema(schema).options(maxBytesPerTrigger=BATCH_BYTES, maxFileAge="36500d")
+        return reader.parquet(inbox).select(self.SOURCE.names)

@@ -72,6 +72,7 @@ class Export(StreamJob):
     """Arriving facts become JSON lines in folders by day."""
 
     SOURCE = FACT
+    DAY_COLUMN = "insert_date"
 
     @property
     def sink(self) -> AppendSink:

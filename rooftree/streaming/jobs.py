@@ -1,4 +1,4 @@
-"""The streaming jobs, backfilled from a data folder. Each returns what its sink holds when the table is consumed."""
+"""The streaming jobs, replayed from a data folder. Each returns what its sink holds when the table is consumed."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,13 +14,13 @@ from rooftree.streaming.monitors import FailureRates, HourlyCounts, NewListingAl
 def stream_land_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land responses as they arrive, setting the unusable ones aside."""
     landing = Landing(spark, scratch_folder(spark, "landing"))
-    return landing.backfill(read_responses(spark, data_dir), arrive_together="response_id")
+    return landing.replay(read_responses(spark, data_dir), arrive_together="response_id")
 
 
 def stream_load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving day files into an empty warehouse; return its facts joined back to its dimensions."""
     loading = Loading(spark, scratch_folder(spark, "warehouse"), scratch_database("warehouse"))
-    facts = loading.backfill(read_staged(spark, data_dir), arrive_together="ds")
+    facts = loading.replay(read_staged(spark, data_dir), arrive_together="ds")
     own = ["insert_date", "list_time", "property_id", "status", "list_price"]
     return facts.select(*own, "date", "broker", "type", "year_built", *LOCATION.natural_key, *FACT_KEYS)
 
@@ -28,35 +28,35 @@ def stream_load_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_export_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export arriving facts as search documents; return these parsed back, with their field names."""
     export = Export(spark, scratch_folder(spark, "documents"))
-    documents = export.backfill(read_facts(spark, data_dir), arrive_together="insert_date")
+    documents = export.replay(read_facts(spark, data_dir), arrive_together="insert_date")
     return parse_fact_documents(documents, field_names().alias("field_names"))
 
 
 def stream_new_listing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Announce each listing of the arriving responses exactly once."""
     alerts = NewListingAlerts(spark, scratch_folder(spark, "alerts"))
-    return alerts.backfill(read_responses(spark, data_dir), arrive_together="response_id")
+    return alerts.replay(read_responses(spark, data_dir), arrive_together="response_id")
 
 
 def stream_fetch_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch the share of failed fetches per endpoint over sliding one-hour windows."""
     rates = FailureRates(spark, scratch_folder(spark, "failure-rates"))
-    return rates.backfill(read_responses(spark, data_dir), arrive_together="response_id")
+    return rates.replay(read_responses(spark, data_dir), arrive_together="response_id")
 
 
 def stream_hourly_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each city's hourly listing counts and mean prices current."""
     counts = HourlyCounts(spark, scratch_folder(spark, "hourly-counts"))
-    return counts.backfill(read_staged(spark, data_dir), arrive_together="list_date")
+    return counts.replay(read_staged(spark, data_dir), arrive_together="list_date")
 
 
 def stream_price_drop_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of offers that stand at least five percent below their highest price current."""
     watch = PriceDropWatch(spark, scratch_folder(spark, "price-drops"))
-    return watch.backfill(read_staged(spark, data_dir), arrive_together="list_date")
+    return watch.replay(read_staged(spark, data_dir), arrive_together="list_date")
 
 
 def stream_sale_rent_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match the sale feed against the rent feed, to find properties offered both ways within a week."""
     matches = SaleRentMatches(spark, scratch_folder(spark, "sale-rent-matches"))
-    return matches.backfill(read_staged(spark, data_dir), arrive_together="ds")
+    return matches.replay(read_staged(spark, data_dir), arrive_together="ds")

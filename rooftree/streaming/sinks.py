@@ -23,20 +23,25 @@ class AppendSink:
     day_column: str | None = None
     file_format: str = "parquet"
 
+    @property
+    def folder(self) -> str:
+        """Where the rows lie. Another stream can take it as its inbox."""
+        return f"{self.root}/data"
+
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         rows = rows.select(self.schema.names)
         if self.day_column:
             writer = rows.hint("rebalance", self.day_column).writeStream.partitionBy(self.day_column)
         else:
             writer = rows.writeStream
-        places = {"path": f"{self.root}/data", "checkpointLocation": f"{self.root}/checkpoint"}
+        places = {"path": self.folder, "checkpointLocation": f"{self.root}/checkpoint"}
         return writer.format(self.file_format).options(**places)
 
     def read(self) -> DataFrame:
-        if not storage.exists(self.spark, f"{self.root}/data"):
+        if not storage.exists(self.spark, self.folder):
             return no_rows(self.spark, self.schema)
         in_files = StructType([column for column in self.schema if column.name != self.day_column])
-        rows = self.spark.read.format(self.file_format).schema(in_files).load(f"{self.root}/data")
+        rows = self.spark.read.format(self.file_format).schema(in_files).load(self.folder)
         if self.day_column in rows.columns:
             rows = rows.withColumn(self.day_column, F.col(self.day_column).cast("date"))
         return rows.to(self.schema)

@@ -14,7 +14,12 @@ pytest.register_assert_rewrite("tests.comparison")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        # Hundreds of tiny queries spend their time on being compiled, so compile quickly and keep the results.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.driver.memory": "4g",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "5000",
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.enabled": "false",
@@ -72,11 +77,11 @@ def as_if_large(configure: Callable[[str, object], None], monkeypatch: pytest.Mo
     """Let small tables exceed every size limit, so that jobs take the ways they take on a cluster."""
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
-    monkeypatch.setattr(joins, "ROWS_PER_LANE", 30)
+    monkeypatch.setattr(joins, "LEAST_ROWS_PER_LANE", 2)
     monkeypatch.setattr(joins, "WEIGHED_ONE_IN", 2)
     monkeypatch.setattr(medians, "GROUP_LIMIT", 6)
     monkeypatch.setattr(numbering, "ROWS_PER_RANGE", 1)
-    monkeypatch.setattr(sizes, "NOT_WORTH_MEASURING", 0)
+    monkeypatch.setattr(sizes, "FEW_BYTES", 1)
 
 
 @pytest.fixture

@@ -9,6 +9,7 @@ from rooftree.plans.jobs import land_daily_listings
 from rooftree.plans.landing import dropped_records, flatten_listings
 from rooftree.quality.jobs import audit_responses, quarantine_dropped_records
 from rooftree.schemas import STAGED_LISTINGS
+from rooftree.sources.response_lines import append_response_lines, read_response_lines
 from tests.odd_tables import DAY, NEXT_DAY, frame, listing, page, response, write_tables
 
 
@@ -69,7 +70,7 @@ def test_a_key_that_comes_twice_keeps_its_last_value(spark):
 def test_a_malformed_response_is_skipped_unless_the_mode_is_strict(spark, body, outcome):
     responses = responses_of(spark, page(listing()), body)
     assert flatten_listings(responses).count() == 1
-    with pytest.raises(Exception, match=f"response 1 is malformed: {outcome}"):
+    with pytest.raises(Exception, match=rf'malformed response \({outcome}\): ."response_id":1,'):
         flatten_listings(responses, strict=True).collect()
 
 
@@ -77,6 +78,13 @@ def test_a_declined_request_fails_nothing_even_in_strict_mode(spark):
     assert flatten_listings(responses_of(spark, page(listing(), status=429)), strict=True).isEmpty()
 
 
+def test_responses_kept_as_json_lines_land_like_any_others(spark, tmp_path):
+    responses = responses_of(spark, json.dumps(json.loads(page(listing("1"), listing("2"))), indent=2))
+    append_response_lines(responses, str(tmp_path))
+    from_lines = flatten_listings(read_response_lines(spark, str(tmp_path)), strict=True)
+    assert sorted(from_lines.select("property_id", "ds").collect()) == [("1", DAY), ("2", DAY)]
+
+
 def test_a_day_without_listings_has_a_readable_empty_folder(spark, tmp_path):
     data_dir = write_tables(tmp_path, {"listing_responses": [response(1, page(status=500))]})
     land_daily_listings(spark, data_dir, target=str(tmp_path / "landed"))

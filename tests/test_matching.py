@@ -18,7 +18,7 @@ from tests.odd_tables import write_tables
 def tagged_homes(dice: random.Random) -> list[dict]:
     """Families of homes whose tag lists, from very short to very long, differ from a common one in a few tags."""
     vocabulary, homes = ["", *map(str, range(60))], []
-    for size in (3, 4, 5, 8, 11, 12, 15, 16, 17, 24, 40):
+    for size in (3, 4, 5, 8, 11, 12, 15, 16, 17, 19, 20, 21, 24, 40):
         common = set(dice.sample(vocabulary, size))
         for _ in range(24):
             lost, gained = (dice.sample(tags, dice.randint(0, size // 5 + 1)) for tags in (sorted(common), vocabulary))

@@ -164,6 +164,7 @@ def test_drifting_files_are_read_by_what_each_one_holds(spark, tmp_path):
         f"ds={NEXT_DAY}/text": {"price": ["7", "on request"]},
         f"ds={NEXT_DAY}/no columns": {},
     }
+    (tmp_path / "ds=2024-01-01").mkdir()
     for name, columns in files.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         pa.parquet.write_table(pa.table(columns), tmp_path / f"{name}.parquet")

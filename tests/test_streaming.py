@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 
+from rooftree.plans.documents import parse_fact_documents
 from rooftree.plans.duckdb_sql import CONFORMED_LISTINGS, RECORDS, json_string
 from rooftree.plans.star import DIMENSIONS, LOCATION
 from rooftree.schemas import FACT_KEYS, FACT_TABLE
 from rooftree.sources.scratch import scratch_database
+from rooftree.sources.tables import read_staged
 from rooftree.streaming.inbox import StreamJob
 from rooftree.streaming.intake import Export, Landing, Loading
 from rooftree.streaming.jobs import stream_load_star_schema, stream_new_listing_alerts
@@ -64,6 +66,24 @@ def test_a_replayed_batch_doubles_no_document(spark, tmp_path):
     assert_same_rows(feed.replay_last_batch(), [(f'{{"insert_date":"{DAY}"}}', DAY)] * 2)
 
 
+def test_landing_loading_and_export_feed_each_other(spark, tmp_path):
+    landing, export = Landing(spark, str(tmp_path / "landing")), Export(spark, str(tmp_path / "export"))
+    loading = Loading(spark, str(tmp_path / "warehouse"), scratch_database("test"))
+    for number, day in enumerate((DAY, NEXT_DAY)):
+        Feed(landing, "listing_responses").deliver(response(number, page(listing(str(number), day)), day))
+        loading.run(landing.listings.folder)
+        export.run(f"{loading.root}/{FACT_TABLE}")
+    facts = parse_fact_documents(export.read()).select("property_id", "insert_date", "sk_date")
+    assert_same_rows(facts, [(0, DAY, 1), (1, NEXT_DAY, 2)])
+
+
+def test_a_small_replay_keeps_few_state_partitions_and_restores_the_session(spark, odd_dir, tmp_path, configure):
+    configure("spark.sql.shuffle.partitions", 200)
+    HourlyCounts(spark, str(tmp_path)).replay(read_staged(spark, odd_dir), "ds", deliveries=1)
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+
+
 def test_a_listing_is_announced_by_the_batch_that_first_shows_it(spark, tmp_path):
     feed = Feed(NewListingAlerts(spark, str(tmp_path)), "listing_responses")
     assert feed.deliver(response(9, page(listing("1"), listing("1")))).count() == 1

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from rooftree.plans.dimensions import RepeatedMemberError
 from rooftree.plans.recovery import LoadStopped, stopping_before
-from rooftree.plans.star import BROKER, LOCATION, STAR_TABLES, TYPE, YEAR_BUILT
+from rooftree.plans.star import BROKER, LOCATION, STAR_TABLES, TYPE, YEAR_BUILT, Star
 from rooftree.plans.warehouse import FINISH, Warehouse
 from rooftree.quality.warehouse import key_integrity
 from rooftree.schemas import FACT_TABLE
@@ -77,6 +77,14 @@ def test_resuming_redoes_only_a_day_whose_facts_are_incomplete(spark, staged):
     assert warehouse.fact_table.read().count() == len(STAGED)
 
 
+def test_a_warehouse_with_32_bit_keys_is_taken_over_and_its_keys_continue(spark, staged):
+    brokers = spark.createDataFrame([(2**31 - 1, "Oak", DAY)], "sk_broker int, broker string, insert_date date")
+    warehouse = Warehouse.scratch(spark).copy_from(Star(lambda _: brokers), [BROKER.table])
+    warehouse.extend_dimensions(staged, [BROKER])
+    expected = [(2**31 - 1, "Oak", DAY), (2**31, "elm", DAY), (2**31 + 1, "Ash", NEXT_DAY)]
+    assert_same_rows(warehouse.star.members(BROKER), expected)
+
+
 def test_a_member_stored_twice_fails_the_load_before_any_fact(spark, staged):
     twice = [{"sk_broker": key, "broker": "Unused", "insert_date": DAY} for key in (1, 2)]
     warehouse = Warehouse.scratch(spark).copy_from(star_of(spark, dim_broker=twice))

@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from rooftree.functions.unicode import shield, unshield
+
 JSON_OBJECT = "map<string, variant>"
 
 
@@ -11,8 +13,10 @@ def parse_as(text: Column, shape: str) -> Column:
 
     Spark's parser stops after the first value and would accept anything behind it. So the text is parsed inside an
     envelope, which shows how many values it held and whether the parser got through to the end.
+
+    Texts in the result, keys included, still have to go through `unshield`.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}')))
+    envelope = F.try_parse_json(F.concat(F.lit('{"values":['), shield(text), F.lit('],"closed":true}')))
     return F.try_variant_get(envelope, "$", f"struct<values: array<{shape}>, closed: boolean>")
 
 
@@ -41,7 +45,7 @@ def json_kind(value: Column) -> Column:
 
 def json_string(value: Column) -> Column:
     """The text of a JSON string; null for every other kind."""
-    return F.when(F.schema_of_variant(value) == "STRING", read_as(value, "string"))
+    return F.when(F.schema_of_variant(value) == "STRING", unshield(read_as(value, "string")))
 
 
 def json_number(value: Column) -> Column:

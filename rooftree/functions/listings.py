@@ -18,6 +18,8 @@ OFFER = ["property_id", "status"]
 # One listing of an offer, on whichever page it is shown.
 LISTING_IDENTITY = [*OFFER, "list_date"]
 
+PRICE_AND_AREA = ["list_price", "building_sqft"]
+
 
 def is_known(*columns: str) -> Column:
     """True where none of the columns is null."""

@@ -24,7 +24,9 @@ HALF_LIFE_DAYS = 28
 
 def backtest_forecast(star: Star, horizon: int = 14) -> DataFrame:
     """Each city's forecast for the warehouse's last `horizon` days, made without them, beside the actual counts."""
-    daily = materialize(star.facts(LOCATION).groupBy(*CITY, F.col("insert_date").alias("ds")).count(), "city-days")
+    by_area = star.facts().groupBy("sk_location", F.col("insert_date").alias("ds")).count()
+    daily = by_area.join(star.members(LOCATION), "sk_location").groupBy(*CITY, "ds").agg(F.sum("count").alias("count"))
+    daily = materialize(daily, "city-days")
     _, last_day = day_span(daily, "ds")
     origin = F.date_sub(last_day, horizon)
     history = daily.withColumn("age", F.datediff(origin, "ds")).where(F.col("age") >= 0)

@@ -23,7 +23,8 @@ def monthly_index(star: Star) -> DataFrame:
     Least squares needs only the count and the summed log ratio of the pairs between any two months. Spark reduces
     the listings to these, and what is solved per state has as many unknowns as there are months.
     """
-    sales = star.facts(LOCATION, where=is_known("property_id") & is_sale() & is_positive("list_price"))
+    is_taken = is_known("property_id") & is_sale() & is_positive("list_price")
+    sales = star.facts(LOCATION, where=is_taken, reread=["state", "property_id", "insert_date", "list_price"])
     monthly = group_medians(
         sales.withColumn("month", month_of("insert_date")),
         ["state", "property_id", "month"],

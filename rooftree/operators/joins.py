@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rooftree.operators.lineage import materialize
@@ -49,8 +49,7 @@ def look_up(
 
     rows, table = (null_safe_join(side, F.broadcast(hot_keys), keys, "left") for side in (rows, table))
     lanes = F.coalesce("_lanes", F.lit(1))
-    # The salt is the input partition: unlike a hash of the row it also parts exact copies, and a retry repeats it.
-    salted = rows.withColumn("_lane", F.spark_partition_id() % lanes).drop("_lanes")
+    salted = rows.withColumn("_lane", F.pmod(_salt(rows, keys), lanes)).drop("_lanes")
     copied = table.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1))).drop("_lanes")
     return join(salted, copied.hint(strategy), [*keys, "_lane"]).drop("_lane")
 
@@ -62,6 +61,15 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """A number that varies among the rows of a key and, unlike a random one, is the same when a task runs again.
+
+    The input partition parts even exact copies. One more column parts the rows within it; all would defeat pruning.
+    """
+    others = [column for column in rows.columns if column not in keys]
+    return F.xxhash64(F.spark_partition_id(), *others[:1])
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys, if any, with their number of `_lanes`.
 

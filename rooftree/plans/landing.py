@@ -2,9 +2,11 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from rooftree.functions.conversions import to_number
 from rooftree.functions.json_values import json_string, read_as
+from rooftree.functions.unicode import unshield
 from rooftree.operators.lineage import computed_once
 from rooftree.plans.responses import listing_records
 from rooftree.schemas import BIGINT, DATE, DOUBLE, INT, STAGED_LISTINGS, TEXT, schema_of
@@ -43,11 +45,12 @@ def flatten_listings(responses: DataFrame, strict: bool = False) -> DataFrame:
 def staged_columns(record: Column) -> list[Column]:
     """The 22 columns of a day file, from a record that was read as `LISTING_SHAPE`."""
     values = _landed_values(record)
-    return [
-        (to_number(values[column.name]) if column.dataType == DOUBLE else values[column.name]).alias(column.name)
-        for column in STAGED_LISTINGS
-        if column.name in values
-    ]
+
+    def typed(column: StructField) -> Column:
+        value = values[column.name]
+        return (to_number(value) if column.dataType == DOUBLE else unshield(value, column.dataType)).alias(column.name)
+
+    return [typed(column) for column in STAGED_LISTINGS if column.name in values]
 
 
 def dropped_records(responses: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def dropped_records(responses: DataFrame) -> DataFrame:
         "ds",
         _drop_reason(listing).alias("reason"),
         json_string(listing["property_id"]).alias("property_id"),
-        F.to_json("record").alias("record"),
+        unshield(F.to_json("record")).alias("record"),
     ).where(F.col("reason").isNotNull())
 
 

@@ -1,6 +1,6 @@
 """The star schema: five insert-only dimensions around one fact table."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rooftree.functions.listings import is_known
 from rooftree.operators.joins import look_up
+from rooftree.operators.lineage import materialize
 from rooftree.operators.sizes import fits_in_memory
 from rooftree.schemas import FACT_TABLE
 from rooftree.sources.tables import read_table
@@ -64,23 +65,31 @@ class Star:
     def members(self, dimension: Dimension) -> DataFrame:
         return self.read(dimension.table)
 
-    def joins_in_place(self) -> bool:
-        """Whether every dimension is small enough to be broadcast, so that rows joined to them stay where they lie."""
-        return all(fits_in_memory(self.members(dimension)) for dimension in DIMENSIONS)
+    def joins_in_place(self, dimensions: Sequence[Dimension] = DIMENSIONS) -> bool:
+        """Whether the dimensions are small enough to be broadcast, so that rows joined to them stay where they lie."""
+        return all(fits_in_memory(self.members(dimension)) for dimension in dimensions)
 
     def facts(
-        self, *required: Dimension, optional: tuple[Dimension, ...] = (), where: Column | None = None
+        self,
+        *required: Dimension,
+        optional: tuple[Dimension, ...] = (),
+        where: Column | None = None,
+        reread: Sequence[str] = (),
     ) -> DataFrame:
         """The facts that pass `where`, a test of their own columns, with their members' values.
 
-        A fact needs a match in the `required` dimensions, not in the `optional` ones.
+        A fact needs a match in the `required` dimensions, not in the `optional` ones. A job that passes over the
+        result several times names the columns it will `reread`, which are stored if joining them takes a shuffle.
         """
         chosen = self.read(FACT_TABLE) if where is None else self.read(FACT_TABLE).where(where)
-        facts = chosen
-        for dimension in (*required, *optional):
+        facts, dimensions = chosen, (*required, *optional)
+        for dimension in dimensions:
             how = "inner" if dimension in required else "left"
             facts = look_up(facts, self.members(dimension).drop("insert_date"), [dimension.key], how, counted_in=chosen)
-        return facts
+        if not reread:
+            return facts
+        facts = facts.select(*reread)
+        return facts if self.joins_in_place(dimensions) else materialize(facts, "joined-facts")
 
     def all_members(self, **columns: Callable[[Dimension], Column]) -> DataFrame:
         """The five dimensions one below the other: `dimension`, `sk`, and `columns` as each dimension defines them."""

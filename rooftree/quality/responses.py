@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.conversions import leading_date, to_count
 from rooftree.functions.json_values import JSON_OBJECT, json_kind, json_number, json_string, read_as
 from rooftree.functions.listings import LISTING_IDENTITY
+from rooftree.functions.unicode import unshield
 from rooftree.operators.calendar import day_span
 from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
@@ -110,7 +111,8 @@ def field_drift(responses: DataFrame, depth: int = 3) -> DataFrame:
                 (slot >= 0).alias("is_open"),
             )
         )
-    counts = fields.groupBy("ds", "path", json_kind(value).alias("kind")).agg(F.count("*").alias("occurrences"))
+    fields = fields.withColumns({"path": unshield(F.col("path")), "kind": json_kind(value)})
+    counts = fields.groupBy("ds", "path", "kind").agg(F.count("*").alias("occurrences"))
     return counts.withColumn("is_new", F.col("ds") == F.min("ds").over(Window.partitionBy("path", "kind")))
 
 

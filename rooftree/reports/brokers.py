@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.dates import month_of, months_apart
 from rooftree.functions.listings import CITY, OFFER, is_known
 from rooftree.operators.calendar import day_span
+from rooftree.operators.lineage import materialize
 from rooftree.operators.top_rows import top_rows
 from rooftree.plans.star import BROKER, LOCATION, Star
 
@@ -14,6 +15,7 @@ def market_shares(star: Star, leaders: int = 10) -> DataFrame:
     """Each city's leading brokers, and its concentration: the sum of the squared shares of all its brokers."""
     listings, total = F.col("listings"), F.col("total")
     counts = star.facts(LOCATION, BROKER).groupBy(*CITY, "broker").agg(F.count("*").alias("listings"))
+    counts = materialize(counts, "broker-counts")
     cities = counts.groupBy(CITY).agg(F.sum(listings).alias("total"), F.sum(listings**2).alias("squares"))
     leading = top_rows(counts, CITY, [listings.desc(), "broker"], leaders)
     return leading.join(cities, CITY).select(

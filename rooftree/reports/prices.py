@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from rooftree.functions.dates import months_apart
 from rooftree.functions.listings import (
     CITY,
+    PRICE_AND_AREA,
     gross_yield,
     has_price_and_area,
     if_positive,
@@ -29,7 +30,7 @@ MARKET = [*CITY, "status"]
 def price_summary(star: Star) -> DataFrame:
     """Counts, mean and medians per city, type and status. Unknown types and statuses form groups of their own."""
     keys = [*CITY, "type", "status"]
-    facts = star.facts(LOCATION, optional=(TYPE,))
+    facts = star.facts(LOCATION, optional=(TYPE,), reread=[*keys, "property_id", *PRICE_AND_AREA])
     price = if_positive("list_price")
     counts = facts.groupBy(keys).agg(
         F.count("*").alias("listings"),
@@ -42,9 +43,10 @@ def price_summary(star: Star) -> DataFrame:
 
 def monthly_trend(star: Star) -> DataFrame:
     """Each market's monthly median price per square foot, relative to the month before and to its first month."""
-    facts = star.facts(LOCATION, DATE, where=is_sale_or_rent() & has_price_and_area()).where(is_known("month"))
+    keys = [*MARKET, "month"]
+    facts = star.facts(LOCATION, DATE, where=is_sale_or_rent() & has_price_and_area(), reread=[*keys, *PRICE_AND_AREA])
     monthly = group_medians(
-        facts, [*MARKET, "month"], {"median_price_per_sqft": price_per_sqft()}, F.count("*").alias("listings")
+        facts.dropna(subset="month"), keys, {"median_price_per_sqft": price_per_sqft()}, F.count("*").alias("listings")
     )
     in_time = Window.partitionBy(MARKET).orderBy("month")
     level = F.col("median_price_per_sqft")
@@ -101,7 +103,8 @@ def rent_yields(star: Star) -> DataFrame:
 
 def tag_premiums(star: Star) -> DataFrame:
     """The median price per square foot of the listings with a tag, each taken relative to its own market."""
-    offers = star.facts(LOCATION, where=is_sale_or_rent() & has_price_and_area())
+    columns = [*MARKET, *PRICE_AND_AREA, "feature"]
+    offers = star.facts(LOCATION, where=is_sale_or_rent() & has_price_and_area(), reread=columns)
     levels = materialize(group_medians(offers, MARKET, {"level": price_per_sqft()}), "market-levels")
     tagged = (
         look_up(offers, levels, MARKET)
@@ -118,13 +121,14 @@ def implausible_prices(star: Star, factor: int = 5, least_peers: int = 10) -> Da
     """Listings priced over `factor` times above or below the median of their market and type."""
     keys = [*MARKET, "sk_type"]
     price, median = F.col("list_price"), F.col("median_price")
-    offers = star.facts(LOCATION, where=is_sale_or_rent() & is_finite("list_price"))
+    columns = ["insert_date", "property_id", *keys, "list_price"]
+    offers = star.facts(LOCATION, where=is_sale_or_rent() & is_finite("list_price"), reread=columns)
     levels = group_medians(offers, keys, {"median_price": price}, F.count("*").alias("peers"))
     levels = materialize(levels.where((F.col("peers") >= least_peers) & (median > 0)), "peer-levels")
     side = F.when(price > factor * median, "high").when(factor * price < median, "low")
     return (
         look_up(offers, levels, keys, nulls_match=True)
-        .select("insert_date", "property_id", *keys, price, "peers", median, side.alias("side"))
+        .select(*columns, "peers", median, side.alias("side"))
         .where(F.col("side").isNotNull())
     )
 

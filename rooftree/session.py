@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 # A key that comes twice in one JSON object keeps its last value instead of making the whole response unreadable.
 JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
+# With this locale, executors read JSON without the detour of `functions.unicode`.
+START_SETTINGS = {"spark.executorEnv.LC_ALL": "C.UTF-8", "spark.ui.enabled": "false"}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
@@ -26,7 +29,7 @@ def open_session(app_name: str) -> SparkSession:
     """The running session, or the one that `spark-submit` describes, with the recommended settings. It serves no UI."""
     if spark := SparkSession.getActiveSession():
         return spark
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(map=START_SETTINGS).getOrCreate()
     set_defaults(spark, RECOMMENDED_SETTINGS)
     return spark
 

@@ -40,9 +40,10 @@ def test_a_salted_look_up_equals_the_plain_join(skewed, names, as_if_large, how,
     assert_same_rows(look_up(skewed, names, ["key"], how, nulls_match=nulls_match), plain)
 
 
-def test_a_hot_key_is_spread_over_many_tasks(skewed, names, as_if_large, configure):
+@pytest.mark.parametrize("input_partitions", [1, 16])
+def test_a_hot_key_is_spread_over_many_tasks(skewed, names, as_if_large, configure, input_partitions):
     configure("spark.sql.shuffle.partitions", 16)
-    joined = look_up(skewed, names, ["key"], "semi")
+    joined = look_up(skewed.coalesce(input_partitions), names, ["key"], "semi")
     loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 4
 

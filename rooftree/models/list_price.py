@@ -21,6 +21,8 @@ from rooftree.plans.conform import with_whole_numbers
 from rooftree.plans.star import LOCATION, TYPE, YEAR_BUILT, Star
 
 PLACE = list(LOCATION.natural_key)
+KINDS = ["type", "beds", "baths", "stories", "garage"]
+ATTRIBUTES = [*PLACE, *KINDS, "year_built", "building_sqft", "total_sqft", "feature"]
 
 # A price over 20 times off its city's level is a token price or a slipped digit, and teaches nothing.
 WIDEST_DEVIATION = math.log(20)
@@ -43,7 +45,11 @@ class PriceModel:
     @classmethod
     def fit(cls, star: Star) -> "PriceModel | None":
         """The model of the warehouse's priced sale listings; None when it has none."""
-        sales = star.facts(optional=(LOCATION, TYPE, YEAR_BUILT), where=is_sale() & is_positive("list_price"))
+        sales = star.facts(
+            optional=(LOCATION, TYPE, YEAR_BUILT),
+            where=is_sale() & is_positive("list_price"),
+            reread=["insert_date", "list_price", *ATTRIBUTES],
+        )
         sales = sales.withColumns({"ln_price": F.ln("list_price"), "ds": F.col("insert_date")})
         levels = sales.groupingSets([CITY, []], *CITY).agg(
             F.percentile_approx("ln_price", 0.5, LEVEL_ACCURACY).alias("level"), F.grouping("city").alias("overall")
@@ -95,7 +101,7 @@ def _with_inputs(listings: DataFrame, city_levels: DataFrame, overall_level: flo
         trait("floor area known", floor_area.isNotNull()),
         trait("lot area known", lot_area.isNotNull()),
         trait("decade", F.floor(F.col("year_built") / 10)),
-        *(trait(column, F.col(column)) for column in ("type", "beds", "baths", "stories", "garage")),
+        *(trait(column, F.col(column)) for column in KINDS),
     )
     inputs = {
         "level": F.coalesce("level", F.lit(overall_level)),

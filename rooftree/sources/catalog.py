@@ -56,7 +56,6 @@ class Table:
 
     @property
     def location(self) -> str:
-        """In full, since the catalog would take a relative path as relative to its own folder."""
         return storage.full_path(self.spark, f"{self.database.folder}/{self.name}")
 
     def create(self) -> None:

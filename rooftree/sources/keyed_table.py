@@ -43,7 +43,8 @@ class KeyedTable:
         writer = merged.to(self.schema).write.format("parquet").bucketBy(buckets, *self.keys)
 
         def write(version: str) -> None:
-            writer.saveAsTable(f"{database.name}.after", path=f"{version}/{buckets}-buckets")
+            folder = storage.full_path(self.spark, f"{version}/{buckets}-buckets")
+            writer.saveAsTable(f"{database.name}.after", path=folder)
 
         storage.write_version(self.spark, self.root, write)
 
@@ -60,6 +61,6 @@ class KeyedTable:
         self.spark.sql(
             f"CREATE EXTERNAL TABLE {name} ({self.schema.toDDL()}) USING parquet "
             f"CLUSTERED BY ({', '.join(self.keys)}) INTO {buckets} BUCKETS LOCATION :location",
-            {"location": folder},
+            {"location": storage.full_path(self.spark, folder)},
         )
         return self.spark.table(name)

@@ -16,7 +16,7 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def full_path(spark: SparkSession, path: str) -> str:
-    """A path from its file system's root, with the scheme."""
+    """The path with its scheme and root. The catalog needs that: it takes a relative path from its own folder."""
     file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 

@@ -8,13 +8,14 @@ import pytest
 from rooftree.plans.documents import DocumentStore
 from rooftree.plans.fetching import fetch_missing_pages
 from rooftree.plans.site import Site
+from rooftree.quality.responses import follow_ups
 from rooftree.schemas import FACT_TABLE
 from rooftree.sources import http
 from rooftree.sources.http import HttpClient, Reply
 from rooftree.sources.listing_service import ListingService
 from rooftree.sources.search_index import SearchIndex
 from tests.fake_servers import FakeListingService, FakeSearchServer
-from tests.odd_tables import DAY, NEXT_DAY, frame, page, star_of
+from tests.odd_tables import DAY, NEXT_DAY, frame, listing, page, response, star_of
 
 # A credential that is made up for the test.
 API_KEY = "not-a-real-key"
@@ -83,6 +84,15 @@ def test_a_fetch_fails_while_the_service_is_down_and_later_ones_fill_only_the_ga
     assert sorted(archive.read().groupBy("city").count().collect()) == [("Ash", 2), ("Birch", 3)]
 
 
+def test_the_follow_up_of_a_full_page_asks_for_the_next_one(spark, tmp_path):
+    plan = {"plan_id": 1, "endpoints": ["for-sale"], "state_codes": ["NO"], "cities": ["Ash"]}
+    full_page = response(1, page(*[listing()] * 200))
+    requests = follow_ups(frame(spark, "fetch_plans", [plan]), frame(spark, "listing_responses", [full_page]))
+    server = FakeListingService(tmp_path, {"Ash": Reply(200, page())})
+    assert ListingService(server.client()).fetch(requests).select("ds", "body").collect() == [(DAY, page())]
+    assert [call["query"]["offset"] for call in server.calls()] == ["200"]
+
+
 def test_equal_documents_stay_apart_and_a_retried_task_doubles_none(store, tmp_path):
     server = FakeSearchServer(tmp_path, failing_attempts=1)
     index = SearchIndex(server.client(), connections=1, documents_per_request=2)

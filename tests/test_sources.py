@@ -1,5 +1,6 @@
 """Day folders, catalog tables, keyed tables and scratch space."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -186,6 +187,27 @@ def test_scratch_lies_in_the_shared_folder_and_nothing_else_is_discarded(spark):
     assert not spark.catalog.databaseExists(database.name)
 
 
+def test_discarding_scratch_spares_a_table_that_was_merged_through_it(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TALLY, ["key"])
+    for _ in range(2):
+        table.merge(spark.createDataFrame([(1, 1)], TALLY), add_up)
+        stored = files_below(tmp_path)
+        discard_scratch(spark)
+        assert files_below(tmp_path) == stored
+    assert_same_rows(table.read(), [(1, 2)])
+
+
+def test_tables_may_lie_at_a_relative_path(spark, tmp_path):
+    folder = os.path.relpath(tmp_path)
+    created_table(spark, folder).append(notes(spark, (DAY, "stored")))
+    assert (tmp_path / "notes" / f"ds={DAY}").exists()
+
+    table = KeyedTable(spark, f"{folder}/keyed", TALLY, ["key"])
+    for _ in range(2):
+        table.merge(spark.createDataFrame([(1, 1)], TALLY), add_up)
+    assert_same_rows(table.read(), [(1, 2)])
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -28,7 +28,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
     counted each, and other columns stay, nulls included, unless they bear one of the two new names.
     """
     file = TokenizerFile.read(tokenizer_path)
-    _require_plain_merges(file)
+    if not file.plain_byte_pairs:
+        raise ValueError("tokens can be counted only for a plain byte-level BPE tokenizer")
 
     def count(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
         memo = ChunkMemo(_ChunkCounter(file), pa.int32())
@@ -84,16 +85,9 @@ class _ChunkCounter:
         self._words = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._length = lru_cache(REMEMBERED_WORDS)(partial(merged_length, ranks=ranks))
 
-    def __call__(self, chunks: list[str]) -> pa.Array:
-        return pa.array(map(self._count, chunks), pa.int32())
+    def __call__(self, chunks: pa.Array) -> pa.Array:
+        return pa.array(map(self._count, chunks.to_pylist()), pa.int32())
 
     def _count(self, chunk: str) -> int:
         parts = self._between_specials(chunk)
         return len(parts) - 1 + sum([self._length(word) for part in parts for word, _ in self._words(part)])
-
-
-def _require_plain_merges(file: TokenizerFile) -> None:
-    model = json.loads(file.content)["model"]
-    extras = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
-    if not file.splits_at_words or "merges" not in model or any(map(model.get, extras)):
-        raise ValueError("tokens can be counted only for a plain byte-level BPE tokenizer")

@@ -8,12 +8,14 @@ import json
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rooftree.llm.arrays import bounds_of, bytes_of, cut_bytes, portions
 
@@ -34,7 +36,7 @@ class TokenizerFile:
     """The content of a tokenizer file. It travels with the tasks, so executors need no copy of the file."""
 
     content: str
-    splits_at_words: bool
+    plain_byte_pairs: bool
 
     @classmethod
     def read(cls, path: str | None = None) -> "TokenizerFile":
@@ -42,13 +44,13 @@ class TokenizerFile:
         if path is None and "TOKENIZER_DIR" not in os.environ:
             raise ValueError("name a tokenizer file, or set TOKENIZER_DIR")
         content = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
-        return cls(content, _splits_at_words(json.loads(content)))
+        return cls(content, _is_plain_byte_pair_encoding(json.loads(content)))
 
 
 class ChunkMemo:
     """Remembers what `compute` gave for each chunk, within `MEMO_BYTES`."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], result_type: pa.DataType) -> None:
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], result_type: pa.DataType) -> None:
         self._compute = compute
         self._chunks = pa.array([], pa.large_string())
         self._results = pa.array([], result_type)
@@ -66,7 +68,7 @@ class ChunkMemo:
         new = coded.dictionary.filter(places < 0)
         places[places < 0] = len(self._chunks) + np.arange(len(new))
         calls = portions(pc.binary_length(new).to_numpy(), BYTES_PER_CALL)
-        self._results = pa.concat_arrays([self._results, *(self._compute(new[call].to_pylist()) for call in calls)])
+        self._results = pa.concat_arrays([self._results, *(self._compute(new[call]) for call in calls)])
         self._chunks = pa.concat_arrays([self._chunks, new])
         return self._results.take(places[coded.indices.to_numpy()])
 
@@ -75,48 +77,70 @@ class Encoder:
     """Encodes the blocks of one task, without added special tokens, truncation or padding."""
 
     def __init__(self, file: TokenizerFile, end_id: int) -> None:
+        # A task owns one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(file.content)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cut = word_chunks if file.splits_at_words else _uncut
+        self._token_bytes = _token_bytes(self._tokenizer)
         self._end_id = end_id
-        self._memo = ChunkMemo(self._ask_library, pa.large_list(pa.uint32()))
+        self._memo = ChunkMemo(self._encode_chunks, pa.large_list(pa.uint32())) if file.plain_byte_pairs else None
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by the end id, and how many ids each text has with it."""
-        chunks, first_chunks = self._cut(texts)
-        encoded = self._memo.results(chunks)
-        bounds = encoded.offsets.to_numpy()[first_chunks]
-        return np.insert(encoded.values.to_numpy(), bounds[1:], self._end_id), np.diff(bounds) + 1
+        if self._memo is None:
+            ids, bounds = self._ask_library(texts)
+        else:
+            chunks, first_chunks = word_chunks(texts)
+            encoded = self._memo.results(chunks)
+            ids, bounds = encoded.values.to_numpy(), encoded.offsets.to_numpy()[first_chunks]
+        return np.insert(ids, bounds[1:], self._end_id), np.diff(bounds) + 1
 
-    def _ask_library(self, chunks: list[str]) -> pa.Array:
-        encoding = self._tokenizer.encode(chunks, is_pretokenized=True, add_special_tokens=False)
-        lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(chunks))
-        return pa.LargeListArray.from_arrays(bounds_of(lengths), np.array(encoding.ids, np.uint32))
+    def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
+        """The library is twice as fast on running text, so chunks are joined wherever they would part again."""
+        data, bounds = bytes_of(chunks)
+        ids, _ = self._ask_library(cut_bytes(data, bounds[~_word_ends(data)[bounds]]).view(pa.large_string()))
+        return pa.LargeListArray.from_arrays(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds), ids)
+
+    def _ask_library(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        lists = [text.ids for text in self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(lists), np.uint32), bounds_of(list(map(len, lists)))
 
 
 def word_chunks(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
     """The texts cut wherever a space or line feed follows a word, and the bounds of each text among the chunks."""
     data, bounds = bytes_of(texts)
-    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
-    last = data[spaces - 1]
-    after_word = (last > ord(" ")) & ((last < 0x80) | ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
-
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[after_word]] = is_cut[bounds] = True
+    is_cut = _word_ends(data)
+    is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     return cut_bytes(data, cuts).view(pa.large_string()), np.searchsorted(cuts, bounds)
 
 
-def _uncut(texts: pa.Array) -> tuple[pa.LargeStringArray, np.ndarray]:
-    return texts.cast(pa.large_string()), np.arange(len(texts) + 1)
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    """Marks each space or line feed whose character before is certainly not white space."""
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    last = data[spaces - 1]
+    ends = np.zeros(len(data) + 1, bool)
+    ends[spaces] = (last > ord(" ")) & ((last < 0x80) | ~np.isin(data[spaces - 2], _WIDE_SPACE_BYTES))
+    return ends
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """How many bytes of text each id of a byte-level tokenizer stands for."""
+    lengths = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+    lengths |= {number: len(token.content.encode()) for number, token in tokenizer.get_added_tokens_decoder().items()}
+    return np.array([lengths.get(number, 0) for number in range(max(lengths) + 1)])
 
 
-def _splits_at_words(settings: dict) -> bool:
-    splitter = settings["pre_tokenizer"] or {}
+def _is_plain_byte_pair_encoding(settings: dict) -> bool:
+    """Whether the unchanged text is split by the usual byte-level pattern, and then only merged."""
+    splitter, model = settings["pre_tokenizer"] or {}, settings["model"]
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+    if not byte_level or splitter["add_prefix_space"] or settings["normalizer"] or "merges" not in model:
+        return False
+    marks_words = any(map(model.get, ["dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"]))
     spans_space = any(
         token["lstrip"] or token["rstrip"] or token["single_word"] or any(map(str.isspace, token["content"]))
         for token in settings["added_tokens"]
     )
-    return byte_level and not (splitter["add_prefix_space"] or settings["normalizer"] or spans_space)
+    return model["vocab"].keys() >= set(ByteLevel.alphabet()) and not marks_words and not spans_space

@@ -5,6 +5,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
+# What parts words: ASCII white space, or everything in ASCII that is neither a letter nor a digit.
+WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+
 
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of these consecutive runs starts, followed by where the last one ends."""

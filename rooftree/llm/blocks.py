@@ -1,7 +1,7 @@
 """Hand rows to Python workers in blocks of bounded size, so that their memory does not follow the partition size."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,9 @@ BLOCK_BYTES = 2 * 1024**2
 # What a row weighs besides its texts, which bounds the rows of a block of empty texts.
 ROW_BYTES = 32
 
+# The block size for rows that are each a block of their own.
+ROW_BY_ROW = 1
+
 ARROW_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(BLOCK_BYTES)}
 
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
@@ -85,6 +88,18 @@ def regroup(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Blocks:
         yield pa.concat_batches(pending)
 
 
+def split_off(blocks: Blocks, column: str) -> tuple[pa.RecordBatch, Blocks]:
+    """The leading rows of a group, in which `column` is null, and the other rows, which are left to stream."""
+    leading, rest = [], iter(())
+    for block in blocks:
+        count = block[column].null_count
+        leading.append(block[:count])
+        if count < len(block):
+            rest = chain([block[count:]], blocks)
+            break
+    return pa.concat_batches(leading), rest
+
+
 def _row_weights(batch: pa.RecordBatch) -> np.ndarray:
     texts = (column for column in batch.columns if column.type in _TEXT_TYPES)
     return sum((pc.binary_length(text).fill_null(0).to_numpy() for text in texts), np.full(len(batch), ROW_BYTES))

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rooftree.llm.blocks import whole_text
+from rooftree.llm.decontamination import find_contamination
+from rooftree.llm.katz import KatzModel
+from rooftree.llm.main_text import extract_main_text, learn_weights
 from rooftree.llm.packing import pack_documents
 from rooftree.llm.sharding import assign_shards, shard_of
+from rooftree.llm.simhash import near_duplicate_groups
 from rooftree.llm.token_counts import count_tokens
 from rooftree.llm.token_files import read_token_files, write_token_files
 from rooftree.operators.sizes import spread_if_small
@@ -13,6 +17,9 @@ from rooftree.sources.scratch import scratch_folder
 
 SHARDS = 16
 
+# The language model does not learn from this one of so many folds of the documents.
+HELD_OUT_FOLD, FOLDS = 1, 5
+
 # A document of more tokens does not fit the context of a typical embedding model.
 TOKEN_LIMIT = 512
 
@@ -40,6 +47,43 @@ def exported_tokens(spark: SparkSession, data_dir: str, target: str | None = Non
     return documents.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page and its length, by weights learnt from the pages that declare their article."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(spread_if_small(pages, "page_id"), learn_weights(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Score all documents with a Katz bigram model of four fifths of them, and tell which ones were `held_out`."""
+    documents = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
+    model = KatzModel.train(documents.where(~held_out), target)
+    train_tokens = F.lit(model.unigrams.tokens).cast("long").alias("train_tokens")
+    return model.score(documents).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SimHash in hex, and the least id among the documents that a chain of near copies reaches."""
+    groups = near_duplicate_groups(_documents(spark, data_dir))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """How many words of each document quote the benchmark, and how many items, with a digest of their ids."""
+    benchmark = read_corpus_table(spark, data_dir, "benchmark")
+    return find_contamination(_documents(spark, data_dir), benchmark, index_folder=target).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size with a separator, checksum, shard and slot, and its shard if one more is appended.
 

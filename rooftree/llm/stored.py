@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.session import briefly_set
 from rooftree.sources import storage
@@ -27,11 +27,18 @@ def store_scratch(rows: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """Like `store_scratch`, but the folder made here is removed when the block ends."""
-    folder = scratch_folder(rows.sparkSession, label)
+def brief_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A new scratch folder, which is removed when the context ends."""
+    folder = scratch_folder(spark, label)
     try:
-        yield store(rows, folder)
+        yield folder
     finally:
-        file_system, own_folder = storage.locate(rows.sparkSession, folder)
+        file_system, own_folder = storage.locate(spark, folder)
         file_system.delete(own_folder, True)
+
+
+@contextmanager
+def stored_briefly(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """`rows` as a table in a `brief_folder`."""
+    with brief_folder(rows.sparkSession, label) as folder:
+        yield store(rows, folder)

@@ -12,6 +12,7 @@ from rooftree.llm.sharding import assign_shards, shard_of
 from rooftree.llm.simhash import near_duplicate_groups
 from rooftree.llm.token_counts import count_tokens
 from rooftree.llm.token_files import read_token_files, write_token_files
+from rooftree.llm.toxicity import ToxicityModel, rate_toxicity, train_toxicity_model
 from rooftree.operators.sizes import spread_if_small
 from rooftree.sources.scratch import scratch_folder
 
@@ -99,6 +100,23 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(documents, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The chain that the folder's labels allow: whether a text is junk, and with that, whether it is toxic."""
+    labels = read_corpus_table(spark, data_dir, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    return train_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels, ["low_quality", "toxic"])
+
+
+def toxicity_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is `toxic`, with the probability of that and of the category before it in the chain."""
+    rated = rate_toxicity(_documents(spark, data_dir), toxicity_model(spark, data_dir), ["toxic"])
+    return rated.select(
+        "doc_id",
+        F.col("rejected").alias("toxic"),
+        F.col("probabilities.toxic").alias("toxic_probability"),
+        F.col("probabilities.low_quality").alias("low_quality_probability"),
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bytes and tokens of each document, and whether it exceeds `TOKEN_LIMIT`."""
     counted = count_tokens(_documents(spark, data_dir))

@@ -147,7 +147,7 @@ def _best_tag_cost(labelled: DataFrame, weights: Weights) -> float:
 
 
 def _examples(blocks: Blocks) -> Iterator[tuple[list[Run], list[bool]]]:
-    """Both readings of each labelled page, and which runs are content: its blocks, and all tags between them."""
+    """Both readings of each labelled page, with the label of each run."""
     for row in (row for block in blocks for row in block.to_pylist()):
         page = Page(row["html"])
         marked = page.runs()
@@ -156,9 +156,17 @@ def _examples(blocks: Blocks) -> Iterator[tuple[list[Run], list[bool]]]:
         elif not (wanted := _declared_article(marked)):
             continue
         for runs in (marked, page.runs(marks=False)):
-            places = [place for place, run in enumerate(runs) if run.text in wanted] or [-1]
-            between = range(places[0], places[-1])
-            yield runs, [run.text in wanted if run.text else place in between for place, run in enumerate(runs)]
+            yield runs, _content_runs(runs, wanted)
+
+
+def _content_runs(runs: Sequence[Run], wanted: set[str]) -> list[bool]:
+    """Which runs are content: the wanted blocks, all tags between them, and their article's tags around them."""
+    places = [place for place, run in enumerate(runs) if run.text in wanted]
+    if not places:
+        return [False] * len(runs)
+    stops = [-1, *(place for place, run in enumerate(runs) if run.feature[:2] != ("tag", "article")), len(runs)]
+    before, after = stops[stops.index(places[0]) - 1], stops[stops.index(places[-1]) + 1]
+    return [run.text in wanted if run.text else before < place < after for place, run in enumerate(runs)]
 
 
 def _declared_article(runs: Sequence[Run]) -> set[str]:

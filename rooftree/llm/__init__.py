@@ -1 +1,6 @@
-"""Operators that turn raw pages and documents into training data for language models."""
+"""Operators that turn raw pages and documents into training data for language models.
+
+They take DataFrames with `doc_id` and `text`, or with `html`. None of them ever shortens a text: a very long one gets
+the same result as any other, and a worker needs memory in proportion to the longest. What each does with nulls,
+repeated rows, empty tables and further columns is stated with the operator.
+"""

@@ -43,7 +43,7 @@ def find_contamination(
 
     A null or empty text has no words. Every row gives one row, also a repeated one or one with a null `doc_id`.
     Repeated items count once, and an item with a null id hits words but is not listed. Other columns are ignored. An
-    empty benchmark hits nothing.
+    empty benchmark hits nothing, and no documents give no rows. Texts and items are read whole, however long.
     """
     index = PhraseIndex.build(documents, index_folder or scratch_folder(documents.sparkSession, "phrase-index"))
     return index.coverage(benchmark_windows(benchmark, window_words), slop).withColumnRenamed("phrase_ids", "item_ids")

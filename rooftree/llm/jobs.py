@@ -8,6 +8,7 @@ from rooftree.llm.decontamination import find_contamination
 from rooftree.llm.katz import KatzModel
 from rooftree.llm.main_text import extract_main_text, learn_weights
 from rooftree.llm.packing import pack_documents
+from rooftree.llm.prefix_hashes import fingerprint_texts
 from rooftree.llm.sharding import assign_shards, shard_of
 from rooftree.llm.simhash import near_duplicate_groups
 from rooftree.llm.token_counts import count_tokens
@@ -66,6 +67,11 @@ def language_model_scores(spark: SparkSession, data_dir: str, target: str | None
     )
 
 
+def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The length and the polynomial fingerprint of each document, which equal texts share."""
+    return fingerprint_texts(_documents(spark, data_dir))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hex, and the least id among the documents that a chain of near copies reaches."""
     groups = near_duplicate_groups(_documents(spark, data_dir))

@@ -121,7 +121,7 @@ class KatzModel:
 
         `score` is the log10 probability of the whole text. `base_score` is that under single words whose counts are
         raised by a half, as a yardstick. A null or empty text is one token, its end. Every row gives one row, also a
-        repeated one or one with a null `doc_id`. Other columns are ignored.
+        repeated one or one with a null `doc_id`. Other columns are ignored, and an empty table stays empty.
         """
         unigrams = self.unigrams
         base = np.log10((unigrams.counts + 0.5) / (unigrams.tokens + 0.5 * (unigrams.words + 1)))

@@ -2,8 +2,8 @@
 from the Web with Maximum Subsequence Segmentation", 2009).
 
 Every word of a page scores above zero and every tag below. One linear scan finds the stretch with the highest sum. The
-weights come from labelled pages: a word scores the share of such words that were content, and a tag costs in
-proportion to the share of such tags that lay outside it.
+weights come from labelled pages: a word scores the share of such words that were content, and a tag costs the
+logarithm of the share of such tags that lay within it. `page_runs` says which words and tags are alike.
 """
 
 import math
@@ -17,26 +17,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.blocks import Blocks, Columns, map_blocks, map_texts, whole_text
-from rooftree.llm.markup import Page, Run
+from rooftree.llm.markup import Page
+from rooftree.llm.page_runs import CLUES, Run, page_runs
 from rooftree.llm.sampling import bounded_sample
 from rooftree.llm.stored import stored_briefly
 from rooftree.operators.sizes import shuffle_partitions
 
 MAX_TRAINING_PAGES = 2_000
 
-# How many words of pure content a tag may cost. Of equally good ones, the earlier is chosen.
-TAG_COSTS = (4.0, 2.0, 8.0, 1.0, 16.0)
+# The factors on the cost of tags that are tried. Of equally good ones, the earlier is chosen.
+TAG_COSTS = (1.0, 2.0, 0.5, 4.0, 0.25)
 
-# The share of content that is assumed of each unit and zone before any page is seen.
+# The share of content among the words and the tags of each zone that is assumed before any page is seen.
 PRIOR_SHARES = {
-    ("word", "article"): 0.99,
-    ("word", "plain"): 0.8,
-    ("word", "links"): 0.05,
-    ("tag", "article"): 0.99,
-    ("tag", "plain"): 0.6,
-    ("tag", "links"): 0.2,
+    (unit, zone): share
+    for zone, shares in {
+        "article": (0.99, 0.99),
+        "links": (0.05, 0.2),
+        "titled": (0.95, 0.95),
+        "outside": (0.1, 0.1),
+        "cleaned": (0.9, 0.7),
+        "plain": (0.8, 0.4),
+    }.items()
+    for unit, share in zip(("word", "tag"), shares)
 }
 
+# A labelled page is read with each of these sets of clues, which teaches the weights for pages that give fewer.
+READINGS = (CLUES, {"furniture", "headline"}, {"furniture"}, {"headline"}, set())
+
 # An estimate starts from the next coarser one, as if that had been seen so many times.
 PRIOR_STRENGTH = 20
 
@@ -52,7 +60,7 @@ class Weights:
 
     def weight(self, feature: tuple[str, str, str]) -> float:
         share = self.shares.get(feature) or self.shares[feature[:2]]
-        return share if feature[0] == "word" else self.tag_cost * (share - 1)
+        return share if feature[0] == "word" else self.tag_cost * math.log(share)
 
     def best_region(self, runs: Sequence[Run]) -> slice:
         return best_subsequence([self.weight(run.feature) * run.count for run in runs])
@@ -76,6 +84,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
     Character references are decoded, white space within a block becomes one space, and blocks are parted by an empty
     line. Two line breaks in a row also end a block. A page that is null, empty, or holds only furniture and links
     gives an empty text. Repeated rows give a row each. Other columns stay, nulls included, except an earlier `text`.
+    An empty table stays empty.
     """
 
     def extract(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -86,7 +95,7 @@ def extract_main_text(pages: DataFrame, weights: Weights) -> DataFrame:
 
 
 def main_text(html: str, weights: Weights) -> str:
-    runs = Page(html).runs()
+    runs = page_runs(Page(html))
     blocks = [run for run in runs[weights.best_region(runs)] if run.text]
     only_links = all(run.feature[1] == "links" for run in blocks)
     return "" if only_links else BLOCK_SEPARATOR.join(run.text for run in blocks)
@@ -96,8 +105,7 @@ def learn_weights(pages: DataFrame, content: str | None = None, max_pages: int =
     """Fit the weights on a sample of at most `max_pages` labelled pages.
 
     The column `content` holds the main text of each `html`, a block per line. Without one, a page that declares its
-    article is labelled by that. Each page is also read with its declarations hidden, which teaches the weights for
-    pages that have none. Pages without a label are skipped, and without any the weights are the prior ones.
+    article is labelled by that. Pages without a label are skipped, and without any the weights are the prior ones.
     """
     label = F.col(content) if content else F.lit(None).cast("string")
     rows = pages.select(whole_text("html").alias("html"), label.alias("content"))
@@ -147,32 +155,25 @@ def _best_tag_cost(labelled: DataFrame, weights: Weights) -> float:
 
 
 def _examples(blocks: Blocks) -> Iterator[tuple[list[Run], list[bool]]]:
-    """Both readings of each labelled page, with the label of each run."""
+    """All readings of each labelled page, with the label of each run."""
     for row in (row for block in blocks for row in block.to_pylist()):
         page = Page(row["html"])
-        marked = page.runs()
         if row["content"] is not None:
             wanted = {" ".join(line.split()) for line in row["content"].splitlines()} - {""}
-        elif not (wanted := _declared_article(marked)):
+        elif not (wanted := {run.text for run in page_runs(page) if run.feature[:2] == ("word", "article")}):
             continue
-        for runs in (marked, page.runs(marks=False)):
+        for runs in (page_runs(page, clues) for clues in READINGS):
             yield runs, _content_runs(runs, wanted)
 
 
 def _content_runs(runs: Sequence[Run], wanted: set[str]) -> list[bool]:
-    """Which runs are content: the wanted blocks, all tags between them, and their article's tags around them."""
+    """Which runs are content: the wanted blocks, all tags between them, and their story's tags around them."""
     places = [place for place, run in enumerate(runs) if run.text in wanted]
     if not places:
         return [False] * len(runs)
-    stops = [-1, *(place for place, run in enumerate(runs) if run.feature[:2] != ("tag", "article")), len(runs)]
+    in_story = [not run.text and run.feature[1] in ("article", "titled") for run in runs]
+    stops = [-1, *(place for place, passed in enumerate(in_story) if not passed), len(runs)]
     before, after = stops[stops.index(places[0]) - 1], stops[stops.index(places[-1]) + 1]
+    # The tags that open the first block and close the last belong to them.
+    before, after = min(before, places[0] - 2), max(after, places[-1] + 2)
     return [run.text in wanted if run.text else before < place < after for place, run in enumerate(runs)]
-
-
-def _declared_article(runs: Sequence[Run]) -> set[str]:
-    """The blocks of the page's largest declared article."""
-    sizes = Counter()
-    for run in runs:
-        if run.article:
-            sizes[run.article] += run.count
-    return {run.text for largest, _ in sizes.most_common(1) for run in runs if run.article is largest}

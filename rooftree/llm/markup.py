@@ -1,14 +1,13 @@
-"""Read HTML, however broken, in linear time, as a sequence of tags and blocks of text with what is known of each.
+"""Read HTML, however broken, in linear time, as a sequence of tags and texts.
 
 *Furniture* is what a page itself marks as standing apart from its text, by tag, role, class or id: menus, footers,
-adverts, comments and the like. Such an element counts as a single tag, as do scripts and styles.
+adverts, comments and the like. Scripts and styles are not read at all.
 """
 
 import re
 from collections import Counter
 from dataclasses import dataclass
 from html import unescape
-from typing import NamedTuple
 
 # HTML elements by the part they play. All others are taken to lie within a line of text.
 PROSE = frozenset("address blockquote caption figcaption h1 h2 h3 h4 h5 h6 p pre summary".split())
@@ -43,9 +42,6 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article entry main post story".split())
 
-# A block of at least so many words is long.
-LONG_BLOCK = 25
-
 _MARKUP = re.compile(
     r"""<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
     r"|<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?/][^>]*+>?",
@@ -60,18 +56,6 @@ _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _BLOCKS = PROSE | LISTS | CONTAINERS
 
 
-class Run(NamedTuple):
-    """`count` neighbouring tags, or the words of the block `text`, that share a feature: (unit, zone, kind).
-
-    The unit is `tag` or `word`. The zone is `article` inside a declared article, and otherwise `links` or `plain`.
-    """
-
-    feature: tuple[str, str, str]
-    count: int = 1
-    text: str = ""
-    article: "Element | None" = None
-
-
 @dataclass(slots=True, eq=False)
 class Element:
     name: str
@@ -84,20 +68,27 @@ class Element:
     # Of everything inside, known when the element has ended.
     words: int = 0
     link_words: int = 0
+    paragraphs: int = 0
     has_title: bool = False
-    has_paragraph: bool = False
     has_article: bool = False
 
 
+Event = tuple[Element, str | None]
+
+
 class Page:
-    """A parsed page. Unclosed, stray and misnested tags are repaired much as a browser would."""
+    """A parsed page. Unclosed, stray and misnested tags are repaired much as a browser would.
+
+    `events` lists each start and each end of an element with None, and each text with the element that holds it.
+    """
 
     def __init__(self, html: str) -> None:
-        self._root = self._current = Element("html")
-        self._root.block = self._root
+        self.root = self._current = Element("html")
+        self.root.block = self.root
+        self.title = ""
+        self.elements: list[Element] = []
+        self.events: list[Event] = [(self.root, None)]
         self._open: Counter[str] = Counter()
-        self._elements: list[Element] = []
-        self._events: list[tuple[Element, str | None]] = []
 
         position = 0
         while markup := _MARKUP.search(html, position):
@@ -105,50 +96,31 @@ class Page:
             position, name = markup.end(), (markup["name"] or "").lower()
             if markup["end"]:
                 self._end(name)
-            elif name in UNPARSED:
-                position = position if markup["rest"].endswith("/") else _END_OF[name].search(html, position).end()
-            elif name:
+            elif name in UNPARSED and not markup["rest"].endswith("/"):
+                end = _END_OF[name].search(html, position)
+                if name == "title" and not self.title:
+                    self.title = _decoded(html[position : end.start()])
+                position = end.end()
+            elif name and name not in UNPARSED:
                 self._start(name, markup["rest"])
         self._add_text(html[position:])
-        while self._current is not self._root:
+        while self._current is not self.root:
             self._close()
+        self.events.append((self.root, None))
 
-    def runs(self, marks: bool = True) -> list[Run]:
-        """The page in order. Without `marks`, it is read as if it declared neither its article nor its furniture."""
-        furniture, articles = self._marked_ancestors() if marks else ({}, {})
-        runs, pieces, broken = [], [], False
-        for element, text in self._events:
-            if furniture.get(element, element) is not element or (text and element in furniture):
-                continue
-            if text:
-                pieces.append((element, text))
-                broken = broken and text.isspace()
-            elif element.name == "br" and not broken:
-                pieces.append((element, " "))
-                broken = True
-            else:
-                if pieces and (element.name == "br" or element.block is element):
-                    runs += _block(pieces, articles)
-                    pieces = []
-                zone = "article" if element.parent in articles else _zone(element.link_words, element.words)
-                runs.append(Run(("tag", zone, "furniture" if element in furniture else _kind(element.name))))
-        return runs + _block(pieces, articles)
-
-    def _marked_ancestors(self) -> tuple[dict[Element, Element], dict[Element, Element]]:
-        """For the elements in or of furniture, and in or of an article, the outermost such element."""
-        furniture, articles = {}, {}
-        for element in self._elements:
-            if element.parent in furniture or (element.marked_furniture and not self._wraps_the_page(element)):
-                furniture[element] = furniture.get(element.parent, element)
-            elif element.parent in articles or element.marked_article or _is_whole_article(element):
-                articles[element] = articles.get(element.parent, element)
-        return furniture, articles
+    def furniture(self) -> dict[Element, Element]:
+        """For each element that is or lies in furniture, the outermost such element."""
+        outermost = {}
+        for element in self.elements:
+            if element.parent in outermost or (element.marked_furniture and not self._wraps_the_page(element)):
+                outermost[element] = outermost.get(element.parent, element)
+        return outermost
 
     def _wraps_the_page(self, element: Element) -> bool:
         """A form or a layout class around the title and most of the text is no furniture."""
-        own, overall = (part.words - part.link_words for part in (element, self._root))
+        own, overall = (part.words - part.link_words for part in (element, self.root))
         can_wrap = element.name != "header" or element.has_article
-        return can_wrap and element.has_title and element.has_paragraph and 2 * own > overall
+        return can_wrap and element.has_title and element.paragraphs + element.has_article > 0 and 2 * own > overall
 
     def _start(self, name: str, attributes: str) -> None:
         while name in _BLOCKS and self._current.block.name in ("p", "head", *ENDED_BY.get(name, ())):
@@ -161,8 +133,10 @@ class Page:
         if name in _BLOCKS:
             element.block = element
         _read_marks(element, attributes)
-        self._elements.append(element)
-        self._events.append((element, None))
+        # An article within an article is a comment on it.
+        element.marked_furniture |= name == "article" and self._open[name] > 0
+        self.elements.append(element)
+        self.events.append((element, None))
         if name not in EMPTY and not (name in ("svg", "math") and attributes.endswith("/")):
             self._current = element
             self._open[name] += 1
@@ -176,11 +150,11 @@ class Page:
         element = self._current
         self._current = parent = element.parent
         self._open[element.name] -= 1
-        self._events.append((element, None))
+        self.events.append((element, None))
         parent.words += element.words
         parent.link_words += element.link_words
         parent.has_title |= element.has_title or element.name in ("h1", "main")
-        parent.has_paragraph |= element.has_paragraph or element.name in ("p", "article", "main")
+        parent.paragraphs += element.paragraphs + (element.name == "p")
         parent.has_article |= element.has_article or (element.marked_article and not element.marked_furniture)
 
     def _add_text(self, text: str) -> None:
@@ -188,7 +162,11 @@ class Page:
             element, words = self._current, len(text.split())
             element.words += words
             element.link_words += words * element.in_link
-            self._events.append((element, unescape(_OVERLONG_REFERENCE.sub("�", text)) if "&" in text else text))
+            self.events.append((element, _decoded(text)))
+
+
+def _decoded(text: str) -> str:
+    return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _read_marks(element: Element, attributes: str) -> None:
@@ -209,27 +187,3 @@ def _read_marks(element: Element, attributes: str) -> None:
         marks.add(name)
     # The header of an article holds its title.
     element.marked_furniture = bool(hidden or marks - ({"header"} if element.in_story else set()))
-
-
-def _is_whole_article(element: Element) -> bool:
-    return element.name == "main" and not element.has_article
-
-
-def _block(pieces: list[tuple[Element, str]], articles: dict[Element, Element]) -> list[Run]:
-    """The run of the words between two block tags, if there are any."""
-    words = "".join([text for _, text in pieces]).split()
-    if not words:
-        return []
-    holder = max(pieces, key=lambda piece: len(piece[1]))[0]
-    link_words = sum(len(text.split()) for element, text in pieces if element.in_link)
-    zone = "article" if holder in articles else _zone(link_words, len(words))
-    kind = f"{'long' if len(words) >= LONG_BLOCK else 'short'} {_kind(holder.block.name)}"
-    return [Run(("word", zone, kind), len(words), " ".join(words), articles.get(holder))]
-
-
-def _zone(link_words: int, words: int) -> str:
-    return "links" if 2 * link_words > words else "plain"
-
-
-def _kind(name: str) -> str:
-    return "prose" if name in PROSE else "list" if name in LISTS else "container" if name in CONTAINERS else "inline"

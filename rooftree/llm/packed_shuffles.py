@@ -1,4 +1,4 @@
-"""Count and look up tuples of word ids at about a sixth of the bytes that shuffling them as rows would take.
+"""Count and look up tuples of word ids in far fewer bytes than shuffling them as rows would take.
 
 A block of text first reduces its tuples to the distinct ones, so the most frequent n-gram costs one entry per block.
 They are then dealt to hash *shards*. All entries from one block to one shard travel as one row, sorted and packed.
@@ -11,7 +11,6 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from rooftree.llm.arrays import owners, run_bounds, scramble
 from rooftree.llm.blocks import ROW_BY_ROW, ROW_BYTES, Blocks, Columns, map_blocks, map_groups, regroup, split_off

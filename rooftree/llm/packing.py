@@ -66,15 +66,17 @@ def pack_documents(
 
     target = target or scratch_folder(documents.sparkSession, "sequences")
     pieces = store(map_blocks(named_texts(documents), cut, _PIECES), f"{target}/buckets", "length")
-    firsts = store(_first_numbers(pieces), f"{target}/numbering")
+    firsts = store(_first_slots(pieces), f"{target}/numbering")
+    slot, bucket_sizes = F.col("first_slot") + F.col("serial"), firsts.groupBy("length").sum("count").collect()
+    longer = (F.when(F.col("length") < length, size).otherwise(0) for length, size in bucket_sizes)
     return look_up(pieces, firsts, ["length", "task"]).select(
         "doc_id",
         "start",
         "length",
         "doc_tokens",
-        (F.col("first_sequence") + F.col("serial")).alias("sequence_id"),
+        sum(longer, slot).alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
-        (F.col("first_slot") + F.col("serial")).alias("bucket_slot"),
+        slot.alias("bucket_slot"),
         "ids",
     )
 
@@ -86,13 +88,7 @@ def decompose(sizes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nd
     return np.divmod(owners(digits.ravel()), len(lengths))
 
 
-def _first_numbers(pieces: DataFrame) -> DataFrame:
-    """Where the pieces of each task begin in each bucket. These are a few rows per task, however much it wrote."""
-    counts = pieces.groupBy("length", "task").count()
-    overall, in_bucket = Window.orderBy(F.desc("length"), "task"), Window.partitionBy("length").orderBy("task")
-    return counts.select(
-        "length",
-        "task",
-        (F.sum("count").over(overall) - F.col("count")).alias("first_sequence"),
-        (F.sum("count").over(in_bucket) - F.col("count")).alias("first_slot"),
-    )
+def _first_slots(pieces: DataFrame) -> DataFrame:
+    """Where the pieces of each task begin in each bucket. That is one row each, however much the task wrote."""
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    return pieces.groupBy("length", "task").count().withColumn("first_slot", before)

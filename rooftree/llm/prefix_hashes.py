@@ -41,7 +41,7 @@ def fingerprint_texts(
     longer text that the two cover. Equal texts have the likeness 1. Nothing is shuffled.
 
     A null text is empty. Every row gives one row, also a repeated one or one with a null `doc_id`. Columns that are
-    not named here are ignored.
+    not named here are ignored, and an empty table stays empty.
     """
 
     def fingerprint(blocks: Blocks) -> Iterator[Columns]:

@@ -55,7 +55,8 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
 
 def write_shards(rows: DataFrame, target: str, shards: int, key: str = "doc_id") -> None:
     """Write the rows to the folders `<target>/shard=...`. A large shard is written by several tasks."""
-    rows.withColumn("shard", shard_of(key, shards)).hint("rebalance", "shard").write.parquet(target, partitionBy="shard")
+    placed = rows.withColumn("shard", shard_of(key, shards))
+    placed.hint("rebalance", "shard").write.parquet(target, partitionBy="shard")
 
 
 def rows_to_move(rows: DataFrame, shards: int, grown_shards: int, key: str = "doc_id") -> DataFrame:

@@ -1,6 +1,7 @@
 """Near-duplicate documents: those whose 64-bit SimHash fingerprints (Charikar, 2002) differ in few bits."""
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -19,6 +20,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 SEED = 42
 
+# Some text that ends with a whole word.
+_STRETCH = re.compile(rb".{1,65536}\S*", re.DOTALL)
+
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The BIGINT whose bits are those set in more than half of the XXH64 hashes of the text's shingles.
@@ -41,7 +45,8 @@ def near_duplicate_groups(
 
     Copies are reduced to one fingerprint before the search, so a group of any size costs no pairs. Texts without
     words, null included, share the fingerprint 0 and are linked like any other. Every row gives one row, also a
-    repeated one. A null `doc_id` names a group only if it has no other. Other columns are ignored.
+    repeated one. A null `doc_id` names a group only if it has no other. Other columns are ignored, and an empty
+    table stays empty.
     """
     rows = _fingerprinted(documents, shingle_words)
     groups = materialize(_leaders(rows, max_distance).select("fingerprint", "leader.doc_id"), "simhash-groups")
@@ -55,7 +60,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the `near_duplicate_groups`, with all its columns: that with the least `doc_id`.
 
-    This holds also for repeated rows, and for different texts under one id or under none.
+    This holds also for repeated rows, and for different texts under one id or under none. No rows give none.
     """
     leaders = _leaders(_fingerprinted(documents, shingle_words), max_distance)
     keepers = leaders.where(F.col("identity") == F.col("leader")).select("identity")
@@ -87,8 +92,21 @@ def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[skip:] for skip in range(min(shingle_words, len(words))))))
-    hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
-    return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), "little", signed=True)
+    votes, total = np.zeros(64, np.int64), 0
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxh64_intdigest, shingles, repeat(SEED)), "<u8")
+        votes += np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
+        total += len(hashes)
+    return int.from_bytes(np.packbits(2 * votes > total).tobytes(), "little", signed=True)
+
+
+def _shingles(text: bytes, length: int) -> Iterator[Iterable[bytes]]:
+    """The shingles of one stretch after the other, so that the words of a huge text are never listed all at once."""
+    words, is_short = [], True
+    for stretch in _STRETCH.finditer(text):
+        words += stretch[0].lower().split()
+        if len(words) >= length:
+            yield map(b" ".join, zip(*(words[skip:] for skip in range(length))))
+            words, is_short = words[len(words) - length + 1 :], False
+    if words and is_short:
+        yield [b" ".join(words)]

@@ -25,7 +25,8 @@ def count_tokens(documents: DataFrame, tokenizer_path: str | None = None) -> Dat
 
     The count is the one that the `tokenizers` library gives for a byte-level BPE file without added special tokens.
     A special string inside a text is one token. A null or empty text has 0 bytes and 0 tokens. Repeated rows are
-    counted each, and other columns stay, nulls included, unless they bear one of the two new names.
+    counted each, and other columns stay, nulls included, unless they bear one of the two new names. An empty table
+    stays empty.
     """
     file = TokenizerFile.read(tokenizer_path)
     if not file.plain_byte_pairs:

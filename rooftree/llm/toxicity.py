@@ -85,6 +85,7 @@ def rate_toxicity(
 
     That is so if one of the `rejecting` categories, by default any, is more probable than `threshold`. A null text is
     rated as an empty one, and repeated rows each. Other columns stay, nulls included, unless they bear a new name.
+    An empty table stays empty.
     """
     rated = documents.withColumn("probabilities", model.probabilities())
     highest = F.array_max(F.array(*(F.col("probabilities")[name] for name in rejecting or model.categories)))

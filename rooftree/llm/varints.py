@@ -9,7 +9,7 @@ from rooftree.llm.arrays import bounds_of, bytes_of, cut_bytes
 
 
 def pack_runs(columns: Sequence[np.ndarray], bounds: np.ndarray, ascending: bool = False) -> pa.Array:
-    """One binary value per run of the 64-bit rows. If the first column is `ascending` in each run, its gaps are kept."""
+    """One binary value per run of 64-bit rows. If the first column is `ascending` in each run, its gaps are kept."""
     table = np.stack([column.view(np.uint64) for column in columns], axis=1)
     if ascending:
         openers = bounds[:-1][np.diff(bounds) > 0]

@@ -3,6 +3,7 @@
 import random
 from functools import cache
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -53,6 +54,17 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     return rows.select("*", *(F.lit(None).cast("string").alias(name) for name in CLASHING_NAMES))
 
 
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows from tasks whose first attempt fails after it has passed all of them on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up failure")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def library_ids(text: str | None) -> list[int]:
     return _tokenizer().encode(text or "", add_special_tokens=False).ids
 

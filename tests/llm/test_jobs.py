@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from rooftree.llm import jobs
+from rooftree.llm.cli import main
 from rooftree.llm.duckdb_sql import BENCHMARK_HITS
+from rooftree.llm.token_files import read_token_files
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import as_table, library_ids, prose, with_clashing_columns
 
@@ -31,13 +33,15 @@ def write_folder(spark, folder, documents, labels, benchmark):
     return str(folder)
 
 
-def test_exported_tokens_are_listed_with_their_checksums(spark, small_dir, texts):
+def test_the_command_keeps_the_token_files_and_lists_their_checksums(spark, small_dir, texts, tmp_path):
     expected, start = [], 0
     for doc_id in sorted(texts):
         ids = [*library_ids(texts[doc_id]), 2]
         expected.append((doc_id, start, len(ids), checksum(ids)))
         start += len(ids)
-    assert_same_rows(jobs.exported_tokens(spark, small_dir), expected)
+    main(["exported_tokens", "--data", small_dir, "--out", f"{tmp_path}/list", "--target", f"{tmp_path}/tokens"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/list"), expected)
+    assert read_token_files(spark, f"{tmp_path}/tokens").count() == len(texts)
 
 
 def test_page_texts_are_the_blocks_of_their_articles(spark, small_dir):
@@ -64,7 +68,7 @@ def test_contamination_equals_its_sql(spark, small_dir):
 
 def test_digest_columns_at_their_boundaries(spark, tmp_path):
     folder = write_folder(spark, tmp_path, [(1, None), (2, " a" * 512), (3, " a" * 513), (4, "é")], [], [])
-    assert_same_rows(jobs.token_counts(spark, folder).select("doc_id", "over_limit"), [(n, n == 3) for n in range(1, 5)])
+    assert_same_rows(jobs.token_counts(spark, folder).where("over_limit"), [(3, 1_026, 513, True)])
     shards = jobs.document_shards(spark, folder).where("doc_id IN (1, 4)").select("size", "text_crc32", "law")
     assert_same_rows(shards, [(1, 0, "key"), (3, zlib.crc32("é".encode()), "key")])
     groups = sorted(jobs.near_duplicates(spark, folder).collect())

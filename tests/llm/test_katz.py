@@ -95,7 +95,7 @@ def stored_model(spark, tmp_path_factory):
 
 
 def test_every_distribution_sums_to_one(spark, stored_model):
-    words = ["" if word == word_ids.END else word for (word,) in stored_model.table("vocabulary").select("word").collect()]
+    words = ["" if row.word == word_ids.END else row.word for row in stored_model.table("vocabulary").collect()]
     histories = ["", "w1", "w1 w7", "w7 w1", "unheard w2", "w2 unheard"]
     cases = [(history, word) for history in histories for word in [*words, "unheard"]]
     totals = Counter()

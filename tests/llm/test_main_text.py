@@ -13,14 +13,18 @@ from tests.llm.corpus import prose, with_clashing_columns
 
 LAYOUTS = {
     "declared": "<header><h1>Site</h1>{menu}</header><article>{story}<footer>{line}</footer></article>"
-    "<aside><p>{talk}</p></aside><section id=comments><article><p>{talk}</p></article></section><footer>{line}</footer>",
-    "classes": '<div class="topNav">{menu}</div><div class="cookie-notice"><p>{talk}</p></div><div class="page has-sidebar">'
-    '<div class="post">{story}</div><div class="comment-list"><p>{talk}</p></div></div><div id="footer">{line}</div>',
+    "<aside><p>{talk}</p></aside><section id=comments><article><p>{talk}</p></article></section><footer>{line}",
+    "classes": '<div class="topNav">{menu}</div><div class="cookie-notice"><p>{talk}</p></div>'
+    '<div class="page has-sidebar"><div class="post">{story}</div><div class="comment-list"><p>{talk}</p></div></div>',
+    "unmarked comments": "<div>{menu}</div><div><div>{story}</div><div><div><p>{talk}</p></div></div></div>",
+    "teaser": "<div>{story}</div><div><article><p>{line}</p></article></div>",
     "bare": "<div>{menu}</div><div>{line}</div><div>{story}</div><div>{menu}</div><div>{line}</div>",
     "table": "<table><tr><td>{menu}<td>{story}<td>{menu}</table><center>{line}</center>",
     "form": "<form><div>{menu}</div><div>{story}</div><div><button>{line}</button></div></form>",
 }
 
+TAGS = [f"<{name}>" for name in [*"article main h1 p b br li td div nav svg head title img".split(), "a href=x"]]
+
 
 def page(layout, seed):
     """A page and its main text."""
@@ -80,8 +84,8 @@ def test_labels_teach_what_the_prior_gets_wrong(spark):
         ("<P><b>open<br>line<P>next<br> <br>part</i></div>", "open line\n\nnext\n\npart"),
         ("<p>a<script>'</p>'</script><!-- <p>x --><style>p{}</style>b</p>", "ab"),
         ("<p>before</p><div class='ad'><p>buy this now</p></div><p hidden>no</p><p>after</p>", "before\n\nafter"),
-        ("<header><h1>Title</h1></header><ul><li>x<li>y</ul><table><tr><td>1<td>2</table>", "Title\n\nx\n\ny\n\n1\n\n2"),
-        (f"<p>&#{'9' * 5_000}; cut<a href='never closed", "� cut"),
+        ("<header><h1>T</h1></header><ul><li>x<li>y</ul><table><tr><td>1<td>2</table>", "T\n\nx\n\ny\n\n1\n\n2"),
+        (f"<p>&#{'9' * 5_000}; cut<a href='never closed", "\ufffd cut"),
     ],
     ids=["references", "inline", "unclosed", "scripts", "insets", "structure", "cut off"],
 )
@@ -96,6 +100,13 @@ def test_hostile_markup_takes_linear_time(weights, piece):
     assert time.process_time() - started < 10
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.sampled_from([*TAGS, *(tag.replace("<", "</") for tag in TAGS), "word ", "&#1;", "<", "\n"])))
+def test_any_jumble_of_tags_gives_trimmed_blocks(weights, pieces):
+    text = main_text("".join(pieces), weights)
+    assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n\n"))
+
+
 def test_odd_pages_each_give_one_row(spark, weights):
     long_text = "\n\n".join(prose(seed, 50) for seed in range(2_000))
     long_page = f"<main>{''.join(f'<p>{line}' for line in long_text.splitlines())}</main>"

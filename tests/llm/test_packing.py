@@ -5,7 +5,7 @@ import pytest
 
 from rooftree.llm.packing import decompose, pack_documents
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import library_ids, odd_documents
+from tests.llm.corpus import failing_once, library_ids, odd_documents
 
 
 def test_a_length_falls_into_its_binary_digits():
@@ -36,6 +36,12 @@ def test_every_id_lies_in_one_piece_and_every_piece_fills_one_sequence(odd_corpu
     assert {folder.name for folder in tmp_path.glob("buckets/length=*")} == {f"length={size}" for size, _ in buckets}
 
 
+def test_tasks_that_run_again_double_no_piece(odd_corpus):
+    pieces = pack_documents(failing_once(odd_corpus.select("doc_id", "text"))).collect()
+    assert sum(piece.length for piece in pieces) == sum(len(library_ids(text)) + 1 for _, text in odd_documents())
+    assert sorted(piece.sequence_id for piece in pieces) == list(range(len(pieces)))
+
+
 def test_no_documents_give_no_pieces(no_documents):
     assert pack_documents(no_documents).collect() == []
 

@@ -60,7 +60,8 @@ def test_colliding_variants_connect_what_comparing_all_pairs_does(spark, monkeyp
 def corpus():
     original = prose(7, 900, 5_000).split()
     edited = [(100 + n, " ".join([*original[: 40 * n], "changed", *original[40 * n + 1 :]])) for n in range(12)]
-    return [*odd_documents(), *edited, *((200 + n, "A  COPY of\nthis text") for n in range(5)), (60, "a copy of this text")]
+    copies = [(60, "a copy of this text"), *((200 + n, "A  COPY of\nthis text") for n in range(5))]
+    return [*odd_documents(), *edited, *copies]
 
 
 @pytest.fixture(scope="module")

@@ -2,16 +2,23 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is written
 as Parquet before the next stage reads it, so a lost executor never sets the run back by more than one stage.
+
+Every stage reads texts whole, however long, and gives no rows for none. The filtering stages pass all columns on
+unchanged, whatever their names and nulls. Repeated rows are treated alike, until the second stage leaves one of them.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.llm.decontamination import drop_contaminated
 from rooftree.llm.jobs import read_corpus_table, toxicity_model, with_checksums
 from rooftree.llm.packing import pack_documents
 from rooftree.llm.simhash import drop_near_duplicates
-from rooftree.llm.stored import store_scratch
+from rooftree.llm.stored import store, store_scratch
 from rooftree.llm.toxicity import drop_toxic
+from rooftree.session import open_session
+from rooftree.sources.scratch import discard_scratch
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,11 +50,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The packed sequences of the folder's `documents`.
-
-    The filtering stages pass all columns on unchanged, whatever their names, and no documents give no sequences.
-    """
+    """The packed sequences of the folder's `documents`."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = store_scratch(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--data", required=True, help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the sequences, with a subfolder per length")
+    options = parser.parse_args()
+    spark = open_session("corpus-pipeline")
+    try:
+        store(run(spark, options.data), options.out, "length")
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()

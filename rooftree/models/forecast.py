@@ -5,8 +5,8 @@ total is forecast first, with medians that shrug off a missed or doubled load, a
 """
 
 from collections.abc import Sequence
-from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +16,9 @@ from rooftree.operators.lineage import materialize
 from rooftree.plans.star import LOCATION, Star
 
 WEEK = 7
-RECENT_WEEKS = 6
+
+# In the rhythm and the trend of the total, a day counts half as much as one that is this many days younger.
+TOTAL_HALF_LIFE_DAYS = 21
 
 # In a city's share, a listing counts half as much as one that is this many days younger.
 HALF_LIFE_DAYS = 28
@@ -49,17 +51,22 @@ def backtest_forecast(star: Star, horizon: int = 14) -> DataFrame:
 
 
 def continue_totals(totals: Sequence[int], horizon: int) -> list[float]:
-    """The next `horizon` daily totals: the median of the same weekday in recent weeks, moved along the trend."""
-    recent = list(totals[-RECENT_WEEKS * WEEK :])
-    slopes = [
-        (recent[later] - recent[earlier]) / (later - earlier)
-        for earlier in range(len(recent))
-        for later in range(earlier + 2 * WEEK, len(recent), WEEK)
-    ]
-    slope = median(slopes or [0])
+    """The next `horizon` daily totals: the median of the same weekday, moved along the median trend.
+
+    Every past day enters both medians, weighted by how recent it is.
+    """
+    counts, days = np.array(totals, float), np.arange(len(totals))
+    weights = 0.5 ** (days[::-1] / TOTAL_HALF_LIFE_DAYS)
+    gaps = range(2 * WEEK, len(counts), WEEK)
+    slopes = np.concatenate([[], *((counts[gap:] - counts[:-gap]) / gap for gap in gaps)])
+    slope = _weighted_median(slopes, np.concatenate([[], *(np.sqrt(weights[gap:] * weights[:-gap]) for gap in gaps)]))
 
     def total_on(day: int) -> float:
-        same_weekday = [recent[past] + slope * (day - past) for past in range(day % WEEK, len(recent), WEEK)]
-        return max(0.0, float(median(same_weekday or recent or [0])))
+        past = days[day % WEEK :: WEEK] if day % WEEK < len(days) else days
+        return max(0.0, _weighted_median(counts[past] + slope * (day - past), weights[past]))
+
+    return [total_on(len(days) + step) for step in range(horizon)]
+
 
-    return [total_on(len(recent) + step) for step in range(horizon)]
+def _weighted_median(values: np.ndarray, weights: np.ndarray) -> float:
+    return float(np.quantile(values, 0.5, weights=weights, method="inverted_cdf")) if len(values) else 0.0

@@ -1,11 +1,10 @@
 """Estimate a home's asking price from where it is and what it is like.
 
 ln(price) = the city's level + a ridge regression on the home's attributes + what remains typical of its postal area.
-Places enter through joined tables instead of regression weights, so the regression stays the same size, and takes a
-single pass, however many places there are.
+Places enter through joined tables instead of regression weights, so the regression stays the same size, and takes one
+pass per fit, however many places there are. Every priced sale enters it.
 """
 
-import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -24,8 +23,13 @@ PLACE = list(LOCATION.natural_key)
 KINDS = ["type", "beds", "baths", "stories", "garage"]
 ATTRIBUTES = [*PLACE, *KINDS, "year_built", "building_sqft", "total_sqft", "feature"]
 
-# A price over 20 times off its city's level is a token price or a slipped digit, and teaches nothing.
-WIDEST_DEVIATION = math.log(20)
+# A sale whose ln(price) is further than this from its estimate weighs less in proportion, as under Huber's loss. Token
+# prices and slipped digits thus pull little, while land and luxury homes, which their traits explain, count in full.
+FULL_WEIGHT_DEVIATION = 0.3
+REWEIGHTED_FITS = 2
+
+# The exponential of anything within this bound is finite and above 0.
+LARGEST_EXPONENT = 700.0
 
 # An area's own correction counts for half once it has this many listings.
 AREA_PRIOR = 5
@@ -60,25 +64,29 @@ class PriceModel:
         cities = levels.drop("overall").dropna()
 
         examples = _with_inputs(sales, cities, overall.level).withColumn("label", F.col("ln_price") - F.col("level"))
-        examples = examples.where(F.abs("label") < WIDEST_DEVIATION)
         stages = [
             HashingTF(inputCol="traits", outputCol="trait_slots", numFeatures=TRAIT_SLOTS, binary=True),
             VectorAssembler(inputCols=["ln_floor_area", "ln_lot_area", "years", "trait_slots"], outputCol="features"),
-            GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY),
+            GeneralizedLinearRegression(family="gaussian", regParam=RIDGE_PENALTY, weightCol="weight"),
         ]
-        regression = Pipeline(stages=stages).fit(examples)
-
-        shrunk_mean = F.sum(F.col("label") - F.col("prediction")) / (F.count("*") + AREA_PRIOR)
-        areas = regression.transform(examples).groupBy(PLACE).agg(shrunk_mean.alias("correction"))
+        residual = F.col("label") - F.col("prediction")
+        weight = FULL_WEIGHT_DEVIATION / F.greatest(F.abs(residual), F.lit(FULL_WEIGHT_DEVIATION))
+        estimated = examples.withColumn("prediction", F.lit(0.0))
+        for _ in range(REWEIGHTED_FITS):
+            regression = Pipeline(stages=stages).fit(estimated.select(*examples.columns, weight.alias("weight")))
+            estimated = regression.transform(examples)
+
+        shrunk_mean = F.sum(weight * residual) / (F.sum(weight) + AREA_PRIOR)
+        areas = estimated.groupBy(PLACE).agg(shrunk_mean.alias("correction"))
         return cls(overall.level, cities, regression, materialize(areas, "area-corrections"))
 
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add a `predicted_price` to conformed listings. Their own prices and identifiers play no part."""
         scored = self.regression.transform(_with_inputs(sales, self.city_levels, self.overall_level))
-        deviation = F.col("prediction") + F.zeroifnull("correction")
-        bounded = F.greatest(F.least(deviation, F.lit(WIDEST_DEVIATION)), F.lit(-WIDEST_DEVIATION))
+        ln_price = F.col("level") + F.col("prediction") + F.zeroifnull("correction")
+        finite = F.greatest(F.least(ln_price, F.lit(LARGEST_EXPONENT)), F.lit(-LARGEST_EXPONENT))
         corrected = look_up(scored, self.area_corrections, PLACE, "left", counted_in=sales)
-        return corrected.select(*sales.columns, F.exp(F.col("level") + bounded).alias("predicted_price"))
+        return corrected.select(*sales.columns, F.exp(finite).alias("predicted_price"))
 
 
 def estimate_prices(staged: DataFrame, star: Star) -> DataFrame:

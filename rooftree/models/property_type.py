@@ -1,17 +1,17 @@
 """Tell a home's type from its size, rooms and price.
 
-The measures are put into classes, and one pass counts the facts of each type in each combination of classes. A
-decision tree then learns from these counts, so its many passes do not grow with the warehouse.
+The measures are put into classes, and one pass counts the facts of each type in each combination of classes, a *cell*.
+A listing gets the most common type of its cell. Where no fact lies in it, ever coarser cells are asked. The answers
+are a table that listings are joined to, so there may be any number of types.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import is_finite, is_rent
+from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
 from rooftree.plans.conform import with_whole_numbers
 from rooftree.plans.star import TYPE, Star
@@ -21,47 +21,42 @@ MEASURES = ("total_sqft", "building_sqft", "baths", "stories", "beds", "garage",
 # Fine enough to give each number of rooms up to seven a class of its own.
 CLASSES_PER_DOUBLING = 4
 
-# Below every real class, so that the tree can split on absence: a flat has no lot.
-UNKNOWN = -1.0
+# Apart from every real class, since absence tells much: a flat has no lot.
+UNKNOWN = -1
 
-# Types are free text, so there can be any number of them. The model chooses among the most common ones.
-KNOWN_TYPES = 100
-
-TREE_DEPTH = 7
+# From fine to coarse: what each level of cells looks at, and how many neighbouring classes it takes as one.
+LEVELS = (
+    dict.fromkeys([*MEASURES, "for_rent"], 1),
+    dict(for_rent=1, total_sqft=4, building_sqft=4, stories=1, beds=1, garage=4, baths=4, list_price=8),
+    dict(for_rent=1, total_sqft=4, building_sqft=4, stories=2, beds=2),
+    dict(for_rent=1, total_sqft=400, building_sqft=400),
+    dict(),
+)
 
 
 @dataclass(frozen=True)
 class TypeModel:
-    types: list[str]
-    # None when there are fewer than two types to choose from.
-    tree: DecisionTreeClassificationModel | None
+    # The most common `type` of each `cell` of each `level`. Of equally common ones, the first by code point.
+    answers: DataFrame
 
     @classmethod
     def fit(cls, star: Star) -> "TypeModel":
         classes = _classes()
-        cells = materialize(star.facts(TYPE).withColumns(classes).groupBy("type", *classes).count(), "type-counts")
-        totals = cells.groupBy("type").agg(F.sum("count").alias("count"))
-        types = [row.type for row in totals.orderBy(F.desc("count"), "type").take(KNOWN_TYPES)]
-        if len(types) < 2:
-            return cls(types, None)
-
-        label = (F.array_position(F.lit(types), F.col("type")) - 1).cast("double")
-        examples = cells.where(label >= 0).select(
-            label.alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": len(types)}}),
-            array_to_vector(F.array(*classes)).alias("features"),
-            "count",
-        )
-        learner = DecisionTreeClassifier(
-            maxDepth=TREE_DEPTH, weightCol="count", seed=0, rawPredictionCol="", probabilityCol=""
-        )
-        return cls(types, learner.fit(examples))
+        finest = star.facts(TYPE).withColumns(classes).groupBy("type", *classes).count()
+        on_every_level = finest.select("type", "count", F.posexplode(F.array(*_cells())).alias("level", "cell"))
+        counts = on_every_level.groupBy("level", "cell", "type").agg(F.sum("count").alias("count"))
+        most_common = F.min(F.struct(-F.col("count"), "type"))["type"].alias("type")
+        return cls(materialize(counts.groupBy("level", "cell").agg(most_common), "types-by-cell"))
 
     def predict(self, staged: DataFrame) -> DataFrame:
         """A `predicted_type` for every staged listing, beside the type it came with, which plays no part."""
-        listings = with_whole_numbers(staged).withColumn("features", array_to_vector(F.array(*_classes().values())))
-        judged = self.tree.transform(listings) if self.tree else listings.withColumn("prediction", F.lit(0))
-        predicted = F.get(F.lit(self.types).cast("array<string>"), F.col("prediction").cast("int"))
-        return judged.select("ds", "property_id", "type", predicted.alias("predicted_type"))
+        cells = {f"cell_{level}": cell for level, cell in enumerate(_cells())}
+        judged = listings = with_whole_numbers(staged).withColumns(_classes()).withColumns(cells)
+        answers = [f"type_{level}" for level in range(len(LEVELS))]
+        for level, (cell, answer) in enumerate(zip(cells, answers)):
+            table = self.answers.where(F.col("level") == level).select("cell", "type").toDF(cell, answer)
+            judged = look_up(judged, table, [cell], "left", counted_in=listings)
+        return judged.select("ds", "property_id", "type", F.coalesce(*answers).alias("predicted_type"))
 
 
 def _classes() -> dict[str, Column]:
@@ -72,4 +67,9 @@ def _classes() -> dict[str, Column]:
         return F.when(is_finite(measure) & (value >= 0), F.rint(F.log2(value + 1.0) * CLASSES_PER_DOUBLING))
 
     classes = {measure: F.coalesce(class_of(measure), F.lit(UNKNOWN)) for measure in MEASURES}
-    return {**classes, "for_rent": is_rent().eqNullSafe(True).cast("double")}
+    return {**classes, "for_rent": is_rent().eqNullSafe(True).cast("int")}
+
+
+def _cells() -> list[Column]:
+    """The hash of a listing's cell on each level, from its `_classes`."""
+    return [F.xxhash64(F.lit(0), *(F.floor(F.col(name) / width) for name, width in level.items())) for level in LEVELS]

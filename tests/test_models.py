@@ -19,7 +19,7 @@ from rooftree.plans.star import Star
 from rooftree.schemas import FACT_TABLE
 from rooftree.sources.tables import read_staged
 from tests.comparison import assert_same_rows, duck
-from tests.odd_tables import FACT_DAYS, TYPES, star_of
+from tests.odd_tables import FACT_DAYS, TYPES, frame, staged_row, star_of
 
 PRICED_SALES = """
     fact_property_listing f JOIN dim_location USING (sk_location)
@@ -61,6 +61,27 @@ def test_any_row_gets_a_known_type_that_its_own_does_not_affect(spark, odd_dir):
     assert_same_rows(model.predict(staged.withColumn("type", F.lit("land"))).drop("type"), predicted.drop("type"))
 
 
+def test_the_rarest_of_many_types_is_predicted_and_an_unseen_size_backs_off(spark):
+    def sizes(key):
+        return {"building_sqft": 2.0 ** (key % 15 + 1), "total_sqft": 2.0 ** (key // 15 + 1)}
+
+    facts = [{"sk_type": key, **sizes(key)} for key in [0, *range(150), *range(149)]]
+    model = TypeModel.fit(star_of(spark, facts=facts, dim_type=[{"sk_type": n, "type": str(n)} for n in range(150)]))
+    staged = [*(staged_row(type=str(key), **sizes(key)) for key in range(150)), staged_row(type="0", **sizes(900))]
+    predicted = model.predict(frame(spark, "staged_listings", staged))
+    assert_same_rows(predicted.select("type", "predicted_type"), [(row["type"],) * 2 for row in staged])
+
+
+def test_land_and_luxury_keep_their_prices_while_token_prices_pull_little(spark):
+    prices = {"house": 300_000.0, "land": 3_000.0, "estate": 30_000_000.0}
+    sales = [(0, 300_000.0)] * 300 + [(1, 3_000.0), (2, 30_000_000.0)] * 40 + [(0, 1.0)] * 10
+    facts = [dict(insert_date=FACT_DAYS[0], status="for_sale", sk_type=key, list_price=price) for key, price in sales]
+    star = star_of(spark, facts=facts, dim_type=[{"sk_type": key, "type": kind} for key, kind in enumerate(prices)])
+    staged = frame(spark, "staged_listings", [staged_row(FACT_DAYS[0], type=kind) for kind in prices])
+    predicted = PriceModel.fit(star).predict(conform(staged))
+    assert dict(predicted.select("type", "predicted_price").collect()) == pytest.approx(prices, rel=0.1)
+
+
 def test_segments_are_settled_and_compact(spark, medium_dir):
     areas = jobs.segment_postal_areas(spark, medium_dir).collect()
     points = np.array([(math.log(area.median_price), math.log(area.median_sqft), area.median_year) for area in areas])
@@ -115,6 +136,12 @@ def test_totals_continue_their_rhythm_and_trend_despite_a_missed_and_a_doubled_d
     assert continue_totals(observed, 14) == true_totals[42:]
 
 
+def test_the_rhythm_of_old_weeks_counts_where_recent_ones_disagree():
+    recent = [total for level in (10, 90, 10, 90, 90, 10) for total in (level, *[50] * 6)]
+    low, high = (continue_totals([level, *[50] * 6] * 20 + recent, 1) for level in (10, 90))
+    assert (low, high) == ([10], [90])
+
+
 @pytest.mark.parametrize("tables", ["odd_dir", "medium_dir"])
 def test_the_price_index_equals_least_squares_over_the_single_pairs(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

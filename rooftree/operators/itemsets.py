@@ -1,82 +1,21 @@
-"""Frequent item sets, found level by level with count distribution (Agrawal and Shafer, 1996).
+"""Frequent item sets, by Spark's parallel FP-growth. Baskets are merged into prefix trees before they are shuffled."""
 
-Baskets are never shuffled. They are packed once into blocks that hold a bitmap per frequent item; each level then
-counts its candidates in every block with AND and popcount, and Spark adds the counts up. The work is thus spread by
-rows. FP-growth spreads it by item, and with a few dozen items leaves a large cluster to a few dozen huge tasks.
-"""
-
-from collections.abc import Iterator
-from functools import partial, reduce
-from itertools import combinations, groupby
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.lineage import materialize
-
-# Candidates counted in one step, which bounds a task's working memory.
-CANDIDATES_AT_ONCE = 1_024
+from rooftree.operators.sizes import shuffle_partitions
 
 
 def frequent_itemsets(baskets: DataFrame, one_in: int) -> DataFrame:
     """Every set that at least one in `one_in` baskets contains, as its sorted `items`, `count` and `support`.
 
-    A basket is a row whose `items` are distinct, non-null texts, at least one. Only frequent sets leave the executors,
-    and more rows do not make more of them: there are at most `one_in` times as many as an average basket has subsets.
+    A basket is a row whose `items` are distinct, non-null texts, at least one. The sets, which may be exponentially
+    many, stay on the executors. Only the frequent single items leave them: at most `one_in` average baskets' worth.
     """
-    numbered = baskets.select(F.posexplode("items").alias("position", "item"))
-    tally = numbered.groupBy("item").agg(F.count("*").alias("count"), F.count_if(F.col("position") == 0).alias("leads"))
-    tally = materialize(tally, "item-counts")
-    total = tally.agg(F.sum("leads")).first()[0] or 0
-    is_frequent = F.col("count") * one_in >= total
-
-    levels = [tally.where(is_frequent).select(F.array("item").alias("items"), "count")]
-    items = sorted(item for (item,) in tally.where(is_frequent).select("item").collect())
-    blocks = materialize(baskets.select("items").mapInArrow(partial(_pack, items), "bitmaps BINARY"), "basket-blocks")
-    names = F.lit(items).cast("array<string>")
-
-    frequent = [(index,) for index in range(len(items))]
-    while candidates := _next_candidates(frequent):
-        count_in_blocks = partial(_count, np.array(candidates, np.int32), len(items))
-        counts = blocks.mapInArrow(count_in_blocks, "members ARRAY<INT>, count BIGINT")
-        level = materialize(counts.groupBy("members").agg(F.sum("count").alias("count")).where(is_frequent), "itemsets")
-        levels.append(level.select(F.transform("members", lambda index: names[index]).alias("items"), "count"))
-        frequent = sorted(tuple(members) for (members,) in level.select("members").collect())
-    return reduce(DataFrame.unionByName, levels).withColumn("support", F.col("count") / total)
-
-
-def _next_candidates(frequent: list[tuple[int, ...]]) -> list[tuple[int, ...]]:
-    """The sets, one item longer than the sorted `frequent` ones, of which every subset is frequent."""
-    known = set(frequent)
-    joined = (
-        (*first, second[-1])
-        for _, siblings in groupby(frequent, key=lambda members: members[:-1])
-        for first, second in combinations(siblings, 2)
-    )
-    return [members for members in joined if known.issuperset(combinations(members, len(members) - 1))]
-
-
-def _pack(items: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One block per batch: for each item a row of 64-bit words, with a bit set for each basket that holds it."""
-    for batch in batches:
-        baskets = batch.column("items")
-        item = pc.index_in(pc.list_flatten(baskets), value_set=pa.array(items, pa.string()))
-        basket = pc.list_parent_indices(baskets).filter(item.is_valid())
-        holds = np.zeros((len(items), (batch.num_rows // 64 + 1) * 64), dtype=bool)
-        holds[item.drop_null().to_numpy(), basket.to_numpy()] = True
-        yield pa.record_batch({"bitmaps": [np.packbits(holds, axis=1).tobytes()]})
-
-
-def _count(candidates: np.ndarray, item_count: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(len(candidates), np.int64)
-    for block in (block for batch in batches for block in batch.column("bitmaps")):
-        bitmaps = np.frombuffer(block.as_py(), np.uint64).reshape(item_count, -1)
-        for start in range(0, len(candidates), CANDIDATES_AT_ONCE):
-            step = slice(start, start + CANDIDATES_AT_ONCE)
-            common = reduce(np.bitwise_and, (bitmaps[member] for member in candidates[step].T))
-            counts[step] += np.bitwise_count(common).sum(axis=1, dtype=np.int64)
-    members = pa.array(candidates[counts > 0].tolist(), pa.list_(pa.int32()))
-    yield pa.record_batch({"members": members, "count": counts[counts > 0]})
+    filled = baskets.select("items").where(F.array_size("items") > 0)
+    total = filled.count()
+    # A hair below the share, so that rounding loses no set. The exact test follows in whole numbers.
+    miner = FPGrowth(minSupport=(1 - 1e-9) / one_in, numPartitions=shuffle_partitions(baskets.sparkSession))
+    sets = miner.fit(filled).freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("count"))
+    return sets.where(F.col("count") * one_in >= total).withColumn("support", F.col("count") / total)

@@ -26,12 +26,14 @@ def look_up(
     *,
     nulls_match: bool = False,
     counted_in: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join many `rows` to a stored `table` that has few rows per key: an inner, left, semi or anti join.
 
     The table is broadcast if its measured size allows. Otherwise both sides are shuffled, with the rows of each hot
     key salted over lanes and the table's entry copied into each of them. Finding the hot keys takes a pass over the
-    key columns of `rows`, or of `counted_in` where that has the same keys and is cheaper to compute.
+    key columns of `rows`, or of `counted_in` where that has the same keys and is cheaper to compute. A caller
+    that knows the `count` of each key's rows gives these `key_counts` instead.
 
     The strategy is never left open: Spark takes exploded rows for as small as their source, and would broadcast them.
     """
@@ -43,7 +45,10 @@ def look_up(
         return join(rows, F.broadcast(table), keys)
 
     strategy = "shuffle_hash" if fits_in_memory(table, shuffle_partitions(rows.sparkSession)) else "merge"
-    hot_keys = _hot_keys(rows if counted_in is None else counted_in, keys)
+    if key_counts is None:
+        weighed = (rows if counted_in is None else counted_in).select(*keys).sample(1 / WEIGHED_ONE_IN, seed=0)
+        key_counts = weighed.groupBy(*keys).agg((F.count("*") * WEIGHED_ONE_IN).alias("count"))
+    hot_keys = _hot_keys(key_counts, keys)
     if hot_keys is None:
         return join(rows, table.hint(strategy), keys)
 
@@ -70,18 +75,16 @@ def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.xxhash64(F.spark_partition_id(), *others[:1])
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+def _hot_keys(key_counts: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The hot keys, if any, with their number of `_lanes`.
 
     Each holds more than a lane's share of all rows, so there are fewer than `LANES_PER_TASK` per shuffle partition,
     however large the input is. That bounds their broadcast.
     """
     weight, scale = F.col("count"), Observation()
-    weights = rows.select(*keys).sample(1 / WEIGHED_ONE_IN, seed=0).groupBy(*keys).count()
-    weights = weights.observe(scale, F.sum(weight).alias("total"), F.max(weight).alias("heaviest"))
-    lightest_lane = LEAST_ROWS_PER_LANE / WEIGHED_ONE_IN
-    heavy = materialize(weights.where(weight > lightest_lane), "heavy-keys")
+    weights = key_counts.observe(scale, F.sum(weight).alias("total"), F.max(weight).alias("heaviest"))
+    heavy = materialize(weights.where(weight > LEAST_ROWS_PER_LANE), "heavy-keys")
 
     total, heaviest = (scale.get[name] or 0 for name in ("total", "heaviest"))
-    lane = max(lightest_lane, total / (LANES_PER_TASK * shuffle_partitions(rows.sparkSession)))
+    lane = max(LEAST_ROWS_PER_LANE, total / (LANES_PER_TASK * shuffle_partitions(key_counts.sparkSession)))
     return heavy.where(weight > lane).select(*keys, F.ceil(weight / lane).alias("_lanes")) if heaviest > lane else None

@@ -1,24 +1,27 @@
-"""Exact medians of groups of any size.
+"""Exact medians of groups of any size, in at most two passes over the rows.
 
-Spark's `median` gathers a whole group in the memory of one task. Here only groups whose size was checked are
-gathered. For a larger one a histogram narrows down where the middle lies, and the values there are sorted across the
-cluster.
+Spark's `median` gathers a whole group in the memory of one task. Here the first pass counts every group into a
+histogram, which shows the bins that hold its middle. For a small group these bins give the median at once. For the
+others a second pass keeps just the values in those bins, counted before they are shuffled.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from rooftree.operators.joins import look_up, null_safe_join
 from rooftree.operators.lineage import computed_once, materialize, materialize_counted
 
-# The most rows of one group that a task may hold.
+# The most rows of one group that a task may hold for `trailing_medians`.
 GROUP_LIMIT = 65_536
 
 # The histogram's bins are this many to a factor of e, so all doubles together fill fewer than 200,000.
 BINS_PER_LOG_UNIT = 128
 
+# The distinct values of a middle bin are sorted in so many parts, side by side.
+PARTS_PER_BIN = 65_536
+
 
 def group_medians(
     rows: DataFrame, keys: Sequence[str], medians: Mapping[str, Column], *aggregates: Column
@@ -30,17 +33,26 @@ def group_medians(
     """
     keys, measures = list(keys), list(medians)
     values = rows.withColumns({name: value.cast("double") for name, value in medians.items()})
-    crowded, count = _crowded_groups(rows, keys, aggregates)
-    if not count:
-        return _gathered_medians(values, keys, measures, aggregates)
-
-    small, large = (look_up(values, crowded.select(keys), keys, how, nulls_match=True) for how in ("anti", "semi"))
-    series = [*keys, "_measure"]
-    stacked = large.unpivot(keys, measures, "_measure", "_value").dropna(subset="_value")
-    by_measure = (F.max(F.when(F.col("_measure") == name, F.col("_median"))).alias(name) for name in measures)
-    found = _sorted_medians(_clamped_to_middle(stacked, series), series).groupBy(keys).agg(*by_measure)
-    of_crowded = null_safe_join(crowded, found, keys, "left")
-    return _gathered_medians(small, keys, measures, aggregates).unionByName(of_crowded)
+    unsettled = Observation()
+    tallies = (F.count_if(_is_open(F.col(name))).alias(name) for name in measures)
+    groups = materialize(_middle_spans(values, keys, measures, aggregates).observe(unsettled, *tallies), "middle-spans")
+    settled = {name: F.col(name)["median"] for name in measures}
+    if not any(unsettled.get.values()):
+        return groups.withColumns(settled)
+
+    series, span = [*keys, "_measure"], F.col("_span")
+    all_spans = groups.unpivot(keys, measures, "_measure", "_span")
+    stacked = values.unpivot(keys, measures, "_measure", "_value").dropna(subset="_value")
+    sizes = all_spans.select(*series, span["total"].alias("count"))
+    spanned = look_up(stacked, all_spans.where(_is_open(span)), series, nulls_match=True, key_counts=sizes)
+    middle = spanned.where(F.col("_value").between(span["low"], span["high"]))
+    tally = middle.groupBy(*series, "_value", span["before"].alias("_before"), span["total"].alias("_total"))
+    found = _sorted_medians(materialize(tally.agg(F.count("*").alias("_weight")), "middle-values"), series)
+    by_measure = F.map_from_entries(F.collect_list(F.struct("_measure", "_median"))).alias("_found")
+    completed = null_safe_join(groups, found.groupBy(keys).agg(by_measure), keys, "left")
+    return completed.withColumns(
+        {name: F.coalesce(settled[name], F.col("_found")[name]) for name in measures}
+    ).drop("_found")
 
 
 def trailing_medians(rows: DataFrame, asked: DataFrame, keys: Sequence[str], days_back: int) -> DataFrame:
@@ -53,7 +65,10 @@ def trailing_medians(rows: DataFrame, asked: DataFrame, keys: Sequence[str], day
     and they are counted into histograms before any shuffle.
     """
     keys = list(keys)
-    crowded, count = _crowded_groups(rows, keys)
+    sizes = rows.groupBy(keys).count()
+    crowded, count = materialize_counted(sizes.where(F.col("count") > GROUP_LIMIT).select(keys), "crowded-groups")
+    if count:
+        rows = materialize(rows.select(*keys, "day", "value"), "dated-values")
 
     def is_recent(value_day: Column) -> Column:
         return F.datediff("day", value_day).between(1, days_back)
@@ -85,63 +100,76 @@ def middle_of(ascending: Column) -> Column:
     return _midpoint(F.get(ascending, F.shiftright(size - 1, 1)), F.get(ascending, F.shiftright(size, 1)))
 
 
-def _midpoint(low: Column, high: Column) -> Column:
-    """Halving first keeps the sum of two huge values finite."""
-    return F.when(low == high, low).otherwise(low / 2 + high / 2)
+def _middle_spans(values: DataFrame, keys: list[str], measures: list[str], aggregates: Sequence[Column]) -> DataFrame:
+    """Each group with its `aggregates`, and for each measure that has values the span of its middle bins.
 
+    A span has a `low` and a `high` end, the number of values `before` it and in `total`, and the `median` if the
+    ends of the bins tell it. Every row enters one slot per measure, and one more that stands for its whole group.
+    """
+    slot, value, weight = F.col("_slot"), F.col("_value"), F.col("_weight")
+    slotted = values.select("*", F.posexplode(F.array(*measures, F.lit(None))).alias("_slot", "_value"))
+    bins = (
+        slotted.where(value.isNotNull() | (slot == len(measures)))
+        .groupBy(*keys, slot, _bin_of(value, BINS_PER_LOG_UNIT).alias("_bin"))
+        .agg(
+            F.count("*").alias("_weight"),
+            F.min(value).alias("_low"),
+            F.max(value).alias("_high"),
+            F.struct(*aggregates).alias("_aggregates"),
+        )
+    )
+    series = Window.partitionBy(*keys, slot)
+    sums = {"_total": F.sum(weight).over(series), "_before": F.sum(weight).over(series.orderBy("_bin")) - weight}
+    middle_bins = bins.repartition(*keys).withColumns(sums).where(_holds_middle())
 
-def _crowded_groups(rows: DataFrame, keys: list[str], aggregates: Sequence[Column] = ()) -> tuple[DataFrame, int]:
-    """The groups that are too large to gather, as a stored table with their `aggregates`, and their number."""
-    groups = rows.groupBy(keys).agg((F.count("*") > GROUP_LIMIT).alias("_crowded"), *aggregates)
-    return materialize_counted(groups.where("_crowded").drop("_crowded"), "crowded-groups")
+    def value_at(place: Column) -> Column:
+        within, low, high = place - F.col("_before"), F.col("_low"), F.col("_high")
+        is_low = (within == 0) | ((low == high) & within.between(0, weight - 1))
+        return F.when(is_low, low).when(within == weight - 1, high)
 
+    def span(number: int) -> Column:
+        def least(of: Column) -> Column:
+            return F.min(F.when(slot == number, of))
 
-def _gathered_medians(rows: DataFrame, keys: list[str], measures: list[str], aggregates: Sequence[Column]) -> DataFrame:
-    lists = [F.sort_array(F.collect_list(name)).alias(name) for name in measures]
-    return rows.groupBy(keys).agg(*aggregates, *lists).withColumns({name: middle_of(F.col(name)) for name in measures})
+        lower, upper = (least(value_at(F.shiftright(F.col("_total") - odd, 1))) for odd in (1, 0))
+        ends = least(F.col("_low")).alias("low"), F.max(F.when(slot == number, F.col("_high"))).alias("high")
+        counts = least(F.col("_before")).alias("before"), least(F.col("_total")).alias("total")
+        return F.struct(*ends, *counts, _midpoint(lower, upper).alias("median")).alias(measures[number])
 
+    names = bins.schema["_aggregates"].dataType.names
+    kept = (F.max(F.when(slot == len(measures), F.col("_aggregates")[name])).alias(name) for name in names)
+    return middle_bins.groupBy(keys).agg(*kept, *map(span, range(len(measures))))
 
-def _clamped_to_middle(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Pull each `_value` into the span of its group's middle bins. The median stays, and few distinct values do."""
-    value = F.col("_value")
-    log_bin = F.rint(F.signum(value) * F.log1p(F.abs(value)) * BINS_PER_LOG_UNIT)
-    histogram = rows.groupBy(*keys, log_bin.alias("_bin")).agg(
-        F.count("*").alias("_weight"), F.min(value).alias("_low"), F.max(value).alias("_high")
-    )
-    middle_bins = _middle_parts(histogram, keys, "_bin")
-    spans = middle_bins.groupBy(*keys).agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))
-    spanned = look_up(rows, materialize(spans, "middle-spans"), keys, nulls_match=True)
-    return spanned.select(*keys, F.least(F.greatest(value, "_low"), "_high").alias("_value"))
 
+def _sorted_medians(tally: DataFrame, keys: list[str]) -> DataFrame:
+    """The `_median` of each series, from the `_weight` of each `_value` of its span. A window sees one part of that."""
+    weight, before = F.col("_weight"), F.col("_before")
+    values = tally.withColumn("_part", _bin_of(F.col("_value"), BINS_PER_LOG_UNIT * PARTS_PER_BIN))
 
-def _sorted_medians(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The `_median` of `_value` per group, with no task holding more than one range of the sorted values.
+    def in_middle(rows: DataFrame, group: list[str], order: str) -> DataFrame:
+        earlier = F.sum(weight).over(Window.partitionBy(*group).orderBy(order)) - weight
+        return rows.withColumn("_before", before + earlier).where(_holds_middle())
+
+    parts = values.groupBy(*keys, "_part", "_before", "_total").agg(F.sum(weight).alias("_weight"))
+    middle_parts = in_middle(parts, keys, "_part").drop("_weight")
+    candidates = null_safe_join(values.drop("_before", "_total"), middle_parts, [*keys, "_part"])
+    middle = in_middle(candidates, [*keys, "_part"], "_value")
+    return middle.groupBy(keys).agg(_midpoint(F.min("_value"), F.max("_value")).alias("_median"))
 
-    Equal values are counted before any shuffle, so the ranges are even however often one value repeats.
-    """
-    weight = F.col("_weight")
-    tally = rows.groupBy(*keys, "_value").agg(F.count("*").alias("_weight"))
-    ranged = tally.repartitionByRange(*keys, "_value").withColumn("_range", F.spark_partition_id())
-    ranged = materialize(ranged, "sorted-values")
-
-    ranges = ranged.groupBy(*keys, "_range").agg(F.sum(weight).alias("_weight"))
-    in_range = Window.partitionBy(*keys, "_range").orderBy("_value")
-    return (
-        null_safe_join(ranged, _middle_parts(ranges, keys, "_range").drop("_weight"), [*keys, "_range"])
-        .withColumn("_before", F.col("_before") + F.sum(weight).over(in_range) - weight)
-        .where(_holds_middle())
-        .groupBy(*keys)
-        .agg(_midpoint(F.min("_value"), F.max("_value")).alias("_median"))
-    )
 
+def _bin_of(value: Column, per_log_unit: int) -> Column:
+    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * per_log_unit)
 
-def _middle_parts(parts: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """The one or two parts of a group that hold its middle, with its `_total` weight and the weight `_before` them."""
-    weight, group = F.col("_weight"), Window.partitionBy(*keys)
-    sums = {"_total": F.sum(weight).over(group), "_before": F.sum(weight).over(group.orderBy(order)) - weight}
-    return parts.withColumns(sums).where(_holds_middle())
+
+def _is_open(span: Column) -> Column:
+    return span["total"].isNotNull() & span["median"].isNull()
 
 
 def _holds_middle() -> Column:
     before, total = F.col("_before"), F.col("_total")
     return (2 * before <= total) & (2 * (before + F.col("_weight")) >= total)
+
+
+def _midpoint(low: Column, high: Column) -> Column:
+    """Halving first keeps the sum of two huge values finite."""
+    return F.when(low == high, low).otherwise(low / 2 + high / 2)

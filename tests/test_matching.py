@@ -4,15 +4,17 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
+import numpy as np
 import pytest
 
 from rooftree.matching.comparables import nearest_by_floor_area
 from rooftree.matching.duckdb_sql import COMPARABLES
 from rooftree.matching.jobs import similar_homes_by_features
+from rooftree.matching.similar_homes import suggest_similar_homes
 from rooftree.schemas import FACT_TABLE
 from rooftree.sources.tables import read_facts
 from tests.comparison import assert_matches_sql
-from tests.odd_tables import write_tables
+from tests.odd_tables import star_of, write_tables
 
 
 def tagged_homes(dice: random.Random) -> list[dict]:
@@ -52,6 +54,17 @@ def test_every_home_gets_as_many_truly_similar_homes_as_there_are_up_to_five(spa
     assert Counter(row[:3] for row in found) == {home: min(count, 5) for home, count in partners.items()}
 
 
+def test_long_tag_lists_in_one_city_find_nine_tenths_of_their_partners(spark, odd):
+    dice, count = random.Random(5), 8_000
+    tags = [dice.sample(range(40), dice.randint(20, 24)) for _ in range(count)]
+    masks = np.array([sum(1 << tag for tag in own) for own in tags])
+    similar = [np.flatnonzero(4 * np.bitwise_count(masks & own) >= 3 * np.bitwise_count(masks | own)) for own in masks]
+    facts = [dict(property_id=home, sk_location=1, feature=list(map(str, tags[home]))) for home in range(count)]
+    found = suggest_similar_homes(star_of(spark, facts=facts, dim_location=odd["dim_location"])).collect()
+    assert all(row.similar_id in similar[row.property_id] for row in found)
+    assert len(found) >= 0.9 * sum(min(len(partners) - 1, 5) for partners in similar) > 100
+
+
 def test_comparables_are_exact_across_the_blocks_of_a_large_peer_group(spark, tmp_path):
     dice = random.Random(4)
     peers = {"status": "for_sale", "sk_location": 1, "sk_type": 1, "beds": 2, "list_price": 100.0}

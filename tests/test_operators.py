@@ -54,7 +54,7 @@ def test_only_a_table_within_the_threshold_is_broadcast(skewed, names, configure
     assert "Broadcast" not in plan_of(look_up(skewed, names, ["key"]))
 
 
-def test_medians_are_exact_in_gathered_and_in_crowded_groups(spark, as_if_large):
+def test_medians_are_exact_whatever_the_middle_bins_hold(spark, as_if_large):
     dice = random.Random(1)
     groups = {
         "one": [3.0],
@@ -76,6 +76,19 @@ def test_medians_are_exact_in_gathered_and_in_crowded_groups(spark, as_if_large)
     assert_same_rows(found, map(expected, groups))
 
 
+def test_medians_pass_over_their_rows_twice_at_most(spark, as_if_large):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(1, 9_000, numPartitions=1).mapInArrow(counted, "id long").withColumn("key", F.col("id") % 2)
+    found = group_medians(rows, ["key"], {"middle": F.col("id"), "half": F.col("id") / 2}, F.max("id").alias("most"))
+    assert_same_rows(found, [(0, 8_998, 4_500.0, 2_250.0), (1, 8_999, 4_500.0, 2_250.0)])
+    assert passes.value == 2
+
+
 @pytest.mark.parametrize("count", [None, 501], ids=["in ranges", "counted"])
 def test_numbers_follow_the_global_order_without_gaps(spark, configure, count):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rooftree.operators.lineage import materialize
 from rooftree.operators.sizes import lies_by_day
 from rooftree.plans.star import BROKER, DATE, LOCATION, TYPE, YEAR_BUILT, Star
 from rooftree.schemas import FACT
@@ -11,8 +12,9 @@ from rooftree.sources.day_folders import DayFolders
 
 def write_without_repeats(facts: DataFrame, target: str) -> DataFrame:
     """Store each distinct fact once below `target`. Returns these facts with the number of `copies` each had."""
-    counted = facts.groupBy(FACT.names).agg(F.count("*").alias("copies"))
-    DayFolders(facts.sparkSession, target, FACT, day_column="insert_date").replace(counted)
+    distinct = facts.groupBy(FACT.names).agg(F.count("*").alias("copies"))
+    counted = materialize(distinct.hint("rebalance", "insert_date"), "counted-facts")
+    DayFolders(facts.sparkSession, target, FACT, day_column="insert_date").replace(counted, clustered=True)
     return counted
 
 

@@ -7,7 +7,9 @@ from rooftree.functions.listings import OFFER, is_positive
 from rooftree.schemas import BIGINT, DATE, DOUBLE, INT, TEXT, schema_of
 from rooftree.sources.keyed_table import KeyedTable
 
-PRICE_VERSIONS = schema_of(
+# An offer's price on each day that has one. A day on which the price stayed has no `version`, but is kept: a late
+# listing before it may yet make it the start of one.
+DAY_PRICES = schema_of(
     property_id=BIGINT,
     status=TEXT,
     version=INT,
@@ -15,7 +17,7 @@ PRICE_VERSIONS = schema_of(
     valid_to=DATE,
     list_price=DOUBLE,
     previous_price=DOUBLE,
-    merged_through=DATE,
+    list_time=TEXT,
 )
 
 
@@ -23,37 +25,34 @@ class PriceHistory:
     """A version lasts from `valid_from` until the day before `valid_to`; an offer's last version is open."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._table = KeyedTable(spark, root, PRICE_VERSIONS, OFFER)
+        self._table = KeyedTable(spark, root, DAY_PRICES, OFFER)
 
     def read(self) -> DataFrame:
-        return self._table.read().drop("merged_through")
+        return self._table.read().dropna(subset="version").drop("list_time")
 
     def merge(self, facts: DataFrame) -> None:
-        """Continue the history with whole, later days of facts. A changed price closes the open version.
+        """Add facts of any days, and rebuild the versions of just their offers.
 
-        Days up to the last one merged for an offer are passed over, so a merge can be repeated; correcting the past
-        takes a new history.
+        Facts may come late, in parts or more than once: the history is always that of all facts merged so far.
         """
-        self._table.merge(_day_prices(facts), combine=_versions)
+        priced = facts.dropna(subset=OFFER).where(is_positive("list_price"))
+        self._table.merge(_day_prices(priced.withColumnRenamed("insert_date", "valid_from")), combine=_versions)
 
 
 def _versions(prices: DataFrame) -> DataFrame:
-    """The versions that stored versions and new day prices make together. A window sees at most one row per day."""
-    offer = Window.partitionBy(OFFER)
-    in_time = offer.orderBy("valid_from")
-    is_stored, known_through = F.col("version").isNotNull(), F.col("known_through")
+    """Mark the versions among stored and new day prices. A window sees at most one row per day."""
+    in_time = Window.partitionBy(OFFER).orderBy("valid_from")
+    later = Window.partitionBy(OFFER).orderBy(F.desc("valid_from")).rowsBetween(Window.unboundedPreceding, -1)
+    changed = ~F.col("previous_price").eqNullSafe(F.col("list_price"))
     return (
-        prices.withColumn("known_through", F.max("merged_through").over(offer))
-        .withColumn("merged_through", F.greatest(known_through, F.max("valid_from").over(offer)))
-        .where(is_stored | known_through.isNull() | (F.col("valid_from") > known_through))
+        _day_prices(prices.repartition(*OFFER))
         .withColumn("previous_price", F.lag("list_price").over(in_time))
-        .where(~F.col("previous_price").eqNullSafe(F.col("list_price")))
-        .withColumns({"version": F.row_number().over(in_time), "valid_to": F.lead("valid_from").over(in_time)})
+        .withColumn("version", F.when(changed, F.count_if(changed).over(in_time)))
+        .withColumn("valid_to", F.min(F.when(changed, F.col("valid_from"))).over(later))
     )
 
 
-def _day_prices(facts: DataFrame) -> DataFrame:
+def _day_prices(prices: DataFrame) -> DataFrame:
     """An offer's price on a day is that of its last listing of the day."""
-    priced = facts.dropna(subset=OFFER).where(is_positive("list_price"))
-    last_price = F.max(F.struct("list_time", "list_price"))["list_price"]
-    return priced.groupBy(*OFFER, F.col("insert_date").alias("valid_from")).agg(last_price.alias("list_price"))
+    last = F.max(F.struct("list_time", "list_price")).alias("last")
+    return prices.groupBy(*OFFER, "valid_from").agg(last).select(*OFFER, "valid_from", "last.*")

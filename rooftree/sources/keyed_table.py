@@ -3,12 +3,14 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
-from rooftree.operators.sizes import shuffle_partitions
+from rooftree.operators.joins import look_up
+from rooftree.operators.lineage import materialize
+from rooftree.schemas import INT
 from rooftree.sources import storage
-from rooftree.sources.catalog import Database
 from rooftree.sources.tables import no_rows
 
 
@@ -16,51 +18,59 @@ from rooftree.sources.tables import no_rows
 class KeyedTable:
     """Numbered versions below `root`. A merge writes a new one, and readers see it only when it is complete.
 
-    The files are bucketed by `keys`, one bucket per shuffle partition, so a merge shuffles only the changes. A
-    session with another number of shuffle partitions deals the stored rows out anew, once.
+    A version is either `whole`, or a `delta` with just the rows of the keys that its merge touched, which replace all
+    earlier rows of those keys. After `most_deltas` in a row the next merge writes the whole table again.
     """
 
     spark: SparkSession
     root: str
     schema: StructType
     keys: Sequence[str]
+    most_deltas: int = 14
 
     def read(self) -> DataFrame:
-        folder = self._current_folder()
-        return self.spark.read.schema(self.schema).parquet(folder) if folder else no_rows(self.spark, self.schema)
+        whole, deltas = self._current_folders()
+        if not deltas:
+            return self._rows(whole).drop("_delta")
+        changed = self._rows(deltas)
+        return self._outside(self._rows(whole), changed).unionByName(self._newest(changed)).to(self.schema)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Store what `combine` makes of the stored rows and the `changes` together, working key by key.
+        """Store what `combine` makes of the `changes` and the stored rows of their keys, working key by key.
 
         The changes must have few rows per key. Columns that they lack are null.
         """
-        buckets = shuffle_partitions(self.spark)
-        # Spark knows about buckets only through its catalog.
-        database = Database.scratch(self.spark, "merge")
-        database.create()
-        stored = self._in_buckets(buckets, f"{database.name}.before")
-        merged = combine(stored.unionByName(changes.repartition(buckets, *self.keys), allowMissingColumns=True))
-        writer = merged.to(self.schema).write.format("parquet").bucketBy(buckets, *self.keys)
-
-        def write(version: str) -> None:
-            folder = storage.full_path(self.spark, f"{version}/{buckets}-buckets")
-            writer.saveAsTable(f"{database.name}.after", path=folder)
-
-        storage.write_version(self.spark, self.root, write)
-
-    def _current_folder(self) -> str | None:
-        if not (versions := storage.complete_versions(self.spark, self.root)):
-            return None
-        (name,) = storage.find(self.spark, versions[-1], "*-buckets")
-        return f"{versions[-1]}/{name}"
-
-    def _in_buckets(self, buckets: int, name: str) -> DataFrame:
-        folder = self._current_folder()
-        if not (folder and folder.endswith(f"/{buckets}-buckets")):
-            return self.read().repartition(buckets, *self.keys)
-        self.spark.sql(
-            f"CREATE EXTERNAL TABLE {name} ({self.schema.toDDL()}) USING parquet "
-            f"CLUSTERED BY ({', '.join(self.keys)}) INTO {buckets} BUCKETS LOCATION :location",
-            {"location": storage.full_path(self.spark, folder)},
-        )
-        return self.spark.table(name)
+        whole, deltas = self._current_folders()
+        if not whole:
+            return self._write(combine(self.read().unionByName(changes, allowMissingColumns=True)))
+
+        changes = materialize(changes, "changes")
+        touched = look_up(self._rows(whole + deltas), changes.select(*self.keys), self.keys, "semi", nulls_match=True)
+        merged = combine(self._newest(touched).to(self.schema).unionByName(changes, allowMissingColumns=True))
+        if len(deltas) < self.most_deltas:
+            return self._write(merged, delta=len(deltas) + 1)
+        return self._write(self._outside(self.read(), changes).unionByName(merged.to(self.schema)))
+
+    def _write(self, rows: DataFrame, delta: int = 0) -> None:
+        writer, kind = rows.to(self.schema).withColumn("_delta", F.lit(delta)).write, "delta" if delta else "whole"
+        storage.write_version(self.spark, self.root, lambda version: writer.parquet(f"{version}/{kind}"))
+
+    def _current_folders(self) -> tuple[list[str], list[str]]:
+        """The last whole version, if there is one, and the deltas after it."""
+        deltas = []
+        for version in reversed(storage.complete_versions(self.spark, self.root)):
+            if not storage.exists(self.spark, f"{version}/delta"):
+                return [f"{version}/{name}" for name in storage.find(self.spark, version, "[^_.]*")], deltas
+            deltas.append(f"{version}/delta")
+        return [], deltas
+
+    def _rows(self, folders: list[str]) -> DataFrame:
+        schema = StructType([*self.schema, StructField("_delta", INT)])
+        return self.spark.read.schema(schema).parquet(*folders) if folders else no_rows(self.spark, schema)
+
+    def _outside(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
+        return look_up(rows, changed.select(*self.keys), self.keys, "anti", nulls_match=True)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_delta")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

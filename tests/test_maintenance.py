@@ -2,6 +2,8 @@
 
 from datetime import date, timedelta
 
+import pytest
+
 from rooftree.maintenance.current_listings import CurrentListings
 from rooftree.maintenance.jobs import remove_repeated_facts
 from rooftree.maintenance.market_totals import MarketTotals
@@ -48,3 +50,17 @@ def test_repairing_the_repaired_facts_removes_nothing(spark, odd_dir, tmp_path):
     distinct = remove_repeated_facts(spark, odd_dir, target=str(tmp_path / FACT_TABLE)).drop("copies")
     assert sorted(spark.read.parquet(str(tmp_path / FACT_TABLE)).columns) == sorted(FACT.names)
     assert_same_rows(remove_repeated_facts(spark, str(tmp_path)), [(*fact, 1) for fact in rows_of(distinct)])
+
+
+@pytest.mark.parametrize("order", [(0, 1), (1, 0, 1)])
+def test_late_facts_rewrite_the_history_in_any_order_of_merges(spark, tmp_path, order):
+    def fact(day, price, time="08:00:00"):
+        return dict(property_id=1, status="for_sale", insert_date=date(2024, 1, day), list_price=price, list_time=time)
+
+    deliveries = [[fact(1, 10.0), fact(4, 10.0), fact(5, 30.0)], [fact(3, 20.0), fact(5, 35.0, "09:00:00")]]
+    history = PriceHistory(spark, str(tmp_path))
+    for number in order:
+        history.merge(frame(spark, FACT_TABLE, deliveries[number]))
+    versions = history.read().selectExpr("version", "day(valid_from)", "day(valid_to)", "list_price", "previous_price")
+    expected = [(1, 1, 3, 10.0, None), (2, 3, 4, 20.0, 10.0), (3, 4, 5, 10.0, 20.0), (4, 5, None, 35.0, 10.0)]
+    assert_same_rows(versions, expected)

@@ -126,17 +126,16 @@ def test_appending_once_survives_a_stop_between_two_files(spark, tmp_path, table
         assert_same_rows(table.read(), rows)
 
 
-def test_a_merge_shuffles_only_the_changes(spark, tmp_path):
-    table, plans = KeyedTable(spark, str(tmp_path), TALLY, ["key"]), []
-
-    def add_up_and_explain(rows):
-        plans.append(plan_of(add_up(rows)))
-        return add_up(rows)
-
-    for keys in (range(40), range(30, 50)):
-        table.merge(spark.createDataFrame([(key, 1) for key in keys], TALLY), add_up_and_explain)
-    assert "Bucketed: true" in plans[-1] and plans[-1].count("Exchange") == 1
-    assert_same_rows(table.read(), [(key, 2 if 30 <= key < 40 else 1) for key in range(50)])
+def test_a_merge_writes_only_the_changed_keys_until_it_is_time_to_compact(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TALLY, ["key"], most_deltas=2)
+    merges = [range(500), range(498, 503), [0], [0, 499], [1]]
+    for keys in merges:
+        table.merge(spark.createDataFrame([(key, 1) for key in keys], TALLY), add_up)
+    assert_same_rows(table.read(), [(key, sum(key in keys for keys in merges)) for key in range(503)])
+    versions = (version.rglob("*.parquet") for version in sorted(tmp_path.iterdir()))
+    assert [sum(pa.parquet.read_metadata(file).num_rows for file in files) for files in versions] == [500, 5, 1, 503, 1]
+    assert plan_of(table.read()).count("Exchange hashpartitioning") == 1
+    assert not spark.catalog.listDatabases("merge_*")
 
 
 def test_merges_are_right_whatever_the_number_of_shuffle_partitions(spark, tmp_path, configure):

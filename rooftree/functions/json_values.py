@@ -1,5 +1,7 @@
 """Questions about JSON values held as VARIANT, which keeps an absent key apart from a key with null."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,22 +9,25 @@ from rooftree.functions.unicode import shield, unshield
 
 JSON_OBJECT = "map<string, variant>"
 
+# A value that no text from outside can know.
+_SEAL = uuid4().hex
+
 
-def parse_as(text: Column, shape: str) -> Column:
-    """Read a text's JSON as the type `shape`, for `sole_value` to unwrap. Parts that do not fit become null.
+def parse_object(text: Column, fields: str) -> Column:
+    """Read a text's JSON as a struct of `fields`, for `sole_object` to unwrap. Parts that do not fit become null.
 
-    Spark's parser stops after the first value and would accept anything behind it. So the text is parsed inside an
-    envelope, which shows how many values it held and whether the parser got through to the end.
+    Spark's parser stops after the first value and would accept anything behind it. So the text is parsed as the
+    start of an array that ends with a seal. Only if it is exactly one complete value does the seal come second.
 
     Texts in the result, keys included, still have to go through `unshield`.
     """
-    envelope = F.try_parse_json(F.concat(F.lit('{"values":['), shield(text), F.lit('],"closed":true}')))
-    return F.try_variant_get(envelope, "$", f"struct<values: array<{shape}>, closed: boolean>")
+    envelope = F.try_parse_json(F.concat(F.lit("["), shield(text), F.lit(f',{{"_seal":"{_SEAL}"}}]')))
+    return F.try_variant_get(envelope, "$", f"array<struct<{fields}, _seal: string>>")
 
 
-def sole_value(parsed: Column) -> Column:
-    """The value of a text that `parse_as` has read; null unless the text is exactly one JSON value."""
-    return F.when(parsed["closed"] & (F.array_size(parsed["values"]) == 1), F.get(parsed["values"], 0))
+def sole_object(parsed: Column) -> Column:
+    """The object of a text that `parse_object` has read; null unless the text is exactly one JSON object."""
+    return F.when(F.get(parsed, 1)["_seal"] == _SEAL, F.get(parsed, 0))
 
 
 def read_as(value: Column, shape: str) -> Column:

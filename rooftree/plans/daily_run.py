@@ -13,6 +13,8 @@ from rooftree.functions.dates import business_date
 from rooftree.operators.calendar import on_days
 from rooftree.plans.fetching import fetch_missing_pages
 from rooftree.plans.landing import flatten_listings
+from rooftree.plans.late_listings import keeping_late_rows
+from rooftree.plans.paging import stitch_pages
 from rooftree.plans.site import Site
 from rooftree.sources.listing_service import ListingService
 from rooftree.sources.search_index import SearchIndex
@@ -30,6 +32,16 @@ class RunReport:
     documents: dict[str, int]
 
 
+def with_second_try(work: Callable[[], Result], delay: timedelta = timedelta(0)) -> Result:
+    """Do the work, and once more after `delay` if it fails."""
+    try:
+        return work()
+    except Exception:
+        log.exception("stage %s failed and is tried once more in %s", work.__name__, delay)
+        time.sleep(delay.total_seconds())
+        return work()
+
+
 def run_daily(
     site: Site,
     source: ListingService | DataFrame,
@@ -41,7 +53,8 @@ def run_daily(
     """Take a business date, by default UTC yesterday, all the way to search documents, and on to `index` if given.
 
     `source` is the service to ask for the site's planned pages, or responses that were fetched already. Several dates
-    catch up in one pass, with the result of running them one by one in ascending order.
+    catch up in one pass, with the result of running them one by one in ascending order. Responses that have a
+    `page_offset` may overlap and are stitched. Late listings that were staged for these days stay.
 
     Each stage reads what the one before it stored, and replaces only these days or appends only what is missing.
     That makes it safe to give a failed stage a second try after `retry_delay`, and to run a whole day again.
@@ -50,18 +63,18 @@ def run_daily(
 
     def stage(work: Callable[[], Result]) -> Result:
         log.info("%s to %s: %s", days[0], days[-1], work.__name__)
-        try:
-            return work()
-        except Exception:
-            log.exception("stage %s failed and is tried once more in %s", work.__name__, retry_delay)
-            time.sleep(retry_delay.total_seconds())
-            return work()
+        return with_second_try(work, retry_delay)
 
     def fetch() -> DataFrame:
         return fetch_missing_pages(source, site.fetch_plans(), site.responses, days)
 
     def land() -> int:
-        landed = flatten_listings(responses.where(on_days("ds", days)), strict)
+        flatten = stitch_pages if "page_offset" in responses.columns else flatten_listings
+        landed = flatten(responses.where(on_days("ds", days)), strict)
+        staged = site.staging.read().where(on_days("ds", days))
+        if not staged.isEmpty():
+            later = site.responses.read({day for day in site.responses.stored_days() if day > days[0]})
+            landed = keeping_late_rows(landed, staged, responses.unionByName(later, allowMissingColumns=True))
         return site.day_files.replace(landed, days, clustered=len(days) == 1)
 
     def load_staging() -> None:

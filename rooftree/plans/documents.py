@@ -34,7 +34,7 @@ class DocumentStore:
     root: str
 
     def export(self, star: Star, days: Collection[date] | None = None) -> dict[str, int]:
-        """Replace the documents of `days`, or of every day with rows. Returns how many each table gave."""
+        """Replace the documents of `days`, or else all documents. Returns how many each table gave."""
 
         def export_table(table: str) -> tuple[str, int]:
             schema = StructType([*schemas.TABLES[table], StructField("ds", schemas.DATE)])
@@ -42,7 +42,7 @@ class DocumentStore:
             # The folder is named by a copy of the day column, so that the column itself stays in the documents.
             rows = star.read(table).withColumn("ds", F.col(DAY_COLUMNS[table]))
             rows = rows.where(F.col("ds").isNotNull() if days is None else on_days("ds", days))
-            outdated = folders.stored_days() & set(days) if days else ()
+            outdated = folders.stored_days() if days is None else folders.stored_days() & set(days)
             if table != schemas.FACT_TABLE and fits_in_memory(rows):
                 # Few rows over many days: the cost lies in opening files, which one task would do one by one.
                 return table, folders.replace(spread_if_small(rows, "ds"), outdated, clustered=True)

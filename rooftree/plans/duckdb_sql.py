@@ -58,12 +58,22 @@ STAGED_COLUMNS = """
        record ->> '$.description.name' AS name
 """
 
-LANDED_LISTINGS = f"""
-SELECT {STAGED_COLUMNS}, ds FROM ({RECORDS})
+LANDING_RECORDS = f"""
+FROM ({RECORDS})
 WHERE json_exists(record, '$.property_id') AND json_exists(record, '$.status')
   AND json_exists(record, '$.location.address.line') AND contains(record ->> '$.list_date', ds::VARCHAR)
 """
 
+LANDED_LISTINGS = f"SELECT {STAGED_COLUMNS}, ds {LANDING_RECORDS}"
+
+STITCHED_LISTINGS = f"""
+WITH listing_responses AS (FROM paged_responses),
+     shown AS (SELECT [endpoint, state_code, city] AS request, response_id, {STAGED_COLUMNS}, ds {LANDING_RECORDS}),
+     counted AS (SELECT *, count(*) AS copies FROM shown GROUP BY ALL)
+SELECT * EXCLUDE (request, copy)
+FROM (SELECT DISTINCT * EXCLUDE (response_id, copies), unnest(range(copies)) AS copy FROM counted)
+"""
+
 ARCHIVED_DOCUMENT_COUNTS = f"""
 WITH listing_responses AS (
     SELECT * REPLACE (translate(body, chr(13) || chr(10), '  ') AS body) FROM main.listing_responses
@@ -184,3 +194,38 @@ FROM staged_listings UNION ALL FROM staged_listings WHERE ds = (SELECT max(ds) F
 """
 
 LISTINGS_OF_EVENING_RUN = "FROM staged_listings WHERE ds = DATE '2024-03-10'"
+
+DAY_OUTCOMES = f"""
+WITH days AS (SELECT unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY))::DATE AS ds FROM listing_responses),
+     planned AS (SELECT DISTINCT plan_id, endpoint, state_code, city FROM ({REQUESTS})),
+     answers AS (SELECT DISTINCT planned.*, ds FROM planned NATURAL JOIN ({JUDGED_RESPONSES}) WHERE outcome = 'ok'),
+     landed AS ({LANDED_LISTINGS}),
+     counted AS (
+        SELECT ds, (SELECT count(*) FROM planned) AS requests,
+               (SELECT count(*) FROM answers WHERE answers.ds = days.ds) AS answered,
+               (SELECT count(*) FROM listing_responses WHERE listing_responses.ds = days.ds) AS responses,
+               (SELECT count(*) FROM landed WHERE landed.ds = days.ds) AS kept
+        FROM days)
+SELECT * EXCLUDE (kept),
+       CASE WHEN requests > 0 AND answered = 0 THEN 'failed' WHEN answered < requests THEN 'partial' ELSE 'ok' END
+           AS outcome,
+       if(outcome = 'failed', NULL, kept) AS listings
+FROM counted
+"""
+
+PLANS_AFTER_REGISTERING = f"""
+WITH markets AS (
+        SELECT unnest(state_codes) AS state_code, unnest(cities) AS city FROM fetch_plans
+        UNION VALUES ('ZE', 'Ambrevale'), ('QV', 'Port Ilvenmere')),
+     lacking AS (
+        SELECT state_code, city, list(endpoint ORDER BY endpoint) AS endpoints
+        FROM (FROM markets, unnest(['for-sale', 'for-rent']) named(endpoint))
+        ANTI JOIN ({REQUESTS}) USING (endpoint, state_code, city)
+        WHERE state_code IS NOT NULL AND city IS NOT NULL GROUP BY ALL)
+FROM fetch_plans
+UNION ALL
+SELECT (SELECT coalesce(max(plan_id), 0) FROM fetch_plans)
+           + row_number() OVER (ORDER BY array_to_string(endpoints, ',')),
+       endpoints, list(state_code ORDER BY state_code, city), list(city ORDER BY state_code, city)
+FROM lacking GROUP BY endpoints
+"""

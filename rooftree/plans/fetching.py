@@ -1,4 +1,4 @@
-"""Collect the raw responses of a day."""
+"""Collect the raw responses of a day, and fail a day on which the service answered nothing."""
 
 from collections.abc import Sequence
 from datetime import date
@@ -6,27 +6,72 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.calendar import day_literal
+from rooftree.operators.calendar import day_literal, day_span, distinct_days
+from rooftree.operators.lineage import materialize, materialize_counted
+from rooftree.plans.paging import REQUEST_DAY, next_pages, usable_pages
 from rooftree.plans.requests import REQUEST, expand_plans
 from rooftree.plans.responses import OK, parse_responses
 from rooftree.sources.day_folders import DayFolders
 from rooftree.sources.listing_service import ListingService
 
 
+class UnansweredDayError(ConnectionError):
+    """Requests were due on a day, and none of them has a usable response."""
+
+    def __init__(self, day: date) -> None:
+        super().__init__(f"no request of {day} was answered: the listing service is out of reach or refuses them all")
+
+
 def fetch_missing_pages(
     service: ListingService, plans: DataFrame, archive: DayFolders, days: Sequence[date]
 ) -> DataFrame:
-    """Ask for each planned page that has no usable response in `archive` yet, and add the answers to it.
+    """Ask for the planned pages that `archive` lacks, page after page until each day is complete, and add them to it.
 
     The service shows only its newest listings, so a response cannot be had again and is never replaced: a rerun
-    fills the gaps and asks for nothing else. Returns the earlier usable responses of `days` and the new ones. One bad
-    market costs no other its day, but a service that answered nothing at all fails the fetch.
+    fills the gaps and asks for nothing else. A request is followed no further once a page fails or merely repeats an
+    earlier one. Returns the earlier usable responses of `days` and the new ones. One bad market costs no other its
+    day, but a day without any usable answer fails the fetch, after its responses were stored.
     """
-    stored = archive.read(days)
-    answered = parse_responses(stored).where(F.col("outcome") == OK).select(stored.columns)
-    due = expand_plans(plans).withColumn("ds", F.explode(F.array(*map(day_literal, days))))
-    fetched = service.fetch(due.join(answered, [*REQUEST, "ds"], "anti"))
-    responses = answered.unionByName(fetched)
-    if archive.append(fetched) and responses.dropna(subset="body").isEmpty():
-        raise ConnectionError(f"the listing service at {service.server.base_url} is out of reach")
+
+    def summaries(responses: DataFrame) -> DataFrame:
+        columns = [*REQUEST_DAY, "page_offset", "records", "reaches_back", "digest"]
+        return materialize(usable_pages(responses).select(columns), "pages")
+
+    stored = archive.read(days).fillna({"page_offset": 0})
+    responses, pages = parse_responses(stored).where(F.col("outcome") == OK).select(stored.columns), summaries(stored)
+    pursued = due = expand_plans(plans).withColumn("ds", F.explode(F.array(*map(day_literal, days))))
+    while True:
+        requests, count = materialize_counted(next_pages(pursued, pages), "requests")
+        if not count:
+            break
+        fetched = service.fetch(requests)
+        archive.append(fetched)
+        received = summaries(fetched)
+        pursued = requests.join(received.join(pages, [*REQUEST_DAY, "digest"], "anti"), REQUEST_DAY, "semi")
+        responses, pages = responses.unionByName(fetched), pages.unionByName(received)
+
+    answered = distinct_days(due.join(pages, REQUEST_DAY, "semi"), "ds")
+    if (unanswered := set(days).difference(answered)) and not due.isEmpty():
+        raise UnansweredDayError(min(unanswered))
     return responses
+
+
+def day_outcomes(plans: DataFrame, responses: DataFrame, day: date | None = None) -> DataFrame:
+    """How many planned `requests` were `answered`, all `responses`, and the `outcome`: failed, partial or ok.
+
+    There is a row for `day`, or else for every day from the first to the last that has responses.
+    """
+    planned, requests = materialize_counted(expand_plans(plans).select(REQUEST).distinct(), "planned")
+    tried = (
+        parse_responses(responses)
+        .groupBy(REQUEST_DAY)
+        .agg(F.count("*").alias("responses"), F.bool_or(F.col("outcome") == OK).alias("usable"))
+        .join(planned.withColumn("planned", F.lit(True)), REQUEST, "left")
+        .groupBy("ds")
+        .agg(F.count_if(F.col("usable") & F.col("planned")).alias("answered"), F.sum("responses").alias("responses"))
+    )
+    first, last = [day_literal(day)] * 2 if day else day_span(responses, "ds")
+    due = plans.sparkSession.range(1).select(F.explode(F.sequence(first, last)), F.lit(requests).cast("long"))
+    answered = F.col("answered")
+    outcome = F.when(answered >= requests, "ok").when(answered > 0, "partial").otherwise("failed")
+    return due.toDF("ds", "requests").join(tried, "ds", "left").fillna(0).withColumn("outcome", outcome)

@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 
 from rooftree import schemas
 from rooftree.functions.dates import business_date, days_from
-from rooftree.operators.calendar import day_span, distinct_days
+from rooftree.operators.calendar import day_span, distinct_days, on_days
+from rooftree.operators.lineage import materialize
 from rooftree.operators.sizes import lies_by_day
 from rooftree.plans.conform import conform
-from rooftree.plans.daily_run import run_daily
+from rooftree.plans.daily_run import run_daily, with_second_try
 from rooftree.plans.dimensions import member_register
 from rooftree.plans.documents import DocumentStore, parse_fact_documents
+from rooftree.plans.fetching import UnansweredDayError, day_outcomes
 from rooftree.plans.landing import flatten_listings
+from rooftree.plans.paging import land_arrived_pages
 from rooftree.plans.recovery import load_with_stops
-from rooftree.plans.requests import expand_plans, newest_listings
+from rooftree.plans.requests import ENDPOINTS, expand_plans, markets_named, newest_listings
 from rooftree.plans.responses import count_documents
 from rooftree.plans.site import Site
 from rooftree.plans.star import BROKER, DATE, LOCATION, TYPE, YEAR_BUILT, Dimension, Star
@@ -33,6 +36,9 @@ from rooftree.sources.tables import no_rows, read_responses, read_staged, read_t
 # An evening in the eastern United States when it is already the next day in UTC.
 EVENING_RUN = datetime.fromisoformat("2024-03-10T19:30:00-05:00")
 
+# Invented markets, with which registering is rehearsed.
+NEW_MARKETS = [("ZE", "Ambrevale"), ("QV", "Port Ilvenmere")]
+
 
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every day that has responses on a copy of the warehouse; return the fact documents exported for them."""
@@ -50,6 +56,15 @@ def request_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_plans(read_table(spark, data_dir, "fetch_plans"))
 
 
+def register_markets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On a copy of the fetch plans, request sales and rentals for every planned market and for two new ones."""
+    site, plans = Site.scratch(spark), read_table(spark, data_dir, "fetch_plans")
+    plans.write.parquet(f"{site.root}/fetch_plans")
+    planned = plans.select(F.inline(F.arrays_zip("state_codes", "cities")))
+    site.register_markets(ENDPOINTS, markets_named(spark, NEW_MARKETS).union(planned))
+    return site.fetch_plans()
+
+
 def newest_listings_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest 200 staged listings of each city, for sale and for rent."""
     return newest_listings(read_staged(spark, data_dir))
@@ -72,6 +87,41 @@ def land_daily_listings(
     return folders.read(days)
 
 
+def stitch_paged_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Land whole days from overlapping and retried pages. Pages that a later call brings complete their stored day."""
+    pages, target = read_table(spark, data_dir, "paged_responses"), target or scratch_folder(spark, "day-files")
+    day_files = DayFolders(spark, target, schemas.STAGED_LISTINGS)
+    land_arrived_pages(pages, DayFolders(spark, f"{target}/_pages", schemas.PAGED_RESPONSES), day_files)
+    return day_files.read(distinct_days(pages, "ds"))
+
+
+def fail_unanswered_days(
+    spark: SparkSession, data_dir: str, target: str | None = None, day: date | None = None
+) -> DataFrame:
+    """Land every day but those on which no request was answered, and tell each day's outcome and listings.
+
+    A failed day keeps its earlier file, and its responses are set aside in `<target>/_unanswered`. If a single `day`
+    is asked for and fails, its responses are read once more, and then an error is raised.
+    """
+    target = target or scratch_folder(spark, "day-files")
+    day_files = DayFolders(spark, target, schemas.STAGED_LISTINGS)
+
+    def land() -> DataFrame:
+        responses = read_responses(spark, data_dir).where(on_days("ds", [day]) if day else F.lit(True))
+        outcomes = materialize(day_outcomes(read_table(spark, data_dir, "fetch_plans"), responses, day), "outcomes")
+        verdicts = dict(outcomes.select("ds", "outcome").collect())
+        failed = {each for each, outcome in verdicts.items() if outcome == "failed"}
+        DayFolders(spark, f"{target}/_unanswered", responses.schema).replace(responses.where(on_days("ds", failed)))
+        if day in failed:
+            raise UnansweredDayError(day)
+        others = verdicts.keys() - failed
+        day_files.replace(flatten_listings(responses.where(on_days("ds", others))), others)
+        counted = outcomes.join(day_files.read(others).groupBy("ds").count(), "ds", "left")
+        return counted.withColumn("listings", F.when(F.col("outcome") != "failed", F.zeroifnull("count"))).drop("count")
+
+    return with_second_try(land)
+
+
 def load_staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append all day files to a new staging table, then repeat the last day's load: appending removes no repeats."""
     staged = read_staged(spark, data_dir)

@@ -8,7 +8,7 @@ from rooftree.functions.conversions import to_number
 from rooftree.functions.json_values import json_string, read_as
 from rooftree.functions.unicode import unshield
 from rooftree.operators.lineage import computed_once
-from rooftree.plans.responses import listing_records
+from rooftree.plans.responses import OK, listing_records, parse_responses
 from rooftree.schemas import BIGINT, DATE, DOUBLE, INT, STAGED_LISTINGS, TEXT, schema_of
 
 # The parts of a listing record that landing reads. Required keys are VARIANT, which is SQL null only when the key is
@@ -32,14 +32,27 @@ LISTING_SHAPE = """struct<
 DROPPED_RECORDS = schema_of(response_id=BIGINT, position=INT, ds=DATE, reason=TEXT, property_id=TEXT, record=TEXT)
 
 
-def flatten_listings(responses: DataFrame, strict: bool = False) -> DataFrame:
-    """One staged row per complete record of the response's own business day. Repeats all stay.
+def flatten_listings(responses: DataFrame, strict: bool = False, *more: Column) -> DataFrame:
+    """One staged row per complete record of the response's own business day, with `more` of the response's columns.
 
-    There is no shuffle and no Python code, so it serves batch and streaming input alike.
+    Repeats all stay. There is no shuffle and no Python code, so it serves batch and streaming input alike.
     """
     record = F.col("record")
     kept = listing_records(responses, LISTING_SHAPE, strict).where(_drop_reason(record).isNull())
-    return kept.select(*staged_columns(record), "ds")
+    return kept.select(*staged_columns(record), "ds", *more)
+
+
+def landed_or_unusable(responses: DataFrame) -> DataFrame:
+    """From one parse of each body: the rows of `flatten_listings` as `landed`, and the other responses as `unusable`.
+
+    Each row holds one of the two structs. An unusable response keeps all its columns and gains its `outcome`.
+    """
+    record = F.col("record")
+    unusable = F.when(F.col("outcome") != OK, F.struct(*responses.columns, "outcome")).alias("unusable")
+    parsed = parse_responses(responses, LISTING_SHAPE).select("ds", unusable, "results")
+    records = parsed.select("ds", "unusable", F.explode_outer("results").alias("record"))
+    landed = F.when(F.col("unusable").isNull(), F.struct(*staged_columns(record), "ds")).alias("landed")
+    return records.where(F.col("unusable").isNotNull() | _drop_reason(record).isNull()).select(landed, "unusable")
 
 
 def staged_columns(record: Column) -> list[Column]:

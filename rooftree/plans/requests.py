@@ -1,19 +1,26 @@
 """What to ask the listing service for each day."""
 
-from pyspark.sql import DataFrame
+import json
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rooftree.functions.listings import CITY, is_sale_or_rent
 from rooftree.operators.top_rows import top_rows
 from rooftree.plans.conform import with_date_and_time
 
-# Every request asks for one page: the market's newest 200 listings.
+ENDPOINTS = ("for-sale", "for-rent")
+
+# A request begins with one page: the market's newest 200 listings.
 PAGE_OFFSET = 0
 PAGE_LIMIT = 200
 SORT_ORDER = "newest"
 
 # What ties a response to the request that it answers.
-REQUEST = ["plan_id", "endpoint", "state_code", "city"]
+MARKET = ["state_code", "city"]
+MARKET_REQUEST = ["endpoint", *MARKET]
+REQUEST = ["plan_id", *MARKET_REQUEST]
 
 
 def expand_plans(plans: DataFrame) -> DataFrame:
@@ -35,6 +42,27 @@ def expand_plans(plans: DataFrame) -> DataFrame:
     return requests.dropna(subset=["endpoint", "state_code", "city"])
 
 
+def markets_named(spark: SparkSession, markets: Sequence[Sequence[str]]) -> DataFrame:
+    """Pairs of a state code and a city as a table."""
+    pairs = spark.range(1).select(F.explode(F.from_json(F.lit(json.dumps(markets)), "array<array<string>>")))
+    return pairs.select(*(F.col("col")[place].alias(name) for place, name in enumerate(MARKET)))
+
+
+def missing_plans(plans: DataFrame, endpoints: Collection[str], markets: DataFrame) -> DataFrame:
+    """New plans that request each of the `endpoints` for each of the `markets` for which none of `plans` does.
+
+    Markets that lack the same endpoints share a plan, so there are only as many as the endpoints have subsets.
+    """
+    named = F.explode(F.lit(sorted(endpoints)).cast("array<string>")).alias("endpoint")
+    planned = expand_plans(plans).select(MARKET_REQUEST).distinct()
+    lacking = markets.select(named, *MARKET).dropna().distinct().join(planned.hint("merge"), MARKET_REQUEST, "anti")
+    by_market = lacking.groupBy(MARKET).agg(F.sort_array(F.collect_list("endpoint")).alias("endpoints"))
+    grouped = by_market.groupBy("endpoints").agg(F.sort_array(F.collect_list(F.struct(*MARKET))).alias("markets"))
+    last_id = F.lit(plans.agg(F.max("plan_id")).first()[0] or 0).cast("long")
+    plan_id = last_id + F.row_number().over(Window.orderBy(F.array_join("endpoints", ","), "endpoints"))
+    return grouped.select(plan_id, "endpoints", "markets.state_code", "markets.city").toDF(*plans.columns)
+
+
 def newest_listings(staged: DataFrame, limit: int = PAGE_LIMIT) -> DataFrame:
     """The page that a request stands for, taken from staged rows: the newest listings of each market and offer."""
     market = ["status", *CITY]

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.functions.json_values import json_number, parse_as, sole_value
+from rooftree.functions.json_values import json_number, parse_object, sole_object
 from rooftree.operators.lineage import computed_once
 from rooftree.session import JSON_SETTINGS, set_defaults
 
@@ -24,9 +24,9 @@ def parse_responses(responses: DataFrame, record_shape: str = NO_FIELDS) -> Data
     data.home_search.results. Elements are read as `record_shape`, so a job converts only the fields it needs.
     """
     set_defaults(responses.sparkSession, JSON_SETTINGS)
-    shape = f"struct<status: variant, data: struct<home_search: struct<results: array<{record_shape}>>>>"
-    parsed = responses.withColumn("_parsed", computed_once(parse_as(F.col("body"), shape)))
-    document = sole_value(F.col("_parsed"))
+    fields = f"status: variant, data: struct<home_search: struct<results: array<{record_shape}>>>"
+    parsed = responses.withColumn("_parsed", computed_once(parse_object(F.col("body"), fields)))
+    document = sole_object(F.col("_parsed"))
     status, results = document["status"], document["data"]["home_search"]["results"]
     outcome = (
         F.when(document.isNull(), "unreadable")

@@ -1,16 +1,19 @@
 """Where one installation keeps its data."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from rooftree.plans.documents import DocumentStore
+from rooftree.plans.requests import missing_plans
 from rooftree.plans.warehouse import Warehouse
-from rooftree.schemas import LISTING_RESPONSES, STAGED_LISTINGS
+from rooftree.schemas import PAGED_RESPONSES, STAGED_LISTINGS
+from rooftree.sources import storage
 from rooftree.sources.catalog import Database, Table
 from rooftree.sources.day_folders import DayFolders
 from rooftree.sources.scratch import scratch_database, scratch_folder
-from rooftree.sources.tables import read_table
+from rooftree.sources.tables import read_table, read_table_if_any
 
 
 @dataclass(frozen=True)
@@ -29,7 +32,7 @@ class Site:
 
     @property
     def responses(self) -> DayFolders:
-        return DayFolders(self.spark, f"{self.root}/listing_responses", LISTING_RESPONSES)
+        return DayFolders(self.spark, f"{self.root}/listing_responses", PAGED_RESPONSES)
 
     @property
     def day_files(self) -> DayFolders:
@@ -51,6 +54,13 @@ class Site:
     def fetch_plans(self) -> DataFrame:
         return read_table(self.spark, self.root, "fetch_plans")
 
+    def register_markets(self, endpoints: Collection[str], markets: DataFrame) -> None:
+        """Plan the `endpoints` for the `markets` (`state_code`, `city`), unless they are planned already."""
+        folder, plans = f"{self.root}/fetch_plans", read_table_if_any(self.spark, self.root, "fetch_plans")
+        added = missing_plans(plans, endpoints, markets)
+        # Once there is a folder, it is read in place of a single file `fetch_plans.parquet`.
+        (added if storage.exists(self.spark, folder) else plans.union(added)).write.parquet(folder, mode="append")
+
     def create_staging(self) -> None:
         self.staging.database.create()
         self.staging.create()

@@ -110,7 +110,8 @@ class Warehouse:
             gained = self.extend_dimensions(natural_keys.persist())
         finally:
             natural_keys.unpersist()
-        self._store_facts(batch, partial(self.fact_table.append_once, holding_folder=holding_folder, clustered=True))
+        append = partial(self.fact_table.append_once, holding_folder=holding_folder)
+        self._store_facts(batch, partial(append, clustered=self.star.joins_in_place()))
         return gained
 
     def reload(self, staged: DataFrame, days: Collection[date] = ()) -> dict[str, int]:

@@ -4,6 +4,7 @@ from rooftree.plans.duckdb_sql import (
     CONFORMED_LISTINGS,
     JSON_NUMBERS,
     JUDGED_RESPONSES,
+    LANDED_LISTINGS,
     NATURAL_KEYS,
     RECORDS,
     REQUESTS,
@@ -38,13 +39,24 @@ GROUP BY ALL HAVING count(*) >= 200
 """
 
 FOLLOW_UPS = f"""
-SELECT * EXCLUDE (attempts), 0 AS page_offset, 200 AS page_limit, 'newest' AS sort_order, 'unanswered' AS reason
-FROM ({COVERAGE_GAPS})
-UNION ALL
-SELECT plan_id, endpoint, state_code, city, ds, max(len(results))::INT, 200, 'newest', 'truncated'
-FROM ({JUDGED_RESPONSES}) SEMI JOIN ({REQUESTS}) USING (plan_id, endpoint, state_code, city)
-WHERE outcome = 'ok' GROUP BY plan_id, endpoint, state_code, city, ds
-HAVING bool_and(response_id IN (SELECT response_id FROM ({FULL_PAGES}) WHERE may_miss))
+WITH listing_responses AS (
+        SELECT *, 0 AS page_offset FROM main.listing_responses UNION ALL BY NAME FROM paged_responses),
+     days AS (SELECT unnest(generate_series(min(ds), max(ds), INTERVAL 1 DAY))::DATE AS ds FROM listing_responses),
+     due AS (SELECT DISTINCT plan_id, endpoint, state_code, city, ds FROM ({REQUESTS}), days),
+     pages AS (
+        SELECT plan_id, endpoint, state_code, city, ds, page_offset, page_offset + len(results) AS page_end,
+               list_min([{iso_date("left(record ->> '$.list_date', 10)")} FOR record IN results]) < ds AS reaches_back
+        FROM ({JUDGED_RESPONSES}) WHERE outcome = 'ok'),
+     ends AS (SELECT *, 0 AS reach FROM due UNION SELECT * EXCLUDE (page_offset, reaches_back) FROM pages),
+     uncovered AS (
+        SELECT ends.* FROM ends LEFT JOIN pages USING (plan_id, endpoint, state_code, city, ds)
+        GROUP BY ALL HAVING count(*) FILTER (page_offset <= reach AND reach < page_end) = 0),
+     reached AS (SELECT due.*, min(reach) AS reach FROM due NATURAL JOIN uncovered GROUP BY ALL)
+SELECT plan_id, endpoint, state_code, city, ds, reach::INT AS page_offset, 200 AS page_limit, 'newest' AS sort_order,
+       if(reach = 0, 'unanswered', 'truncated') AS reason
+FROM reached LEFT JOIN pages USING (plan_id, endpoint, state_code, city, ds)
+GROUP BY plan_id, endpoint, state_code, city, ds, reach
+HAVING count(*) FILTER (page_end <= reach AND reaches_back OR page_end = reach AND reach < pages.page_offset + 200) = 0
 """
 
 LATE_LISTINGS = f"""
@@ -68,6 +80,13 @@ WHERE {json_string("property_id")} = late.property_id AND {json_string("status")
 QUALIFY row_number() OVER (PARTITION BY late.property_id, late.status, late.list_date ORDER BY position) = 1
 """
 
+DAYS_WITH_LATE_ROWS = f"""
+WITH late AS ({LATE_STAGED_ROWS}),
+     held AS (FROM staged_listings UNION ALL FROM ({LANDED_LISTINGS}) ANTI JOIN staged_listings USING (ds))
+FROM held SEMI JOIN late USING (ds)
+UNION ALL FROM late ANTI JOIN held USING (property_id, status, list_date, ds)
+"""
+
 FIELD_KINDS_BY_DAY = f"""
 WITH RECURSIVE fields AS (
     SELECT ds, NULL::VARCHAR AS path, record AS value, json_type(record) AS type, 0 AS depth FROM ({RECORDS})

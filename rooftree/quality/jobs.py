@@ -2,16 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rooftree.operators.calendar import distinct_days
+from rooftree.operators.calendar import distinct_days, on_days
 from rooftree.plans.documents import DocumentStore
-from rooftree.plans.landing import DROPPED_RECORDS, dropped_records
+from rooftree.plans.landing import DROPPED_RECORDS, dropped_records, flatten_listings
+from rooftree.plans.late_listings import late_listings, late_staged_rows, whole_days
 from rooftree.plans.site import Site
 from rooftree.plans.star import Star
 from rooftree.quality import documents, responses, staging, warehouse
 from rooftree.schemas import STAGED_LISTINGS
 from rooftree.sources.day_folders import DayFolders
 from rooftree.sources.scratch import scratch_folder
-from rooftree.sources.tables import read_facts, read_responses, read_staged, read_table
+from rooftree.sources.tables import read_facts, read_pages, read_responses, read_staged, read_table, read_table_if_any
 
 
 def audit_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,18 +40,20 @@ def truncated_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def follow_up_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The requests that would complete each day: unanswered pages again, and the page after a truncated one."""
-    return responses.follow_ups(read_table(spark, data_dir, "fetch_plans"), read_responses(spark, data_dir))
+    return responses.follow_ups(read_table(spark, data_dir, "fetch_plans"), read_pages(spark, data_dir))
 
 
 def recover_late_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings that the daily filter misses because the service showed them only after their day."""
-    return responses.late_listings(read_responses(spark, data_dir))
+    return late_listings(read_responses(spark, data_dir))
 
 
 def land_late_listings(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write the listings that were shown only after their day as day files of that day, ready to be loaded."""
+    """Write each day that has late listings as a whole day file, on-time and late rows together, ready to be staged."""
     folders = DayFolders(spark, target or scratch_folder(spark, "late-day-files"), STAGED_LISTINGS)
-    folders.replace(responses.late_staged_rows(read_responses(spark, data_dir)))
+    received, staged = read_responses(spark, data_dir), read_table_if_any(spark, data_dir, "staged_listings")
+    unstaged = received.where(~on_days("ds", distinct_days(staged, "ds")))
+    folders.replace(whole_days(late_staged_rows(received), [staged, flatten_listings(unstaged), folders.read()]))
     return folders.read()
 
 

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rooftree.functions.conversions import leading_date, to_count
-from rooftree.functions.json_values import JSON_OBJECT, json_kind, json_number, json_string, read_as
-from rooftree.functions.listings import LISTING_IDENTITY
+from rooftree.functions.conversions import to_count
+from rooftree.functions.json_values import JSON_OBJECT, json_kind, read_as
 from rooftree.functions.unicode import unshield
 from rooftree.operators.calendar import day_span
-from rooftree.operators.joins import look_up
-from rooftree.operators.lineage import materialize
-from rooftree.plans.landing import LISTING_SHAPE, staged_columns
+from rooftree.plans.paging import next_pages, usable_pages
 from rooftree.plans.requests import PAGE_LIMIT, REQUEST, expand_plans
 from rooftree.plans.responses import OK, listing_records, parse_responses
-from rooftree.schemas import STAGED_LISTINGS
 
 
 def response_outcomes(responses: DataFrame) -> DataFrame:
@@ -43,7 +39,7 @@ def coverage_gaps(plans: DataFrame, responses: DataFrame) -> DataFrame:
 def full_pages(responses: DataFrame) -> DataFrame:
     """Responses that reached the page limit. Pages run newest first, so only one showing an earlier day is whole."""
     return (
-        _dated_pages(responses)
+        usable_pages(responses)
         .where(F.col("records") >= PAGE_LIMIT)
         .select(
             "response_id",
@@ -54,7 +50,7 @@ def full_pages(responses: DataFrame) -> DataFrame:
             "records",
             F.array_size(F.filter("days", lambda day: day == F.col("ds"))).alias("day_records"),
             "oldest_day",
-            "may_miss",
+            (~F.col("reaches_back")).alias("may_miss"),
         )
     )
 
@@ -62,36 +58,12 @@ def full_pages(responses: DataFrame) -> DataFrame:
 def follow_ups(plans: DataFrame, responses: DataFrame) -> DataFrame:
     """What to ask for so that each planned request has all listings of each day, in the columns that a fetch takes.
 
-    The `reason` is `unanswered` where no response was usable, which calls for the first page again, and `truncated`
-    where every usable response may have cut listings off, which calls for the page after the longest.
+    `responses` have a `page_offset`. The `reason` is `unanswered` where the first page is still missing, and
+    `truncated` where the pages received may have cut listings off.
     """
-    answered = (
-        _dated_pages(responses)
-        .groupBy(*REQUEST, "ds")
-        .agg(F.bool_and("may_miss").alias("truncated"), F.max("records").alias("received"))
-    )
-    reason = F.when(F.col("truncated").isNull(), "unanswered").when(F.col("truncated"), "truncated")
-    return (
-        _due(plans, responses)
-        .join(answered, [*REQUEST, "ds"], "left")
-        .withColumns({"page_offset": F.col("page_offset") + F.zeroifnull("received"), "reason": reason})
-        .where(F.col("reason").isNotNull())
-        .select(*REQUEST, "ds", "page_offset", "page_limit", "sort_order", "reason")
-    )
-
-
-def late_listings(responses: DataFrame) -> DataFrame:
-    """Complete listings that only pages of later days show, so that no day's landing keeps them."""
-    return _first_late_sightings(responses).drop("position").withColumn("days_late", F.datediff("seen_ds", "list_day"))
-
-
-def late_staged_rows(responses: DataFrame) -> DataFrame:
-    """The `late_listings` as staged rows of their own day, taken from the page that first showed them."""
-    first_sightings = materialize(_first_late_sightings(responses), "late-sightings")
-    wanted = first_sightings.select("response_id", "position", F.col("list_day").alias("ds"))
-    records = listing_records(responses, LISTING_SHAPE)
-    rows = records.select("response_id", "position", *staged_columns(F.col("record")))
-    return look_up(rows, wanted, ["response_id", "position"]).select(STAGED_LISTINGS.names)
+    reason = F.when(F.col("page_offset") == 0, "unanswered").otherwise("truncated").alias("reason")
+    requests = next_pages(_due(plans, responses), usable_pages(responses))
+    return requests.select(*REQUEST, "ds", "page_offset", "page_limit", "sort_order", reason)
 
 
 def field_drift(responses: DataFrame, depth: int = 3) -> DataFrame:
@@ -120,36 +92,3 @@ def _due(plans: DataFrame, responses: DataFrame) -> DataFrame:
     """Each distinct planned request on each day `ds` from the first to the last that has responses."""
     planned = expand_plans(plans).drop("endpoint_position", "market_position").distinct()
     return planned.withColumn("ds", F.explode(F.sequence(*day_span(responses, "ds"))))
-
-
-def _dated_pages(responses: DataFrame) -> DataFrame:
-    """Usable responses with their number of `records`, these records' `days`, and whether the page `may_miss` some."""
-    reaches_back = (F.col("oldest_day") < F.col("ds")).eqNullSafe(True)
-    return (
-        parse_responses(responses, "struct<list_date: string>")
-        .where(F.col("outcome") == OK)
-        .withColumn("days", F.transform("results", lambda record: leading_date(record["list_date"])))
-        .withColumns({"records": F.array_size("results"), "oldest_day": F.array_min("days")})
-        .withColumn("may_miss", (F.col("records") >= PAGE_LIMIT) & ~reaches_back)
-    )
-
-
-def _first_late_sightings(responses: DataFrame) -> DataFrame:
-    shape = """struct<property_id: variant, status: variant, list_date: variant, list_price: variant,
-                      location: struct<address: struct<line: variant>>>"""
-    sightings = (
-        listing_records(responses, shape)
-        .where(F.col("record.location.address.line").isNotNull())
-        .withColumns({key: json_string(F.col("record")[key]) for key in LISTING_IDENTITY})
-        .withColumn("list_price", json_number(F.col("record.list_price")))
-        .withColumn("list_day", leading_date(F.col("list_date")))
-        .dropna(subset=LISTING_IDENTITY)
-        .where(F.col("ds") >= F.col("list_day"))
-    )
-    sighting = F.struct(F.col("ds").alias("seen_ds"), "response_id", "position", "list_price")
-    return (
-        sightings.groupBy(*LISTING_IDENTITY, "list_day")
-        .agg(F.min(sighting).alias("first"))
-        .select(*LISTING_IDENTITY, "list_day", "first.*")
-        .where(F.col("seen_ds") > F.col("list_day"))
-    )

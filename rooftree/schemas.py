@@ -33,6 +33,9 @@ LISTING_RESPONSES = schema_of(
     body=TEXT,
 )
 
+# Responses to requests that may have skipped the newest `page_offset` listings.
+PAGED_RESPONSES = T.StructType([*LISTING_RESPONSES[:-1], T.StructField("page_offset", INT), LISTING_RESPONSES["body"]])
+
 # The 22 columns of a day file, and the business day that the file belongs to.
 STAGED_LISTINGS = schema_of(
     property_id=TEXT,
@@ -90,6 +93,7 @@ FACT_TABLE = "fact_property_listing"
 TABLES = {
     "fetch_plans": FETCH_PLANS,
     "listing_responses": LISTING_RESPONSES,
+    "paged_responses": PAGED_RESPONSES,
     "staged_listings": STAGED_LISTINGS,
     "dim_date": schema_of(sk_date=BIGINT, date=DATE, month=DATE, year=INT),
     "dim_broker": schema_of(sk_broker=BIGINT, broker=TEXT, insert_date=DATE),

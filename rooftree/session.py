@@ -15,7 +15,10 @@ START_SETTINGS = {"spark.executorEnv.LC_ALL": "C.UTF-8", "spark.ui.enabled": "fa
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    # Streams never drop late rows, so their state outgrows the heap and belongs on disk.
+}
+
+# Streams never drop late rows, so their state outgrows the heap and belongs on disk.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

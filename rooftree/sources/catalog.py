@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from rooftree.sources import storage
-from rooftree.sources.day_folders import Written, write_by_day
+from rooftree.sources.day_folders import DayFolders, Written, write_by_day
 from rooftree.sources.scratch import scratch_database, scratch_folder
 
 
@@ -93,21 +93,10 @@ class Table:
             self.spark.sql(f"INSERT OVERWRITE {self.full_name} {self._partition(day)} SELECT {nulls} WHERE false")
 
     def append_once(self, rows: DataFrame, holding_folder: str, *, clustered: bool = False) -> None:
-        """Append rows to a table of days, such that calling again with the same `holding_folder` adds nothing.
-
-        The rows are written to the holding folder and its files then move into the table one by one. After a stop
-        at any point, a second call finds either an unfinished write, which it repeats, or the files still to move.
-        """
-
-        def write(folder: str) -> None:
-            self._write_days(rows, lambda out: out.parquet(folder, partitionBy=self.day_column), clustered)
-
-        finished = storage.complete_versions(self.spark, holding_folder)
-        held = finished[0] if finished else storage.write_version(self.spark, holding_folder, write)
-        for file in storage.find(self.spark, held, f"{self.day_column}=*/*.parquet"):
-            storage.move(self.spark, f"{held}/{file}", f"{self.location}/{file}")
-        if folders := storage.find(self.spark, held, f"{self.day_column}=*"):
-            partitions = " ".join(self._partition(date.fromisoformat(name.split("=")[1])) for name in folders)
+        """Append rows to a table of days, such that calling again with the same `holding_folder` adds nothing."""
+        folders = DayFolders(self.spark, self.location, self.schema, self.day_column)
+        folders.append_once(rows, holding_folder, clustered=clustered)
+        if partitions := " ".join(map(self._partition, folders.stored_days())):
             self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {partitions}")
             self.spark.catalog.refreshTable(self.full_name)
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, field
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
@@ -59,6 +60,22 @@ class DayFolders:
 
         return write_by_day(rows.to(self.schema), self.day_column, save).rows
 
+    def append_once(self, rows: DataFrame, holding_folder: str, *, clustered: bool = False) -> None:
+        """Add rows to their Parquet days, such that calling again with the same `holding_folder` adds nothing.
+
+        The rows are written to the holding folder, and its days then move into place. After a stop at any point, a
+        second call finds either an unfinished write, which it repeats, or the days still to move.
+        """
+
+        def write(folder: str) -> None:
+            save = partial(DataFrameWriter.parquet, path=folder, partitionBy=self.day_column)
+            write_by_day(rows.to(self.schema), self.day_column, save, clustered)
+
+        finished = storage.complete_versions(self.spark, holding_folder)
+        held = finished[0] if finished else storage.write_version(self.spark, holding_folder, write)
+        for day in storage.find(self.spark, held, f"{self.day_column}=*"):
+            storage.move_into(self.spark, f"{held}/{day}", f"{self.root}/{day}")
+
     def replace(self, rows: DataFrame, days: Collection[date] = (), *, clustered: bool = False) -> int:
         """Replace every day that occurs in `rows`, and empty those of `days` that do not. Returns the row count."""
 

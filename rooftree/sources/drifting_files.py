@@ -50,7 +50,7 @@ def _layouts(spark: SparkSession, day: str) -> list[tuple[StructType, str]]:
         if "CANNOT_MERGE" not in str(failure):
             raise
     files = [f"{day}/{name}" for name in storage.find(spark, day, "*.parquet")]
-    return [(spark.read.parquet(file).schema, file) for file in files]
+    return side_by_side(spark, lambda file: (spark.read.parquet(file).schema, file), files)
 
 
 def _day_in_path() -> Column:

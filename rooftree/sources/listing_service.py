@@ -9,9 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rooftree import schemas
-from rooftree.operators.joins import look_up
 from rooftree.operators.lineage import materialize
-from rooftree.operators.sizes import spread_if_small
 from rooftree.sources.http import HttpClient
 
 # The service's name for each parameter of a page, by column of the request matrix.
@@ -33,7 +31,7 @@ class ListingService:
     connections: int | None = None
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """One row of `listing_responses` for each distinct request: a `plan_id`, a day `ds` and the columns of a page.
+        """One response for each distinct request: a `plan_id`, a day `ds` and the columns of a page.
 
         A page shows the newest listings of whatever day, so it is fetched once, however many plans and days want it.
         The answers are stored before anything else is done with them: a lost executor costs no second request.
@@ -42,11 +40,11 @@ class ListingService:
         connections = self.connections or requests.sparkSession.sparkContext.defaultParallelism
         pages = requests.select(PAGE).distinct().repartition(connections, *PAGE)
         answers = pages.mapInArrow(self._ask, f"{pages.schema.toDDL()}, fetched_at TIMESTAMP_NTZ, body STRING")
-        # Requests are few bytes and answers many, so the requests are dealt out before they take their answers on.
+        # Bodies are many times larger than their files, so they are never broadcast.
         return (
-            look_up(spread_if_small(requests, *requests.columns), materialize(answers, "answers"), PAGE)
+            requests.join(materialize(answers, "answers").hint("merge"), PAGE)
             .withColumn("response_id", F.xxhash64("fetched_at", *requests.columns))
-            .select(schemas.LISTING_RESPONSES.names)
+            .select(schemas.PAGED_RESPONSES.names)
         )
 
     def _ask(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,8 +2,10 @@
 
 import json
 from collections.abc import Collection, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -27,16 +29,14 @@ class SearchIndex:
     def replace_days(self, collection: str, documents: DataFrame, days: Collection[date]) -> int:
         """Make `documents` (`ds`, `document`, read from files) the collection's content for `days`.
 
-        Each document gets an id from its day and its place in the files, so a task that runs again overwrites what
-        it sent before, and equal documents stay apart. The commit is sent only after every task has succeeded.
+        Each document gets an id from its day, a stamp of this call and its place in the files. So a task that runs
+        again overwrites what it sent before, and equal documents stay apart. The days' earlier documents are deleted
+        only after every task has succeeded, just before the commit, so a failure never costs the index a document.
         Returns the number of documents.
         """
-        for day in sorted(days):
-            self._update(collection, json.dumps({"delete": {"query": f"id:{day:%Y%m%d}_*"}}))
-
-        day_digits = F.replace(F.col("ds").cast("string"), F.lit("-"))
-        fields = F.substr("document", F.lit(2))
-        with_id = F.format_string('{"id":"%s_%d",%s', day_digits, F.monotonically_increasing_id(), fields)
+        stamp, day_digits = uuid4().hex[:12], F.replace(F.col("ds").cast("string"), F.lit("-"))
+        name = F.concat_ws("_", day_digits, F.lit(stamp), F.monotonically_increasing_id().cast("string"))
+        with_id = F.format_string('{"id":"%s",%s', name, F.substr("document", F.lit(2)))
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -47,10 +47,21 @@ class SearchIndex:
 
         senders = documents.coalesce(self.connections) if self.connections else documents
         receipts = senders.select(with_id).mapInArrow(send, "sent BIGINT")
-        sent = receipts.agg(F.sum("sent")).first()[0] or 0
+        try:
+            sent = receipts.agg(F.sum("sent")).first()[0] or 0
+        except Exception:
+            # Anyone's next commit would show the part that did arrive beside the earlier documents.
+            with suppress(OSError):
+                self._delete(collection, f"id:????????_{stamp}_*")
+            raise
+        for day in sorted(days):
+            self._delete(collection, f"id:{day:%Y%m%d}_* AND NOT id:{day:%Y%m%d}_{stamp}_*")
         self._update(collection, json.dumps({"commit": {}}))
         return sent
 
+    def _delete(self, collection: str, query: str) -> None:
+        self._update(collection, json.dumps({"delete": {"query": query}}))
+
     def _admin(self, **query: str) -> dict:
         return self.server.call("admin/cores", {**query, "wt": "json"}).require_json()
 

@@ -6,6 +6,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+from rooftree.concurrency import side_by_side
+
 _COMPLETE = "_complete"
 
 
@@ -55,6 +57,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def move_into(spark: SparkSession, source: str, target: str) -> None:
+    """Publish a folder of Parquet files in one step. Only if `target` exists do the files join it one by one."""
+    if not exists(spark, target):
+        move(spark, source, target)
+    else:
+        names = find(spark, source, "*.parquet")
+        side_by_side(spark, lambda name: move(spark, f"{source}/{name}", f"{target}/{name}"), names)
+
+
 def complete_versions(spark: SparkSession, root: str) -> list[str]:
     """The folders that `write_version` finished below `root`, oldest first."""
     return [f"{root}/{marker.split('/')[0]}" for marker in find(spark, root, f"v*/{_COMPLETE}")]

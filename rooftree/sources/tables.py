@@ -14,6 +14,12 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(schema).parquet(_table_path(spark, data_dir, table)).to(schema)
 
 
+def read_table_if_any(spark: SparkSession, data_dir: str, table: str, schema: StructType | None = None) -> DataFrame:
+    """The table in its own or another `schema`, or no rows if the folder lacks it."""
+    schema, path = schema or schemas.TABLES[table], _table_path(spark, data_dir, table)
+    return spark.read.schema(schema).parquet(path).to(schema) if storage.exists(spark, path) else no_rows(spark, schema)
+
+
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, schemas.FACT_TABLE)
 
@@ -27,6 +33,13 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread_if_small(read_table(spark, data_dir, "listing_responses"), "response_id")
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses of both tables with their `page_offset`, which is 0 where none was recorded."""
+    tables = ("listing_responses", "paged_responses")
+    first, paged = (read_table_if_any(spark, data_dir, table, schemas.PAGED_RESPONSES) for table in tables)
+    return spread_if_small(first.union(paged).fillna({"page_offset": 0}), "response_id")
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(1).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)).limit(0)
 

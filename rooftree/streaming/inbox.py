@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from rooftree.operators.sizes import partitions_for, shuffle_partitions
 from rooftree.schemas import DATE
-from rooftree.session import briefly_set
+from rooftree.session import STATE_SETTINGS, briefly_set, set_defaults
 from rooftree.sources import storage
 from rooftree.sources.scratch import scratch_folder
 
@@ -41,8 +41,10 @@ class StreamJob(ABC):
     def run(self, inbox: str, every: str | None = None, partitions: int | None = None) -> None:
         """Work off the Parquet files in `inbox`, or in its day folders, and stop; or look for more `every` so often.
 
-        The first run fixes the number of `partitions` that hold the state. By default it is the session's.
+        The first run fixes the number of `partitions` that hold the state. By default it is the session's. The state is
+        kept in RocksDB, unless the session's owner has chosen another store.
         """
+        set_defaults(self.spark, STATE_SETTINGS)
         writers = self.writers(self._arrivals(inbox))
         trigger = {"processingTime": every} if every else {"availableNow": True}
         running = []

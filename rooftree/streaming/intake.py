@@ -8,12 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructField, StructType
 
 from rooftree.plans.documents import DOCUMENT_LINES, JSON_OPTIONS
-from rooftree.plans.landing import flatten_listings
-from rooftree.plans.responses import OK, parse_responses
+from rooftree.plans.landing import landed_or_unusable
 from rooftree.plans.star import DIMENSIONS
 from rooftree.plans.warehouse import Warehouse
 from rooftree.schemas import FACT, LISTING_RESPONSES, STAGED_LISTINGS, TEXT
 from rooftree.sources.catalog import Database
+from rooftree.sources.day_folders import DayFolders
 from rooftree.streaming.inbox import StreamJob
 from rooftree.streaming.sinks import AppendSink
 
@@ -26,16 +26,26 @@ class Landing(StreamJob):
     SOURCE = LISTING_RESPONSES
 
     @property
-    def listings(self) -> AppendSink:
-        return AppendSink(self.spark, f"{self.root}/listings", STAGED_LISTINGS, "ds")
+    def listings(self) -> DayFolders:
+        return DayFolders(self.spark, f"{self.root}/listings/data", STAGED_LISTINGS)
 
     @property
-    def unusable(self) -> AppendSink:
-        return AppendSink(self.spark, f"{self.root}/unusable", UNUSABLE_RESPONSES, "ds")
+    def unusable(self) -> DayFolders:
+        return DayFolders(self.spark, f"{self.root}/unusable/data", UNUSABLE_RESPONSES)
 
     def writers(self, arrivals: DataFrame) -> list[DataStreamWriter]:
-        set_aside = parse_responses(arrivals).where(F.col("outcome") != OK)
-        return [self.listings.writer(flatten_listings(arrivals)), self.unusable.writer(set_aside)]
+        writer = landed_or_unusable(arrivals).writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
+        return [writer.foreachBatch(self.land_batch)]
+
+    def land_batch(self, parsed: DataFrame, batch_id: int) -> None:
+        """Both sinks are fed from one parse. Run again after a stop, a batch adds nothing twice to either."""
+        try:
+            parsed.persist()
+            for part, sink in (("landed", self.listings), ("unusable", self.unusable)):
+                rows = parsed.dropna(subset=part).select(f"{part}.*")
+                sink.append_once(rows, f"{self.root}/checkpoint/{part}/{batch_id}")
+        finally:
+            parsed.unpersist()
 
     def read(self) -> DataFrame:
         return self.listings.read()

@@ -4,6 +4,10 @@ Listings are stored days late and must still count, so none of these sets a wate
 number of keys, and never with the number of rows that one key has.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -11,7 +15,6 @@ from pyspark.sql.streaming import DataStreamWriter
 from rooftree.functions.conversions import to_identifier
 from rooftree.functions.json_values import json_string
 from rooftree.functions.listings import CITY, LISTING_IDENTITY, OFFER, if_positive, is_positive, is_rent, is_sale
-from rooftree.operators.top_rows import LANES
 from rooftree.plans.conform import with_date_and_time
 from rooftree.plans.responses import OK, listing_records, parse_responses
 from rooftree.schemas import (
@@ -169,6 +172,16 @@ class SaleRentMatches(StreamJob):
 
 
 def _first_of_each(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Streaming `dropDuplicates` shuffles every copy to one task, so copies are thinned out in lanes first."""
-    laned = rows.withColumn("_lane", F.spark_partition_id() % LANES).dropDuplicates([*keys, "_lane"])
-    return laned.drop("_lane").dropDuplicates(keys)
+    """One row and one entry of state per key.
+
+    Streaming `dropDuplicates` shuffles every copy to one task, and Spark has no form of it that is partial and keeps
+    no state. So each task first drops the copies within every Arrow batch of its rows.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)

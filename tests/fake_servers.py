@@ -50,6 +50,16 @@ class FakeListingService(FakeServer):
         return self.replies.get(call["query"]["city"], Reply(None, "timed out"))
 
 
+@dataclass(frozen=True)
+class PagingListingService(FakeServer):
+    # What every market shows, the newest first.
+    listings: list[dict]
+
+    def answer(self, call: dict) -> Reply:
+        results = self.listings[int(call["query"]["offset"]) :][: int(call["query"]["limit"])]
+        return Reply(200, json.dumps({"status": 200, "data": {"home_search": {"results": results}}}))
+
+
 @dataclass(frozen=True)
 class FakeSearchServer(FakeServer):
     # So many attempts of each task have their documents stored and are refused all the same.
@@ -70,7 +80,8 @@ class FakeSearchServer(FakeServer):
             if isinstance(body, list):
                 pending |= {document.pop("id"): document for document in body}
             elif "delete" in body:
-                pending = {key: pending[key] for key in pending if not fnmatch(f"id:{key}", body["delete"]["query"])}
+                chosen, _, spared = body["delete"]["query"].replace("id:", "").partition(" AND NOT ")
+                pending = {key: pending[key] for key in pending if not fnmatch(key, chosen) or fnmatch(key, spared)}
             else:
                 committed = dict(pending)
         return list(committed.values())

@@ -266,4 +266,8 @@ def _responses(dice: random.Random) -> dict[str, list[dict]]:
         {"plan_id": 3, "endpoints": [], "state_codes": ["NO"], "cities": ["Ash"]},
         {"plan_id": 4, "endpoints": ["for-sale"], "state_codes": [], "cities": []},
     ]
-    return {"listing_responses": responses, "fetch_plans": plans}
+    paged = [
+        {**dice.choice([*responses[:30], *responses[-5:] * 4]), "response_id": number, "page_offset": offset}
+        for number, offset in enumerate(dice.choices([0, 0, 150, 200, 400, 900], k=80), 2_000)
+    ]
+    return {"listing_responses": responses, "paged_responses": paged, "fetch_plans": plans}

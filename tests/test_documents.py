@@ -52,3 +52,10 @@ def test_days_that_changed_after_their_export_are_found(spark, tmp_path):
     store.export(star(1, 2, 3, None))
     verdicts = export_verdicts(star(1, 9, None, 4), store).orderBy("ds").collect()
     assert [row.verdict for row in verdicts] == ["current", "stale", "orphaned", "missing"]
+
+
+def test_a_full_export_leaves_nothing_of_days_that_lost_their_rows(spark, tmp_path):
+    store = DocumentStore(spark, str(tmp_path))
+    for days in (DAYS, DAYS[:1]):
+        store.export(star_of(spark, facts=[{"insert_date": day} for day in days]))
+    assert [row.ds for row in store.inventory().collect()] == DAYS[:1]

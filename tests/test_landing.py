@@ -74,6 +74,12 @@ def test_a_malformed_response_is_skipped_unless_the_mode_is_strict(spark, body,
         flatten_listings(responses, strict=True).collect()
 
 
+def test_no_text_behind_a_page_makes_it_usable(spark):
+    tails = ['],"x":[1', '],"closed":true}', "]", ",1", ",{}]", ',{"_seal":""}]', ",[1", "}", " x"]
+    assert flatten_listings(responses_of(spark, *(page(listing()) + tail for tail in tails))).isEmpty()
+    assert flatten_listings(responses_of(spark, f" \n{page(listing())}\r\n")).count() == 1
+
+
 def test_a_declined_request_fails_nothing_even_in_strict_mode(spark):
     assert flatten_listings(responses_of(spark, page(listing(), status=429)), strict=True).isEmpty()
 

@@ -1,6 +1,7 @@
 """The clients of the listing service and the search server, with the network replaced."""
 
 import io
+from dataclasses import replace
 from urllib.error import HTTPError, URLError
 
 import pytest
@@ -56,11 +57,11 @@ def test_each_page_is_fetched_once_and_every_request_gets_its_answer(spark, tmp_
         {"plan_id": 1, "endpoints": ["for-sale"], "state_codes": ["NO"] * 3, "cities": ["Île & Bay", "Gone", "Far"]},
         {"plan_id": 2, "endpoints": ["for-sale"], "state_codes": ["NO"] * 2, "cities": ["Île & Bay"] * 2},
     ]
-    server = FakeListingService(tmp_path, {"Île & Bay": Reply(200, "{}"), "Gone": Reply(404, "<html>")})
+    server = FakeListingService(tmp_path, {"Île & Bay": Reply(200, page()), "Gone": Reply(404, "<html>")})
     service, archive = ListingService(server.client(Key=API_KEY)), Site.scratch(spark).responses
     responses = fetch_missing_pages(service, frame(spark, "fetch_plans", plans), archive, [DAY])
 
-    answers = [(1, "Far", None), (1, "Gone", "<html>"), (1, "Île & Bay", "{}"), *[(2, "Île & Bay", "{}")] * 2]
+    answers = [(1, "Far", None), (1, "Gone", "<html>"), (1, "Île & Bay", page()), *[(2, "Île & Bay", page())] * 2]
     assert sorted(responses.select("plan_id", "city", "body").collect()) == answers
     assert responses.select("response_id").distinct().count() == len(answers)
     (call,) = (call for call in server.calls() if call["query"]["city"] == "Île & Bay")
@@ -86,8 +87,8 @@ def test_a_fetch_fails_while_the_service_is_down_and_later_ones_fill_only_the_ga
 
 def test_the_follow_up_of_a_full_page_asks_for_the_next_one(spark, tmp_path):
     plan = {"plan_id": 1, "endpoints": ["for-sale"], "state_codes": ["NO"], "cities": ["Ash"]}
-    full_page = response(1, page(*[listing()] * 200))
-    requests = follow_ups(frame(spark, "fetch_plans", [plan]), frame(spark, "listing_responses", [full_page]))
+    full_page = response(1, page(*[listing()] * 200), page_offset=0)
+    requests = follow_ups(frame(spark, "fetch_plans", [plan]), frame(spark, "paged_responses", [full_page]))
     server = FakeListingService(tmp_path, {"Ash": Reply(200, page())})
     assert ListingService(server.client()).fetch(requests).select("ds", "body").collect() == [(DAY, page())]
     assert [call["query"]["offset"] for call in server.calls()] == ["200"]
@@ -108,3 +109,13 @@ def test_nothing_is_committed_when_documents_are_refused(store, tmp_path):
     with pytest.raises(Exception, match="HTTP status 400"):
         SearchIndex(server.client()).replace_days(FACT_TABLE, store.read(FACT_TABLE), [DAY, NEXT_DAY])
     assert server.searchable(FACT_TABLE) == []
+
+
+def test_a_failed_republish_keeps_the_earlier_documents_through_another_days_commit(store, tmp_path):
+    server = FakeSearchServer(tmp_path)
+    store.publish(SearchIndex(server.client()))
+    before = sorted(server.searchable(FACT_TABLE), key=str)
+    with pytest.raises(Exception, match="HTTP status 400"):
+        store.publish(SearchIndex(replace(server, failing_attempts=99).client(), documents_per_request=2), [DAY])
+    store.publish(SearchIndex(server.client()), [NEXT_DAY])
+    assert sorted(server.searchable(FACT_TABLE), key=str) == before

@@ -5,6 +5,8 @@ from dataclasses import dataclass
 from datetime import timedelta
 from pathlib import Path
 
+import pytest
+
 from rooftree.plans.documents import parse_fact_documents
 from rooftree.plans.duckdb_sql import CONFORMED_LISTINGS, RECORDS, json_string
 from rooftree.plans.star import DIMENSIONS, LOCATION
@@ -71,7 +73,7 @@ def test_landing_loading_and_export_feed_each_other(spark, tmp_path):
     loading = Loading(spark, str(tmp_path / "warehouse"), scratch_database("test"))
     for number, day in enumerate((DAY, NEXT_DAY)):
         Feed(landing, "listing_responses").deliver(response(number, page(listing(str(number), day)), day))
-        loading.run(landing.listings.folder)
+        loading.run(landing.listings.root)
         export.run(f"{loading.root}/{FACT_TABLE}")
     facts = parse_fact_documents(export.read()).select("property_id", "insert_date", "sk_date")
     assert_same_rows(facts, [(0, DAY, 1), (1, NEXT_DAY, 2)])
@@ -126,7 +128,19 @@ def test_an_update_sink_needs_nothing_older_than_its_last_whole_result(spark, tm
     assert len({Path(file).parent for file in sink.read().inputFiles()}) == 2
 
 
-def test_streamed_facts_lead_back_to_their_own_members(spark, odd_dir):
+def test_a_listing_has_one_entry_of_state_however_many_files_show_it(spark, tmp_path):
+    responses = frame(spark, "listing_responses", [response(number, page(listing())) for number in range(8)])
+    responses.repartition(4).write.parquet(str(tmp_path / "inbox"))
+    NewListingAlerts(spark, str(tmp_path)).run(str(tmp_path / "inbox"))
+    assert len(list(tmp_path.glob("checkpoint/state/[0-9]*"))) == 1
+    assert spark.read.load(str(tmp_path / "checkpoint"), "statestore").count() == 1
+    assert "RocksDB" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_streamed_facts_lead_back_to_their_own_members(spark, odd_dir, request, large):
+    if large:
+        request.getfixturevalue("as_if_large")
     is_placed = " || ".join(LOCATION.natural_key) + " IS NOT NULL"
     places = ", ".join(f"if({is_placed}, {part}, NULL)" for part in LOCATION.natural_key)
     own = "ds, list_time, property_id, status, list_price, date, broker, type, year_built"

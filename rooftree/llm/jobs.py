@@ -108,7 +108,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
     """The chain that the folder's labels allow: whether a text is junk, and with that, whether it is toxic."""
-    labels = read_corpus_table(spark, data_dir, "labels").withColumn("low_quality", 1 - F.col("quality"))
+    labels = read_corpus_table(spark, data_dir, "labels").withColumn("low_quality", 1 - F.col("quality").cast("int"))
     return train_toxicity_model(read_corpus_table(spark, data_dir, "documents"), labels, ["low_quality", "toxic"])
 
 

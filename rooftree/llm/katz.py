@@ -7,12 +7,12 @@ Small counts are discounted by Good-Turing. `backoff(h)` hands exactly the freed
 every distribution sums to 1. Where no count is discounted, `total(h)` is raised by one, so that some mass is freed.
 The mass freed from single words is shared by the words never seen, whose number is estimated (Chao, 1984).
 
-A model is a folder of hash-partitioned tables, none of which is ever gathered in one place:
+A model is a folder of tables, partitioned by order and within that by a hash. None is ever gathered in one place:
 
-    vocabulary    word, count, word_id
-    ngrams_N      w1 ... wN, count                 for each order N from 2
-    contexts_N    w1 ... wN-1, total, backoff
-    discounts     order, discounted                written last
+    vocabulary          word, count, word_id
+    ngrams/order=N      w1 ... wN, count                 for each order N from 2
+    contexts/order=N    w1 ... wN-1, total, backoff
+    discounts           order, discounted                written last
 """
 
 from collections.abc import Callable, Mapping
@@ -147,7 +147,7 @@ class KatzModel:
         names, count, small = _word_columns(order), F.col("count"), Observation()
         counted = count_keys(blocks, lambda row: _ngrams(row, order), names, self.unigrams.tokens)
         tallies = (F.count_if(count == value).alias(str(value)) for value in range(1, LAST_DISCOUNTED + 2))
-        ngrams = store(counted.observe(small, *tallies), f"{self._folder}/ngrams_{order}")
+        ngrams = store(counted.observe(small, *tallies), f"{self._folder}/ngrams/order={order}")
         self._discounts[order] = good_turing({int(value): tally for value, tally in small.get.items()})
 
         sums = (
@@ -163,7 +163,7 @@ class KatzModel:
         total = F.col("seen") + spare
         backoff = (F.col("freed") + spare) / total / (1 - F.col("covered"))
         contexts = sums.select(*names[:-1], total.alias("total"), backoff.alias("backoff"))
-        store(contexts, f"{self._folder}/contexts_{order}")
+        store(contexts, f"{self._folder}/contexts/order={order}")
 
     def _with_lower_probability(self, ngrams: DataFrame, order: int) -> DataFrame:
         """Add `lower`, the probability of each n-gram's last word without its first. That part was always seen."""
@@ -176,8 +176,8 @@ class KatzModel:
 
             return ngrams.withColumn("lower", probability(*shorter))
 
-        counts = self.table(f"ngrams_{order - 1}").toDF(*shorter, "lower_count")
-        totals = self.table(f"contexts_{order - 1}").drop("backoff").toDF(*shorter[:-1], "lower_total")
+        counts = self.table(f"ngrams/order={order - 1}").toDF(*shorter, "lower_count")
+        totals = self.table(f"contexts/order={order - 1}").drop("backoff").toDF(*shorter[:-1], "lower_total")
         joined = look_up(look_up(ngrams, counts, shorter), totals, shorter[:-1], counted_in=ngrams)
         return joined.withColumn("lower", self._discounted(F.col("lower_count"), order - 1) / F.col("lower_total"))
 
@@ -209,7 +209,7 @@ class KatzModel:
             return report(row, steps, np.log10(probability(highest)))
 
         tables = [
-            Table(self.table(f"{kind}_{order}"), width)
+            Table(self.table(f"{kind}/order={order}"), width)
             for order in discounts
             for kind, width in (("ngrams", order), ("contexts", order - 1))
         ]

@@ -40,7 +40,7 @@ FURNITURE_WORDS = frozenset(
     "recommended related replies reply responses search share sharing side sidebar signup social sponsor sponsored "
     "subscribe toolbar topbar topnav".split()
 )
-ARTICLE_WORDS = frozenset("article entry main post story".split())
+ARTICLE_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<(?P<end>/?)(?P<name>[A-Za-z][^\s/>]*+)(?P<rest>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
@@ -59,6 +59,7 @@ _BLOCKS = PROSE | LISTS | CONTAINERS
 @dataclass(slots=True, eq=False)
 class Element:
     name: str
+    attributes: str = ""
     parent: "Element | None" = None
     block: "Element | None" = None
     marked_furniture: bool = False
@@ -117,10 +118,10 @@ class Page:
         return outermost
 
     def _wraps_the_page(self, element: Element) -> bool:
-        """A form or a layout class around the title and most of the text is no furniture."""
+        """A form or a layout class around the title and several paragraphs, or most of the text, is no furniture."""
         own, overall = (part.words - part.link_words for part in (element, self.root))
-        can_wrap = element.name != "header" or element.has_article
-        return can_wrap and element.has_title and element.paragraphs + element.has_article > 0 and 2 * own > overall
+        has_text = element.paragraphs > 2 or (2 * own > overall and (element.paragraphs or element.has_article))
+        return bool(element.has_title and has_text and (element.name != "header" or element.has_article))
 
     def _start(self, name: str, attributes: str) -> None:
         while name in _BLOCKS and self._current.block.name in ("p", "head", *ENDED_BY.get(name, ())):
@@ -129,10 +130,10 @@ class Page:
             self._close()
 
         parent = self._current
-        element = Element(name, parent, parent.block, in_story=parent.in_story, in_link=parent.in_link)
+        element = Element(name, attributes, parent, parent.block, in_story=parent.in_story, in_link=parent.in_link)
         if name in _BLOCKS:
             element.block = element
-        _read_marks(element, attributes)
+        _read_marks(element)
         # An article within an article is a comment on it.
         element.marked_furniture |= name == "article" and self._open[name] > 0
         self.elements.append(element)
@@ -142,6 +143,8 @@ class Page:
             self._open[name] += 1
 
     def _end(self, name: str) -> None:
+        if name == "p" and not self._open[name]:
+            self._start(name, "")
         still_open = self._open[name] - 1
         while self._open[name] > still_open >= 0:
             self._close()
@@ -169,8 +172,8 @@ def _decoded(text: str) -> str:
     return unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-def _read_marks(element: Element, attributes: str) -> None:
-    name, hints, hidden = element.name, set(), False
+def _read_marks(element: Element) -> None:
+    name, attributes, hints, hidden = element.name, element.attributes, set(), False
     if attributes and name not in ("html", "body"):
         values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
         element.in_link |= name == "a" and "href" in values
@@ -181,7 +184,7 @@ def _read_marks(element: Element, attributes: str) -> None:
         hints = {word.lower() for word in _HINT_WORD.findall(_STATE_CLASS.sub("", names))}
 
     element.marked_article |= name == "article"
-    element.in_story |= name in ARTICLE_WORDS or not hints.isdisjoint(ARTICLE_WORDS)
+    element.in_story |= name in ("article", "main") or not hints.isdisjoint(ARTICLE_WORDS)
     marks = hints & FURNITURE_WORDS if name != "main" else set()
     if name in FURNITURE:
         marks.add(name)

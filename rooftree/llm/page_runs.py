@@ -5,7 +5,7 @@ The zone tells where that is:
 
     article   in the element that the page declares as its article
     links     in an element that is mostly links
-    titled    where no article is declared, in the element that begins with the headline
+    titled    where no article is declared, in the element that the headline opens, or a sibling that continues it
     outside   elsewhere on a page that has one of these two
     cleaned   on a page that has neither, but marks its furniture
     plain     on a page that gives no clue at all
@@ -14,7 +14,8 @@ A piece of furniture counts as a single tag.
 """
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from rooftree.llm.markup import CONTAINERS, LISTS, PROSE, Element, Event, Page
@@ -28,8 +29,8 @@ LONG_BLOCK = 25
 # words or paragraphs than a teaser or a byline has.
 STORY_SHARE, TEASER_WORDS, TEASER_PARAGRAPHS = 0.15, 100, 3
 
-# So many words, such as a date or a section's name, may precede the headline in its element.
-WORDS_BEFORE_HEADLINE = 5
+# So many words, such as a date or a name, may part the headline from the start of its story's element.
+WORDS_BESIDE_HEADLINE = 5
 
 
 class Run(NamedTuple):
@@ -40,23 +41,29 @@ class Run(NamedTuple):
     text: str = ""
 
 
+@dataclass(slots=True)
+class _Extent:
+    """Where an element starts and ends among the events, and what lies before and in it besides furniture."""
+
+    start: int
+    words_before: int
+    unlinked_before: int
+    end: int = 0
+    words: int = 0
+    unlinked: int = 0
+    # Unlinked words that stand in the element itself or in its own paragraphs.
+    direct: int = 0
+
+
 def page_runs(page: Page, clues: Collection[str] = CLUES) -> list[Run]:
     """The page in order, read as if it gave only these `clues`."""
     furniture = page.furniture() if "furniture" in clues else {}
     events = [(element, text) for element, text in page.events if _shows(element, text, furniture)]
     story, story_zone = _find_story(page, events, clues)
-    inside = {story} - {None}
-    for element in page.elements:
-        if element.parent in inside:
-            inside.add(element)
     elsewhere = "outside" if story else "cleaned" if furniture else "plain"
 
-    def zone(holder: Element | None, link_words: int, words: int) -> str:
-        own = story_zone if holder in inside else elsewhere
-        return "links" if 2 * link_words > words and own != "article" else own
-
     runs, pieces, after_break = [], [], False
-    for element, text in events:
+    for place, (element, text) in enumerate(events):
         if text is not None:
             pieces.append((element, text))
             after_break = after_break and not text.strip()
@@ -65,10 +72,10 @@ def page_runs(page: Page, clues: Collection[str] = CLUES) -> list[Run]:
             after_break = True
         else:
             if pieces and (element.name == "br" or element.block is element):
-                runs += _block(pieces, zone)
+                runs += _block(pieces, story_zone if place - 1 in story else elsewhere)
                 pieces = []
-            kind = "furniture" if element in furniture else _kind(element.name)
-            runs.append(Run(("tag", zone(element.parent, element.block.link_words, element.block.words), kind)))
+            zone = _or_links(story_zone if place in story else elsewhere, element.block.link_words, element.block.words)
+            runs.append(Run(("tag", zone, "furniture" if element in furniture else _kind(element.name))))
     return runs
 
 
@@ -76,40 +83,60 @@ def _shows(element: Element, text: str | None, furniture: dict[Element, Element]
     return element not in furniture or (text is None and furniture[element] is element)
 
 
-def _find_story(page: Page, events: Sequence[Event], clues: Collection[str]) -> tuple[Element | None, str]:
-    """The declared article that has the headline or the most words, the element that the headline opens, or `main`."""
-    words_before, own_words, heading_words = _measure(events)
-    headline, least_words = _headline(heading_words, page.title), min(STORY_SHARE * own_words[page.root], TEASER_WORDS)
-    around = list(_ancestors(headline))
-    substantial = (element for element, words in own_words.items() if words > least_words)
-    likely = [*reversed(around), *sorted(substantial, key=own_words.get, reverse=True)] if "article" in clues else []
+def _find_story(page: Page, events: Sequence[Event], clues: Collection[str]) -> tuple[range, str]:
+    """The events and zone of the likeliest declared article, of what the headline opens, or else of `main`."""
+    extents, heading_words = _measure(events)
+    headline = _headline(heading_words, page.title)
+    top, around = extents.get(headline), list(_ancestors(headline))
+    least_words = min(STORY_SHARE * extents[page.root].unlinked, TEASER_WORDS)
+    substantial = (element for element, extent in extents.items() if extent.unlinked > least_words)
+    largest_first = sorted(substantial, key=lambda element: -extents[element].unlinked)
+    likely = [*reversed(around), *largest_first] if "article" in clues else []
 
-    if declared := next((element for element in likely if element.marked_article), None):
-        return declared, "article"
+    def with_headline(element: Element) -> range:
+        own = extents[element]
+        is_near = top and own.words_before - top.words_before - top.words <= WORDS_BESIDE_HEADLINE
+        return range(min(own.start, top.start if is_near else own.start) + 1, own.end)
 
     def has_body(element: Element) -> bool:
-        return own_words[element] - own_words[headline] > least_words or element.paragraphs > TEASER_PARAGRAPHS
+        return extents[element].unlinked - top.unlinked > least_words or element.paragraphs > TEASER_PARAGRAPHS
 
+    if declared := next((element for element in likely if element.marked_article), None):
+        return with_headline(declared), "article"
     holder = next(filter(has_body, around), None)
-    if "headline" in clues and holder and words_before[headline] - words_before[holder] <= WORDS_BEFORE_HEADLINE:
-        return holder, "titled"
-    return next((element for element in likely if element.name == "main"), None), "article"
-
-
-def _measure(events: Sequence[Event]) -> tuple[dict[Element, int], dict[Element, int], dict[Element, list[str]]]:
-    """The number of words before each element and of unlinked words in it, and the words of each main heading."""
-    words_before, own_words, heading_words, seen, unlinked = {}, {}, defaultdict(list), 0, 0
-    for element, text in events:
-        if text is None:
-            words_before.setdefault(element, seen)
-            # The start notes the count so far, and the end takes the difference.
-            own_words[element] = unlinked - own_words.get(element, 0)
+    if "headline" in clues and holder and top.words_before - extents[holder].words_before <= WORDS_BESIDE_HEADLINE:
+        ends = (extent.end for element, extent in extents.items() if _continues(holder, element, extent))
+        return range(top.start + 1, max(ends)), "titled"
+    return next((with_headline(element) for element in likely if element.name == "main"), range(0)), "article"
+
+
+def _continues(holder: Element, element: Element, extent: _Extent) -> bool:
+    """Whether the element is the holder, or a sibling that consists of running text as comments and sidebars do not."""
+    if element.parent is not holder.parent or 10 * extent.direct < 9 * extent.words:
+        return element is holder
+    is_alike = element.name in PROSE or (element.name, element.attributes) == (holder.name, holder.attributes)
+    is_long = extent.direct >= 2 * LONG_BLOCK and element.paragraphs > 1
+    return element is holder or is_long or (is_alike and extent.direct >= LONG_BLOCK)
+
+
+def _measure(events: Sequence[Event]) -> tuple[dict[Element, _Extent], dict[Element, list[str]]]:
+    """The extent of each element, and the words of each main heading."""
+    extents, heading_words, seen, unlinked = {}, defaultdict(list), 0, 0
+    for place, (element, text) in enumerate(events):
+        if text is not None:
+            words, block = text.split(), element.block
+            own = 0 if element.in_link else len(words)
+            seen, unlinked = seen + len(words), unlinked + own
+            for holder in (block, block.parent) if block.name in PROSE else (block,):
+                extents[holder].direct += own
+            if block.name in ("h1", "h2"):
+                heading_words[block] += words
+        elif extent := extents.get(element):
+            extent.end, extent.words = place, seen - extent.words_before
+            extent.unlinked = unlinked - extent.unlinked_before
         else:
-            words = text.split()
-            seen, unlinked = seen + len(words), unlinked + len(words) * (not element.in_link)
-            if element.block.name in ("h1", "h2"):
-                heading_words[element.block] += words
-    return words_before, own_words, heading_words
+            extents[element] = _Extent(place, seen, unlinked)
+    return extents, heading_words
 
 
 def _ancestors(element: Element | None) -> Iterator[Element]:
@@ -125,7 +152,7 @@ def _headline(heading_words: dict[Element, list[str]], title: str) -> Element |
     return max(fitting, key=lambda heading: len(texts[heading]), default=None)
 
 
-def _block(pieces: Sequence[Event], zone: Callable[[Element, int, int], str]) -> list[Run]:
+def _block(pieces: Sequence[Event], zone: str) -> list[Run]:
     """The run of the words between two block tags, if there are any."""
     words = "".join([text for _, text in pieces]).split()
     if not words:
@@ -133,7 +160,11 @@ def _block(pieces: Sequence[Event], zone: Callable[[Element, int, int], str]) ->
     holder = max(pieces, key=lambda piece: len(piece[1].strip()))[0]
     link_words = sum(len(text.split()) for element, text in pieces if element.in_link)
     kind = f"{'long' if len(words) >= LONG_BLOCK else 'short'} {_kind(holder.block.name)}"
-    return [Run(("word", zone(holder, link_words, len(words)), kind), len(words), " ".join(words))]
+    return [Run(("word", _or_links(zone, link_words, len(words)), kind), len(words), " ".join(words))]
+
+
+def _or_links(zone: str, link_words: int, words: int) -> str:
+    return "links" if 2 * link_words > words and zone != "article" else zone
 
 
 def _kind(name: str) -> str:

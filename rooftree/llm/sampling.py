@@ -1,17 +1,17 @@
 """Bounded samples of labelled rows, for fitting models."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # The draw keeps this much more than is needed, so that it hardly ever falls short.
 _SURPLUS = 1.1
 
 
-def bounded_sample(rows: DataFrame, key: Column | str, bound: int) -> DataFrame:
-    """The up to `bound` rows whose `key` has the least hash. Where rows lie, and in which order, has no effect.
+def bounded_sample(rows: DataFrame, key: str, bound: int) -> DataFrame:
+    """A row for each of the up to `bound` values of `key` that have the least hashes, wherever the rows lie.
 
     A filter on the hash comes first, so only about `bound` rows in all are shuffled, and not as many per task.
     """
     draw = F.xxhash64(key).cast("double") / 2.0**64 + 0.5
     share = _SURPLUS * (bound + 100) / max(rows.count(), 1)
-    return rows.where(draw <= share).orderBy(F.xxhash64(key)).limit(bound)
+    return rows.where(draw <= share).dropDuplicates([key]).orderBy(F.xxhash64(key)).limit(bound)

@@ -93,6 +93,20 @@ def test_markup_is_removed_and_nothing_else(weights, inner, text):
     assert main_text(f"<nav><a href=/>Home</a></nav><article>{inner}", weights) == text
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<main><h1>{}</h1><article><p>{}<p>{}<p>{}</article></main>",
+        "<div><div class=a><h1>{}</h1><p>{}<p>{}</div><div class=ad>buy</div><div class=a><p>{}</div></div>",
+        "<div><div class=a><h1>{}</h1><p>{}</div><div class=b><p>{}<p>{}</div></div>",
+    ],
+    ids=["headline outside", "split by an advert", "lead apart"],
+)
+def test_a_story_in_several_elements_stays_whole(weights, layout):
+    blocks = [prose(size, size) for size in (4, 40, 41, 42)]
+    assert main_text(f"{layout.format(*blocks)}<div>All rights reserved</div>", weights) == "\n\n".join(blocks)
+
+
 @pytest.mark.parametrize("piece", ["<div>", "<a href='", "<!--", "<", "</x>", "<b><p>", "<script ", "<p a=b c ", "&"])
 def test_hostile_markup_takes_linear_time(weights, piece):
     started = time.process_time()

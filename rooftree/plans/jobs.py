@@ -4,6 +4,7 @@ The data folder is only read. A job that stores something works on a copy in the
 `target` where it takes one, and returns what it reads back from there.
 """
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +38,7 @@ from rooftree.sources.tables import no_rows, read_responses, read_staged, read_t
 EVENING_RUN = datetime.fromisoformat("2024-03-10T19:30:00-05:00")
 
 # Invented markets, with which registering is rehearsed.
-NEW_MARKETS = [("ZE", "Ambrevale"), ("QV", "Port Ilvenmere")]
+NEW_MARKETS = (("ZE", "Ambrevale"), ("QV", "Port Ilvenmere"))
 
 
 def daily_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +57,17 @@ def request_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return expand_plans(read_table(spark, data_dir, "fetch_plans"))
 
 
-def register_markets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """On a copy of the fetch plans, request sales and rentals for every planned market and for two new ones."""
+def register_markets(
+    spark: SparkSession,
+    data_dir: str,
+    endpoints: Sequence[str] = ENDPOINTS,
+    markets: Sequence[tuple[str, str]] = NEW_MARKETS,
+) -> DataFrame:
+    """On a copy of the fetch plans, request the `endpoints` for every market of a plan and for further `markets`."""
     site, plans = Site.scratch(spark), read_table(spark, data_dir, "fetch_plans")
     plans.write.parquet(f"{site.root}/fetch_plans")
     planned = plans.select(F.inline(F.arrays_zip("state_codes", "cities")))
-    site.register_markets(ENDPOINTS, markets_named(spark, NEW_MARKETS).union(planned))
+    site.register_markets(endpoints, markets_named(spark, markets).union(planned))
     return site.fetch_plans()
 
 

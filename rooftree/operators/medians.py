@@ -47,12 +47,12 @@ def group_medians(
     spanned = look_up(stacked, all_spans.where(_is_open(span)), series, nulls_match=True, key_counts=sizes)
     middle = spanned.where(F.col("_value").between(span["low"], span["high"]))
     tally = middle.groupBy(*series, "_value", span["before"].alias("_before"), span["total"].alias("_total"))
-    found = _sorted_medians(materialize(tally.agg(F.count("*").alias("_weight")), "middle-values"), series)
-    by_measure = F.map_from_entries(F.collect_list(F.struct("_measure", "_median"))).alias("_found")
-    completed = null_safe_join(groups, found.groupBy(keys).agg(by_measure), keys, "left")
-    return completed.withColumns(
-        {name: F.coalesce(settled[name], F.col("_found")[name]) for name in measures}
-    ).drop("_found")
+    found = _middle_values(materialize(tally.agg(F.count("*").alias("_weight")), "middle-values"), series)
+    of_measure = (F.when(F.col("_measure") == name, F.col("_value")) for name in measures)
+    sorted_out = F.array(*(_midpoint(F.min(value), F.max(value)) for value in of_measure)).alias("_found")
+    completed = null_safe_join(groups, found.groupBy(keys).agg(sorted_out), keys, "left")
+    either = {name: F.coalesce(settled[name], F.col("_found")[slot]) for slot, name in enumerate(measures)}
+    return completed.withColumns(either).drop("_found")
 
 
 def trailing_medians(rows: DataFrame, asked: DataFrame, keys: Sequence[str], days_back: int) -> DataFrame:
@@ -141,8 +141,8 @@ def _middle_spans(values: DataFrame, keys: list[str], measures: list[str], aggre
     return middle_bins.groupBy(keys).agg(*kept, *map(span, range(len(measures))))
 
 
-def _sorted_medians(tally: DataFrame, keys: list[str]) -> DataFrame:
-    """The `_median` of each series, from the `_weight` of each `_value` of its span. A window sees one part of that."""
+def _middle_values(tally: DataFrame, keys: list[str]) -> DataFrame:
+    """The one or two middle values of each series, from the `_weight` of those in its span, sorted part by part."""
     weight, before = F.col("_weight"), F.col("_before")
     values = tally.withColumn("_part", _bin_of(F.col("_value"), BINS_PER_LOG_UNIT * PARTS_PER_BIN))
 
@@ -153,8 +153,7 @@ def _sorted_medians(tally: DataFrame, keys: list[str]) -> DataFrame:
     parts = values.groupBy(*keys, "_part", "_before", "_total").agg(F.sum(weight).alias("_weight"))
     middle_parts = in_middle(parts, keys, "_part").drop("_weight")
     candidates = null_safe_join(values.drop("_before", "_total"), middle_parts, [*keys, "_part"])
-    middle = in_middle(candidates, [*keys, "_part"], "_value")
-    return middle.groupBy(keys).agg(_midpoint(F.min("_value"), F.max("_value")).alias("_median"))
+    return in_middle(candidates, [*keys, "_part"], "_value")
 
 
 def _bin_of(value: Column, per_log_unit: int) -> Column:

@@ -90,3 +90,71 @@ def test_ids_are_one_home_through_a_chain_of_tax_records_and_addresses(run):
     facts = [fact(property_id=number, tax_id=tax_id, line=line) for number, (tax_id, line) in enumerate(marks, 1)]
     homes = run(matching.link_duplicate_properties, facts)
     assert_same_rows(homes.select(homes.columns[:2]), [(1, 1), (2, 1), (3, 1), (4, 4)])
+
+
+def test_one_edit_links_brokers_only_from_ten_characters(run):
+    names = ["Ninechars", "Ninecharz", "Ten-letters", "TEN LETTERZ, LLC", "Tenletterzz", "Tenlettxyq", "!", "?"]
+    brokers = [{"sk_broker": key, "broker": name, "insert_date": DAY} for key, name in enumerate(names)]
+    firms = run(matching.group_broker_spellings, [fact(sk_broker=3)], dim_broker=brokers)
+    assert_same_rows(firms.select("sk_broker", "firm_key"), enumerate([0, 1, 3, 3, 3, 5, 6, 7]))
+
+
+def test_a_partial_place_is_completed_only_if_one_location_fits(run):
+    known = [{"sk_location": key, "insert_date": DAY, **place_of(place)} for key, place in enumerate(PLACES)]
+    partial = [("North", None, "Ash", "10"), ("North", "Hill", None, None), ("West", None, "Ash", "10")]
+    staged = [staged_row(**place_of(place)) for place in [*partial, PLACES[0], ("North", None, None, None)]]
+    found = run(matching.complete_partial_locations, dim_location=known, staged_listings=staged)
+    expected = [(*partial[0], 1, 1), (*partial[1], 2, None), (*partial[2], 0, None)]
+    assert_same_rows(found.select(*PLACE, "candidates", "matched_key"), expected)
+
+
+def test_a_day_is_odd_only_below_half_or_above_one_and_a_half_times_the_usual(run):
+    volumes = [10, 10, 10, 10, 5, 4, 15, 16, 0, 10]
+    found = run(quality.daily_volume_anomalies, [fact(n) for n, count in enumerate(volumes) for _ in range(count)])
+    expected = [(day(5), 4, 10.0, "low"), (day(7), 16, 10.0, "high"), (day(8), 0, 10.0, "missing")]
+    assert_same_rows(found.where("verdict != 'normal'"), expected)
+
+
+def test_supply_looks_back_over_7_and_28_days_including_its_own(run):
+    found = run(reports.rolling_market_supply, [fact(0), fact(0), fact(29, property_id=2)]).orderBy("ds").collect()
+    assert [row.listings_7d for row in found] == [2] * 7 + [0] * 22 + [1]
+    assert [row.properties_28d for row in found] == [1] * 28 + [0, 1]
+
+
+def test_a_month_is_compared_only_with_the_calendar_month_before(run):
+    prices = {1: 100.0, 2: 150.0, 4: 300.0}
+    months = [{"sk_date": month, "month": DAY.replace(month=month, day=1)} for month in prices]
+    found = run(reports.monthly_price_trend, [fact(0, prices[key], sk_date=key) for key in prices], dim_date=months)
+    assert_same_rows(found.select("month_ratio", "start_ratio"), [(None, 1.0), (1.5, 1.5), (None, 3.0)])
+
+
+def test_an_unknown_decade_is_a_group_of_its_own_beside_the_total(run):
+    years = [{"sk_year_built": year, "year_built": year, "insert_date": DAY} for year in (1950, 1959, 1960)]
+    facts = [fact(0, price, sk_year_built=key) for key, price in [(1950, 1.0), (1959, 2.0), (1960, 4.0), (None, 9.0)]]
+    found = run(reports.price_by_type_and_decade, facts, dim_year_built=years).where("all_types")
+    expected = [(False, 1950, 1.5), (False, 1960, 4.0), (False, None, 9.0), (True, None, 3.0)]
+    assert_same_rows(found.select("all_decades", "decade", "median_price"), expected)
+
+
+def test_a_tags_premium_is_measured_against_untagged_listings_too(run):
+    facts = [fact(0, 100.0), fact(0, 200.0, feature=["lift", None]), fact(0, 600.0, feature=["lift", "pool", "pool"])]
+    expected = [("for_sale", "lift", 2, 2.0), ("for_sale", "pool", 1, 3.0)]
+    assert_same_rows(run(reports.feature_price_premium, facts), expected)
+
+
+def test_only_the_last_price_of_a_day_can_be_a_cut(run):
+    facts = [fact(0, 100.0), fact(1, 10.0), fact(1, 80.0, list_time="00:00:00"), fact(2, 80.0), fact(3, 90.0)]
+    found = run(reports.price_cut_rates, facts).select("relistings", "cuts", "raises", "mean_cut_ratio")
+    assert_same_rows(found, [(3, 1, 1, 0.8)])
+
+
+def test_conversion_tells_nulled_values_from_truncated_ones(run):
+    staged = [staged_row(beds=beds) for beds in (2.0, 2.5, 2147483647.5, 2147483648.0, float("nan"), None)]
+    found = run(quality.conform_loss_report, staged_listings=staged).where("column_name = 'beds'")
+    assert_same_rows(found, [(DAY, "beds", 5, 2, 2)])
+
+
+def test_facts_are_matched_orphaned_keyless_or_earlier_than_their_member(run):
+    facts = [fact(0), fact(-1), fact(sk_location=2), fact(sk_location=None)]
+    found = run(quality.audit_warehouse_integrity, facts).where("dimension = 'location'")
+    assert_same_rows(found, [("location", 1, 0, 1, 1, 2, 1)])

@@ -14,6 +14,7 @@ from rooftree.llm.simhash import near_duplicate_groups
 from rooftree.llm.token_counts import count_tokens
 from rooftree.llm.token_files import read_token_files, write_token_files
 from rooftree.llm.toxicity import ToxicityModel, rate_toxicity, train_toxicity_model
+from rooftree.operators.lineage import materialize
 from rooftree.operators.sizes import spread_if_small
 from rooftree.sources.scratch import scratch_folder
 
@@ -103,7 +104,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
-    return assign_shards(documents, SHARDS).withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
+    # Numbering passes over its rows twice, which should not mean reading the texts twice.
+    placed = assign_shards(materialize(documents, "document-sizes"), SHARDS)
+    return placed.withColumn("grown_shard", shard_of("doc_id", SHARDS + 1))
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

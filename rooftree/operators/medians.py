@@ -101,18 +101,18 @@ def middle_of(ascending: Column) -> Column:
 
 
 def _middle_spans(values: DataFrame, keys: list[str], measures: list[str], aggregates: Sequence[Column]) -> DataFrame:
-    """Each group with its `aggregates`, and for each measure that has values the span of its middle bins.
+    """Each group with its `aggregates`, and for each measure the span of its middle bins.
 
     A span has a `low` and a `high` end, the number of values `before` it and in `total`, and the `median` if the
-    ends of the bins tell it. Every row enters one slot per measure, and one more that stands for its whole group.
+    ends of the bins tell it. Every row enters one slot per measure, and one more for any aggregates.
     """
     slot, value, weight = F.col("_slot"), F.col("_value"), F.col("_weight")
-    slotted = values.select("*", F.posexplode(F.array(*measures, F.lit(None))).alias("_slot", "_value"))
+    slots = F.array(*measures, *([F.lit(None)] if aggregates else []))
     bins = (
-        slotted.where(value.isNotNull() | (slot == len(measures)))
+        values.select("*", F.posexplode(slots).alias("_slot", "_value"))
         .groupBy(*keys, slot, _bin_of(value, BINS_PER_LOG_UNIT).alias("_bin"))
         .agg(
-            F.count("*").alias("_weight"),
+            F.count(value).alias("_weight"),
             F.min(value).alias("_low"),
             F.max(value).alias("_high"),
             F.struct(*aggregates).alias("_aggregates"),
@@ -161,7 +161,7 @@ def _bin_of(value: Column, per_log_unit: int) -> Column:
 
 
 def _is_open(span: Column) -> Column:
-    return span["total"].isNotNull() & span["median"].isNull()
+    return (span["total"] > 0) & span["median"].isNull()
 
 
 def _holds_middle() -> Column:

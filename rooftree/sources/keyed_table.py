@@ -33,7 +33,7 @@ class KeyedTable:
         if not deltas:
             return self._rows(whole).drop("_delta")
         changed = self._rows(deltas)
-        return self._outside(self._rows(whole), changed).unionByName(self._newest(changed)).to(self.schema)
+        return self._outside(self._rows(whole), changed).unionByName(self._newest(changed, len(deltas))).to(self.schema)
 
     def merge(self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
         """Store what `combine` makes of the `changes` and the stored rows of their keys, working key by key.
@@ -46,7 +46,8 @@ class KeyedTable:
 
         changes = materialize(changes, "changes")
         touched = look_up(self._rows(whole + deltas), changes.select(*self.keys), self.keys, "semi", nulls_match=True)
-        merged = combine(self._newest(touched).to(self.schema).unionByName(changes, allowMissingColumns=True))
+        stored = self._newest(touched, len(deltas) + 1).to(self.schema)
+        merged = combine(stored.unionByName(changes, allowMissingColumns=True))
         if len(deltas) < self.most_deltas:
             return self._write(merged, delta=len(deltas) + 1)
         return self._write(self._outside(self.read(), changes).unionByName(merged.to(self.schema)))
@@ -71,6 +72,9 @@ class KeyedTable:
     def _outside(self, rows: DataFrame, changed: DataFrame) -> DataFrame:
         return look_up(rows, changed.select(*self.keys), self.keys, "anti", nulls_match=True)
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame, versions: int) -> DataFrame:
+        """Each key's rows from the last of the `versions` that has any."""
+        if versions == 1:
+            return rows
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_delta")))
         return rows.withColumn("_age", age).where(F.col("_age") == 1).drop("_age")

@@ -134,7 +134,7 @@ def test_a_merge_writes_only_the_changed_keys_until_it_is_time_to_compact(spark,
     assert_same_rows(table.read(), [(key, sum(key in keys for keys in merges)) for key in range(503)])
     versions = (version.rglob("*.parquet") for version in sorted(tmp_path.iterdir()))
     assert [sum(pa.parquet.read_metadata(file).num_rows for file in files) for files in versions] == [500, 5, 1, 503, 1]
-    assert plan_of(table.read()).count("Exchange hashpartitioning") == 1
+    assert "Exchange hashpartitioning" not in plan_of(table.read())
     assert not spark.catalog.listDatabases("merge_*")
 
 

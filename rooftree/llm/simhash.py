@@ -63,9 +63,11 @@ def drop_near_duplicates(
     This holds also for repeated rows, and for different texts under one id or under none. No rows give none.
     """
     leaders = _leaders(_fingerprinted(documents, shingle_words), max_distance)
-    keepers = leaders.where(F.col("identity") == F.col("leader")).select("identity")
-    rows = documents.select(_identity(), F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(keepers.hint("merge"), "identity", "left_semi").select("row.*")
+    keepers = leaders.where(F.col("identity") == F.col("leader"))
+    # Under plain keys that are never null, the join reuses the one shuffle that drops repeated rows.
+    keys = {name: F.zeroifnull(F.col("identity")[name].cast("long")) for name in ("unnamed", "doc_id", "digest")}
+    rows = documents.select(_identity(), F.struct("*").alias("row")).withColumns(keys).dropDuplicates(list(keys))
+    return rows.join(keepers.withColumns(keys).hint("merge"), list(keys), "left_semi").select("row.*")
 
 
 def _identity() -> Column:

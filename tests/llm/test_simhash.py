@@ -8,7 +8,7 @@ from xxhash import xxh64_intdigest
 from rooftree.llm import hamming_balls
 from rooftree.llm.hamming_balls import connecting_links
 from rooftree.llm.simhash import drop_near_duplicates, near_duplicate_groups
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.llm.corpus import as_table, odd_documents, prose, with_clashing_columns
 
 
@@ -81,7 +81,7 @@ def test_groups_equal_those_of_all_pairs(spark, corpus, expected):
 def test_exactly_one_row_of_each_group_stays(spark, corpus, expected, as_if_large):
     documents = with_clashing_columns(as_table(spark, corpus))
     kept = drop_near_duplicates(documents)
-    assert kept.dtypes == documents.dtypes
+    assert kept.dtypes == documents.dtypes and plan_of(kept).count("Exchange hashpartitioning(unnamed") == 2
     leaders = {row for row, (doc_id, _, leader) in zip(corpus, expected) if doc_id == leader}
     assert_same_rows(kept.select("doc_id", "text"), leaders)
 

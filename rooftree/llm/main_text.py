@@ -53,7 +53,7 @@ BLOCK_SEPARATOR = "\n\n"
 
 @dataclass(frozen=True)
 class Weights:
-    """The learnt share of content for each feature of `markup.Run`, and for each unit and zone."""
+    """The learnt share of content for each feature of a `Run`, and for each unit and zone."""
 
     shares: Mapping[tuple[str, ...], float] = field(default_factory=PRIOR_SHARES.copy)
     tag_cost: float = TAG_COSTS[0]

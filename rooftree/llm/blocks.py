@@ -37,9 +37,9 @@ def whole_text(column: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def named_texts(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, so that no other column is read or can clash with a name used later."""
-    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"))
+def named_texts(documents: DataFrame, *more: Column) -> DataFrame:
+    """Only `doc_id`, `text` and any `more`, so that no other column is read or can clash with a name used later."""
+    return documents.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text("text").alias("text"), *more)
 
 
 def map_blocks(rows: DataFrame, work: Work, schema: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:

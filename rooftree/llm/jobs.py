@@ -59,13 +59,10 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_model_scores(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Score all documents with a Katz bigram model of four fifths of them, and tell which ones were `held_out`."""
-    documents = _documents(spark, data_dir)
-    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS).eqNullSafe(HELD_OUT_FOLD)
-    model = KatzModel.train(documents.where(~held_out), target)
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % FOLDS == HELD_OUT_FOLD
+    model, scores = KatzModel.train_and_score(_documents(spark, data_dir), held_out, target)
     train_tokens = F.lit(model.unigrams.tokens).cast("long").alias("train_tokens")
-    return model.score(documents).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    )
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def text_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

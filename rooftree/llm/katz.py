@@ -99,19 +99,38 @@ class KatzModel:
         A null or empty text is just an end. Repeated rows count each time, `doc_id` may be null, and other columns
         are ignored. A model of an empty table knows only one unseen word, to which it gives the probability 1.
         """
+        with brief_folder(documents.sparkSession, "training-texts") as scratch:
+            return cls._learn(documents, F.lit(False), folder, order, scratch)[0]
+
+    @classmethod
+    def train_and_score(
+        cls, documents: DataFrame, held_out: Column, folder: str | None = None, order: int = 2
+    ) -> tuple["KatzModel", DataFrame]:
+        """`train` on the documents that are not `held_out`, and `score` them all, encoding each text only once.
+
+        `held_out` is a deterministic condition on any of the columns, for which null counts as false. The scores
+        carry it as a last column of that name.
+        """
+        scratch = scratch_folder(documents.sparkSession, "scored-texts")
+        model, blocks = cls._learn(documents, held_out.eqNullSafe(True), folder, order, scratch)
+        return model, model._score_blocks(blocks)
+
+    @classmethod
+    def _learn(
+        cls, documents: DataFrame, held_out: Column, folder: str | None, order: int, scratch: str
+    ) -> tuple["KatzModel", DataFrame]:
+        """The model, and all documents as blocks of its word ids, which are stored in `scratch`."""
         if order < 1:
             raise ValueError("order must be at least 1")
         spark = documents.sparkSession
         folder = folder or scratch_folder(spark, "katz")
-        vocabulary = build_vocabulary(documents, f"{folder}/vocabulary")
-        model = cls(spark, folder, {})
-        with brief_folder(spark, "training-texts") as scratch:
-            blocks = store_encoded(documents, vocabulary, scratch)
-            for length in range(2, order + 1):
-                model._add_order(blocks, length)
+        vocabulary = build_vocabulary(documents.where(~held_out), f"{folder}/vocabulary")
+        model, blocks = cls(spark, folder, {}), store_encoded(documents, held_out, vocabulary, scratch)
+        for length in range(2, order + 1):
+            model._add_order(blocks, length)
         discounts = spark.createDataFrame(list(model._discounts.items()), "order int, discounted array<double>")
         store(discounts.coalesce(1), f"{folder}/discounts")
-        return model
+        return model, blocks
 
     def table(self, name: str) -> DataFrame:
         return self._spark.read.parquet(f"{self._folder}/{name}")
@@ -123,16 +142,7 @@ class KatzModel:
         raised by a half, as a yardstick. A null or empty text is one token, its end. Every row gives one row, also a
         repeated one or one with a null `doc_id`. Other columns are ignored, and an empty table stays empty.
         """
-        unigrams = self.unigrams
-        base = np.log10((unigrams.counts + 0.5) / (unigrams.tokens + 0.5 * (unigrams.words + 1)))
-
-        def summarise(row: pa.RecordBatch, steps: np.ndarray, scores: np.ndarray) -> Columns:
-            sizes = row["sizes"].flatten().to_numpy()
-            per_token = np.sign(steps), base[steps], scores
-            return row["doc_ids"].flatten(), sizes, *(np.add.reduceat(x, bounds_of(sizes)[:-1]) for x in per_token)
-
-        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        return self._evaluate(documents, summarise, schema)
+        return self._score_blocks(self._encode(documents)).drop("held_out")
 
     def token_scores(self, documents: DataFrame) -> DataFrame:
         """Like `score`, but `doc_id` comes with the log10 probability of each of its tokens, as the array `scores`."""
@@ -141,11 +151,27 @@ class KatzModel:
             bounds = bounds_of(row["sizes"].flatten().to_numpy())
             return row["doc_ids"].flatten(), pa.LargeListArray.from_arrays(bounds, scores)
 
-        return self._evaluate(documents, as_lists, "doc_id long, scores array<double>")
+        return self._evaluate(self._encode(documents), as_lists, "doc_id long, scores array<double>")
+
+    def _encode(self, documents: DataFrame) -> DataFrame:
+        scratch = scratch_folder(self._spark, "scored-texts")
+        return store_encoded(documents, F.lit(True), self.table("vocabulary"), scratch)
+
+    def _score_blocks(self, blocks: DataFrame) -> DataFrame:
+        unigrams = self.unigrams
+        base = np.log10((unigrams.counts + 0.5) / (unigrams.tokens + 0.5 * (unigrams.words + 1)))
+
+        def summarise(row: pa.RecordBatch, steps: np.ndarray, scores: np.ndarray) -> Columns:
+            sizes = row["sizes"].flatten().to_numpy()
+            sums = (np.add.reduceat(values, bounds_of(sizes)[:-1]) for values in (np.sign(steps), base[steps], scores))
+            return row["doc_ids"].flatten(), sizes, *sums, row["held_out"].flatten()
+
+        schema = "doc_id long, n_tokens long, n_known long, base_score double, score double, held_out boolean"
+        return self._evaluate(blocks, summarise, schema)
 
     def _add_order(self, blocks: DataFrame, order: int) -> None:
         names, count, small = _word_columns(order), F.col("count"), Observation()
-        counted = count_keys(blocks, lambda row: _ngrams(row, order), names, self.unigrams.tokens)
+        counted = count_keys(blocks, lambda row: _training_ngrams(row, order), names, self.unigrams.tokens)
         tallies = (F.count_if(count == value).alias(str(value)) for value in range(1, LAST_DISCOUNTED + 2))
         ngrams = store(counted.observe(small, *tallies), f"{self._folder}/ngrams/order={order}")
         self._discounts[order] = good_turing({int(value): tally for value, tally in small.get.items()})
@@ -185,7 +211,7 @@ class KatzModel:
         return F.when(count <= LAST_DISCOUNTED, F.lit(self._discounts[order])[count]).otherwise(count)
 
     def _evaluate(
-        self, documents: DataFrame, report: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns], schema: str
+        self, blocks: DataFrame, report: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], Columns], schema: str
     ) -> DataFrame:
         """Fetch what each block needs from all tables in one exchange, and then follow the recursion per token."""
         unigrams, discounts = self.unigrams, self._discounts
@@ -213,7 +239,6 @@ class KatzModel:
             for order in discounts
             for kind, width in (("ngrams", order), ("contexts", order - 1))
         ]
-        blocks = store_encoded(documents, self.table("vocabulary"), scratch_folder(self._spark, "scored-texts"))
         return look_up_keys(blocks, tables, keys_of, finish, schema)
 
 
@@ -231,5 +256,11 @@ def _ngrams(row: pa.RecordBatch, order: int) -> list[np.ndarray]:
     return columns
 
 
+def _training_ngrams(row: pa.RecordBatch, order: int) -> list[np.ndarray]:
+    """The `_ngrams` of the texts that are not held out."""
+    learnt = np.repeat(~row["held_out"].flatten().to_numpy(zero_copy_only=False), row["sizes"].flatten().to_numpy())
+    return [column[learnt] for column in _ngrams(row, order)]
+
+
 def _discount(counts: np.ndarray, discounted: list[float]) -> np.ndarray:
     return np.where(counts <= LAST_DISCOUNTED, np.take(discounted, counts, mode="clip"), counts)

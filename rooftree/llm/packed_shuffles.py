@@ -82,9 +82,8 @@ def look_up_keys(
     def offer(table: int) -> Callable[[Blocks], Iterator[Columns]]:
         def offer_rows(parts: Blocks) -> Iterator[Columns]:
             for part in parts:
-                columns, width = [column.to_numpy() for column in part.columns], layouts[table][0]
-                order = np.argsort(_codes(columns[:width]), kind="stable")
-                columns = [column[order] for column in columns]
+                width, _ = layouts[table]
+                columns = _in_key_order([column.to_numpy() for column in part.columns], width)
                 yield post(table, columns[:width], columns[width:], None)
 
         return offer_rows
@@ -95,10 +94,12 @@ def look_up_keys(
                 yield post(table, _distinct(keys)[0], [], row["block"][0].as_py())
 
     def answer(messages: Blocks) -> Iterator[Columns]:
-        offers, requests = split_off(messages, "block")
+        (offers, requests), offered = split_off(messages, "block"), None
         for part in regroup(requests, 2 * KEYS_PER_SHARD):
             width, dtypes = layouts[part["shard"][0].as_py() // shards]
-            yield part["shard"], part["block"], _answers(offers["entries"], part["entries"], width, len(dtypes))
+            if offered is None:
+                offered = _in_key_order(unpack_runs(offers["entries"], width + len(dtypes), ascending=True)[0], width)
+            yield part["shard"], part["block"], _answers(offered[:width], offered[width:], part["entries"])
 
     def gather(messages: Blocks) -> Iterable[Columns]:
         arrived = pa.concat_batches(list(messages))
@@ -121,14 +122,18 @@ def look_up_keys(
     return map_groups(blocks.unionByName(replies, allowMissingColumns=True), "block", ["shard"], gather, schema)
 
 
-def _answers(offers: pa.Array, requests: pa.Array, key_width: int, value_width: int) -> pa.Array:
-    offered, _ = unpack_runs(offers, key_width + value_width, ascending=True)
-    asked, bounds = unpack_runs(requests, key_width, ascending=True)
-    known, wanted = np.split(_codes([np.concatenate(pair) for pair in zip(offered, asked)]), [len(offered[0])])
-    order = np.argsort(known, kind="stable")
-    nearest = np.append(order, -1)[np.searchsorted(known[order], wanted)]
+def _answers(keys: Keys, values: Sequence[np.ndarray], requests: pa.Array) -> pa.Array:
+    """For each request, the packed `values` of the keys that it asks for. The given `keys` are in order."""
+    asked, bounds = unpack_runs(requests, len(keys), ascending=True)
+    known, wanted = np.split(_codes([np.concatenate(pair) for pair in zip(keys, asked)]), [len(keys[0])])
+    nearest = np.searchsorted(known, wanted)
     places = np.where(np.append(known, -1)[nearest] == wanted, nearest, -1)
-    return pack_runs([np.append(values, 0)[places] for values in offered[key_width:]], bounds)
+    return pack_runs([np.append(column, 0)[places] for column in values], bounds)
+
+
+def _in_key_order(columns: Sequence[np.ndarray], key_width: int) -> list[np.ndarray]:
+    order = np.argsort(_codes(columns[:key_width]), kind="stable")
+    return [column[order] for column in columns]
 
 
 def _codes(keys: Keys) -> np.ndarray:

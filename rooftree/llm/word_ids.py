@@ -5,7 +5,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rooftree.llm.arrays import WHITE_SPACE, split_words
@@ -26,14 +26,16 @@ TEXT_BYTES_PER_BLOCK = 6 * 1024**2
 # Every task is given the words that have an id below the first bound and at most so many bytes: under 24 MB in all.
 COMMON_WORDS, COMMON_WORD_BYTES = 2**19, 32
 
-_TEXTS = "doc_ids array<long>, sizes array<long>, ids binary"
+_TEXTS = "doc_ids array<long>, held_out array<boolean>, sizes array<long>, ids binary"
 
 
 def build_vocabulary(documents: DataFrame, folder: str) -> DataFrame:
     """Store each `word` of the texts, `END` included, with its `count` and `word_id`. Each block is counted first."""
 
     def count(blocks: Blocks) -> Iterator[Columns]:
-        return (pc.value_counts(_tokens(block["text"])[0]).flatten() for block in blocks)
+        for block in blocks:
+            words, tokens, _ = _tokens(block["text"])
+            yield words, np.bincount(tokens)
 
     counts = map_blocks(named_texts(documents).drop("doc_id"), count, "word string, count long", TEXT_BYTES_PER_BLOCK)
     with stored_briefly(counts.groupBy("word").agg(F.sum("count").alias("count")), "word-counts") as totals:
@@ -41,50 +43,55 @@ def build_vocabulary(documents: DataFrame, folder: str) -> DataFrame:
         return store(ranked.drop("rank"), folder)
 
 
-def store_encoded(documents: DataFrame, vocabulary: DataFrame, folder: str) -> DataFrame:
-    """Store a row per `block` of texts: its `doc_ids`, their `sizes` in tokens, and all their `ids` as one packed run.
+def store_encoded(documents: DataFrame, held_out: Column, vocabulary: DataFrame, folder: str) -> DataFrame:
+    """Store a row per `block` of texts: its `doc_ids`, which are `held_out`, their `sizes`, and all `ids` in one run.
 
     Common words, which make up nearly all tokens, are replaced where the text is read. The others get provisional
     ids, and only each block's distinct ones are joined with the vocabulary.
     """
     first_rare = COMMON_WORDS
     is_common = (F.col("word_id") < first_rare) & (F.octet_length("word") <= COMMON_WORD_BYTES)
-    words = vocabulary.select("word", "word_id")
-    common = documents.sparkSession.sparkContext.broadcast(words.where(is_common).toArrow())
+    known = vocabulary.select("word", "word_id")
+    common = documents.sparkSession.sparkContext.broadcast(known.where(is_common).toArrow())
 
     def replace_common(blocks: Blocks) -> Iterator[Columns]:
         common_words, common_ids = (column.combine_chunks() for column in common.value.columns)
         for block in blocks:
-            tokens, sizes = _tokens(block["text"])
-            found = common_ids.take(pc.index_in(tokens, common_words))
-            rare = tokens.filter(found.is_null()).dictionary_encode()
-            ids = pc.replace_with_mask(found, found.is_null(), pc.add(rare.indices, first_rare))
-            yield _one_list(block["doc_id"]), _one_list(sizes), _one_run(ids.to_numpy()), _one_list(rare.dictionary)
+            words, tokens, sizes = _tokens(block["text"])
+            places, ids = pc.index_in(common_words.cast(words.type), words), np.full(len(words), UNKNOWN)
+            ids[places.drop_null().to_numpy()] = common_ids.filter(places.is_valid()).to_numpy()
+            rare = np.flatnonzero(ids == UNKNOWN)
+            ids[rare] = first_rare + np.arange(len(rare))
+            per_text = map(_one_list, (block["doc_id"], block["held_out"], sizes))
+            yield *per_text, _one_run(ids[tokens]), _one_list(words.take(rare)), [len(rare)]
 
     def replace_rare(rows: Blocks) -> Iterator[Columns]:
         for row in rows:
             (ids,), _ = unpack_runs(row["ids"])
-            places, word_ids = row["patches"].flatten().to_numpy().reshape(-1, 2).T
-            final = np.arange(ids.max() + 1)
-            final[first_rare:] = UNKNOWN
-            final[first_rare + places] = word_ids
-            yield row["block"], row["doc_ids"], row["sizes"], _one_run(final[ids])
-
-    halfway = map_blocks(named_texts(documents), replace_common, f"{_TEXTS}, rare array<string>", TEXT_BYTES_PER_BLOCK)
+            final, is_rare = np.full(row["n_rare"][0].as_py(), UNKNOWN), ids >= first_rare
+            word_ids, places = np.divmod(row["patches"].flatten().to_numpy(), len(final))
+            final[places] = word_ids
+            ids[is_rare] = final[ids[is_rare] - first_rare]
+            yield row["block"], row["doc_ids"], row["held_out"], row["sizes"], _one_run(ids)
+
+    texts = named_texts(documents, held_out.alias("held_out"))
+    halfway = map_blocks(texts, replace_common, f"{_TEXTS}, rare array<string>, n_rare long", TEXT_BYTES_PER_BLOCK)
     with stored_briefly(halfway.withColumn("block", F.monotonically_increasing_id()), "text-blocks") as blocks:
         common.destroy()
-        rare = blocks.select("block", F.posexplode("rare").alias("place", "word"))
-        pairs = F.flatten(F.collect_list(F.array("place", "word_id"))).alias("patches")
-        patches = look_up(rare, words.where(~is_common), ["word"]).groupBy("block").agg(pairs)
-        patched = blocks.drop("rare").join(patches.hint("merge"), "block", "left")
+        rare = blocks.select("block", "n_rare", F.posexplode("rare").alias("place", "word"))
+        # Spark gathers plain numbers far more cheaply than pairs, so one number holds both the id and the place.
+        patches = F.collect_list(F.col("word_id") * F.col("n_rare") + F.col("place")).alias("patches")
+        found = look_up(rare, known.where(~is_common), ["word"]).groupBy("block").agg(patches)
+        patched = blocks.drop("rare").join(found.hint("merge"), "block", "left")
         return store(map_blocks(patched, replace_rare, f"block long, {_TEXTS}", ROW_BY_ROW), folder)
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The words of each text followed by `END`, and how many tokens that makes for each."""
+def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The distinct words, the place among them of each text's words and its `END`, and each text's size in tokens."""
     words, sizes = split_words(texts, WHITE_SPACE)
-    order = np.insert(np.arange(len(words)), np.cumsum(sizes), len(words))
-    return pa.concat_arrays([words, pa.array([END], words.type)]).take(order), sizes + 1
+    coded = words.dictionary_encode()
+    tokens = np.insert(coded.indices.to_numpy(), np.cumsum(sizes), len(coded.dictionary))
+    return pa.concat_arrays([coded.dictionary, pa.array([END], words.type)]), tokens, sizes + 1
 
 
 def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:

@@ -4,6 +4,7 @@ from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
+from pyspark.sql import functions as F
 
 from rooftree.llm import packed_shuffles, word_ids
 from rooftree.llm.katz import KatzModel, good_turing
@@ -87,6 +88,25 @@ def test_scores_equal_the_definition(spark, odd_corpus, monkeypatch, order):
     assert model.unigrams.tokens == counts.total()
 
 
+@pytest.mark.parametrize("order", [2, 3])
+def test_held_out_texts_are_scored_but_never_learnt(odd_corpus, monkeypatch, order):
+    monkeypatch.setattr(word_ids, "COMMON_WORDS", 20)
+    monkeypatch.setattr(word_ids, "TEXT_BYTES_PER_BLOCK", 300)
+    monkeypatch.setattr(packed_shuffles, "KEYS_PER_SHARD", 300)
+    _, scored = KatzModel.train_and_score(odd_corpus, F.col("doc_id") % 2 != 0, order=order)
+
+    rows = [(doc_id, text, doc_id is not None and doc_id % 2 != 0) for doc_id, text in odd_documents()]
+    scores = plain_model([text for _, text, held_out in rows if not held_out], order)
+    expected = [(doc_id, held_out, sum(scores(text))) for doc_id, text, held_out in rows]
+    assert_same_rows(scored.select("doc_id", "held_out", "score"), expected)
+
+
+def test_holding_out_every_text_leaves_the_model_of_an_empty_table(spark):
+    model, scored = KatzModel.train_and_score(as_table(spark, [(1, "never seen"), (2, None)]), F.lit(True))
+    assert_same_rows(scored, [(1, 3, 0, 0.0, 0.0, True), (2, 1, 0, 0.0, 0.0, True)])
+    assert model.table("ngrams/order=2").isEmpty()
+
+
 @pytest.fixture(scope="module")
 def stored_model(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("katz"))

@@ -81,7 +81,11 @@ class Unigrams:
         return cls(*steps, tokens, int(words.sum()), unseen_words)
 
     def step_of(self, ids: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self.first_ids, ids, side="right") - 1
+        """The step of each id. Small ids recur all the time, so theirs are searched once and then looked up."""
+        listed = np.searchsorted(self.first_ids[1:], np.arange(len(ids) // 8 + 1), side="right")
+        steps, others = listed.take(ids, mode="clip"), np.flatnonzero(ids >= len(listed))
+        steps[others] = np.searchsorted(self.first_ids[1:], ids[others], side="right")
+        return steps
 
 
 class KatzModel:

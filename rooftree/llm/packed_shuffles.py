@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from rooftree.llm.arrays import owners, run_bounds, scramble
+from rooftree.llm.arrays import run_bounds, scramble
 from rooftree.llm.blocks import ROW_BY_ROW, ROW_BYTES, Blocks, Columns, map_blocks, map_groups, regroup, split_off
 from rooftree.llm.varints import pack_runs, unpack_runs
 from rooftree.operators.sizes import shuffle_partitions
@@ -45,8 +45,8 @@ def count_keys(
 
     def count_block(rows: Blocks) -> Iterator[Columns]:
         for row in rows:
-            keys, inverse = _distinct(keys_of(row))
-            yield _deal(keys, [np.bincount(inverse)], shards)
+            keys, counts = _counted(keys_of(row))
+            yield _deal(keys, [counts], shards)
 
     def add_up(messages: Blocks) -> Iterator[Columns]:
         totals = [np.empty(0, np.int64)] * width
@@ -91,7 +91,7 @@ def look_up_keys(
     def ask(rows: Blocks) -> Iterator[Columns]:
         for row in rows:
             for table, keys in enumerate(keys_of(row)):
-                yield post(table, _distinct(keys)[0], [], row["block"][0].as_py())
+                yield post(table, _counted(keys)[0], [], row["block"][0].as_py())
 
     def answer(messages: Blocks) -> Iterator[Columns]:
         (offers, requests), offered = split_off(messages, "block"), None
@@ -140,20 +140,48 @@ def _codes(keys: Keys) -> np.ndarray:
     """One integer per key, which orders the keys as their columns do."""
     codes = keys[0]
     for column in keys[1:]:
-        radix = int(column.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * radix >= 2**63:
-            codes = np.unique(codes, return_inverse=True)[1]
-        codes = codes * radix + column
+        if (int(codes.max(initial=0)) + 1) * (int(column.max(initial=0)) + 1) >= 2**63:
+            codes, column = (np.unique(values, return_inverse=True)[1] for values in (codes, column))
+        codes = codes * (int(column.max(initial=0)) + 1) + column
     return codes
 
 
+def _counted(keys: Keys) -> tuple[Keys, np.ndarray]:
+    """The distinct keys in order, and how often each was given.
+
+    Keys that fit into one integer are sorted as such, which takes a fraction of the time of finding their order.
+    """
+    widths = [int(column.max(initial=0)).bit_length() for column in keys]
+    if sum(widths) > 63:
+        distinct, inverse = _distinct(keys)
+        return distinct, np.bincount(inverse)
+    shifts = [sum(widths[number + 1 :]) for number in range(len(keys))]
+    codes = reduce(np.bitwise_or, map(np.left_shift, keys, shifts))
+    codes.sort()
+    bounds = run_bounds(codes)
+    codes = codes[bounds[:-1]]
+    return [(codes >> shift) & (2**width - 1) for shift, width in zip(shifts, widths)], np.diff(bounds)
+
+
 def _distinct(keys: Keys) -> tuple[Keys, np.ndarray]:
     """The distinct keys in order, and the place of each given key among them."""
-    codes = _codes(keys)
-    order = np.argsort(codes)
-    bounds, inverse = run_bounds(codes[order]), np.empty_like(order)
-    inverse[order] = owners(np.diff(bounds))
-    return [column[order[bounds[:-1]]] for column in keys], inverse
+    codes, order = _sorted(_codes(keys))
+    is_new, inverse = np.ones(len(codes), bool), np.empty_like(order)
+    is_new[1:] = codes[1:] != codes[:-1]
+    inverse[order] = np.cumsum(is_new) - 1
+    firsts = order.compress(is_new)
+    return [column.take(firsts) for column in keys], inverse
+
+
+def _sorted(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes in order, and the place that each came from. Codes with room to spare carry it through the sort."""
+    width = len(codes).bit_length()
+    if int(codes.max(initial=0)).bit_length() + width > 63:
+        order = np.argsort(codes)
+        return codes.take(order), order
+    carriers = codes << width | np.arange(len(codes))
+    carriers.sort()
+    return carriers >> width, carriers & (2**width - 1)
 
 
 def _dealing_order(keys: Keys, shards: int) -> tuple[np.ndarray, np.ndarray]:

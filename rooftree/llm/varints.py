@@ -7,6 +7,9 @@ import pyarrow as pa
 
 from rooftree.llm.arrays import bounds_of, bytes_of, cut_bytes
 
+# Values are converted so many at a time, which keeps the intermediate arrays in the processor's cache.
+VALUES_AT_ONCE = 2**14
+
 
 def pack_runs(columns: Sequence[np.ndarray], bounds: np.ndarray, ascending: bool = False) -> pa.Array:
     """One binary value per run of 64-bit rows. If the first column is `ascending` in each run, its gaps are kept."""
@@ -16,34 +19,51 @@ def pack_runs(columns: Sequence[np.ndarray], bounds: np.ndarray, ascending: bool
         table[1:, 0] = np.diff(columns[0])
         table[openers, 0] = columns[0][openers]
 
-    values = table.ravel()
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 2**bits
-    starts = bounds_of(sizes)
-    data, at, run_starts = np.empty(starts[-1], np.uint8), starts[:-1], starts[bounds * len(columns)]
-    while len(values):
-        goes_on = values > 0x7F
-        data[at] = (values.astype(np.uint8) & 0x7F) | (goes_on.view(np.uint8) << 7)
-        longer = np.flatnonzero(goes_on)
-        values, at = values[longer] >> 7, at[longer] + 1
-    return cut_bytes(data, run_starts)
+    data, sizes = map(np.concatenate, zip(*map(_encode, _in_parts(table.ravel()))))
+    return cut_bytes(data, bounds_of(sizes)[bounds * len(columns)])
 
 
 def unpack_runs(runs: pa.Array, width: int = 1, ascending: bool = False) -> tuple[list[np.ndarray], np.ndarray]:
     """The `width` columns of all runs as signed 64-bit integers, and the bounds of the runs."""
     data, run_starts = bytes_of(runs)
-    lasts = np.flatnonzero(data < 0x80)
-    values = data[lasts].astype(np.int64)
-    longer = np.flatnonzero(data[lasts - 1] >= 0x80)
-    at = lasts[longer] - 1
-    while len(longer):
-        values[longer] = (values[longer] << 7) | (data[at] & 0x7F)
-        still = np.flatnonzero(data[at - 1] >= 0x80)
-        longer, at = longer[still], at[still] - 1
+    values = np.flatnonzero(data < 0x80)
+    bounds = np.searchsorted(values, run_starts) // width
+    # So far each value holds the place of its last byte.
+    for part in _in_parts(values):
+        part[:] = _decode(data, part)
 
-    columns, bounds = list(values.reshape(-1, width).T), np.searchsorted(lasts, run_starts) // width
+    columns = list(values.reshape(-1, width).T)
     if ascending:
         sums = bounds_of(columns[0])
         columns[0] = sums[1:] - np.repeat(sums[bounds[:-1]], np.diff(bounds))
     return columns, bounds
+
+
+def _in_parts(values: np.ndarray) -> list[np.ndarray]:
+    return np.split(values, range(VALUES_AT_ONCE, len(values), VALUES_AT_ONCE))
+
+
+def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the values, and how many each takes."""
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
+        sizes += values >= 2**bits
+    starts = bounds_of(sizes)
+    data, at = np.empty(starts[-1], np.uint8), starts[:-1]
+    while len(values):
+        goes_on = values > 0x7F
+        data[at] = values.astype(np.uint8) | goes_on.view(np.uint8) * np.uint8(0x80)
+        longer = np.flatnonzero(goes_on)
+        values, at = values.take(longer) >> 7, at.take(longer) + 1
+    return data, sizes
+
+
+def _decode(data: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    """The values that end at the bytes `lasts`."""
+    values, longer, at = data.take(lasts).astype(np.int64), np.arange(len(lasts)), lasts - 1
+    while len(longer):
+        before = data.take(at)
+        still = np.flatnonzero(before >= 0x80)
+        longer, at = longer.take(still), at.take(still) - 1
+        values[longer] = values.take(longer) << 7 | before.take(still) & 0x7F
+    return values

@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.arrays import WHITE_SPACE, split_words
 from rooftree.llm.blocks import ROW_BY_ROW, Blocks, Columns, map_blocks, named_texts
 from rooftree.llm.stored import store, stored_briefly
 from rooftree.llm.varints import pack_runs, unpack_runs
@@ -34,7 +33,7 @@ def build_vocabulary(documents: DataFrame, folder: str) -> DataFrame:
 
     def count(blocks: Blocks) -> Iterator[Columns]:
         for block in blocks:
-            words, tokens, _ = _tokens(block["text"])
+            words, tokens, _ = split_tokens(block["text"])
             yield words, np.bincount(tokens)
 
     counts = map_blocks(named_texts(documents).drop("doc_id"), count, "word string, count long", TEXT_BYTES_PER_BLOCK)
@@ -57,7 +56,7 @@ def store_encoded(documents: DataFrame, held_out: Column, vocabulary: DataFrame,
     def replace_common(blocks: Blocks) -> Iterator[Columns]:
         common_words, common_ids = (column.combine_chunks() for column in common.value.columns)
         for block in blocks:
-            words, tokens, sizes = _tokens(block["text"])
+            words, tokens, sizes = split_tokens(block["text"])
             places, ids = pc.index_in(common_words.cast(words.type), words), np.full(len(words), UNKNOWN)
             ids[places.drop_null().to_numpy()] = common_ids.filter(places.is_valid()).to_numpy()
             rare = np.flatnonzero(ids == UNKNOWN)
@@ -68,10 +67,10 @@ def store_encoded(documents: DataFrame, held_out: Column, vocabulary: DataFrame,
     def replace_rare(rows: Blocks) -> Iterator[Columns]:
         for row in rows:
             (ids,), _ = unpack_runs(row["ids"])
-            final, is_rare = np.full(row["n_rare"][0].as_py(), UNKNOWN), ids >= first_rare
+            final, provisional = np.full(row["n_rare"][0].as_py(), UNKNOWN), np.flatnonzero(ids >= first_rare)
             word_ids, places = np.divmod(row["patches"].flatten().to_numpy(), len(final))
             final[places] = word_ids
-            ids[is_rare] = final[ids[is_rare] - first_rare]
+            ids[provisional] = final[ids[provisional] - first_rare]
             yield row["block"], row["doc_ids"], row["held_out"], row["sizes"], _one_run(ids)
 
     texts = named_texts(documents, held_out.alias("held_out"))
@@ -86,12 +85,14 @@ def store_encoded(documents: DataFrame, held_out: Column, vocabulary: DataFrame,
         return store(map_blocks(patched, replace_rare, f"block long, {_TEXTS}", ROW_BY_ROW), folder)
 
 
-def _tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+def split_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words, the place among them of each text's words and its `END`, and each text's size in tokens."""
-    words, sizes = split_words(texts, WHITE_SPACE)
-    coded = words.dictionary_encode()
-    tokens = np.insert(coded.indices.to_numpy(), np.cumsum(sizes), len(coded.dictionary))
-    return pa.concat_arrays([coded.dictionary, pa.array([END], words.type)]), tokens, sizes + 1
+    # With white space after each text and none before it, the only empty piece of a text is its last.
+    closed = pc.ascii_ltrim_whitespace(pc.binary_join_element_wise(texts.cast(pa.string()), "", " "))
+    pieces = pc.ascii_split_whitespace(pc.ascii_lower(closed))
+    coded = pieces.flatten().dictionary_encode()
+    words = pc.if_else(pc.equal(coded.dictionary, ""), END, coded.dictionary)
+    return words, coded.indices.to_numpy(), pieces.value_lengths().to_numpy()
 
 
 def _one_list(values: pa.Array | np.ndarray) -> pa.ListArray:

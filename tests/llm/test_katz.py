@@ -3,7 +3,10 @@ import random
 from collections import Counter, defaultdict
 from functools import cache
 
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rooftree.llm import packed_shuffles, word_ids
@@ -58,6 +61,15 @@ def chained(seed, words):
     return " ".join(text)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("aB\u00c4 \t\n\v\f\r\x00\x1c\x85\xa0"), min_size=1))
+def test_tokens_are_the_words_between_ascii_white_space_and_one_end(texts):
+    words, tokens, sizes = word_ids.split_tokens(pa.array(texts))
+    expected = [[*map(bytes.decode, tokens_of(text)[:-1]), word_ids.END] for text in texts]
+    assert words.take(tokens).to_pylist() == sum(expected, [])
+    assert sizes.tolist() == list(map(len, expected))
+
+
 def test_good_turing_frees_exactly_the_mass_of_the_singletons():
     frequencies = {1: 2_000, 2: 450, 3: 190, 4: 100, 5: 68, 6: 48}
     discounted = good_turing(frequencies)

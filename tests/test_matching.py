@@ -5,8 +5,10 @@ from collections import Counter, defaultdict
 from itertools import permutations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from rooftree.matching import similar_homes, tag_signatures
 from rooftree.matching.comparables import nearest_by_floor_area
 from rooftree.matching.duckdb_sql import COMPARABLES
 from rooftree.matching.jobs import similar_homes_by_features
@@ -65,6 +67,31 @@ def test_long_tag_lists_in_one_city_find_nine_tenths_of_their_partners(spark, od
     assert len(found) >= 0.9 * sum(min(len(partners) - 1, 5) for partners in similar) > 100
 
 
+@pytest.mark.parametrize("large", [False, True])
+def test_partners_that_no_band_brings_together_are_all_found(spark, odd, request, monkeypatch, large):
+    if large:
+        request.getfixturevalue("as_if_large")
+        monkeypatch.setattr(tag_signatures, "TILE_SIDE", 8)
+    dice = random.Random(6)
+    tags = [set(dice.sample(range(20), dice.randint(4, 13))) for _ in range(600)]
+    for size in (8, 68, 200):
+        whole = dice.sample(range(300), size)
+        tags += [set(whole), *(set(dice.sample(whole, 3 * size // 4)) for _ in range(4))]
+    facts = [dict(property_id=home, sk_location=1, feature=list(map(str, own))) for home, own in enumerate(tags)]
+    similar = {(a, b) for (a, x), (b, y) in permutations(enumerate(tags), 2) if 4 * len(x & y) >= 3 * len(x | y)}
+
+    found = suggest_similar_homes(star_of(spark, facts=facts, dim_location=odd["dim_location"]), bands=1).collect()
+    assert len(similar.intersection((row.property_id, row.similar_id) for row in found)) == len(found)
+    partners = Counter(home for home, _ in similar)
+    assert Counter(row.property_id for row in found) == {home: min(count, 5) for home, count in partners.items()}
+
+
+def test_neighbours_meet_across_batches():
+    batches = (pa.record_batch({"profile": [profile], "hashes": [[1, 2, 3, 4]]}) for profile in range(3))
+    met = pa.Table.from_batches(similar_homes._compare_neighbours(batches))
+    assert set(zip(*met.to_pydict().values())) == set(permutations(range(3), 2))
+
+
 def test_comparables_are_exact_across_the_blocks_of_a_large_peer_group(spark, tmp_path):
     dice = random.Random(4)
     peers = {"status": "for_sale", "sk_location": 1, "sk_type": 1, "beds": 2, "list_price": 100.0}

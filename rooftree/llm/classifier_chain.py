@@ -4,7 +4,8 @@ Each model also sees the probabilities that the earlier ones gave. In training,
 the row's fold. A later model thus learns how far to trust an earlier one on new texts, not on texts it has memorised.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import copysign
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,10 @@ class Input(NamedTuple):
         return cls(np.arange(len(values)), values)
 
 
+# Given each row's error under a model, further columns for it to weigh: none once no other could get a weight.
+Reserve = Callable[[np.ndarray], Sequence[Input]]
+
+
 class Link(NamedTuple):
     """A linear model. Its last weights belong to the probabilities of the links before it."""
 
@@ -47,13 +52,28 @@ class Link(NamedTuple):
         return _sigmoid(margins)
 
 
-def fit_chain(inputs: Sequence[Input], labels: np.ndarray, folds: np.ndarray) -> list[Link]:
-    """A link for each column of `labels`, which hold 0, 1, or NaN where a row's label is unknown."""
-    inputs, links = list(inputs), []
+def fit_chain(
+    inputs: Sequence[Input], labels: np.ndarray, folds: np.ndarray, reserve: Reserve | None = None
+) -> list[Link]:
+    """A link for each column of `labels`, which hold 0, 1, or NaN where a row's label is unknown.
+
+    In every link, the weights of `inputs` are followed by those of all columns that the `reserve` gave, in order.
+    """
+    inputs, links, chained = list(inputs), [], []
+
+    def draw(errors: np.ndarray) -> Sequence[Input]:
+        drawn = reserve(errors) if reserve else []
+        inputs.extend(drawn)
+        return drawn
+
     for targets in labels.T:
-        links.append(fit_link(inputs, targets))
+        links.append(fit_link(inputs, targets, draw))
         if len(links) < labels.shape[1]:
-            inputs.append(Input.dense(out_of_fold(inputs, targets, folds)))
+            inputs.append(Input.dense(out_of_fold(inputs, targets, folds, draw)))
+            chained.append(len(inputs) - 1)
+    for number, (bias, weights) in enumerate(links):
+        weights = np.pad(weights, (0, len(inputs) - len(weights)))
+        links[number] = Link(bias, np.append(np.delete(weights, chained), weights[chained[:number]]))
     return links
 
 
@@ -65,18 +85,25 @@ def predict_chain(links: Sequence[Link], inputs: Sequence[Input], size: int) ->
     return probabilities
 
 
-def out_of_fold(inputs: Sequence[Input], targets: np.ndarray, folds: np.ndarray) -> np.ndarray:
+def out_of_fold(
+    inputs: Sequence[Input], targets: np.ndarray, folds: np.ndarray, reserve: Reserve | None = None
+) -> np.ndarray:
     """Each row's probability under a model of the other folds."""
     probabilities = np.empty(len(targets))
     for fold in np.unique(folds):
         held_out, fair = folds == fold, [column for column in inputs if fold not in column.owes]
-        link = fit_link(fair, np.where(held_out, np.nan, targets))
+        link = _fit_growing(fair, np.where(held_out, np.nan, targets), reserve)
         probabilities[held_out] = link.predict(fair, len(targets))[held_out]
     return probabilities
 
 
-def fit_link(inputs: Sequence[Input], targets: np.ndarray) -> Link:
+def fit_link(inputs: Sequence[Input], targets: np.ndarray, reserve: Reserve | None = None) -> Link:
     """Logistic regression with an elastic-net penalty, by coordinate descent with Newton steps of bounded size."""
+    return _fit_growing(list(inputs), targets, reserve)
+
+
+def _fit_growing(inputs: list[Input], targets: np.ndarray, reserve: Reserve | None) -> Link:
+    """`fit_link`, which adds to `inputs` what the `reserve` gives, and ends only when that has no more to give."""
     known, targets = ~np.isnan(targets), np.nan_to_num(targets)
     positives, negatives, weights = targets.sum(), known.sum() - targets.sum(), np.zeros(len(inputs))
     if not positives or not negatives:
@@ -91,24 +118,41 @@ def fit_link(inputs: Sequence[Input], targets: np.ndarray) -> Link:
         errors[rows] = (probabilities - targets[rows]) * known[rows]
         curvatures[rows] = probabilities * (1 - probabilities) * known[rows]
 
-    shift(slice(None), bias)
-    for sweep in range(MOST_SWEEPS):
-        full, before = sweep % FULL_SWEEP_EVERY == 0, weights.copy()
-        for column in range(len(inputs)) if full else np.flatnonzero(weights):
+    def sweep(columns: Sequence[int]) -> float:
+        nonlocal bias
+        before = weights.copy()
+        for column in columns:
             (rows, values, _), weight = inputs[column], weights[column]
-            slope = errors[rows] @ values + RIDGE * weight
+            slope = _dot(errors[rows], values) + RIDGE * weight
             if weight or abs(slope) > LASSO:
-                bend = curvatures[rows] @ values**2 + RIDGE
+                bend = _dot(curvatures[rows], values**2) + RIDGE
                 free = weight - slope / bend
-                weights[column] = np.clip(np.sign(free) * max(abs(free) - LASSO / bend, 0), weight - 2, weight + 2)
+                weights[column] = min(max(copysign(max(abs(free) - LASSO / bend, 0), free), weight - 2), weight + 2)
                 shift(rows, (weights[column] - weight) * values)
         step = np.clip(-errors.sum() / (curvatures.sum() + RIDGE), -1, 1)
         bias += step
         shift(slice(None), step)
-        if full and np.abs(weights - before).max(initial=abs(step)) < TOLERANCE:
-            break
+        return np.abs(weights - before).max(initial=abs(step))
+
+    shift(slice(None), bias)
+    sweeps, growing, settled = 0, True, False
+    while growing or not settled:
+        settled = sweep(range(len(inputs))) < TOLERANCE
+        for _ in range(0 if settled else FULL_SWEEP_EVERY - 1):
+            sweep(np.flatnonzero(weights))
+        sweeps += FULL_SWEEP_EVERY
+        settled = settled or sweeps >= MOST_SWEEPS
+        if growing or settled:
+            drawn = reserve(errors) if reserve else []
+            inputs.extend(drawn)
+            weights, growing = np.pad(weights, (0, len(drawn))), bool(drawn)
     return Link(float(bias), weights)
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """The inner product without BLAS, whose threads cost more than they save on a single column."""
+    return float(np.einsum("i,i", one, other))
+
+
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * margins)

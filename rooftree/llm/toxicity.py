@@ -1,12 +1,13 @@
 """Toxicity of documents, category by category, with a classifier chain trained on labelled documents.
 
-Spark counts every word and stem of the labelled sample by label, and keeps those that tell most. The chain is fitted
-on just their counts, and then applied to every whole text where it is read.
+The chain is fitted on every word and stem of the labelled sample, and only its penalty decides which get a weight.
+Their counts stay in a Spark table. Again and again during a fit, Spark takes the slope of the loss along each of them
+and hands over those that outweigh the penalty, until none is left. The chain is then applied to every whole text
+where it is read.
 """
 
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -14,30 +15,35 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.llm.arrays import bounds_of
-from rooftree.llm.blocks import Blocks, Columns, map_blocks, map_texts, named_texts
-from rooftree.llm.classifier_chain import Input, Link, fit_chain, predict_chain
+from rooftree.llm.arrays import bounds_of, run_bounds
+from rooftree.llm.blocks import ROW_BYTES, Blocks, Columns, map_blocks, map_texts, named_texts
+from rooftree.llm.classifier_chain import LASSO, Input, Link, fit_chain, predict_chain
 from rooftree.llm.sampling import bounded_sample
 from rooftree.llm.stored import stored_briefly
 from rooftree.llm.word_features import STYLE_MEASURES, Features, text_features
 from rooftree.operators.lineage import materialize
 from rooftree.operators.sizes import spread_if_small
-from rooftree.operators.top_rows import top_rows
 
 MAX_TRAINING_ROWS = 20_000
-FEATURES_PER_CATEGORY = 300
 FOLDS = 3
 THRESHOLD = 0.5
 
-_FEATURED = "n_words long, style array<double>, features array<long>, counts array<int>"
+# A fit draws this many features at a time, or as many as it has already. That sets its pace, not what it can learn.
+FEATURES_PER_DRAW = 2_000
+
+# Features whose slope reaches this part of the penalty come along with a draw, which spares later ones.
+NEAR_MISS = 0.7
+
+FEATURES_PER_BLOCK = 8_192
+INPUTS_PER_FEATURE = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A link for each of the `categories`, over the chosen `features` and the measures of style."""
+    """A link for each of the `categories`, over the measures of style and the `features` that have a weight."""
 
     categories: Sequence[str]
-    features: Mapping[int, frozenset[int]]
+    features: Sequence[int]
     links: Sequence[Link]
 
     def probabilities(self, text: Column | str = "text") -> Column:
@@ -45,18 +51,15 @@ class ToxicityModel:
 
         def predict(blocks: Iterator[pa.Array]) -> Iterator[pa.Array]:
             for texts in blocks:
-                inputs = _inputs(text_features(texts, self.features), self.features)
+                found = text_features(texts, self.features)
+                inputs = [*map(Input.dense, found.style.T), *_inputs(found, self.features)]
                 yield pa.StructArray.from_arrays(predict_chain(self.links, inputs, len(texts)), self.categories)
 
         return map_texts(text, predict, f"struct<{', '.join(f'`{name}` double' for name in self.categories)}>")
 
 
 def train_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    categories: Sequence[str],
-    max_rows: int = MAX_TRAINING_ROWS,
-    features_per_category: int = FEATURES_PER_CATEGORY,
+    documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int = MAX_TRAINING_ROWS
 ) -> ToxicityModel:
     """Chain the 0/1 columns `categories` of `labels` in that order, on a sample of at most `max_rows` documents.
 
@@ -66,16 +69,13 @@ def train_toxicity_model(
     """
     with stored_briefly(_labelled_sample(documents, labels, categories, max_rows), "labelled-texts") as stored:
         examples = spread_if_small(stored, "text")
-        features = _telling_features(examples, len(categories), features_per_category)
-        table = _featured(examples, features).toArrow()
-
-    def flat(column: str) -> np.ndarray:
-        return pc.list_flatten(table[column]).to_numpy()
-
-    owner, style = pc.list_parent_indices(table["features"]).to_numpy(), flat("style").reshape(-1, len(STYLE_MEASURES))
-    inputs = _inputs(Features(owner, flat("features"), flat("counts"), table["n_words"].to_numpy(), style), features)
-    links = fit_chain(inputs, flat("labels").reshape(-1, len(categories)), table["fold"].to_numpy())
-    return ToxicityModel(list(categories), features, links)
+        table = _described(examples).toArrow().sort_by("doc_id")
+        style = pc.list_flatten(table["style"]).to_numpy().reshape(-1, len(STYLE_MEASURES))
+        targets = pc.list_flatten(table["labels"]).to_numpy().reshape(-1, len(categories))
+        with stored_briefly(_occurrences(examples, table["doc_id"].to_numpy()), "occurrences") as occurrences:
+            vocabulary = _Vocabulary(occurrences, table["n_words"].to_numpy())
+            links = fit_chain([*map(Input.dense, style.T)], targets, table["fold"].to_numpy(), vocabulary.draw)
+    return ToxicityModel(list(categories), *_without_idle_features(vocabulary.drawn, links))
 
 
 def rate_toxicity(
@@ -101,65 +101,99 @@ def drop_toxic(
 
 
 def _labelled_sample(documents: DataFrame, labels: DataFrame, categories: Sequence[str], max_rows: int) -> DataFrame:
-    """`fold`, `labels` and `text` of the sample. It is drawn among ids, so no other text is moved."""
+    """`doc_id`, `fold`, `labels` and `text` of the sample. It is drawn among ids, so no other text is moved."""
     highest = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("labels")
     ids = documents.select("doc_id").distinct().hint("merge")
     known = materialize(labels.groupBy("doc_id").agg(highest).join(ids, "doc_id"), "labels")
     texts = named_texts(documents).join(F.broadcast(bounded_sample(known, "doc_id", max_rows)), "doc_id")
     once = texts.groupBy("doc_id", "labels").agg(F.min("text").alias("text"))
-    return once.select(F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"), "labels", "text")
+    return once.select("doc_id", F.pmod(F.xxhash64("text"), F.lit(FOLDS)).alias("fold"), "labels", "text")
 
 
-def _featured(examples: DataFrame, wanted: Collection[int] | None = None) -> DataFrame:
+def _described(examples: DataFrame) -> DataFrame:
     def describe(blocks: Blocks) -> Iterator[Columns]:
         for block in blocks:
-            found = text_features(block["text"], wanted)
-            bounds = bounds_of(np.bincount(found.document, minlength=len(block)))
-            lists = (pa.LargeListArray.from_arrays(bounds, values) for values in (found.feature, found.count))
-            yield block["fold"], block["labels"], found.n_words, found.style.tolist(), *lists
+            found = text_features(block["text"], ())
+            yield block["doc_id"], block["fold"], block["labels"], found.n_words, found.style.tolist()
 
-    return map_blocks(examples, describe, f"fold long, labels array<double>, {_FEATURED}")
+    schema = "doc_id long, fold long, labels array<double>, n_words long, style array<double>"
+    return map_blocks(examples, describe, schema)
 
 
-def _telling_features(examples: DataFrame, categories: int, limit: int) -> dict[int, frozenset[int]]:
-    """For each category, the `limit` features that speak for it with the highest G statistic, the best first.
+def _occurrences(examples: DataFrame, doc_ids: np.ndarray) -> DataFrame:
+    """Every `feature` with the `rows` that have it, as places in the sorted `doc_ids`, and its `counts` there."""
 
-    They are picked from all rows, and again without each fold. Each comes with the folds that it needed to be picked.
-    """
-    contests = list(product(range(-1, FOLDS), range(categories)))
-    tallies = F.array(
-        *(
-            F.array(F.count_if(F.col("fold") != fold), F.count_if((F.col("fold") != fold) & (F.col("labels")[n] > 0)))
-            for fold, n in contests
-        )
-    ).alias("tallies")
-    occurrences = _featured(examples).select(F.explode("features").alias("feature"), "fold", "labels")
-    counts = occurrences.groupBy("feature").agg(tallies)
-    counts = counts.select("feature", F.posexplode("tallies").alias("contest", "own"))
-
-    def log_likelihood(hits: Column, trials: Column) -> Column:
-        return sum(F.when(part > 0, part * F.log(part / trials)).otherwise(0) for part in (hits, trials - hits))
-
-    overall = F.lit(examples.agg(tallies).first()[0])[F.col("contest")]
-    rows, positives, trials, hits = overall[0], overall[1], F.col("own")[0], F.col("own")[1]
-    gain = log_likelihood(hits, trials) + log_likelihood(positives - hits, rows - trials)
-    candidates = counts.where((hits > 1) & (hits * rows > trials * positives)).withColumn("gain", gain)
-    winners = top_rows(candidates, ["contest"], [F.desc("gain"), "feature"], limit)
-
-    owed = {}
-    for _, feature, contest in sorted(winners.select("position", "feature", "contest").collect()):
-        owed[feature] = owed.get(feature, frozenset(range(FOLDS))) - {contests[contest][0]}
-    return owed
-
-
-def _inputs(found: Features, features: Mapping[int, frozenset[int]]) -> list[Input]:
-    """For each feature whether it occurs, whether it recurs, and how densely. Then the measures of style."""
-    numbers = pc.index_in(found.feature, pa.array(list(features), pa.int64())).to_numpy()
+    def invert(blocks: Blocks) -> Iterator[Columns]:
+        for block in blocks:
+            found = text_features(block["text"])
+            rows = np.searchsorted(doc_ids, block["doc_id"].to_numpy())[found.document]
+            order = np.argsort(found.feature, kind="stable")
+            bounds = run_bounds(found.feature[order])
+            lists = (pa.LargeListArray.from_arrays(bounds, values[order]) for values in (rows, found.count))
+            yield found.feature[order[bounds[:-1]]], *lists
+
+    pieces = map_blocks(examples, invert, "feature long, rows array<int>, counts array<int>").repartition("feature")
+    joined = pieces.groupBy("feature").agg(F.collect_list(F.struct("rows", "counts")).alias("pieces"))
+    return joined.select("feature", *(F.flatten(f"pieces.{name}").alias(name) for name in ("rows", "counts")))
+
+
+class _Vocabulary:
+    """All features of a sample, as stored `_occurrences`, and the ones that were `drawn` from them so far."""
+
+    def __init__(self, occurrences: DataFrame, n_words: np.ndarray) -> None:
+        self._occurrences, self._n_words = occurrences, n_words
+        self.drawn: list[int] = []
+
+    def draw(self, errors: np.ndarray) -> list[Input]:
+        """The inputs of the most promising new features, or none if the penalty keeps all of them at zero."""
+        n_words, drawn = self._n_words, np.array(self.drawn, np.int64)
+
+        def weigh(blocks: Blocks) -> Iterator[Columns]:
+            for block in blocks:
+                rows, counts = (block[name].flatten().to_numpy() for name in ("rows", "counts"))
+                firsts, own_errors = bounds_of(block["rows"].value_lengths().to_numpy())[:-1], errors[rows]
+                measures = _measures(counts, n_words[rows])
+                slopes = np.abs([np.add.reduceat(own_errors * values, firsts) for values in measures])
+                norms = np.array([np.add.reduceat(values**2, firsts) for values in measures])
+                slope, gain = slopes.max(axis=0).round(6), (slopes**2 / (norms + 1)).max(axis=0).round(6)
+                new = np.flatnonzero((slope > NEAR_MISS * LASSO) & ~np.isin(block["feature"].to_numpy(), drawn))
+                yield *block.take(new).columns, slope[new] > LASSO, gain[new]
+
+        schema = f"{self._occurrences.schema.toDDL()}, needed boolean, gain double"
+        weighed = map_blocks(self._occurrences, weigh, schema, FEATURES_PER_BLOCK * ROW_BYTES)
+        in_order = weighed.orderBy(F.desc("needed"), F.desc("gain"), "feature")
+        best = in_order.limit(max(FEATURES_PER_DRAW, len(drawn))).toArrow()
+        if not pc.any(best["needed"]).as_py():
+            return []
+        self.drawn += best["feature"].to_pylist()
+        inputs = []
+        for places, counts in zip(best["rows"], best["counts"]):
+            rows, order = np.unique(places.values.to_numpy().astype(np.int64), return_index=True)
+            inputs += _feature_inputs(rows, counts.values.to_numpy()[order], n_words)
+        return inputs
+
+
+def _without_idle_features(features: Sequence[int], links: Sequence[Link]) -> tuple[list[int], list[Link]]:
+    """The same chain, less the features whose weights are zero in every link."""
+    columns = len(STYLE_MEASURES) + np.arange(len(features) * INPUTS_PER_FEATURE).reshape(-1, INPUTS_PER_FEATURE)
+    used = np.any([link.weights[columns].any(axis=1) for link in links], axis=0)
+    kept = [Link(bias, np.delete(weights, columns[~used].ravel())) for bias, weights in links]
+    return np.array(features, np.int64)[used].tolist(), kept
+
+
+def _inputs(found: Features, features: Sequence[int]) -> Iterator[Input]:
+    numbers = pc.index_in(found.feature, pa.array(features, pa.int64())).to_numpy()
     by_feature = np.split(np.argsort(numbers, kind="stable"), np.cumsum(np.bincount(numbers, minlength=len(features))))
-    inputs = []
-    for entries, owes in zip(by_feature, features.values()):
-        rows, counts = found.document[entries], found.count[entries]
-        ones, again = np.ones(len(rows)), rows[counts > 1]
-        density = np.log1p(100 * counts / found.n_words[rows])
-        inputs += [Input(rows, ones, owes), Input(again, ones[: len(again)], owes), Input(rows, density, owes)]
-    return [*inputs, *map(Input.dense, found.style.T)]
+    for entries in by_feature[: len(features)]:
+        yield from _feature_inputs(found.document[entries], found.count[entries], found.n_words)
+
+
+def _feature_inputs(rows: np.ndarray, counts: np.ndarray, n_words: np.ndarray) -> list[Input]:
+    occurs, recurs, density = _measures(counts, n_words[rows])
+    again = rows[recurs > 0]
+    return [Input(rows, occurs), Input(again, occurs[: len(again)]), Input(rows, density)]
+
+
+def _measures(counts: np.ndarray, n_words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each text that has a feature: that it occurs, whether it recurs, and how densely."""
+    return np.ones(len(counts)), (counts > 1).astype(float), np.log1p(100 * counts / n_words)

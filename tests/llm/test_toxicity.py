@@ -48,6 +48,20 @@ def test_abuse_at_the_end_of_a_long_text_is_dropped_and_odd_clean_rows_stay(spar
     assert drop_toxic(abusive, model, rejecting=["threat"]).count() == 1
 
 
+def test_every_word_of_a_wide_abusive_vocabulary_is_learnt(spark):
+    def ending_in(words, first_id):
+        return [(doc_id, f"{prose(doc_id, 10 + doc_id % 29)} {word}") for doc_id, word in enumerate(words, first_id)]
+
+    draw = random.Random(0)
+    insults = ["".join(draw.choices("bcdfghjklmnpqrstvxz", k=9)) for _ in range(400)]
+    texts = ending_in(insults * 5 + [""] * 4_000, 0)
+    labels = spark.createDataFrame([(doc_id, int(doc_id < 2_000), 0) for doc_id, _ in texts], LABELS)
+    wide = train_toxicity_model(as_table(spark, texts), labels, ["insult"])
+
+    unseen = ending_in(insults + [""] * 50, 10_000)
+    assert_same_rows(drop_toxic(as_table(spark, unseen), wide).select("doc_id", "text"), unseen[400:])
+
+
 def test_without_labels_nothing_is_rejected(spark, odd_corpus, no_documents):
     untaught = train_toxicity_model(no_documents, spark.createDataFrame([], LABELS), ["insult", "threat"])
     assert {tuple(row.probabilities) for row in rate_toxicity(odd_corpus, untaught).collect()} == {(0.0, 0.0)}

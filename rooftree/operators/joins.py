@@ -1,6 +1,9 @@
 """Joins that stay balanced under hot keys, and joins in which null is a value like any other."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +20,9 @@ LEAST_ROWS_PER_LANE = 10_000
 # Keys are weighed by one in so many of their rows. The estimate sets only the balance of a join, never its result.
 WEIGHED_ONE_IN = 1_000
 
+# A day of at most this many rows is left to one task, and so to one file.
+LEAST_ROWS_PER_PART = 250_000
+
 
 def look_up(
     rows: DataFrame,
@@ -44,7 +50,7 @@ def look_up(
     if fits_in_memory(table):
         return join(rows, F.broadcast(table), keys)
 
-    strategy = "shuffle_hash" if fits_in_memory(table, shuffle_partitions(rows.sparkSession)) else "merge"
+    strategy = _shuffled_strategy(table)
     if key_counts is None:
         weighed = (rows if counted_in is None else counted_in).select(*keys).sample(1 / WEIGHED_ONE_IN, seed=0)
         key_counts = weighed.groupBy(*keys).agg((F.count("*") * WEIGHED_ONE_IN).alias("count"))
@@ -59,6 +65,25 @@ def look_up(
     return join(salted, copied.hint(strategy), [*keys, "_lane"]).drop("_lane")
 
 
+def look_up_by_day(
+    rows: DataFrame, tables: Sequence[tuple[DataFrame, Sequence[str]]], day_column: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """Left-join wide `rows` to stored `tables`, each by its keys, in one shuffle that also leaves them lying by day.
+
+    Each day is dealt over tasks of its own by the columns `spread_by`, so hot keys do not matter. Only the distinct
+    keys of a task travel to a table, and their entries are then sent to that task.
+    """
+    part, parts = _day_parts(rows, day_column, spread_by)
+    rows = rows.withColumn("_part", part)
+    joined = rows.repartitionById(parts, "_part")
+    for table, keys in tables:
+        wanted = rows.select("_part", *keys).distinct()
+        # No key is wanted more often than once by each task, so none is hot.
+        entries = wanted.join(table.hint(_shuffled_strategy(table)), list(keys)).repartitionById(parts, "_part")
+        joined = joined.join(entries.hint("shuffle_hash"), ["_part", *keys], "left")
+    return joined.drop("_part")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, where null matches null. Keys appear once."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -66,6 +91,21 @@ def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def _shuffled_strategy(table: DataFrame) -> str:
+    return "shuffle_hash" if fits_in_memory(table, shuffle_partitions(table.sparkSession)) else "merge"
+
+
+def _day_parts(rows: DataFrame, day_column: str, spread_by: Sequence[str]) -> tuple[Column, int]:
+    """A row's part, and the number of parts. A day gets consecutive ones, as many as its rows need."""
+    day = F.coalesce(F.col(day_column).cast("string"), F.lit(""))
+    sizes = dict(rows.groupBy(day).count().collect())
+    share = max(LEAST_ROWS_PER_PART, sum(sizes.values()) / shuffle_partitions(rows.sparkSession))
+    counts = [ceil(size / share) for size in sizes.values()]
+    spans = dict(zip(sizes, zip(accumulate(counts, initial=0), counts)))
+    span = F.from_json(F.lit(json.dumps(spans)), "map<string, array<int>>")[day]
+    return F.zeroifnull(span[0] + F.pmod(F.hash(*spread_by), span[1])), max(1, sum(counts))
+
+
 def _salt(rows: DataFrame, keys: Sequence[str]) -> Column:
     """A number that varies among the rows of a key and, unlike a random one, is the same when a task runs again.
 

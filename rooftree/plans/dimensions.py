@@ -5,12 +5,16 @@ from pyspark.sql import functions as F
 
 from rooftree import schemas
 from rooftree.functions.dates import month_of
-from rooftree.operators.joins import look_up, null_safe_join
+from rooftree.operators.joins import look_up, look_up_by_day, null_safe_join
 from rooftree.operators.lineage import materialize
 from rooftree.operators.numbering import number_rows
+from rooftree.operators.sizes import fits_in_memory
 from rooftree.plans.star import DATE, DIMENSIONS, Dimension, Star
 from rooftree.sources.tables import no_rows
 
+# Columns in which the listings of a day differ, even where they share all their members.
+DISTINGUISHING_COLUMNS = ("property_id", "list_date", "list_price")
+
 
 class RepeatedMemberError(ValueError):
     """A dimension holds a member twice, so looking up its key would multiply facts."""
@@ -53,13 +57,26 @@ def new_members(dimension: Dimension, listings: DataFrame, known: DataFrame) ->
     return rows.select(schema.names), found["unknown"]
 
 
-def resolve_keys(listings: DataFrame, star: Star) -> DataFrame:
-    """One fact per conformed listing. A natural key that contains a null, or is unknown, gives a null key."""
-    keyed = listings
+def resolve_keys(listings: DataFrame, star: Star, *, clustered: bool = True) -> DataFrame:
+    """One fact per conformed listing whose members are stored. A natural key that contains a null gives a null key.
+
+    The facts lie by day, ready to be written. Listings are wide, so they are shuffled once at most: if they are not
+    `clustered` by day, or if a dimension is too large to be broadcast even as digests.
+    """
+    keyed, small, large = listings, [], []
     for dimension in DIMENSIONS:
-        keys = star.members(dimension).select(*dimension.natural_key, dimension.key)
-        keyed = look_up(keyed, keys, dimension.natural_key, "left", counted_in=listings)
-    return keyed.withColumnRenamed("ds", "insert_date").select(schemas.FACT.names)
+        keys, on = star.members(dimension).select(*dimension.natural_key, dimension.key), dimension.natural_key
+        if not fits_in_memory(keys) and (digests := _keys_by_digest(dimension, keys)) is not None:
+            keys, on = digests, digests.columns[:1]
+            keyed = keyed.withColumn(on[0], dimension.digest())
+        (small if fits_in_memory(keys) else large).append((keys, on))
+
+    if large:
+        keyed = look_up_by_day(keyed, large, "ds", DISTINGUISHING_COLUMNS)
+    for keys, on in small:
+        keyed = look_up(keyed, keys, on, "left")
+    facts = keyed.withColumnRenamed("ds", "insert_date").select(schemas.FACT.names)
+    return facts if clustered or large else facts.hint("rebalance", "insert_date")
 
 
 def member_register(star: Star) -> DataFrame:
@@ -79,3 +96,15 @@ def member_register(star: Star) -> DataFrame:
     return null_safe_join(members, uses, ["dimension", "carried_key"], "left").select(
         "dimension", "sk", "member", "first_ds", F.zeroifnull("facts").alias("facts")
     )
+
+
+def _keys_by_digest(dimension: Dimension, members: DataFrame) -> DataFrame | None:
+    """Each member's digest and key. None if two members share a digest, so that only their values tell them apart."""
+    census = Observation()
+    digests = (
+        members.groupBy(dimension.digest().alias(f"_{dimension.name}_digest"))
+        .agg(F.max(dimension.key).alias(dimension.key), F.count_if(dimension.is_complete()).alias("members"))
+        .observe(census, F.count_if(F.col("members") > 1).alias("shared"))
+    )
+    stored = materialize(digests.drop("members"), "member-digests")
+    return None if census.get["shared"] else stored

@@ -38,6 +38,10 @@ class Dimension:
         """True where no part of the natural key is null."""
         return is_known(*self.natural_key)
 
+    def digest(self) -> Column:
+        """A 64-bit hash of a complete natural key; otherwise null."""
+        return F.when(self.is_complete(), F.xxhash64(*self.natural_key))
+
     def is_member(self) -> Column:
         return F.lit(True) if self.keeps_null else self.is_complete()
 

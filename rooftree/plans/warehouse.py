@@ -99,7 +99,7 @@ class Warehouse:
     def load(self, staged: DataFrame) -> dict[str, int]:
         """Append every staged row as a fact, even if its day was loaded before. Returns each dimension's gain."""
         gained = self.extend_dimensions(conform(staged))
-        self._store_facts(staged, partial(self.fact_table.append, clustered=self._stays_by_day(staged)))
+        self._store_facts(staged, self.fact_table.append, clustered=lies_by_day(staged, "ds"))
         return gained
 
     def load_batch(self, batch: DataFrame, holding_folder: str) -> dict[str, int]:
@@ -110,15 +110,14 @@ class Warehouse:
             gained = self.extend_dimensions(natural_keys.persist())
         finally:
             natural_keys.unpersist()
-        append = partial(self.fact_table.append_once, holding_folder=holding_folder)
-        self._store_facts(batch, partial(append, clustered=self.star.joins_in_place()))
+        self._store_facts(batch, partial(self.fact_table.append_once, holding_folder=holding_folder), clustered=True)
         return gained
 
     def reload(self, staged: DataFrame, days: Collection[date] = ()) -> dict[str, int]:
         """Make the staged rows the only facts of their days, and of `days`. Other days' files are not touched."""
         gained = self.extend_dimensions(conform(staged))
-        clustered = len(days) == 1 or self._stays_by_day(staged)
-        self._store_facts(staged, partial(self.fact_table.replace_days, days=days, clustered=clustered))
+        clustered = len(days) == 1 or lies_by_day(staged, "ds")
+        self._store_facts(staged, partial(self.fact_table.replace_days, days=days), clustered=clustered)
         return gained
 
     def resume(self, staged: DataFrame) -> list[date]:
@@ -139,10 +138,7 @@ class Warehouse:
             self.reload(staged.where(on_days("ds", unfinished)), unfinished)
         return unfinished
 
-    def _store_facts(self, staged: DataFrame, store: Callable[[DataFrame], None]) -> None:
+    def _store_facts(self, staged: DataFrame, store: Callable[..., None], *, clustered: bool) -> None:
         self.before_step(schemas.FACT_TABLE)
-        store(resolve_keys(conform(staged), self.star))
+        store(resolve_keys(conform(staged), self.star, clustered=clustered), clustered=True)
         self.before_step(FINISH)
-
-    def _stays_by_day(self, staged: DataFrame) -> bool:
-        return lies_by_day(staged, "ds") and self.star.joins_in_place()

@@ -9,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.concurrency import side_by_side
+from rooftree.operators import joins
 from rooftree.operators.components import connected_components
 from rooftree.operators.itemsets import frequent_itemsets
-from rooftree.operators.joins import look_up, null_safe_join
+from rooftree.operators.joins import look_up, look_up_by_day, null_safe_join
 from rooftree.operators.lineage import materialize
 from rooftree.operators.medians import group_medians
 from rooftree.operators.numbering import number_rows
@@ -54,6 +55,17 @@ def test_only_a_table_within_the_threshold_is_broadcast(skewed, names, configure
     assert "Broadcast" not in plan_of(look_up(skewed, names, ["key"]))
 
 
+def test_a_look_up_by_day_equals_the_plain_join_and_splits_a_large_day(skewed, names, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "LEAST_ROWS_PER_PART", 1)
+    offset = F.when(F.col("id") < 2_400, 0).when(F.col("id") < 2_900, 1)
+    rows = skewed.withColumn("day", F.date_from_unix_date(offset))
+    joined, plain = look_up_by_day(rows, [(names, ["key"])], "day", ["id"]), rows.join(names, "key", "left")
+    assert_same_rows(joined.select(plain.columns), plain)
+
+    loads = Counter(joined.select(F.spark_partition_id(), "day").collect())
+    assert len({task for task, _ in loads}) == len(loads) and max(loads.values()) < loads.total() / 4
+
+
 def test_medians_are_exact_whatever_the_middle_bins_hold(spark, as_if_large):
     dice = random.Random(1)
     groups = {

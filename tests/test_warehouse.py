@@ -1,18 +1,20 @@
 """What must hold for the stored star schema, however it is loaded."""
 
+import re
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from rooftree.plans.dimensions import RepeatedMemberError
 from rooftree.plans.recovery import LoadStopped, stopping_before
-from rooftree.plans.star import BROKER, LOCATION, STAR_TABLES, TYPE, YEAR_BUILT, Star
+from rooftree.plans.star import BROKER, LOCATION, STAR_TABLES, TYPE, YEAR_BUILT, Dimension, Star
 from rooftree.plans.warehouse import FINISH, Warehouse
 from rooftree.quality.warehouse import key_integrity
 from rooftree.schemas import FACT_TABLE
 from rooftree.sources.catalog import Database
-from tests.comparison import assert_same_rows, files_below, rows_of
+from tests.comparison import assert_same_rows, files_below, plan_of, rows_of
 from tests.odd_tables import DAY, NEXT_DAY, PLACES, frame, place_of, staged_row, star_of
 
 STAGED = [
@@ -35,6 +37,19 @@ def loaded_at_once(spark, staged):
     return content_of(warehouse)
 
 
+@pytest.fixture
+def wide_shuffles(monkeypatch):
+    """The shuffles of whole listings in the plans of everything that is inserted into a table."""
+    found, insert = [], DataFrameWriter.insertInto
+
+    def watched(writer, *arguments, **options):
+        found.extend(re.findall(r"\) Exchange\nInput .*photo", plan_of(writer._df, "formatted")))
+        insert(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", watched)
+    return found
+
+
 def content_of(warehouse):
     return {table: sorted(rows_of(warehouse.star.read(table)), key=repr) for table in STAR_TABLES}
 
@@ -70,6 +85,29 @@ def test_a_stopped_load_resumes_to_the_tables_of_an_unbroken_one(spark, staged,
     assert content_of(warehouse) == loaded_at_once
 
 
+def test_a_reload_shuffles_the_listings_once_however_large_the_dimensions_are(
+    spark, staged, loaded_at_once, as_if_large, wide_shuffles
+):
+    warehouse = Warehouse.scratch(spark).create()
+    warehouse.reload(staged)
+    assert len(wide_shuffles) == 1
+    assert content_of(warehouse) == loaded_at_once
+    assert len(warehouse.fact_table.read().inputFiles()) == 2
+
+
+def test_members_that_share_a_digest_keep_their_own_keys(spark, staged, loaded_at_once, as_if_large, monkeypatch):
+    monkeypatch.setattr(Dimension, "digest", lambda dimension: F.when(dimension.is_complete(), 0))
+    warehouse = Warehouse.scratch(spark).create()
+    warehouse.reload(staged)
+    assert content_of(warehouse) == loaded_at_once
+
+
+def test_an_empty_delivery_adds_no_fact_beside_large_dimensions(spark, staged, as_if_large):
+    warehouse = Warehouse.scratch(spark).create()
+    warehouse.reload(staged.where("status = 'sold'"))
+    assert warehouse.fact_table.read().isEmpty()
+
+
 def test_resuming_redoes_only_a_day_whose_facts_are_incomplete(spark, staged):
     warehouse = Warehouse.scratch(spark).create()
     warehouse.load(staged.where("broker != 'elm'"))

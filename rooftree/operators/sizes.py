@@ -9,6 +9,9 @@ FEW_BYTES = 16 * 1024**2
 # Saving a shuffle may cost this many times the files that perfectly sorted rows would give.
 FILE_SURPLUS = 4
 
+# It may cost more while the files average this many rows, since a shuffle writes several times the bytes they do.
+LEAST_ROWS_PER_FILE = 2_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -45,10 +48,13 @@ def spread_if_small(table: DataFrame, *keys: str) -> DataFrame:
 def lies_by_day(table: DataFrame, day_column: str) -> bool:
     """Whether a stored table is best written to day folders by the tasks that read it, without a shuffle.
 
-    That is so when there are several such tasks and each meets few days. Only the day column is read to find out.
+    That is so when there are several such tasks and each meets few days, or enough rows of its days for a file each.
+    Only the day column is read to find out.
     """
     if stored_bytes(table) <= FEW_BYTES:
         return False
-    pieces = table.select(F.spark_partition_id().alias("task"), day_column).distinct()
-    files, tasks, days = pieces.agg(F.count("*"), F.count_distinct("task"), F.count_distinct(day_column)).first()
-    return tasks > 1 and files <= FILE_SURPLUS * (tasks + days)
+    pieces = table.select(F.spark_partition_id().alias("task"), day_column).groupBy("task", day_column).count()
+    rows, files, tasks, days = pieces.agg(
+        F.sum("count"), F.count("*"), F.count_distinct("task"), F.count_distinct(day_column)
+    ).first()
+    return tasks > 1 and files <= max(FILE_SURPLUS * (tasks + days), rows / LEAST_ROWS_PER_FILE)

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from rooftree.operators import sizes
 from rooftree.plans.dimensions import RepeatedMemberError
 from rooftree.plans.recovery import LoadStopped, stopping_before
 from rooftree.plans.star import BROKER, LOCATION, STAR_TABLES, TYPE, YEAR_BUILT, Dimension, Star
@@ -95,6 +96,16 @@ def test_a_reload_shuffles_the_listings_once_however_large_the_dimensions_are(
     assert len(warehouse.fact_table.read().inputFiles()) == 2
 
 
+def test_a_load_shuffles_no_listing_whose_task_has_plenty_of_each_day(spark, staged, wide_shuffles, monkeypatch):
+    monkeypatch.setattr(sizes, "FEW_BYTES", 1)
+    copies = spark.range(0, 45_000, numPartitions=9).crossJoin(F.broadcast(staged))
+    mixed = copies.withColumn("ds", F.date_from_unix_date((F.col("id") % 9).cast("int"))).drop("id")
+    warehouse = Warehouse.scratch(spark).create()
+    warehouse.load(mixed)
+    assert wide_shuffles == []
+    assert_same_rows(warehouse.fact_table.read().groupBy("insert_date").count(), mixed.groupBy("ds").count())
+
+
 def test_members_that_share_a_digest_keep_their_own_keys(spark, staged, loaded_at_once, as_if_large, monkeypatch):
     monkeypatch.setattr(Dimension, "digest", lambda dimension: F.when(dimension.is_complete(), 0))
     warehouse = Warehouse.scratch(spark).create()

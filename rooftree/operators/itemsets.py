@@ -1,21 +1,99 @@
-"""Frequent item sets, by Spark's parallel FP-growth. Baskets are merged into prefix trees before they are shuffled."""
+"""Frequent item sets, size by size. Baskets are stored once as blocks of bitmaps, in which sets are then counted."""
 
-from pyspark.ml.fpm import FPGrowth
+from collections.abc import Iterator
+from functools import partial, reduce
+from math import ceil
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rooftree.operators.sizes import shuffle_partitions
+from rooftree.operators.lineage import materialize, materialize_counted
+from rooftree.operators.sizes import fits_in_memory, partitions_for
+
+# A block is closed once its bitmaps take this much room.
+BLOCK_BYTES = 512 * 1024
+
+# About this many sets are extended against a block at a time.
+SETS_PER_CHUNK = 2_000
 
 
 def frequent_itemsets(baskets: DataFrame, one_in: int) -> DataFrame:
     """Every set that at least one in `one_in` baskets contains, as its sorted `items`, `count` and `support`.
 
     A basket is a row whose `items` are distinct, non-null texts, at least one. The sets, which may be exponentially
-    many, stay on the executors. Only the frequent single items leave them: at most `one_in` average baskets' worth.
+    many, stay in Spark tables. Only the frequent single items are collected: at most `one_in` average baskets' worth.
     """
-    filled = baskets.select("items").where(F.array_size("items") > 0)
-    total = filled.count()
-    # A hair below the share, so that rounding loses no set. The exact test follows in whole numbers.
-    miner = FPGrowth(minSupport=(1 - 1e-9) / one_in, numPartitions=shuffle_partitions(baskets.sparkSession))
-    sets = miner.fit(filled).freqItemsets.select(F.sort_array("items").alias("items"), F.col("freq").alias("count"))
-    return sets.where(F.col("count") * one_in >= total).withColumn("support", F.col("count") / total)
+    uses = baskets.select(F.posexplode("items").alias("place", "item")).groupBy("item")
+    tally = materialize(uses.agg(F.count("*").alias("count"), F.count_if(F.col("place") == 0).alias("leads")), "items")
+    total = tally.agg(F.zeroifnull(F.sum("leads"))).first()[0]
+    is_frequent = F.col("count") * one_in >= total
+
+    names = [name for (name,) in tally.where(is_frequent).select("item").collect()]
+    blocks = materialize(baskets.select("items").mapInArrow(partial(_blocks, names), "bitmaps binary"), "baskets")
+    blocks = blocks.repartition(partitions_for(blocks))
+
+    levels, found = [tally.where(is_frequent).select(F.array("item").alias("items"), "count")], len(names)
+    # A set of n items has n subsets that are one item smaller, and is frequent only if all of them are.
+    while found > len(levels):
+        tasks = blocks.crossJoin(_families(levels[-1], ceil(found / SETS_PER_CHUNK)))
+        counts = tasks.mapInArrow(partial(_count_unions, names), "items array<string>, count bigint")
+        summed = counts.groupBy("items").agg(F.sum("count").alias("count"))
+        level, found = materialize_counted(summed.where(is_frequent), "item-sets")
+        levels.append(level)
+    return reduce(DataFrame.union, levels).withColumn("support", F.col("count") / total)
+
+
+def _families(sets: DataFrame, chunks: int) -> DataFrame:
+    """Rows of `families`: the sets of one size that share a `prefix` and differ in their `lasts`."""
+    prefix = F.slice("items", 1, F.array_size("items") - 1).alias("prefix")
+    families = (
+        sets.groupBy(prefix)
+        .agg(F.sort_array(F.collect_list(F.element_at("items", -1))).alias("lasts"))
+        .groupBy(F.pmod(F.hash("prefix"), F.lit(chunks)))
+        .agg(F.collect_list(F.struct("prefix", "lasts")).alias("families"))
+    )
+    return families.select("families").hint("broadcast" if fits_in_memory(sets) else "shuffle_replicate_nl")
+
+
+def _blocks(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Blocks of baskets as `bitmaps`: a row of 64-bit words for each of the `names`, with one bit for each basket."""
+
+    def block() -> pa.RecordBatch:
+        return pa.record_batch({"bitmaps": [np.hstack(pieces).tobytes()]})
+
+    known, pieces, size = pa.array(names, pa.string()), [], 0
+    for batch in batches:
+        baskets = batch["items"]
+        items = pc.index_in(baskets.flatten(), known).fill_null(len(names)).to_numpy()
+        owners = np.repeat(np.arange(len(baskets)), baskets.value_lengths().fill_null(0).to_numpy())
+        held = np.zeros((len(names) + 1, 64 * ceil(len(baskets) / 64)), bool)
+        held[items, owners] = True
+        pieces.append(np.packbits(held[:-1], axis=1))
+        size += pieces[-1].nbytes
+        if size >= BLOCK_BYTES:
+            yield block()
+            pieces, size = [], 0
+    if size:
+        yield block()
+
+
+def _count_unions(names: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many baskets of a block contain the union of two sets of a family, for each such union that occurs."""
+    row_of = {name: row for row, name in enumerate(names)}
+    for batch in batches:
+        for block, families in zip(batch["bitmaps"], batch["families"]):
+            bitmaps = np.frombuffer(block.as_py(), np.uint64).reshape(len(names), -1)
+            unions, counts = [], []
+            for family in families.as_py():
+                prefix, lasts = family["prefix"], family["lasts"]
+                with_prefix = np.bitwise_and.reduce(bitmaps[[row_of[name] for name in prefix]])
+                holders = bitmaps[[row_of[name] for name in lasts]] & with_prefix
+                for later in range(1, len(lasts)):
+                    shared = np.bitwise_count(holders[:later] & holders[later]).sum(axis=1)
+                    unions += ([*prefix, lasts[earlier], lasts[later]] for earlier in np.flatnonzero(shared))
+                    counts += shared[shared > 0].tolist()
+            if unions:
+                yield pa.record_batch({"items": unions, "count": counts})

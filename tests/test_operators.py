@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rooftree.concurrency import side_by_side
-from rooftree.operators import joins
+from rooftree.operators import itemsets, joins
 from rooftree.operators.components import connected_components
 from rooftree.operators.itemsets import frequent_itemsets
 from rooftree.operators.joins import look_up, look_up_by_day, null_safe_join
@@ -137,6 +137,31 @@ def test_frequent_itemsets_equal_counting_every_subset(spark, configure):
     assert_same_rows(found, [(list(items), count, count / 600) for items, count in counts.items() if count >= 15])
 
 
+def test_frequent_itemsets_pass_over_their_baskets_twice_at_most(spark):
+    passes = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        passes.add(1)
+        yield from batches
+
+    rows = spark.range(90, numPartitions=1).mapInArrow(counted, "id long")
+    baskets = rows.select(F.slice(F.lit(list("dcba")), 1, (F.col("id") % 5).cast("int")).alias("items"))
+    assert len(frequent_itemsets(baskets, one_in=4).collect()) == 15
+    assert passes.value == 2
+
+
+def test_frequent_itemsets_add_up_over_many_blocks_and_chunks(spark, as_if_large, configure, monkeypatch):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    monkeypatch.setattr(itemsets, "BLOCK_BYTES", 100)
+    monkeypatch.setattr(itemsets, "SETS_PER_CHUNK", 3)
+    dice = random.Random(4)
+    baskets = [dice.sample(["", "a", "B", "Ａ", "\U00020000"], dice.randint(1, 5)) + [f"{n}"] for n in range(200)]
+    counts = Counter(items for each in baskets for size in range(1, 7) for items in combinations(sorted(each), size))
+    rows = spark.createDataFrame([(each,) for each in (*[None, []] * 9, *baskets)], "items array<string>")
+    expected = [(list(items), count, count / 200) for items, count in counts.items() if count >= 20]
+    assert_same_rows(frequent_itemsets(rows, one_in=10), expected)
+
+
 def test_only_rows_that_lie_by_day_are_spared_the_shuffle(spark, as_if_large):
     def table(offset, files):
         return spark.range(0, 4_000, numPartitions=files).select(F.date_from_unix_date(offset.cast("int")).alias("day"))
